@@ -14,8 +14,8 @@ from minutebars.operators.daily import DAY_WINDOWS, average_name, daily_moving_a
 from minutebars.operators.ranges import top_range_tickers
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources import files
-from minutebars.sources.bulk import store_bars, working_table
-from minutebars.sources.catalog import open_table, register_folder
+from minutebars.sources.bulk import register_working_table, store_bars
+from minutebars.sources.catalog import open_table
 from minutebars.sources.delimited import export_delimited, publish_result, read_delimited
 from minutebars.sources.sync import sync_bars
 
@@ -60,7 +60,7 @@ def run(
     """
     landing = sync_bars(spark, source, f"{work}/landing")
     version = landing.version()
-    stored, results = working_table(spark, f"{work}/bars"), f"{work}/charts"
+    stored, results = f"{work}/bars", f"{work}/charts"
 
     def stage(name: str, note: str, action: Callable[[], object]) -> None:
         if files.read_note(spark, note) == version:
@@ -76,8 +76,8 @@ def run(
         folders = {name: f"{publish}/{version}/{name}" for name in ("charts", "backup")}
         publish_result(_read_chart(spark, results), folders, ascending(*TICKER_DAY))
 
-    stage("import", f"{work}/_IMPORTED", lambda: store_bars(landing.bars(), stored.path))
-    register_folder(spark, table, stored.path, stored.schema, partition=stored.partition)
+    stage("import", f"{work}/_IMPORTED", lambda: store_bars(landing.bars(), stored))
+    register_working_table(spark, table, stored)
     stage("analysis", f"{work}/_ANALYZED", analyze)
     stage("publishing", f"{publish}/LATEST", release)
     return published_charts(spark, publish)

@@ -38,7 +38,7 @@ def cluster_tickers(bars: DataFrame, segments: int = 4, restarts: int = 4) -> Da
     count, means, deviations = tickers.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if not count:
+    if not count or max(deviations) <= _CONSTANT:
         return tickers.withColumn("segment", F.lit(0))
 
     place = [
@@ -50,7 +50,8 @@ def cluster_tickers(bars: DataFrame, segments: int = 4, restarts: int = 4) -> Da
         .sortWithinPartitions("ticker")
         .withColumn("features", array_to_vector(F.array(*place)))
     )
-    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in range(restarts)]
+    settings = {"k": segments, "maxIter": 100, "tol": 1e-3, "solver": "row"}
+    starts = [KMeans(seed=seed, **settings) for seed in range(restarts)]
     models = run_together(bars.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
 

@@ -7,6 +7,7 @@ from minutebars.errors import require_same_count
 from minutebars.functions.clock import Period, period_of
 from minutebars.schemas import BARS, TICKER_DAY
 from minutebars.session import run_together
+from minutebars.sources.catalog import register_folder
 from minutebars.sources.stored import StoredTable
 from minutebars.sources.text import read_bars
 
@@ -18,6 +19,11 @@ def working_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _SCHEMA, "month", sort_by=[*TICKER_DAY, "timetrans"])
 
 
+def register_working_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make the working table at ``path`` queryable by name."""
+    register_folder(spark, table, path, _SCHEMA, partition="month")
+
+
 def store_bars(bars: DataFrame, dest: str) -> DataFrame:
     """Replace the working table at ``dest`` with the bars, check the row count, and read it back.
 

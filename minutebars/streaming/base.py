@@ -76,6 +76,11 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         return start_query(writer.foreachBatch(write), f"{self.folder}/checkpoint", every)
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
+        """``start`` the job, wait until it ends, and return its result."""
+        self.start(*streams, every=every).awaitTermination()
+        return self.result()
+
 
 class Touched(NamedTuple):
     """The periods and the slots that a batch has rows in. The calendar bounds their number."""

@@ -2,10 +2,14 @@
 
 import math
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from minutebars.schemas import BARS
 from minutebars.sources.tables import SCHEMAS, table_path
@@ -69,3 +73,59 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     types = [_SQL_TYPES[str(kind)] for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
     assert_same_rows(actual, expected.fetchall())
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str = BARS) -> DataFrame:
+    """A DataFrame of the given rows, bars by default."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def bar(close, ticker="AAA", day="20150701", time="09:16:00", volume=100.0, transid="1") -> tuple:
+    """A bar whose four prices are the same."""
+    return transid, ticker, day, time, close, close, close, close, volume
+
+
+def minute(number: int) -> str:
+    """The time so many minutes after the session opens."""
+    return f"{datetime(2015, 1, 1, 9, 16) + timedelta(minutes=number):%H:%M:%S}"
+
+
+def day(number: int) -> str:
+    """The date so many days after 1 January 2015."""
+    return f"{datetime(2015, 1, 1) + timedelta(days=number):%Y%m%d}"
+
+
+def one_per_minute(closes: Iterable, **fixed) -> list[tuple]:
+    """One day's bars with these closes."""
+    return [bar(close, time=minute(number), **fixed) for number, close in enumerate(closes)]
+
+
+def one_per_day(closes: Iterable, **fixed) -> list[tuple]:
+    """Bars on consecutive days with these closes."""
+    return [bar(close, day=day(number), **fixed) for number, close in enumerate(closes)]
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """One column's values, in the order Spark returns them."""
+    return rows.toArrow()[name].to_pylist()
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a folder's data files, read in name order."""
+    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+
+
+def snapshot(folder: Path) -> dict[str, int]:
+    """Every file under a folder with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_args, **_kwargs):
+    """Takes the place of the step at which a job is killed."""
+    raise Stop

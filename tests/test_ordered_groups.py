@@ -1,0 +1,69 @@
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from minutebars.operators.ordered import OrderedGroups, asof_join
+from minutebars.operators.skew import split_by_group_size
+from tests.support import assert_same_rows, column, frame
+
+
+@pytest.mark.parametrize("limit", [3, 25, 1000])
+def test_windows_give_the_same_rows_however_groups_are_cut(spark, max_group_rows, limit):
+    max_group_rows(limit)
+    pick = random.Random(limit)
+    groups = {
+        key: [pick.choice([None, None, pick.randrange(9)]) for _ in range(size)]
+        for key, size in {"large": 70, None: 30, "small": 3}.items()
+    }
+    rows = [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)]
+    pick.shuffle(rows)
+
+    result = (
+        OrderedGroups.of(frame(spark, rows, "key string, place int, value long"), ["key"], ["place"])
+        .with_trailing(5, lambda group: {"recent": F.sum("value").over(group.rowsBetween(-5, 0))})
+        .with_previous(previous=F.col("value"))
+        .with_total_before(total=F.col("value"))
+    )
+
+    def expected(key, place, value):
+        recent = [v for v in groups[key][max(place - 5, 0) : place + 1] if v is not None]
+        earlier = [v for v in groups[key][:place] if v is not None]
+        return key, place, value, sum(recent) if recent else None, (earlier or [None])[-1], sum(earlier)
+
+    assert_same_rows(result.rows(), [expected(*row) for row in rows])
+
+
+def test_identical_rows_are_spread_over_segments(spark, max_group_rows):
+    max_group_rows(1000)
+    copies = spark.range(0, 8000, 1, 16).select(F.lit("hot").alias("key"), F.lit(1).alias("place"))
+    groups = OrderedGroups.of(copies, ["key"], ["place"])
+    assert max(column(groups.segmented.groupBy("_segment").count(), "count")) <= 1500
+    numbered = groups.with_total_before(number=F.lit(1)).rows()
+    assert sorted(column(numbered, "number")) == list(range(8000))
+
+
+def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows):
+    rows = frame(spark, [("a",)] * 3 + [(None,)] * 4 + [("b",)] * 5, "key string")
+    assert split_by_group_size(rows, ["key"]).oversized is None
+    max_group_rows(3)
+    split = split_by_group_size(rows, ["key"])
+    assert column(split.fitting, "key") == ["a"] * 3
+    assert split.oversized.count() == split.oversized_rows == 9
+
+
+def test_asof_join_takes_the_last_row_at_or_before(spark):
+    left = [("a", 0), ("a", 1), ("a", 5), ("a", None), ("b", 9), (None, 9)]
+    right = [("a", 1, 1), ("a", 1, 2), ("a", 6, 3), ("a", None, 4), (None, 1, 5)]
+    joined = asof_join(
+        frame(spark, left, "key string, at int"),
+        frame(spark, right, "key string, at int, id int"),
+        ["key"],
+        "at",
+        ["id"],
+        "match",
+    )
+    assert_same_rows(
+        joined.select("key", "at", "match.id"),
+        [(*row, 2 if row in [("a", 1), ("a", 5)] else None) for row in left],
+    )
