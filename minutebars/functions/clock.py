@@ -9,7 +9,6 @@ from enum import IntEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
 UNKNOWN_PERIOD = "unknown"
 
 # yyyyMMdd naming a real day from 1900 to 2999. Matching is about four times faster than parsing.
@@ -45,10 +44,13 @@ def _digits(name: str, start: int, length: int) -> Column:
     return F.substring(name, start, length).try_cast("int")
 
 
+def _iso_date(name: str) -> Column:
+    return F.concat_ws("-", F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2))
+
+
 def to_day(name: str = "datetrans") -> Column:
     """The text as a date, null unless it is valid."""
-    parts = _digits(name, 1, 4), _digits(name, 5, 2), _digits(name, 7, 2)
-    return F.when(is_valid_date(name), F.make_date(*parts))
+    return F.when(is_valid_date(name), _iso_date(name).try_cast("date"))
 
 
 def days_between(start: str, end: str) -> Column:
@@ -79,7 +81,8 @@ def second_of_day(name: str = "timetrans") -> Column:
 
 def minute_text(minute: Column) -> Column:
     """Minutes since midnight as ``HH:mm:00``."""
-    return F.format_string("%02d:%02d:00", F.floor(minute / 60), minute % 60)
+    parts = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(minute / 60), minute % 60))
+    return F.concat_ws(":", *parts, F.lit("00"))
 
 
 def floor_to(value: Column, step: int | Column) -> Column:
@@ -99,7 +102,13 @@ def seconds(count: int) -> Column:
 
 def bar_time() -> Column:
     """``datetrans`` and ``timetrans`` as one timestamp without zone, null unless both are valid."""
-    return F.when(is_valid_time(), at_second(to_day(), second_of_day()))
+    text = F.concat_ws(" ", _iso_date("datetrans"), "timetrans")
+    return F.when(is_valid_date() & is_valid_time(), text.try_cast("timestamp_ntz"))
+
+
+def at_minute(minute: Column) -> Column:
+    """The timestamp of a minute since midnight of ``datetrans``, which is known to be valid."""
+    return at_second(_iso_date("datetrans").try_cast("date"), minute * 60)
 
 
 def window_start(moment: Column, minutes: int) -> Column:

@@ -16,18 +16,6 @@ def greatest_first(measure: str, *ties: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*ties)]
 
 
-def sort_key(*names: str) -> Column:
-    """A struct that compares like ``ascending(*names)`` and has those columns as fields.
-
-    Its ``min`` or ``max`` finds a group's first or last row with a partial aggregate, where a window
-    would have to bring the whole group together.
-    """
-    fields = []
-    for name in names:
-        fields += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    return F.struct(*fields)
-
-
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in order. Without a limit: all rows, spared the global sort."""
     return rows if limit is None else rows.orderBy(*order).limit(limit)

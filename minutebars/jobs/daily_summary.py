@@ -9,7 +9,7 @@ from minutebars.operators.corrections import has_key
 from minutebars.operators.summaries import last_days, stored_days
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
-from minutebars.sources.stored import StoredTable
+from minutebars.sources.stored import StoredTable, arranged
 
 _WINDOW = 10
 _FIGURES = ["bars", "daily_range", "avg_close", "avg_volume"]
@@ -32,7 +32,7 @@ class DailySummary:
     """Each ticker-day's bars, range, means and 10-day average, in a table split by month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, StructType.fromDDL(_SCHEMA), "month", TICKER_DAY)
+        self._table = StoredTable(spark, path, StructType.fromDDL(_SCHEMA), "month")
 
     def read(self) -> DataFrame:
         """The summary."""
@@ -40,7 +40,7 @@ class DailySummary:
 
     def build(self, bars: DataFrame) -> None:
         """Replace the summary with one of all the bars."""
-        self._table.reset(_summarize(bars).withColumns(_derived()))
+        self._table.reset(arranged(_summarize(bars).withColumns(_derived()), "month"))
 
     def update(self, merged_bars: DataFrame, feed: DataFrame) -> DataFrame:
         """Catch up with a load of the feed that ``merged_bars`` already include.

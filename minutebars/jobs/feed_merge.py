@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from minutebars.functions.clock import Period, period_of, stamp
-from minutebars.operators.corrections import apply_feed, has_key, newest_messages
-from minutebars.schemas import BAR_COLUMNS, FEED, TICKER_DAY
+from minutebars.operators.corrections import has_key, split_by_feed
+from minutebars.schemas import BAR_COLUMNS, FEED
 from minutebars.session import run_together
-from minutebars.sources.scratch import materialize
-from minutebars.sources.stored import StoredTable, no_rows
+from minutebars.sources.stored import StoredTable, arranged, no_rows
 
 _SCHEMA = StructType([*FEED, StructField("period", StringType())])
 
@@ -23,8 +22,7 @@ class MergedBars:
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = Period.DAY):
         self._spark, self._period = spark, period
-        by_time = [*TICKER_DAY, "timetrans"]
-        self._bars = StoredTable(spark, f"{folder}/bars", _SCHEMA, "period", sort_by=by_time)
+        self._bars = StoredTable(spark, f"{folder}/bars", _SCHEMA, "period")
         self._quarantine = StoredTable(spark, f"{folder}/quarantine", _SCHEMA, "period")
 
     def bars(self) -> DataFrame:
@@ -38,7 +36,7 @@ class MergedBars:
     def start_from(self, bars: DataFrame) -> None:
         """Replace the table with a copy of the bars."""
         rows = no_rows(self._spark, FEED).unionByName(bars, allowMissingColumns=True)
-        self._bars.reset(self._filed(rows))
+        self._bars.reset(arranged(self._filed(rows), "period"))
 
     def merge(self, load: DataFrame) -> None:
         """Upsert a load of feed messages."""
@@ -51,9 +49,12 @@ class MergedBars:
         return rows.withColumn("period", period_of(self._period))
 
     def _accept(self, messages: DataFrame) -> None:
-        newest = materialize(newest_messages(messages), "feed-load")
-        touched = self._bars.partitions_of(self._filed(newest))
-        self._bars.rewrite(lambda stored: self._filed(apply_feed(stored, newest)), touched)
+        def change(stored: DataFrame) -> DataFrame:
+            untouched, supplied = split_by_feed(stored, messages)
+            filed = arranged(self._filed(supplied), "period")
+            return untouched.unionByName(filed)
+
+        self._bars.rewrite(change, self._bars.partitions_of(self._filed(messages)))
 
     def _reject(self, messages: DataFrame) -> None:
         rows = messages.withColumn("period", stamp(F.col("sent_at"), self._period))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import at_second, minute_of_day, to_day
-from minutebars.functions.filters import is_timed, positive, present
+from minutebars.functions.clock import at_minute
+from minutebars.functions.filters import positive, present
 from minutebars.functions.measures import clamp
 from minutebars.models.training import CUTOFF, fit_regression
+from minutebars.operators.summaries import intraday_totals
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
 
@@ -34,9 +35,7 @@ def forecast_minute_volume(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
         "edge_so_far": F.avg(clock[3]).over(earlier),
     }
     minutes = (
-        bars.where(is_timed() & positive("volume"))
-        .groupBy(*TICKER_DAY, minute_of_day().alias("minute"))
-        .agg(F.sum("volume").alias("volume"))
+        intraday_totals(bars, positive("volume"), "minute", volume=F.col("volume"))
         .withColumns({**so_far, "previous_volume": F.lag("volume").over(in_order)})
         .where(present("previous_volume"))
     )
@@ -47,7 +46,7 @@ def forecast_minute_volume(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     fitted = fit_regression(minutes.where(is_training), features, F.log("volume"), F.col("level_so_far"))
     return minutes.where(~is_training).select(
         "ticker",
-        at_second(to_day(), F.col("minute") * 60).alias("minute_start"),
+        at_minute(F.col("minute")).alias("minute_start"),
         "volume",
         "previous_volume",
         F.exp(clamp(fitted, -_MAX_LOG_VOLUME, _MAX_LOG_VOLUME)).alias("predicted_volume"),

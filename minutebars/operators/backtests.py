@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import days_between
-from minutebars.functions.filters import Tickers, is_timed, positive, present
+from minutebars.functions.filters import Tickers, has_ticker, is_timed, positive, present
 from minutebars.functions.measures import ENTRY, EXIT
-from minutebars.functions.ordering import sort_key
 from minutebars.operators.daily import (
     DAY_WINDOWS,
     Windows,
@@ -51,20 +50,20 @@ def intraday_round_trips(bars: DataFrame, tickers: Tickers = None, window: int =
     """
     close, crossover = F.col("closeprice"), F.col("crossover")
     marked = (
-        crossing_bars(bars.where(is_timed(tickers) & positive("closeprice")), window)
+        crossing_bars(bars.where(has_ticker(tickers)), window, is_timed() & positive("closeprice"))
         .with_previous(paid=F.when(crossover == ENTRY, close))
+        .with_place("place")
         .rows()
     )
     buys, sells = crossover == ENTRY, (crossover == EXIT) & present("paid")
-    place = sort_key("timetrans", "transid", "closeprice")
     days = marked.groupBy(*TICKER_DAY).agg(
         F.count_if(buys).alias("trades"),
         F.count_if(sells).alias("closed"),
         F.count_if(sells & (close > F.col("paid"))).alias("winners"),
         F.sum(F.when(buys, close)).alias("bought"),
         F.sum(F.when(sells, close).otherwise(0.0)).alias("sold"),
-        F.max(F.when(buys, place))["closeprice"].alias("last_paid"),
-        F.max(place)["closeprice"].alias("last_close"),
+        F.max_by(close, F.when(buys, F.col("place"))).alias("last_paid"),
+        F.max_by(close, "place").alias("last_close"),
     )
     still_held, last_close = F.col("trades") > F.col("closed"), F.col("last_close")
     late_winner = still_held & (last_close > F.col("last_paid"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import bar_time, to_day
+from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import Tickers, has_ticker, present
 from minutebars.functions.measures import ENTRY, EXIT
 from minutebars.operators.daily import (
@@ -28,7 +29,7 @@ def chart_series(rows: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     ids = ["ticker"]
     if "datetrans" in rows.columns:
         moment = bar_time() if "timetrans" in rows.columns else to_day().cast("timestamp_ntz")
-        rows = rows.withColumn("ts", moment).where(present("ts"))
+        rows = with_computed(rows, ts=moment).where(present("ts"))
         ids.append("ts")
     return rows.unpivot(ids, list(value_cols), "series", "value").where(present("value"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.filters import present
 from minutebars.schemas import BAR_KEY
+from minutebars.sources.scratch import materialize
 
 _SENDING_ORDER = ["sent_at", "message_id"]
 
@@ -32,17 +33,28 @@ def first_messages(messages: DataFrame) -> DataFrame:
     return _one_per_bar(messages, F.min)
 
 
-def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bars with each key's newest message in place of all rows with that key, or added.
+def split_by_feed(bars: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars that the feed leaves alone, and the newest message about every bar it names.
 
-    Rows gain the ``message_id`` and ``sent_at`` that supplied them, null if none did. Bars that
-    already have these columns compete with the feed, so an older message never replaces a newer one
-    and the order of loads does not matter. Messages without a full key are ignored.
+    Bars that carry the ``message_id`` and ``sent_at`` that supplied them compete with the feed, so an
+    older message never replaces a newer one. Messages without a full key are ignored.
     """
     messages = feed.where(has_key())
-    keys = messages.select(*BAR_KEY)
+    # Most messages are about new days and replace nothing. The keys of the others are usually few
+    # enough for Spark to broadcast, and then the bars are not shuffled.
+    stored_days = bars.select("datetrans").distinct()
+    keys = messages.select(*BAR_KEY).distinct().join(stored_days, "datetrans", "left_semi")
+    keys = materialize(keys, "corrected-keys")
     if "message_id" in bars.columns:
         applied = bars.where(present("message_id")).join(keys, BAR_KEY, "left_semi")
         messages = messages.unionByName(applied.select(*messages.columns))
-    untouched = bars.join(keys, BAR_KEY, "left_anti")
-    return untouched.unionByName(newest_messages(messages), allowMissingColumns=True)
+    return bars.join(keys, BAR_KEY, "left_anti"), newest_messages(messages)
+
+
+def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """The bars with each key's newest message in place of all rows with that key, or added.
+
+    Rows gain the ``message_id`` and ``sent_at`` that supplied them, null if none did.
+    """
+    untouched, supplied = split_by_feed(bars, feed)
+    return untouched.unionByName(supplied, allowMissingColumns=True)

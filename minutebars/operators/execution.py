@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from minutebars.functions.clock import is_valid_time, second_of_day
 from minutebars.functions.filters import is_timed, positive, present
 from minutebars.functions.measures import ENTRY, EXIT, cost_bps, trade_sign
+from minutebars.operators.asof import asof_join
 from minutebars.operators.intraday import averaged_bars
-from minutebars.operators.ordered import asof_join
+from minutebars.operators.summaries import intraday_totals
 from minutebars.schemas import TICKER_DAY
 
 
@@ -39,9 +40,9 @@ def slippage(fills: DataFrame) -> DataFrame:
 def fills_with_signals(fills: DataFrame, bars: DataFrame, window: int = 10) -> DataFrame:
     """Every fill with the last bar at or before it that day, and whether it followed its signal."""
     signals = (
-        averaged_bars(bars.where(is_timed() & present("closeprice")), window)
-        .with_total_before(place=F.lit(1))
-        .rows()
+        averaged_bars(bars, window, is_timed() & present("closeprice"))
+        .with_place("place")
+        .last_rows_per("timetrans")
         .select(*TICKER_DAY, "timetrans", "place", "closeprice", "ma", "signal")
     )
     trades = fills.select(
@@ -50,7 +51,7 @@ def fills_with_signals(fills: DataFrame, bars: DataFrame, window: int = 10) -> D
         F.when(is_valid_time(), F.col("timetrans")).alias("timetrans"),
         F.when(trade_sign() == 1, ENTRY).when(trade_sign() == -1, EXIT).alias("called_for_by"),
     ).distinct()
-    return asof_join(trades, signals, TICKER_DAY, "timetrans", ["place"], "bar").select(
+    return asof_join(trades, signals, TICKER_DAY, "timetrans", "place", "bar").select(
         "fill_id",
         F.col("bar.timetrans").alias("bar_time"),
         F.col("bar.closeprice").alias("bar_close"),
@@ -60,26 +61,25 @@ def fills_with_signals(fills: DataFrame, bars: DataFrame, window: int = 10) -> D
     )
 
 
-def with_market_volume(fills: DataFrame, bars: DataFrame, seconds: int = 600) -> DataFrame:
-    """Add ``market_volume`` to validly timed fills: their ticker's volume in the last ``seconds``.
+def fills_with_volume(fills: DataFrame, bars: DataFrame, seconds: int = 600) -> DataFrame:
+    """The ``costed_fills`` with ``market_volume``: what their ticker traded in the last ``seconds``.
 
     Bars and fills are first reduced to one row per ticker and second, which bounds the window over
     a day. The volume is null if nothing traded.
     """
-    moment = [*TICKER_DAY, "second"]
-    timed = fills.withColumn("second", second_of_day())
-    traded = bars.where(is_timed() & positive("volume")).withColumn("second", second_of_day())
+    when = [*TICKER_DAY, "timetrans"]
+    events = bars.select(*when, "volume").unionByName(
+        fills.select(*when, F.lit(1).alias("fills")), allowMissingColumns=True
+    )
+    matters = positive("volume") | present("fills")
     recent = Window.partitionBy(*TICKER_DAY).orderBy("second").rangeBetween(1 - seconds, 0)
     volumes = (
-        traded.select(*moment, "volume")
-        .unionByName(timed.select(*moment, F.lit(True).alias("filled")), allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.sum("volume").alias("volume"), F.bool_or("filled").alias("filled"))
+        intraday_totals(events, matters, "second", volume=F.col("volume"), fills=F.col("fills"))
         .withColumn("market_volume", F.sum("volume").over(recent))
-        .where("filled")
-        .select(*moment, "market_volume")
+        .where(present("fills"))
     )
-    return timed.join(volumes, moment, "left").select(*fills.columns, "market_volume")
+    timed = costed_fills(fills).withColumn("second", second_of_day())
+    return timed.join(volumes.drop("volume", "fills"), [*TICKER_DAY, "second"], "left")
 
 
 def slippage_by_liquidity(fills: DataFrame, bars: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def slippage_by_liquidity(fills: DataFrame, bars: DataFrame) -> DataFrame:
         .otherwise("large")
     )
     return (
-        with_market_volume(costed_fills(fills), bars)
+        fills_with_volume(fills, bars)
         .groupBy("ticker", band.alias("size_band"))
         .agg(
             F.count("*").alias("fills"),

@@ -7,7 +7,9 @@ average what there is. Every day starts afresh. A *signal* is any bar above (``e
 With a ``limit``, the earliest rows are returned in order. Without one, all rows come unsorted.
 """
 
-from pyspark.sql import DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from minutebars.functions.filters import Tickers, has_ticker, is_timed, present
@@ -29,8 +31,10 @@ BAR_ORDER = ["timetrans", "transid", "closeprice", "volume"]
 _BAR = [*TICKER_DAY, "timetrans"]
 
 
-def averaged_bars(bars: DataFrame, window: int, keep: tuple[str, ...] = ()) -> OrderedGroups:
-    """Each ticker-day's bars in order, with ``ma``, ``ma_volume`` and ``signal``.
+def averaged_bars(
+    bars: DataFrame, window: int, where: Column | None = None, keep: Sequence[str] = ()
+) -> OrderedGroups:
+    """Each ticker-day's bars that meet ``where``, in order, with ``ma``, ``ma_volume`` and ``signal``.
 
     ``keep`` names columns to carry along besides the ticker, the day and those of ``BAR_ORDER``.
     """
@@ -42,17 +46,19 @@ def averaged_bars(bars: DataFrame, window: int, keep: tuple[str, ...] = ()) -> O
         return {"ma": F.avg("closeprice").over(frame), "ma_volume": F.avg("volume").over(frame)}
 
     return (
-        OrderedGroups.of(bars.select(*TICKER_DAY, *BAR_ORDER, *keep), TICKER_DAY, BAR_ORDER)
+        OrderedGroups.of(bars.select(*TICKER_DAY, *BAR_ORDER, *keep), TICKER_DAY, BAR_ORDER, where)
         .with_trailing(window - 1, averages)
         .with_columns(signal=signal_of(F.col("closeprice"), F.col("ma")))
     )
 
 
-def crossing_bars(bars: DataFrame, window: int, keep: tuple[str, ...] = ()) -> OrderedGroups:
+def crossing_bars(
+    bars: DataFrame, window: int, where: Column | None = None, keep: Sequence[str] = ()
+) -> OrderedGroups:
     """``averaged_bars`` with ``crossover``: the signal where it reverses the one before, else null."""
     signal = F.col("signal")
     return (
-        averaged_bars(bars, window, keep)
+        averaged_bars(bars, window, where, keep)
         .with_previous(previous_signal=signal)
         .with_columns(crossover=F.when(signal != F.col("previous_signal"), signal))
     )
@@ -142,7 +148,7 @@ def volume_spikes(
     A day's first bars, which lack a full window, are never spikes.
     """
     order = ["timetrans", "transid", "volume"]
-    usable = bars.where(is_timed(tickers) & present("volume")).select(*TICKER_DAY, *order)
+    chosen = bars.where(has_ticker(tickers)).select(*TICKER_DAY, *order)
 
     def prior_total(day: WindowSpec):
         is_full = F.lag("volume", window).over(day).isNotNull()
@@ -150,7 +156,7 @@ def volume_spikes(
 
     volume, total = F.col("volume"), F.col("total")
     return (
-        OrderedGroups.of(usable, TICKER_DAY, order)
+        OrderedGroups.of(chosen, TICKER_DAY, order, is_timed() & present("volume"))
         .with_trailing(window, prior_total)
         .rows()
         # Comparing totals keeps a volume that is exactly on the threshold from being rounded off it.

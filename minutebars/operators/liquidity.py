@@ -1,29 +1,22 @@
 """How much value trades, when, and how long a large order would take."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import (
-    at_second,
+    at_minute,
     floor_to,
+    is_valid_time,
     minute_of_day,
     minute_text,
     month_of,
-    to_day,
-)
-from minutebars.functions.filters import (
-    Tickers,
-    has_ticker,
-    is_dated,
-    is_timed,
-    positive,
-    present,
 )
+from minutebars.functions.filters import Tickers, has_ticker, is_dated, is_timed, positive, present
 from minutebars.functions.measures import traded_value
-from minutebars.functions.ordering import sort_key
-from minutebars.schemas import TICKER_DAY
+from minutebars.operators.summaries import intraday_totals, on_valid_dates
+from minutebars.schemas import NUMBER_COLUMNS, TICKER_DAY
 from minutebars.sources.scratch import materialize
 
 # The length of each resampling period in minutes.
@@ -44,33 +37,46 @@ def resample_bars(
     if any(minutes % finest for minutes in grains.values()):
         raise ValueError("every grain must be a multiple of the finest")
 
-    def placed(price: str):
-        return F.when(present(price), sort_key("timetrans", "transid", price))
-
-    figures = {
-        "bars": (F.sum, F.lit(1)),
-        "openprice": (F.min, placed("openprice")),
-        "highprice": (F.max, F.col("highprice")),
-        "lowprice": (F.min, F.col("lowprice")),
-        "closeprice": (F.max, placed("closeprice")),
-        "volume": (F.sum, F.col("volume")),
-        "traded_value": (F.sum, traded_value()),
-    }
+    def at_edge(pick: Callable[[Column], Column], price: str) -> Column:
+        placed = F.struct("timetrans", F.col("transid").isNull(), "transid", price)
+        return pick(F.when(present(price), placed))[price].alias(price)
+
+    def at_edge_period(pick_by: Callable[..., Column], price: str) -> Column:
+        return pick_by(price, F.when(present(price), F.col("minute"))).alias(price)
+
+    finest_bars = (
+        bars.where(has_ticker(tickers) & is_valid_time())
+        .groupBy(*TICKER_DAY, floor_to(minute_of_day(), finest).alias("minute"))
+        .agg(
+            F.count("*").alias("bars"),
+            at_edge(F.min, "openprice"),
+            F.max("highprice").alias("highprice"),
+            F.min("lowprice").alias("lowprice"),
+            at_edge(F.max, "closeprice"),
+            F.sum("volume").alias("volume"),
+            F.sum(traded_value()).alias("traded_value"),
+        )
+    )
     periods = [
         F.struct(F.lit(grain).alias("grain"), floor_to(F.col("minute"), minutes).alias("start"))
         for grain, minutes in grains.items()
     ]
     return (
-        bars.where(is_timed(tickers))
-        .groupBy(*TICKER_DAY, floor_to(minute_of_day(), finest).alias("minute"))
-        .agg(*[combine(value).alias(name) for name, (combine, value) in figures.items()])
+        on_valid_dates(finest_bars)
+        .repartition(*TICKER_DAY)
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*TICKER_DAY, "grain", "start")
-        .agg(*[combine(name).alias(name) for name, (combine, _) in figures.items()])
-        .withColumns({price: F.col(price)[price] for price in ("openprice", "closeprice")})
-        .select(
-            "grain", "ticker", at_second(to_day(), F.col("start") * 60).alias("period_start"), *figures
+        .agg(
+            F.sum("bars").alias("bars"),
+            at_edge_period(F.min_by, "openprice"),
+            F.max("highprice").alias("highprice"),
+            F.min("lowprice").alias("lowprice"),
+            at_edge_period(F.max_by, "closeprice"),
+            F.sum("volume").alias("volume"),
+            F.sum("traded_value").alias("traded_value"),
         )
+        .withColumn("period_start", at_minute(F.col("start")))
+        .select("grain", "ticker", "period_start", "bars", *NUMBER_COLUMNS, "traded_value")
     )
 
 
@@ -136,16 +142,16 @@ def time_to_fill(
     """
     # A minute that covers an order alone ends every wait, so capping it changes no answer. It keeps
     # the running sum small enough to stay precise.
-    orders = F.least(F.sum(traded_value()) / (order_value - _VALUE_TOLERANCE), F.lit(2.0))
+    orders = F.least(F.col("value") / (order_value - _VALUE_TOLERANCE), F.lit(2.0))
     day = Window.partitionBy(*TICKER_DAY)
     earlier = day.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     one_order_on = day.orderBy("before").rangeBetween(Window.unboundedPreceding, 1)
     before = F.col("before")
     covered = F.max(before + F.col("orders")).over(one_order_on) > before + 1
+    chosen = bars.where(has_ticker(tickers))
     return (
-        bars.where(is_timed(tickers) & positive("closeprice", "volume"))
-        .groupBy(*TICKER_DAY, minute_of_day().alias("minute"))
-        .agg(orders.alias("orders"))
+        intraday_totals(chosen, positive("closeprice", "volume"), "minute", value=traded_value())
+        .withColumn("orders", orders)
         .withColumn("before", F.coalesce(F.sum("orders").over(earlier), F.lit(0.0)))
         .withColumn("wait", F.when(covered, F.max("minute").over(one_order_on) - F.col("minute")))
         .groupBy(*TICKER_DAY)

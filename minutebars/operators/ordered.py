@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from minutebars.functions.ordering import ascending
-from minutebars.operators.skew import GroupSplit, split_by_group_size
+from minutebars.operators.skew import split_by_group_size
 from minutebars.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -27,11 +27,6 @@ _LENT = "_lent"
 _MAX_SEGMENTS = 50_000
 
 
-def _segment_count(split: GroupSplit) -> int:
-    """Enough segments to halve the size limit, which leaves room for uneven range boundaries."""
-    return min(math.ceil(2 * split.oversized_rows / split.max_group_rows), _MAX_SEGMENTS)
-
-
 def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int) -> DataFrame:
     """Spread rows over sorted ranges, and give each its range and its place in the overall order.
 
@@ -60,13 +55,17 @@ class OrderedGroups:
     segments: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the groups and cut the oversized ones. Pass only the columns that are needed."""
-        split = split_by_group_size(rows, keys)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column | None = None
+    ) -> OrderedGroups:
+        """Group the rows that meet ``where``. Oversized groups are stored, so pass few columns."""
+        split = split_by_group_size(rows, keys, where)
         if split.oversized is None:
-            return cls(keys, order, rows)
-        segments = _segment_count(split)
-        return cls(keys, order, split.fitting, _cut(split.oversized, keys, order, segments), segments)
+            return cls(keys, order, split.fitting)
+        # Aiming at half the size that fits leaves room for uneven range boundaries.
+        segments = min(math.ceil(2 * split.excess), _MAX_SEGMENTS)
+        segmented = _cut(split.oversized, keys, order, segments)
+        return cls(keys, order, split.fitting, segmented, segments)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -79,6 +78,23 @@ class OrderedGroups:
         segmented = None if self.segmented is None else self.segmented.withColumns(columns)
         return replace(self, whole=self.whole.withColumns(columns), segmented=segmented)
 
+    def with_place(self, name: str) -> OrderedGroups:
+        """Add a number that grows along each group's order, though not always by one."""
+        whole = self.whole.withColumn(name, F.row_number().over(self._per_group).cast("long"))
+        if self.segmented is None:
+            return replace(self, whole=whole)
+        return replace(self, whole=whole, segmented=self.segmented.withColumn(name, F.col(_POSITION)))
+
+    def last_rows_per(self, name: str) -> DataFrame:
+        """The last row of each run of equal values in a column, and of each segment besides."""
+
+        def thinned(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            repeats = F.lead(name).over(window).eqNullSafe(F.col(name))
+            return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+
+        segmented = None if self.segmented is None else thinned(self.segmented, self._per_segment)
+        return replace(self, whole=thinned(self.whole, self._per_group), segmented=segmented).rows()
+
     def reordered(self, order: Sequence[str]) -> OrderedGroups:
         """The same groups in another order."""
         if self.segmented is None:
@@ -103,6 +119,14 @@ class OrderedGroups:
         summed = self._with_running(values, accumulate=F.sum, summarize=F.sum)
         return summed.with_columns(**{name: F.coalesce(name, F.lit(0)) for name in values})
 
+    @property
+    def _per_group(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*ascending(*self.order))
+
+    @property
+    def _per_segment(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(_POSITION)
+
     def _with_running(
         self,
         values: dict[str, Column],
@@ -142,49 +166,16 @@ class OrderedGroups:
     def _with_window(
         self, columns: WindowColumns, lend: Callable[[DataFrame], DataFrame]
     ) -> OrderedGroups:
-        per_group = Window.partitionBy(*self.keys).orderBy(*ascending(*self.order))
-        whole = self.whole.withColumns(columns(per_group))
+        whole = self.whole.withColumns(columns(self._per_group))
         if self.segmented is None:
             return replace(self, whole=whole)
 
-        per_segment = Window.partitionBy(*self.keys, _SEGMENT).orderBy(_POSITION)
-        lent = lend(self.segmented).withColumn(_LENT, F.lit(True))
+        # Partitioned alike, the lent rows can join segments that an earlier window has shuffled.
+        lent = lend(self.segmented).withColumn(_LENT, F.lit(True)).repartition(*self.keys, _SEGMENT)
         segmented = (
             self.segmented.unionByName(lent, allowMissingColumns=True)
-            .withColumns(columns(per_segment))
+            .withColumns(columns(self._per_segment))
             .where(F.col(_LENT).isNull())
             .drop(_LENT)
         )
         return replace(self, whole=whole, segmented=segmented)
-
-
-def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    ties: Sequence[str],
-    name: str,
-) -> DataFrame:
-    """Give each left row the last right row with its keys at or before its time.
-
-    The match is a struct column called ``name``, null if there is none. Right rows of the same time
-    are ordered by their ``ties`` columns. Both sides are merged into one sequence, so no pairs are
-    formed and the work stays linear however many rows share a key or a time.
-    """
-    shared = [*keys, time]
-    tie_columns = {f"_tie_{tie}": F.col(tie) for tie in ties}
-    offers = right.dropna(subset=shared).select(
-        *shared,
-        F.lit(0).alias("_turn"),
-        *[column.alias(alias) for alias, column in tie_columns.items()],
-        F.struct(*right.columns).alias(name),
-    )
-    merged = left.withColumn("_turn", F.lit(1)).unionByName(offers, allowMissingColumns=True)
-    matched = (
-        OrderedGroups.of(merged, keys, [time, "_turn", *tie_columns])
-        .with_previous(**{name: F.col(name)})
-        .rows()
-        .where(F.col("_turn") == 1)
-    )
-    return matched.select(*left.columns, F.when(F.col(time).isNotNull(), F.col(name)).alias(name))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions import kernels
-from minutebars.functions.filters import Tickers, is_dated, present
+from minutebars.functions.filters import Tickers, has_ticker, present
 from minutebars.functions.measures import trading_range
 from minutebars.operators.skew import split_by_group_size
+from minutebars.operators.summaries import on_valid_dates
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
 
@@ -28,9 +29,7 @@ def _clip_ordinary_days(bars: DataFrame, sigmas: float) -> DataFrame:
         "bars", lambda bar: bar["closeprice"].between(F.col("clip.low"), F.col("clip.high"))
     )
     return (
-        # Gathering bars into lists reduces nothing, so it is cheaper after the shuffle than before.
-        bars.repartition(*TICKER_DAY)
-        .groupBy(*TICKER_DAY)
+        bars.groupBy(*TICKER_DAY)
         .agg(F.collect_list(F.struct(*_PRICES)).alias("bars"))
         .withColumn("clip", clip("bars.closeprice"))
         .withColumn("kept", kept)
@@ -106,9 +105,9 @@ def clip_bad_ticks(bars: DataFrame, tickers: Tickers = None, sigmas: float = 4.0
     """
     if sigmas < 1:
         raise ValueError(f"fewer than one standard deviation could remove every bar, got {sigmas}")
-    usable = bars.where(is_dated(tickers) & present("closeprice")).select(*TICKER_DAY, *_PRICES)
-    days = split_by_group_size(usable, TICKER_DAY)
+    chosen = bars.where(has_ticker(tickers)).select(*TICKER_DAY, *_PRICES)
+    days = split_by_group_size(chosen, TICKER_DAY, present("datetrans", "closeprice"))
     clipped = _clip_ordinary_days(days.fitting, sigmas)
-    if days.oversized is None:
-        return clipped
-    return clipped.unionByName(_clip_oversized_days(days.oversized, sigmas))
+    if days.oversized is not None:
+        clipped = clipped.unionByName(_clip_oversized_days(days.oversized, sigmas))
+    return on_valid_dates(clipped)

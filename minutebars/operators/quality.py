@@ -13,10 +13,13 @@ from minutebars.functions.clock import (
 )
 from minutebars.functions.filters import any_of, present
 from minutebars.operators.sessions import session_calendar
+from minutebars.operators.skew import split_by_group_size
 from minutebars.schemas import BAR_COLUMNS, BAR_KEY, NUMBER_COLUMNS, PRICE_COLUMNS, TICKER_DAY
 
 SOUND = "ok"
 
+_MOMENT = [*TICKER_DAY, "timetrans"]
+
 
 def _outside_range():
     low, high = F.col("lowprice"), F.col("highprice")
@@ -72,34 +75,32 @@ def profile_bar_quality(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_bars(bars: DataFrame) -> DataFrame:
-    """One bar per ticker, day and time, with the number of ``copies`` and ``versions`` it had.
-
-    The highest id wins, comparing ids like unpadded numbers, and then the greatest figures. Both
-    steps are aggregates, so a flood of copies is reduced before it is shuffled.
-    """
-    moment = [*TICKER_DAY, "timetrans"]
-    versions = (
-        bars.where(present(*moment))
-        .groupBy(*moment, *NUMBER_COLUMNS)
+def _best_versions(bars: DataFrame) -> DataFrame:
+    precedence = F.struct("id", "closeprice", "volume", "openprice", "highprice", "lowprice")
+    numbers = [f"kept.{name}" for name in NUMBER_COLUMNS]
+    return (
+        bars.groupBy(*_MOMENT, *NUMBER_COLUMNS)
         .agg(
             F.max(F.struct(F.length("transid"), "transid")).alias("id"),
             F.count("*").alias("copies"),
         )
-    )
-    precedence = F.struct("id", "closeprice", "volume", "openprice", "highprice", "lowprice")
-    return (
-        versions.groupBy(*moment)
+        .groupBy(*_MOMENT)
         .agg(
             F.max(precedence).alias("kept"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select(
-            "kept.id.transid",
-            *moment,
-            *[f"kept.{name}" for name in NUMBER_COLUMNS],
-            "copies",
-            "versions",
-        )
+        .select("kept.id.transid", *_MOMENT, *numbers, "copies", "versions")
     )
+
+
+def dedupe_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker, day and time, with the number of ``copies`` and ``versions`` it had.
+
+    The highest id wins, comparing ids like unpadded numbers, and then the greatest figures. Ordinary
+    days hold few repeats, so they are shuffled once and reduced in place. An oversized day is reduced
+    before each of two shuffles, which spreads it out.
+    """
+    days = split_by_group_size(bars, TICKER_DAY, present(*_MOMENT))
+    kept = _best_versions(days.fitting.repartition(*TICKER_DAY))
+    return kept if days.oversized is None else kept.unionByName(_best_versions(days.oversized))

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.minutebars.maxGroupRows"
 
-# Unless the setting says otherwise, a group is oversized when it holds more than one core's share
-# of the rows. Groups below the first bound are never worth splitting, those above the second always.
+# Unless the setting fixes the limit, a group is oversized when it holds more than one core's share
+# of the rows. Below the first bound that is never worth a split, and above the second it always is.
 _GROUP_ROW_BOUNDS = (100_000, 1_000_000)
 
+# A group at the limit shows this many rows in the size estimate, which is then good to about 5%.
+_SAMPLED_AT_LIMIT = 400
+
 # Up to this many oversized groups are broadcast, at eight bytes each. More are joined by a shuffle.
 _MAX_BROADCAST_GROUPS = 1_000_000
 
@@ -22,41 +25,47 @@ class GroupSplit(NamedTuple):
     """Rows divided by the size of their group. ``oversized`` is None if every group fits."""
 
     fitting: DataFrame
-    oversized: DataFrame | None
-    oversized_rows: int
-    max_group_rows: int
+    oversized: DataFrame | None = None
+    # How many times over the oversized rows would fill the largest group that fits.
+    excess: float = 0.0
 
 
-def _max_group_rows(spark: SparkSession, total_rows: int) -> int:
-    configured = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
-    if configured:
-        return int(configured)
-    low, high = _GROUP_ROW_BOUNDS
-    return min(max(total_rows // spark.sparkContext.defaultParallelism, low), high)
+def _bounds(spark: SparkSession) -> tuple[int, int]:
+    fixed = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
+    return (int(fixed), int(fixed)) if fixed else _GROUP_ROW_BOUNDS
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> GroupSplit:
-    """Separate the rows of groups too large for one task from the rest.
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], where: Column | None = None
+) -> GroupSplit:
+    """Divide the rows that meet ``where`` into those of groups that fit in one task and the rest.
 
-    This runs a count that reads only the key and filter columns and is combined before its shuffle.
-    Groups are told apart by a hash of their keys, which treats null like any other value; a
-    collision can only make a small group count as a large one.
+    This runs a small job that estimates group sizes from a sample of the key columns, before the
+    filter. The estimate decides only which way a group is processed: every row is in exactly one
+    part. Groups go by a hash of their keys, which treats null like any other value.
     """
+    spark = rows.sparkSession
+    wanted = rows if where is None else rows.where(where)
+    low, high = _bounds(spark)
+    fraction = min(_SAMPLED_AT_LIMIT / low, 1.0)
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("_group")).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = _max_group_rows(rows.sparkSession, total or 0)
+    sizes = (
+        rows.sample(fraction=fraction, seed=0)
+        .groupBy(group.alias("_group"))
+        .agg((F.count("*") / fraction).alias("_rows"))
+    )
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    limit = min(max((total or 0) / spark.sparkContext.defaultParallelism, low), high)
     if not total or largest <= limit:
-        return GroupSplit(rows, None, 0, limit)
+        return GroupSplit(wanted)
 
-    large = materialize(sizes.where(F.col("count") > limit), "large-groups")
-    large_groups, oversized_rows = large.agg(F.count("*"), F.sum("count")).first()
+    large = materialize(sizes.where(F.col("_rows") > limit), "large-groups")
+    large_groups, large_rows = large.agg(F.count("*"), F.sum("_rows")).first()
     if large_groups <= _MAX_BROADCAST_GROUPS:
         large = F.broadcast(large)
     is_large = group == F.col("_group")
     return GroupSplit(
-        fitting=rows.join(large, is_large, "left_anti"),
-        oversized=rows.join(large, is_large, "left_semi"),
-        oversized_rows=oversized_rows,
-        max_group_rows=limit,
+        fitting=wanted.join(large, is_large, "left_anti"),
+        oversized=wanted.join(large, is_large, "left_semi"),
+        excess=(large_rows or largest) / limit,
     )

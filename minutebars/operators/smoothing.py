@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import at_second, minute_of_day, to_day
-from minutebars.functions.filters import Tickers, is_timed, positive
+from minutebars.functions.clock import at_minute
+from minutebars.functions.filters import Tickers, has_ticker, positive
+from minutebars.operators.summaries import intraday_totals
 from minutebars.schemas import TICKER_DAY
 
 # Within a day the weights grow by 1 / decay per minute. From this span on, 1440 minutes of growth
@@ -51,10 +52,10 @@ def exponential_moving_average(
     in_order = Window.partitionBy(*TICKER_DAY).orderBy("minute")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     shrink = F.pow(decay, F.col("step"))
+    amounts = {"closes": F.col("closeprice"), "count": F.lit(1)}
     minutes = (
-        bars.where(is_timed(tickers) & positive("closeprice"))
-        .groupBy(*TICKER_DAY, minute_of_day().alias("minute"))
-        .agg(F.avg("closeprice").alias("price"))
+        intraday_totals(bars.where(has_ticker(tickers)), positive("closeprice"), "minute", **amounts)
+        .withColumn("price", F.col("closes") / F.col("count"))
         .withColumn("step", F.row_number().over(in_order))
         .withColumn("added", weight * shrink * F.sum(F.col("price") / shrink).over(so_far))
     )
@@ -65,7 +66,7 @@ def exponential_moving_average(
     )
     return minutes.join(_opening_averages(days, decay), TICKER_DAY).select(
         "ticker",
-        at_second(to_day(), F.col("minute") * 60).alias("minute_start"),
+        at_minute(F.col("minute")).alias("minute_start"),
         "price",
         (F.col("opening") * shrink + F.col("added")).alias("ema"),
     )

@@ -8,8 +8,11 @@ daily series is no longer than the calendar, which makes a plain window over it
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from minutebars.functions.filters import Tickers, has_ticker, is_dated, positive, present
+from minutebars.functions.clock import is_valid_date, minute_of_day, second_of_day
+from minutebars.functions.evaluation import where_here
+from minutebars.functions.filters import Tickers, has_ticker, is_timed, positive, present
 from minutebars.functions.measures import mean_liquidity, price_move, trading_range
+from minutebars.operators.skew import split_by_group_size
 from minutebars.schemas import TICKER_DAY
 
 
@@ -50,7 +53,34 @@ def stored_days(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
 
 def priced_days(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
     """The day summary of bars with a valid date and a positive close: safe for ratios of prices."""
-    return day_summary(bars.where(is_dated(tickers) & positive("closeprice")))
+    return on_valid_dates(day_summary(bars.where(has_ticker(tickers) & positive("closeprice"))))
+
+
+def on_valid_dates(days: DataFrame) -> DataFrame:
+    """The rows of a per-day aggregate that have a valid date, checked per day and not per bar."""
+    return where_here(days, is_valid_date())
+
+
+def intraday_totals(bars: DataFrame, where: Column, tick: str, **amounts: Column) -> DataFrame:
+    """Sums per ticker, day and ``minute`` or ``second``, of the validly timed bars that meet ``where``.
+
+    The clock bounds the rows of a day, so a plain window over each is safe. The result is already
+    partitioned for one: the bars are shuffled once, by day, and only oversized days are summed first.
+    """
+    clock = {"minute": minute_of_day, "second": second_of_day}[tick]()
+
+    def terms(rows: DataFrame) -> DataFrame:
+        named = [amount.alias(name) for name, amount in amounts.items()]
+        return rows.select(*TICKER_DAY, clock.alias(tick), *named)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TICKER_DAY, tick).agg(*[F.sum(name).alias(name) for name in amounts])
+
+    days = split_by_group_size(bars, TICKER_DAY, where & is_timed())
+    rows = terms(days.fitting)
+    if days.oversized is not None:
+        rows = rows.unionByName(totals(terms(days.oversized)))
+    return totals(rows.repartition(*TICKER_DAY))
 
 
 def liquidity_over_days() -> Column:

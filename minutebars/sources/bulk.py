@@ -8,17 +8,12 @@ from minutebars.functions.clock import Period, period_of
 from minutebars.schemas import BARS, TICKER_DAY
 from minutebars.session import run_together
 from minutebars.sources.catalog import register_folder
-from minutebars.sources.stored import StoredTable
+from minutebars.sources.stored import StoredTable, arranged
 from minutebars.sources.text import read_bars
 
 _SCHEMA = StructType([StructField("month", StringType()), *BARS])
 
 
-def working_table(spark: SparkSession, path: str) -> StoredTable:
-    """Bars split by ``month`` and sorted by ticker and time, so filters on either skip the rest."""
-    return StoredTable(spark, path, _SCHEMA, "month", sort_by=[*TICKER_DAY, "timetrans"])
-
-
 def register_working_table(spark: SparkSession, table: str, path: str) -> None:
     """Make the working table at ``path`` queryable by name."""
     register_folder(spark, table, path, _SCHEMA, partition="month")
@@ -27,10 +22,11 @@ def register_working_table(spark: SparkSession, table: str, path: str) -> None:
 def store_bars(bars: DataFrame, dest: str) -> DataFrame:
     """Replace the working table at ``dest`` with the bars, check the row count, and read it back.
 
-    Bars without a valid date go to the month ``unknown``.
+    It is split by ``month`` and sorted by ticker and day, so filters on either skip the rest. Bars
+    without a valid date go to the month ``unknown``.
     """
-    table = working_table(bars.sparkSession, dest)
-    by_month = bars.withColumn("month", period_of(Period.MONTH))
+    table = StoredTable(bars.sparkSession, dest, _SCHEMA, "month")
+    by_month = arranged(bars.withColumn("month", period_of(Period.MONTH)), "month", *TICKER_DAY)
     expected, _ = run_together(table.spark, [bars.count, lambda: table.reset(by_month)])
     stored = table.read()
     require_same_count(dest, expected, stored.count())

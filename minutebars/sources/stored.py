@@ -18,20 +18,25 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def arranged(rows: DataFrame, partition: str, *sort_by: str) -> DataFrame:
+    """Rows gathered for writing, so that each partition gets few files of even size.
+
+    A large partition is spread over many tasks. Sorting lets readers skip row groups.
+    """
+    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder with one writer at a time.
 
-    ``partition`` optionally names a text column of ``schema`` whose values are safe as folder names.
-    With ``sort_by``, rows are gathered into files of even size and sorted, so that readers can skip
-    row groups; a large partition is spread over many tasks.
+    ``partition`` may name a text column of ``schema`` whose values are safe as folder names.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str | None = None
-    sort_by: Sequence[str] = ()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. Empty if never written."""
@@ -49,16 +54,13 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table, or the given partitions of it, with rows that do not come from it."""
         rows = rows.select(*self.schema.names)
-        folders = [self.partition] if self.partition else []
-        if self.sort_by:
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_by)
         if partitions is None:
-            self._save(rows, self.path, folders, "static")
+            self._save(rows, self.path, self._partition_columns, "static")
             return
 
         written = Observation()
         rows = rows.observe(written, F.collect_set(self.partition).alias("partitions"))
-        self._save(rows, self.path, folders, "dynamic")
+        self._save(rows, self.path, self._partition_columns, "dynamic")
         # Spark leaves a partition alone when no rows arrive for it.
         for value in set(partitions) - set(written.get["partitions"]):
             if files.exists(self.spark, self._folder(value)):
@@ -84,6 +86,18 @@ class StoredTable:
         self.recover()
         aside.remove()
 
+    def replace_rows(
+        self,
+        keep: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Rewrite to what ``keep`` leaves of the stored rows plus the new ones, in few files."""
+        rows = rows.select(*self.schema.names)
+        self.rewrite(
+            lambda stored: keep(stored).unionByName(rows).hint("rebalance", *self._partition_columns), partitions
+        )
+
     def upsert(
         self,
         rows: DataFrame,
@@ -93,10 +107,7 @@ class StoredTable:
     ) -> None:
         """Add rows in place of the stored ones with their keys, or with the keys in ``outdated``."""
         replaced = (rows if outdated is None else outdated).select(*keys)
-        rows = rows.select(*self.schema.names)
-        self.rewrite(
-            lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(rows), partitions
-        )
+        self.replace_rows(lambda stored: stored.join(replaced, list(keys), "left_anti"), rows, partitions)
 
     def recover(self) -> None:
         """Finish a rewrite that is pending. Does nothing if there is none."""
@@ -117,6 +128,10 @@ class StoredTable:
     def _pending_note(self) -> str:
         return f"{self.path.rstrip('/')}.pending"
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.partition] if self.partition else []
+
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition}={value}"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from minutebars.functions.clock import Period, seconds
+from minutebars.functions.clock import Period, bar_time, seconds
+from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import present
 from minutebars.functions.lines import sql_string
 from minutebars.sources.scratch import scratch_scope
@@ -23,15 +24,21 @@ INVALID, EARLY, LATE, ON_TIME = "invalid", "early", "late", "on_time"
 _MAX_BATCH_BYTES = 64 * 2**30
 
 
-def message_status() -> Column:
-    """Whether a feed message with a ``bar_time`` column is invalid, early, late or on time."""
+def with_status(feed: DataFrame) -> DataFrame:
+    """Add each message's ``bar_time`` and its ``status``: invalid, early, late or on time."""
     sent, due = F.col("sent_at"), F.col("bar_time")
-    return (
+    status = (
         F.when(~present("transid", "ticker", "bar_time"), INVALID)
         .when(sent < due, EARLY)
         .when(sent > due + seconds(GRACE_SECONDS), LATE)
         .otherwise(ON_TIME)
     )
+    return with_computed(feed, bar_time=bar_time()).withColumn("status", status)
+
+
+def on_time(feed: DataFrame) -> DataFrame:
+    """The valid messages sent within the grace period, with their ``bar_time``."""
+    return with_status(feed).where(F.col("status") == ON_TIME).drop("status")
 
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -138,7 +145,7 @@ class JournaledJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, period: Period = Period.DAY):
         super().__init__(spark, folder)
         self.period = period
-        schema = StructType.fromDDL(f"{self.output_columns}, period string")
+        schema = StructType.fromDDL(f"{self.output_columns}, slot string, period string")
         self.output = StoredTable(spark, f"{folder}/{self.output_name}", schema, "period")
 
     @abstractmethod
@@ -153,4 +160,8 @@ class JournaledJob(StreamJob):
             self.update(history.drop("batch"), history.where(F.col("batch") == batch_id), touched)
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("period")
+        return self.output.read().drop("slot", "period")
+
+    def replace_slots(self, touched: Touched, rows: DataFrame) -> None:
+        """Put the rows in place of the results that the touched slots had."""
+        self.output.replace_rows(lambda stored: stored.where(~touched.has_slot()), rows, touched.periods)

@@ -5,13 +5,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import Period, bar_time, period_of
+from minutebars.functions.clock import Period, period_of
 from minutebars.functions.filters import present
 from minutebars.operators.corrections import has_key, newest_messages
 from minutebars.operators.intraday import crossing_bars
 from minutebars.operators.summaries import day_summary
 from minutebars.schemas import TICKER_DAY
-from minutebars.streaming.base import ON_TIME, JournaledJob, Touched, message_status
+from minutebars.streaming.base import JournaledJob, Touched, on_time
 
 
 class _TickerDayJob(JournaledJob):
@@ -22,15 +22,17 @@ class _TickerDayJob(JournaledJob):
         """The result for the bars of some whole ticker-days."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        filing = {"slot": period_of(Period.DAY), "period": period_of(self.period)}
-        return feed.where(has_key()).withColumns(filing)
+        return self._filed(feed.where(has_key()))
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         days = arrivals.select(*TICKER_DAY).distinct()
         messages = history.drop("slot", "period").join(days, TICKER_DAY, "left_semi")
-        rows = self.compute(newest_messages(messages)).withColumn("period", period_of(self.period))
+        rows = self._filed(self.compute(newest_messages(messages)))
         self.output.upsert(rows, TICKER_DAY, touched.periods, outdated=days)
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"slot": period_of(Period.DAY), "period": period_of(self.period)})
+
 
 class DailyRange(_TickerDayJob):
     """Keeps ``days``: each ticker's daily range and liquidity. A correction counts however late."""
@@ -58,8 +60,7 @@ class CrossoverAlerts(_TickerDayJob):
     window = 10
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        timely = feed.withColumn("bar_time", bar_time()).where(message_status() == ON_TIME)
-        return super().prepare(timely.drop("bar_time", "openprice", "highprice", "lowprice"))
+        return super().prepare(on_time(feed).drop("bar_time", "openprice", "highprice", "lowprice"))
 
     def compute(self, bars: DataFrame) -> DataFrame:
         marked = crossing_bars(bars.where(present("closeprice")), self.window, keep=("message_id",))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import Period, bar_time, seconds, stamp
-from minutebars.functions.filters import is_timed, present
+from minutebars.functions.evaluation import with_computed
+from minutebars.functions.filters import present
 from minutebars.functions.measures import trade_sign
-from minutebars.operators.ordered import asof_join
-from minutebars.streaming.base import ON_TIME, JournaledJob, Touched, message_status
+from minutebars.operators.ordered import OrderedGroups
+from minutebars.streaming.base import JournaledJob, Touched, on_time
 
 # A bar older than this many seconds no longer counts as the market price.
 MAX_QUOTE_AGE = 600
@@ -27,14 +28,13 @@ class FillSlippage(JournaledJob):
         moment = F.col("bar_time")
         hours = F.array(stamp(moment, Period.HOUR), stamp(moment + seconds(MAX_QUOTE_AGE), Period.HOUR))
         quotes = (
-            feed.withColumn("bar_time", bar_time())
-            .where((message_status() == ON_TIME) & present("closeprice"))
+            on_time(feed.where(present("closeprice")))
             .select("ticker", moment, "sent_at", "message_id", "closeprice")
             .withColumn("slot", F.explode(F.array_distinct(hours)))
         )
         trades = (
-            fills.where(is_timed())
-            .withColumn("bar_time", bar_time())
+            with_computed(fills, bar_time=bar_time())
+            .where(present("ticker", "bar_time"))
             .select("ticker", moment, "fill_id", trade_sign().alias("sign"), "actual_price")
             .withColumn("slot", stamp(moment, Period.HOUR))
         )
@@ -43,18 +43,22 @@ class FillSlippage(JournaledJob):
         )
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
-        keys = ["ticker", "slot"]
-        events = history.join(arrivals.select(*keys).distinct(), keys, "left_semi")
-        trades = events.where(present("fill_id")).select(
-            *keys, "bar_time", "fill_id", "sign", "actual_price", "period"
-        )
-        quotes = events.where(present("message_id")).select(
-            *keys, "bar_time", "sent_at", "message_id", "closeprice"
-        )
+        quote = F.when(present("message_id"), F.struct("bar_time", "message_id", "closeprice"))
+        # A fill has no time of sending, so it sorts after the bars of its own second.
+        events = OrderedGroups.of(history, ["ticker", "slot"], ["bar_time", "sent_at", "message_id"])
         matched = (
-            asof_join(trades.distinct(), quotes, keys, "bar_time", ["sent_at", "message_id"], "quote")
+            events.with_previous(quote=quote)
+            .rows()
+            .where(present("fill_id"))
             .where(F.col("bar_time") <= F.col("quote.bar_time") + seconds(MAX_QUOTE_AGE))
-            .select("*", "quote.message_id", "quote.closeprice")
-            .withColumn("market_cost", (F.col("actual_price") - F.col("closeprice")) * F.col("sign"))
+            .select(
+                "fill_id",
+                "ticker",
+                "quote.message_id",
+                "quote.closeprice",
+                ((F.col("actual_price") - F.col("quote.closeprice")) * F.col("sign")).alias("market_cost"),
+                "slot",
+                "period",
+            )
         )
-        self.output.upsert(matched, ["fill_id"], touched.periods, outdated=trades.distinct())
+        self.replace_slots(touched, matched.distinct())

@@ -7,18 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from minutebars.functions.clock import Period, bar_time, stamp
+from minutebars.functions.clock import Period, stamp
 from minutebars.schemas import FEED
 from minutebars.session import run_together
 from minutebars.sources.text import stream_bars
-from minutebars.streaming.base import (
-    INVALID,
-    Journal,
-    StreamJob,
-    Touched,
-    message_status,
-    start_query,
-)
+from minutebars.streaming.base import INVALID, Journal, StreamJob, Touched, start_query, with_status
 
 _ADDED = "bar_time timestamp_ntz, status string, slot string, period string"
 
@@ -38,13 +31,8 @@ class FeedIngest(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         sent = F.col("sent_at")
-        return feed.withColumn("bar_time", bar_time()).withColumns(
-            {
-                "status": message_status(),
-                "slot": stamp(sent, Period.HOUR),
-                "period": stamp(sent, Period.DAY),
-            }
-        )
+        filing = {"slot": stamp(sent, Period.HOUR), "period": stamp(sent, Period.DAY)}
+        return with_status(feed).withColumns(filing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = Touched(*batch.agg(*Touched.aggregates()).first())

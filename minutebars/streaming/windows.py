@@ -5,25 +5,16 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.clock import (
     Period,
-    at_second,
-    bar_time,
+    at_minute,
     floor_to,
     minute_of_day,
     stamp,
-    to_day,
     window_start,
 )
 from minutebars.functions.measures import traded_value
 from minutebars.operators.corrections import first_messages
 from minutebars.schemas import BAR_KEY
-from minutebars.streaming.base import (
-    INVALID,
-    LATE,
-    ON_TIME,
-    JournaledJob,
-    Touched,
-    message_status,
-)
+from minutebars.streaming.base import INVALID, LATE, JournaledJob, Touched, on_time, with_status
 
 
 class _WindowJob(JournaledJob):
@@ -33,9 +24,6 @@ class _WindowJob(JournaledJob):
         start = F.col("window_start")
         return {"slot": stamp(start, Period.MINUTE), "period": stamp(start, self.period)}
 
-    def _untouched(self, stored: DataFrame, touched: Touched) -> DataFrame:
-        return stored.withColumns(self._filing()).where(~touched.has_slot()).drop("slot")
-
 
 class TenMinuteLiquidity(_WindowJob):
     """Keeps ``windows``: each ticker's volume and value per ten minutes of bar time.
@@ -51,25 +39,22 @@ class TenMinuteLiquidity(_WindowJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("bar_time"), 10).alias("window_start")
         return (
-            feed.withColumn("bar_time", bar_time())
-            .where(message_status() == ON_TIME)
+            on_time(feed)
             .select("message_id", "sent_at", *BAR_KEY, "closeprice", "volume", start)
             .withColumns(self._filing())
         )
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         windows = (
-            first_messages(history.drop("slot"))
-            .groupBy("ticker", "window_start", "period")
+            first_messages(history.drop("slot", "period"))
+            .groupBy("ticker", "window_start")
             .agg(
                 F.count("*").alias("bars"),
                 F.sum("volume").alias("volume"),
                 F.sum(traded_value()).alias("traded_value"),
             )
         )
-        self.output.rewrite(
-            lambda stored: self._untouched(stored, touched).unionByName(windows), touched.periods
-        )
+        self.replace_slots(touched, windows.withColumns(self._filing()))
 
 
 class FeedAlarms(_WindowJob):
@@ -91,11 +76,7 @@ class FeedAlarms(_WindowJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("sent_at"), self.minutes).alias("window_start")
-        return (
-            feed.withColumn("bar_time", bar_time())
-            .select("message_id", message_status().alias("status"), start)
-            .withColumns(self._filing())
-        )
+        return with_status(feed).select("message_id", "status", start).withColumns(self._filing())
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         recounted = (
@@ -117,18 +98,15 @@ class FeedAlarms(_WindowJob):
         windows = (
             recounted.unionByName(silent.select("window_start"), allowMissingColumns=True)
             .fillna(0)
-            .withColumns({"alarm": alarm, "period": self._filing()["period"]})
-        )
-        self.output.rewrite(
-            lambda stored: self._untouched(stored, touched).unionByName(windows),
-            {*touched.periods, *self.output.partitions_of(silent)},
+            .withColumns({"alarm": alarm, **self._filing()})
         )
+        periods = {*touched.periods, *self.output.partitions_of(silent)}
+        self.replace_slots(touched._replace(periods=list(periods)), windows)
 
     def _newly_silent(self, touched: Touched) -> DataFrame:
         """The empty session windows that the batch brings within the span of the feed."""
         slot = F.col("slot")
-        stored = self.output.read().withColumns(self._filing())
-        known = [end for end in stored.agg(F.min(slot), F.max(slot)).first() if end]
+        known = [end for end in self.output.read().agg(F.min(slot), F.max(slot)).first() if end]
         in_span = slot.between(min(touched.slots + known), max(touched.slots + known))
         was_in_span = slot.between(*known) if known else F.lit(False)
         return self._session_windows().where(in_span & ~was_in_span & ~touched.has_slot())
@@ -139,6 +117,6 @@ class FeedAlarms(_WindowJob):
         return (
             self._trading_days.withColumn("minute", F.explode(starts))
             .where(F.col("minute") >= opens)
-            .select(at_second(to_day(), F.col("minute") * 60).alias("window_start"))
+            .select(at_minute(F.col("minute")).alias("window_start"))
             .withColumns(self._filing())
         )

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from minutebars.operators.ordered import OrderedGroups, asof_join
+from minutebars.operators.asof import asof_join
+from minutebars.operators.ordered import OrderedGroups
 from minutebars.operators.skew import split_by_group_size
 from tests.support import assert_same_rows, column, frame
 
@@ -49,7 +50,7 @@ def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows):
     max_group_rows(3)
     split = split_by_group_size(rows, ["key"])
     assert column(split.fitting, "key") == ["a"] * 3
-    assert split.oversized.count() == split.oversized_rows == 9
+    assert (split.oversized.count(), split.excess) == (9, 3)
 
 
 def test_asof_join_takes_the_last_row_at_or_before(spark):
@@ -60,7 +61,7 @@ def test_asof_join_takes_the_last_row_at_or_before(spark):
         frame(spark, right, "key string, at int, id int"),
         ["key"],
         "at",
-        ["id"],
+        "id",
         "match",
     )
     assert_same_rows(
