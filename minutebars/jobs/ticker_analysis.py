@@ -1,14 +1,18 @@
 """The first-look analysis of some or all tickers, from catalog table to saved results."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.functions.filters import Tickers
+from minutebars.functions.clock import month_of
+from minutebars.functions.filters import Tickers, has_ticker, present
 from minutebars.functions.measures import ENTRY, EXIT
-from minutebars.operators import intraday, profiling, ranges
+from minutebars.operators.intraday import intraday_moving_average, signals_among
+from minutebars.operators.profiling import bars_on_first_days, date_ranges
+from minutebars.operators.summaries import day_summary, mean_over_days
+from minutebars.schemas import TICKER_DAY
 from minutebars.session import run_together
 from minutebars.sources.catalog import open_table
 from minutebars.sources.delimited import save_result
@@ -18,35 +22,40 @@ from minutebars.sources.scratch import materialize
 FOCUS_MONTH = "201507"
 
 
-def _save_all(
-    spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
-    def save(name: str) -> DataFrame:
-        return save_result(results[name](), folder, name)
-
-    return dict(zip(results, run_together(spark, [partial(save, name) for name in results])))
-
-
-def _save_summaries(bars: DataFrame, tickers: Tickers, folder: str) -> dict[str, DataFrame]:
-    results = {
-        "date_ranges": partial(profiling.trading_date_range, bars, tickers),
-        "first_day_bars": partial(profiling.first_day_bars, bars, tickers),
-        "volume_stats": partial(profiling.volume_stats, bars, tickers),
-        "daily_ranges": partial(ranges.daily_range, bars, tickers),
-        "monthly_ranges": partial(ranges.monthly_range, bars, tickers),
+def _summaries(bars: DataFrame) -> dict[str, DataFrame]:
+    """The results per ticker, month and day, which share one aggregation of the bars."""
+    days = materialize(day_summary(bars), "day-summary")
+    volumes = days.groupBy("ticker").agg(
+        mean_over_days("volume").alias("avg_volume_per_min"),
+        F.min("min_volume").alias("min_volume"),
+        F.max("max_volume").alias("max_volume"),
+    )
+    months = (
+        days.where(present("datetrans"))
+        .groupBy("ticker", month_of().alias("month"))
+        .agg(
+            (F.max("day_high") - F.min("day_low")).alias("monthly_atr"),
+            mean_over_days("closeprice").alias("avg_close"),
+        )
+    )
+    atr = F.col("daily_range").alias("daily_atr")
+    return {
+        "date_ranges": date_ranges(days),
+        "first_day_bars": bars_on_first_days(bars, date_ranges(days)),
+        "volume_stats": volumes,
+        "daily_ranges": days.select(*TICKER_DAY, "day_high", "day_low", atr),
+        "monthly_ranges": months,
     }
-    return _save_all(bars.sparkSession, results, folder)
 
 
-def _save_signals(bars: DataFrame, tickers: Tickers, folder: str) -> dict[str, DataFrame]:
-    """The three bar-level results share one shuffle and sort of the bars."""
-    averages = materialize(intraday.intraday_moving_average(bars, tickers), "bar-averages")
-    results = {
-        "moving_averages": lambda: averages,
-        "entry_bars": partial(intraday.signals_among, averages, ENTRY),
-        "exit_bars": partial(intraday.signals_among, averages, EXIT),
+def _signals(bars: DataFrame) -> dict[str, DataFrame]:
+    """The results per bar, which share one shuffle and sort of the bars."""
+    averages = materialize(intraday_moving_average(bars), "bar-averages")
+    return {
+        "moving_averages": averages,
+        "entry_bars": signals_among(averages, ENTRY),
+        "exit_bars": signals_among(averages, EXIT),
     }
-    return _save_all(bars.sparkSession, results, folder)
 
 
 def _overview(saved: Mapping[str, DataFrame], month: str) -> DataFrame:
@@ -61,7 +70,7 @@ def _overview(saved: Mapping[str, DataFrame], month: str) -> DataFrame:
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    def the(*names: str):
+    def the(*names: str) -> list[Column]:
         return [F.max(name).alias(name) for name in names]
 
     return (
@@ -83,9 +92,8 @@ def run(
 
     Returns an overview with one row per ticker, taken from the saved results.
     """
-    bars = open_table(spark, table)
-    summaries, signals = run_together(
-        spark,
-        [partial(save, bars, tickers, results_folder) for save in (_save_summaries, _save_signals)],
-    )
-    return _overview(summaries | signals, month)
+    bars = open_table(spark, table).where(has_ticker(tickers))
+    summaries, signals = run_together(spark, [partial(_summaries, bars), partial(_signals, bars)])
+    results = summaries | signals
+    saves = [partial(save_result, rows, results_folder, name) for name, rows in results.items()]
+    return _overview(dict(zip(results, run_together(spark, saves))), month)

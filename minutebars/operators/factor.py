@@ -11,7 +11,8 @@ from minutebars.operators.correlation import return_series
 from minutebars.sources.scratch import materialize
 
 # The search stops when the factor is an eigenvector to within this share of its eigenvalue.
-_RESIDUAL = 1e-6
+_RESIDUAL = 1e-5
+_MAX_PASSES = 500
 
 
 def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -43,16 +44,18 @@ def _leading_direction(series: DataFrame, days: np.ndarray, width: int) -> np.nd
     """
     start = np.random.default_rng(0).standard_normal((len(days), min(width, len(days))))
     basis = np.linalg.qr(start).Q
-    while True:
+    for _ in range(_MAX_PASSES):
         image = _gram_times(series, days, basis)
         values, vectors = np.linalg.eigh(basis.T @ image)
         direction = basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - values[-1] * direction) <= _RESIDUAL * values[-1]:
+        residual = image @ vectors[:, -1] - values[-1] * direction
+        if np.linalg.norm(residual) <= _RESIDUAL * values[-1]:
             return direction
         basis = np.linalg.qr(image).Q
+    raise RuntimeError(f"no factor stands out after {_MAX_PASSES} passes; try a greater width")
 
 
-def market_factor(bars: DataFrame, max_return: float = 0.1, width: int = 256) -> DataFrame:
+def market_factor(bars: DataFrame, max_return: float = 0.1, width: int = 512) -> DataFrame:
     """Each ticker's ``loading`` on the first principal component of the uncentered daily returns.
 
     Returns are limited to ``max_return`` either way, so that splits do not dominate, and missing

@@ -105,8 +105,8 @@ def clip_bad_ticks(bars: DataFrame, tickers: Tickers = None, sigmas: float = 4.0
     """
     if sigmas < 1:
         raise ValueError(f"fewer than one standard deviation could remove every bar, got {sigmas}")
-    chosen = bars.where(has_ticker(tickers)).select(*TICKER_DAY, *_PRICES)
-    days = split_by_group_size(chosen, TICKER_DAY, present("datetrans", "closeprice"))
+    chosen = bars.where(has_ticker(tickers) & present("datetrans")).select(*TICKER_DAY, *_PRICES)
+    days = split_by_group_size(chosen, TICKER_DAY, present("closeprice"), in_memory=True)
     clipped = _clip_ordinary_days(days.fitting, sigmas)
     if days.oversized is not None:
         clipped = clipped.unionByName(_clip_oversized_days(days.oversized, sigmas))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import month_of
-from minutebars.functions.filters import Tickers, has_ticker, is_dated, present
+from minutebars.functions.filters import Tickers, has_ticker, present
 from minutebars.functions.ordering import ascending, greatest_first, leaders_per, ranking
+from minutebars.operators.summaries import day_summary, on_valid_dates
 from minutebars.schemas import BAR_COLUMNS, NUMBER_COLUMNS, TICKER_DAY
 from minutebars.sources.scratch import materialize
 
@@ -30,29 +31,35 @@ def bar_counts(bars: DataFrame, limit: int | None = 10) -> DataFrame:
     return ranking(counts, greatest_first("cnt", "ticker"), limit)
 
 
-def trading_date_range(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
-    """Each ticker's first and last day, compared as text, and its number of bars."""
-    # Spark sorts its input to take the least of a text column, so reduce the bars to days first.
-    days = bars.where(has_ticker(tickers)).groupBy(*TICKER_DAY).count()
+def date_ranges(days: DataFrame) -> DataFrame:
+    """``trading_date_range`` from a day summary."""
     return days.groupBy("ticker").agg(
         F.min("datetrans").alias("first_trade_date"),
         F.max("datetrans").alias("last_trade_date"),
-        F.sum("count").alias("total_records"),
+        F.sum("bars").alias("total_records"),
     )
 
 
-def first_day_bars(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
-    """Every bar of each ticker's own first day.
+def trading_date_range(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's first and last day, compared as text, and its number of bars."""
+    # Spark sorts its input to take the least of a text column, so reduce the bars to days first.
+    return date_ranges(day_summary(bars.where(has_ticker(tickers))))
 
-    The first days are written out before the join. Knowing their size, Spark can broadcast them and
+
+def bars_on_first_days(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bars of the first days in some ``date_ranges``.
+
+    Those days are written out before the join. Knowing their size, Spark can broadcast them and
     leave the bars unshuffled.
     """
-    chosen = bars.where(has_ticker(tickers))
-    days = chosen.where(present("datetrans")).select(*TICKER_DAY).distinct()
-    first_days = leaders_per(days, ["ticker"], ascending("datetrans"), 1).select(*TICKER_DAY)
-    return chosen.join(materialize(first_days, "first-days"), TICKER_DAY, "left_semi").select(
-        *TICKER_DAY, "timetrans", *NUMBER_COLUMNS
-    )
+    days = ranges.select("ticker", F.col("first_trade_date").alias("datetrans"))
+    first = bars.join(materialize(days, "first-days"), TICKER_DAY, "left_semi")
+    return first.select(*TICKER_DAY, "timetrans", *NUMBER_COLUMNS)
+
+
+def first_day_bars(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
+    """Every bar of each ticker's own first day."""
+    return bars_on_first_days(bars.where(has_ticker(tickers)), trading_date_range(bars, tickers))
 
 
 def volume_stats(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
@@ -100,7 +107,7 @@ def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
         "distinct_bars": F.xxhash64(*TICKER_DAY, "timetrans"),
     }
     days = (
-        bars.where(is_dated() & present("timetrans"))
+        bars.where(present(*TICKER_DAY, "timetrans"))
         .groupBy("datetrans")
         .agg(
             F.count("*").alias("bars"),
@@ -111,7 +118,8 @@ def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
         F.lit("day"), "datetrans", F.lit("month"), month_of(), F.lit("all"), F.lit("all")
     )
     return (
-        days.select(F.explode(periods).alias("grain", "period"), "bars", *hashes)
+        on_valid_dates(days)
+        .select(F.explode(periods).alias("grain", "period"), "bars", *hashes)
         .groupBy("grain", "period")
         .agg(
             F.sum("bars").alias("bars"),

@@ -30,23 +30,26 @@ class GroupSplit(NamedTuple):
     excess: float = 0.0
 
 
-def _bounds(spark: SparkSession) -> tuple[int, int]:
+def _bounds(spark: SparkSession, in_memory: bool) -> tuple[int, int]:
     fixed = spark.conf.get(MAX_GROUP_ROWS_SETTING, None)
-    return (int(fixed), int(fixed)) if fixed else _GROUP_ROW_BOUNDS
+    low, high = (int(fixed), int(fixed)) if fixed else _GROUP_ROW_BOUNDS
+    return low, low if in_memory else high
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], where: Column | None = None
+    rows: DataFrame, keys: Sequence[str], where: Column | None = None, in_memory: bool = False
 ) -> GroupSplit:
     """Divide the rows that meet ``where`` into those of groups that fit in one task and the rest.
 
     This runs a small job that estimates group sizes from a sample of the key columns, before the
     filter. The estimate decides only which way a group is processed: every row is in exactly one
     part. Groups go by a hash of their keys, which treats null like any other value.
+
+    Set ``in_memory`` if a task will hold whole groups without being able to spill them.
     """
     spark = rows.sparkSession
     wanted = rows if where is None else rows.where(where)
-    low, high = _bounds(spark)
+    low, high = _bounds(spark, in_memory)
     fraction = min(_SAMPLED_AT_LIMIT / low, 1.0)
     group = F.xxhash64(*keys)
     sizes = (

@@ -33,16 +33,18 @@ def ticker_summary(bars: DataFrame) -> DataFrame:
 def day_summary(bars: DataFrame) -> DataFrame:
     """One row per ticker and day as stored, nulls included: its bars, means, liquidity and range.
 
-    ``volume`` and ``volume_bars`` are the sum and the number of the known volumes, from which the
-    mean volume of any span of days follows.
+    It also has the sum and the number of the known closes and volumes, from which the means over
+    any span of days follow.
     """
     return bars.groupBy(*TICKER_DAY).agg(
         *_activity(),
         F.max("highprice").alias("day_high"),
         F.min("lowprice").alias("day_low"),
         trading_range().alias("daily_range"),
-        F.sum("volume").alias("volume"),
-        F.count("volume").alias("volume_bars"),
+        F.min("volume").alias("min_volume"),
+        F.max("volume").alias("max_volume"),
+        *[F.sum(name).alias(f"{name}_sum") for name in ("closeprice", "volume")],
+        *[F.count(name).alias(f"{name}_count") for name in ("closeprice", "volume")],
     )
 
 
@@ -83,10 +85,14 @@ def intraday_totals(bars: DataFrame, where: Column, tick: str, **amounts: Column
     return totals(rows.repartition(*TICKER_DAY))
 
 
+def mean_over_days(name: str) -> Column:
+    """Aggregate over a day summary: the mean ``closeprice`` or ``volume`` of all the days' bars."""
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+
 def liquidity_over_days() -> Column:
-    """Aggregate over ``priced_days``: mean close times mean volume of all their bars."""
-    mean_close = F.sum(F.col("avg_close") * F.col("bars")) / F.sum("bars")
-    return mean_close * F.try_divide(F.sum("volume"), F.sum("volume_bars"))
+    """Aggregate over a day summary: mean close times mean volume of all the days' bars."""
+    return mean_over_days("closeprice") * mean_over_days("volume")
 
 
 def by_date() -> WindowSpec:

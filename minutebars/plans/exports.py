@@ -6,8 +6,9 @@ Each writes under ``output_dir``, or to a new working folder if none is given.
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.jobs import exports
-from minutebars.operators import charts
+from minutebars.operators import charts, gains
 from minutebars.plans.daily import DAILY_MOVING_AVERAGE_SQL
+from minutebars.plans.gains import PRICE_CHANGE_SQL
 from minutebars.plans.profiling import TICKER_LIQUIDITY_SQL
 from minutebars.plans.ranges import TOP_RANGE_LIQUIDITY_SQL
 from minutebars.plans.sql_parts import (
@@ -85,6 +86,21 @@ WHERE {VALID_DATE}
 """
 
 
+def price_change_chart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The table behind the bar charts of each ticker's absolute and percentage price change."""
+    changes = gains.price_change(load_bars(spark, data_dir))
+    series = charts.chart_series(changes, ["absolute_increase", "pct_increase"])
+    return save_result(series, output_folder(spark, output_dir), "price_change_chart")
+
+
+PRICE_CHANGE_CHART_SQL = f"""
+SELECT ticker, series, value FROM ({PRICE_CHANGE_SQL})
+UNPIVOT (value FOR series IN (absolute_increase, pct_increase))
+"""
+
+
 def intraday_chart_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -52,17 +52,19 @@ class Landing:
 
     def sync(self, listing: DataFrame, source: str) -> int:
         """Load the listed deliveries that are newer than what has landed, and return their number."""
-        due = self._due(listing)
-        if due.num_rows and self.version():
-            files.write_note(self._spark, self._marker, "")
-        for start in range(0, due.num_rows, DELIVERIES_PER_STEP):
-            self._load(due.slice(start, DELIVERIES_PER_STEP), source)
+        synced, more = 0, True
+        while more:
+            due = self._due(listing).limit(DELIVERIES_PER_STEP).toArrow()
+            if due.num_rows:
+                self._load(due, source)
+            synced += due.num_rows
+            more = due.num_rows == DELIVERIES_PER_STEP
         if not self.version():
             files.write_note(self._spark, self._marker, uuid.uuid4().hex)
-        logger.info("synced %d deliveries from %s", due.num_rows, source)
-        return due.num_rows
+        logger.info("synced %d deliveries from %s", synced, source)
+        return synced
 
-    def _due(self, listing: DataFrame) -> pa.Table:
+    def _due(self, listing: DataFrame) -> DataFrame:
         """The listing's entry for each file name whose newest delivery has not been synced."""
         known = listing.select(*LISTING.names, F.lit(False).alias("synced")).unionByName(
             self.ledger().withColumn("synced", F.lit(True))
@@ -72,17 +74,18 @@ class Landing:
             .agg(F.max(F.struct("modified_at", "file_id", "synced")).alias("newest"))
             .where("NOT newest.synced")
             .select("newest.file_id", "file_name", "newest.modified_at")
-            .toArrow()
+            .withColumn("name_hash", F.sha2("file_name", 256))
         )
 
     def _load(self, due: pa.Table, source: str) -> None:
-        deliveries = self._spark.createDataFrame(due, LISTING)
-        names = deliveries.select("file_id", "file_name", F.sha2("file_name", 256).alias("name_hash"))
-        wanted = names.collect()
-        lines = read_lines(self._spark, source, [delivery_name(row.file_id) for row in wanted])
-        bars = parse_bars(lines, keep=["file_id"]).join(F.broadcast(names), "file_id")
-        self._bars.overwrite(bars, [row.name_hash for row in wanted])
-        deliveries.coalesce(1).write.mode("append").parquet(self._ledger.path)
+        if self.version():
+            files.write_note(self._spark, self._marker, "")
+        deliveries = self._spark.createDataFrame(due, StructType([*LISTING, _SCHEMA["name_hash"]]))
+        wanted = [delivery_name(file_id) for file_id in due["file_id"].to_pylist()]
+        bars = parse_bars(read_lines(self._spark, source, wanted), keep=["file_id"])
+        named = bars.join(F.broadcast(deliveries), "file_id")
+        self._bars.overwrite(named, due["name_hash"].to_pylist())
+        deliveries.drop("name_hash").coalesce(1).write.mode("append").parquet(self._ledger.path)
 
 
 def sync_bars(spark: SparkSession, source: str, dest: str) -> Landing:

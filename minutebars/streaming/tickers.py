@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutebars.functions.clock import bar_time
@@ -11,11 +12,31 @@ from minutebars.sources.scratch import materialize
 from minutebars.sources.stored import StoredTable
 from minutebars.streaming.base import StreamJob
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MAX_STATE_PARTITIONS = 64
+
 _QUOTES = "ticker string, message_id long, bar_time timestamp_ntz, closeprice double, volume double"
 _LIQUIDITY = "ticker string, bars long, avg_volume double, avg_close double, avg_liquidity double"
 
 
-class LatestQuotes(StreamJob):
+class _PerTickerJob(StreamJob):
+    """Sizes the state for its few rows, and not like the session's shuffles of whole tables.
+
+    Every state partition writes files on every batch, and Spark fixes their number from the shuffle
+    setting that is in force when a query first starts.
+    """
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS_SETTING, partitions)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
+
+class LatestQuotes(_PerTickerJob):
     """Keeps ``quotes``: each ticker's latest positive close on the feed.
 
     The latest bar wins, and then the latest message about it. A maximum is not changed by seeing a
@@ -47,7 +68,7 @@ class LatestQuotes(StreamJob):
         return self._quotes.read()
 
 
-class FileLiquidity(StreamJob):
+class FileLiquidity(_PerTickerJob):
     """Keeps ``liquidity``: each ticker's means over all bars so far, from running sums and counts."""
 
     output_mode = "complete"
