@@ -2,7 +2,7 @@
 
 A plain window sends a whole group to one task, and one busy ticker-day or house account can hold a
 large part of a table. ``OrderedGroups`` uses plain windows for the groups that fit. It cuts the
-others into consecutive segments, lends each segment the little it needs to know about the earlier
+others into consecutive segments, hands each segment the little it needs to know about the earlier
 ones, and runs the same window per segment. Both ways give the same rows.
 """
 
@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from minutebars.functions.filters import all_of
 from minutebars.functions.ordering import ascending
 from minutebars.operators.skew import split_by_group_size
 from minutebars.sources.scratch import materialize
@@ -23,36 +25,127 @@ WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 _SEGMENT = "_segment"
 _POSITION = "_position"
-_LENT = "_lent"
 _MAX_SEGMENTS = 50_000
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int) -> DataFrame:
-    """Spread rows over sorted ranges, and give each its range and its place in the overall order.
+class _Running(NamedTuple):
+    """A figure over all earlier rows that can be put together from the figures of their parts."""
 
-    The input partition is the last sort key, so even identical rows are spread out. Unlike a random
-    salt it is the same when a task is retried. Range boundaries come from a sample and may differ
-    between runs, which is why the result is written before anything reads it twice.
-    """
-    sort = ascending(*keys, *order, _SEGMENT)
-    ranged = (
-        rows.withColumn(_SEGMENT, F.spark_partition_id())
-        .repartitionByRange(segments, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumns({_SEGMENT: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-    )
-    return materialize(ranged, "segments")
+    over_rows: Callable[[str], Column]
+    of_segment: Callable[[str], Column]
+    continued: Callable[[Column, Column], Column]
+
+
+_LATEST = _Running(
+    over_rows=lambda name: F.last(name, ignorenulls=True),
+    of_segment=lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_POSITION))),
+    continued=lambda opening, own: F.coalesce(own, opening),
+)
+_TOTAL = _Running(
+    over_rows=F.sum,
+    of_segment=F.sum,
+    continued=lambda opening, own: F.coalesce(opening + own, opening, own),
+)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class _Segments:
+    """The rows of oversized groups, each with its segment and its position in the overall order."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    count: int
+    one_per_task: bool = False
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int):
+        """Spread rows over ``count`` sorted ranges.
+
+        The input partition is the last sort key, so even identical rows are spread out. Unlike a
+        random salt it is the same when a task is retried. Range boundaries come from a sample and
+        may differ between runs, which is why the result is written before it is read twice.
+        """
+        sort = ascending(*keys, *order, _SEGMENT)
+        places = {_SEGMENT: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        ranged = (
+            rows.withColumn(_SEGMENT, F.spark_partition_id())
+            .repartitionByRange(count, *sort)
+            .sortWithinPartitions(*sort)
+            .withColumns(places)
+        )
+        return cls(materialize(ranged, "segments"), keys, count)
+
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one group within one segment, in order."""
+        return Window.partitionBy(_SEGMENT, *self.keys).orderBy(_POSITION)
+
+    def changed(self, change: Callable[[DataFrame, WindowSpec], DataFrame]) -> _Segments:
+        """Apply ``change`` with each segment in a task of its own."""
+        rows = self.rows if self.one_per_task else self.rows.repartitionById(self.count, _SEGMENT)
+        return replace(self, rows=change(rows, self.window), one_per_task=True)
+
+    def with_trailing(self, lookback: int, columns: WindowColumns) -> _Segments:
+        """Lend each segment the rows just before it for as long as the window runs."""
+        lent = self._preceding_rows(lookback).withColumn("_lent", F.lit(True))
+        extended = self.rows.unionByName(lent, allowMissingColumns=True)
+        return replace(self, rows=extended, one_per_task=False).changed(
+            lambda rows, window: rows.withColumns(columns(window))
+            .where("_lent IS NULL")
+            .drop("_lent")
+        )
+
+    def with_running(self, names: Sequence[str], running: _Running) -> _Segments:
+        """Let each segment continue from the figures of the segments before it."""
+        place = [_SEGMENT, *self.keys]
+        before = _earlier(Window.partitionBy(*self.keys).orderBy(_SEGMENT))
+        openings = (
+            self.rows.groupBy(*place)
+            .agg(*[running.of_segment(name).alias(name) for name in names])
+            .withColumns({name: running.over_rows(name).over(before) for name in names})
+            .select(F.struct("*").alias("_opening"))
+        )
+        # Short of the cap there are more segments than groups, and so under two openings per segment.
+        if self.count < _MAX_SEGMENTS:
+            openings = F.broadcast(openings)
+        opening = F.col("_opening")
+
+        def resume(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            own = {name: running.over_rows(name).over(_earlier(window)) for name in names}
+            return (
+                rows.join(openings, all_of(F.col(key).eqNullSafe(opening[key]) for key in place))
+                .withColumns({name: running.continued(opening[name], own[name]) for name in names})
+                .drop("_opening")
+            )
+
+        return self.changed(resume)
+
+    def _preceding_rows(self, lookback: int) -> DataFrame:
+        """For each segment, copies of the ``lookback`` rows before it, from however many others."""
+        backwards = Window.partitionBy(_SEGMENT, *self.keys).orderBy(F.desc(_POSITION))
+        in_reach = Window.partitionBy(*self.keys).orderBy(_POSITION).rowsBetween(0, lookback)
+        borrowers = F.array_remove(F.collect_set(_SEGMENT).over(in_reach), F.col(_SEGMENT))
+        return (
+            self.rows.withColumn("_from_end", F.row_number().over(backwards))
+            .where(F.col("_from_end") <= lookback)
+            .withColumn("_borrowers", borrowers)
+            .withColumn(_SEGMENT, F.explode("_borrowers"))
+            .drop("_from_end", "_borrowers")
+        )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order`` (ascending, nulls last) within each group."""
+    """Rows grouped by ``keys``, and sorted by ``order`` with nulls last within each group."""
 
     keys: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
-    segmented: DataFrame | None = None
-    segments: int = 0
+    segments: _Segments | None = None
 
     @classmethod
     def of(
@@ -63,119 +156,77 @@ class OrderedGroups:
         if split.oversized is None:
             return cls(keys, order, split.fitting)
         # Aiming at half the size that fits leaves room for uneven range boundaries.
-        segments = min(math.ceil(2 * split.excess), _MAX_SEGMENTS)
-        segmented = _cut(split.oversized, keys, order, segments)
-        return cls(keys, order, split.fitting, segmented, segments)
+        count = min(math.ceil(2 * split.excess), _MAX_SEGMENTS)
+        return cls(keys, order, split.fitting, _Segments.cut(split.oversized, keys, order, count))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.segmented is None:
+        if self.segments is None:
             return self.whole
-        return self.whole.unionByName(self.segmented.drop(_SEGMENT, _POSITION))
+        return self.whole.unionByName(self.segments.rows.drop(_SEGMENT, _POSITION))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add columns that depend on one row only."""
-        segmented = None if self.segmented is None else self.segmented.withColumns(columns)
-        return replace(self, whole=self.whole.withColumns(columns), segmented=segmented)
-
-    def with_place(self, name: str) -> OrderedGroups:
-        """Add a number that grows along each group's order, though not always by one."""
-        whole = self.whole.withColumn(name, F.row_number().over(self._per_group).cast("long"))
-        if self.segmented is None:
-            return replace(self, whole=whole)
-        return replace(self, whole=whole, segmented=self.segmented.withColumn(name, F.col(_POSITION)))
-
-    def last_rows_per(self, name: str) -> DataFrame:
-        """The last row of each run of equal values in a column, and of each segment besides."""
-
-        def thinned(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            repeats = F.lead(name).over(window).eqNullSafe(F.col(name))
-            return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
-
-        segmented = None if self.segmented is None else thinned(self.segmented, self._per_segment)
-        return replace(self, whole=thinned(self.whole, self._per_group), segmented=segmented).rows()
-
-    def reordered(self, order: Sequence[str]) -> OrderedGroups:
-        """The same groups in another order."""
-        if self.segmented is None:
-            return replace(self, order=order)
-        rows = self.segmented.drop(_SEGMENT, _POSITION)
-        return replace(self, order=order, segmented=_cut(rows, self.keys, order, self.segments))
+        return self._changed(
+            self.whole.withColumns(columns),
+            lambda segments: replace(segments, rows=segments.rows.withColumns(columns)),
+        )
 
     def with_trailing(self, lookback: int, columns: WindowColumns) -> OrderedGroups:
         """Add window columns that see the current row and at most ``lookback`` rows before it."""
-        return self._with_window(columns, lambda rows: self._preceding_rows(rows, lookback))
+        return self._changed(
+            self.whole.withColumns(columns(self._window)),
+            lambda segments: segments.with_trailing(lookback, columns),
+        )
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add, for each named expression, its latest non-null value on an earlier row."""
-        return self._with_running(
-            values,
-            accumulate=lambda name: F.last(name, ignorenulls=True),
-            summarize=lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_POSITION))),
-        )
+        return self.with_columns(**values)._with_running(list(values), _LATEST)
 
     def with_total_before(self, **values: Column) -> OrderedGroups:
         """Add, for each named expression, its sum over all earlier rows: zero if there is none."""
-        summed = self._with_running(values, accumulate=F.sum, summarize=F.sum)
+        summed = self.with_columns(**values)._with_running(list(values), _TOTAL)
         return summed.with_columns(**{name: F.coalesce(name, F.lit(0)) for name in values})
 
-    @property
-    def _per_group(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*ascending(*self.order))
+    def with_place(self, name: str) -> OrderedGroups:
+        """Add a number that grows along each group's order, though not always by one."""
+        position = F.col(_POSITION)
+        return self._changed(
+            self.whole.withColumn(name, F.row_number().over(self._window).cast("long")),
+            lambda segments: replace(segments, rows=segments.rows.withColumn(name, position)),
+        )
 
-    @property
-    def _per_segment(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SEGMENT).orderBy(_POSITION)
-
-    def _with_running(
-        self,
-        values: dict[str, Column],
-        accumulate: Callable[[str], Column],
-        summarize: Callable[[str], Column],
-    ) -> OrderedGroups:
-        """Accumulate over earlier rows. A segment starts from one row that sums up those before."""
+    def reordered(self, order: Sequence[str]) -> OrderedGroups:
+        """The same groups in another order."""
+        return replace(self, order=order)._changed(
+            self.whole,
+            lambda segments: _Segments.cut(segments.rows, self.keys, order, segments.count),
+        )
+
+    def last_rows_per(self, name: str) -> DataFrame:
+        """The last row of each run of equal values in a column, and of each segment besides.
 
-        def earlier(window: WindowSpec) -> dict[str, Column]:
-            frame = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: accumulate(name).over(frame) for name in values}
+        The column must have few values and no nulls. The result is partitioned by the keys.
+        """
 
-        def opening_rows(rows: DataFrame) -> DataFrame:
-            return (
-                rows.groupBy(*self.keys, _SEGMENT)
-                .agg(*[summarize(name).alias(name) for name in values])
-                .withColumns(earlier(Window.partitionBy(*self.keys).orderBy(_SEGMENT)))
-                .withColumn(_POSITION, F.lit(-1))
-            )
+        def thinned(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            repeats = F.lead(name).over(window).eqNullSafe(F.col(name))
+            return rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
 
-        return self.with_columns(**values)._with_window(earlier, opening_rows)
+        def gathered(segments: _Segments) -> _Segments:
+            return replace(segments, rows=segments.changed(thinned).rows.repartition(*self.keys))
 
-    def _preceding_rows(self, rows: DataFrame, lookback: int) -> DataFrame:
-        """For each segment, copies of the ``lookback`` rows before it, however short the segments."""
-        backwards = Window.partitionBy(*self.keys, _SEGMENT).orderBy(F.desc(_POSITION))
-        tails = rows.withColumn("_from_end", F.row_number().over(backwards)).where(
-            F.col("_from_end") <= lookback
-        )
-        in_reach = Window.partitionBy(*self.keys).orderBy(_POSITION).rowsBetween(0, lookback)
-        borrowers = F.array_remove(F.collect_set(_SEGMENT).over(in_reach), F.col(_SEGMENT))
-        return (
-            tails.withColumn("_borrowers", borrowers)
-            .withColumn(_SEGMENT, F.explode("_borrowers"))
-            .drop("_from_end", "_borrowers")
-        )
+        return self._changed(thinned(self.whole, self._window), gathered).rows()
 
-    def _with_window(
-        self, columns: WindowColumns, lend: Callable[[DataFrame], DataFrame]
-    ) -> OrderedGroups:
-        whole = self.whole.withColumns(columns(self._per_group))
-        if self.segmented is None:
-            return replace(self, whole=whole)
-
-        # Partitioned alike, the lent rows can join segments that an earlier window has shuffled.
-        lent = lend(self.segmented).withColumn(_LENT, F.lit(True)).repartition(*self.keys, _SEGMENT)
-        segmented = (
-            self.segmented.unionByName(lent, allowMissingColumns=True)
-            .withColumns(columns(self._per_segment))
-            .where(F.col(_LENT).isNull())
-            .drop(_LENT)
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*ascending(*self.order))
+
+    def _with_running(self, names: Sequence[str], running: _Running) -> OrderedGroups:
+        figures = {name: running.over_rows(name).over(_earlier(self._window)) for name in names}
+        return self._changed(
+            self.whole.withColumns(figures), lambda segments: segments.with_running(names, running)
         )
-        return replace(self, whole=whole, segmented=segmented)
+
+    def _changed(self, whole: DataFrame, change: Callable[[_Segments], _Segments]) -> OrderedGroups:
+        return replace(self, whole=whole, segments=self.segments and change(self.segments))

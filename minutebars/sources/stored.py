@@ -80,7 +80,11 @@ class StoredTable:
         if partitions is not None and not partitions:
             return
         aside = Scratch(self.spark, "rewrite")
-        change(self.read(partitions)).write.mode("append").parquet(aside.path)
+        try:
+            change(self.read(partitions)).write.mode("append").parquet(aside.path)
+        except Exception:
+            aside.remove()
+            raise
         pending = {"rows": aside.path, "partitions": None if partitions is None else list(partitions)}
         files.write_note(self.spark, self._pending_note, json.dumps(pending))
         self.recover()
@@ -93,10 +97,12 @@ class StoredTable:
         partitions: Collection[str] | None = None,
     ) -> None:
         """Rewrite to what ``keep`` leaves of the stored rows plus the new ones, in few files."""
-        rows = rows.select(*self.schema.names)
-        self.rewrite(
-            lambda stored: keep(stored).unionByName(rows).hint("rebalance", *self._partition_columns), partitions
-        )
+
+        def change(stored: DataFrame) -> DataFrame:
+            combined = keep(stored).unionByName(rows.select(*self.schema.names))
+            return combined.hint("rebalance", *self._partition_columns)
+
+        self.rewrite(change, partitions)
 
     def upsert(
         self,

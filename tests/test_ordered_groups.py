@@ -39,7 +39,7 @@ def test_identical_rows_are_spread_over_segments(spark, max_group_rows):
     max_group_rows(1000)
     copies = spark.range(0, 8000, 1, 16).select(F.lit("hot").alias("key"), F.lit(1).alias("place"))
     groups = OrderedGroups.of(copies, ["key"], ["place"])
-    assert max(column(groups.segmented.groupBy("_segment").count(), "count")) <= 1500
+    assert max(column(groups.segments.rows.groupBy("_segment").count(), "count")) <= 1500
     numbered = groups.with_total_before(number=F.lit(1)).rows()
     assert sorted(column(numbered, "number")) == list(range(8000))
 
