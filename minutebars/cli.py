@@ -58,7 +58,8 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     """List each raw file's size, lines and rows."""
-    return discovery.landed_files(text.read_lines(spark, args.raw), "file_path").orderBy("file_path")
+    lines = text.read_lines(spark, args.raw)
+    return discovery.landed_files(lines, "file_path").orderBy("file_path")
 
 
 def _discover(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -70,7 +71,8 @@ def _discover(spark: SparkSession, args: Arguments) -> DataFrame:
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the sound lines of raw files as bars and quarantine the rest."""
     lines = text.read_lines(spark, args.raw).select("file_path", "line")
-    verdicts = validation.validate_bars(lines, f"{args.output}/accepted", f"{args.output}/quarantine")
+    accepted, quarantine = f"{args.output}/accepted", f"{args.output}/quarantine"
+    verdicts = validation.validate_bars(lines, accepted, quarantine)
     return verdicts.groupBy("verdict").count()
 
 
@@ -99,7 +101,8 @@ def _bars_table(spark: SparkSession, args: Arguments) -> str:
 
 def _ticker_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
     """Save the first-look analysis of some or all tickers."""
-    return ticker_analysis.run(spark, _bars_table(spark, args), args.tickers, args.output, args.month)
+    table = _bars_table(spark, args)
+    return ticker_analysis.run(spark, table, args.tickers, args.output, args.month)
 
 
 def _basket_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -147,7 +150,7 @@ def _stream_files(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("minutebars", description="Analytics for per-minute stock bars.")
+    parser = argparse.ArgumentParser("minutebars", description="Analytics for minute bars.")
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     parser.add_argument("--rows", type=int, default=70, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")

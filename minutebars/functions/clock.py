@@ -45,7 +45,8 @@ def _digits(name: str, start: int, length: int) -> Column:
 
 
 def _iso_date(name: str) -> Column:
-    return F.concat_ws("-", F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2))
+    year, month, day = F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2)
+    return F.concat_ws("-", year, month, day)
 
 
 def to_day(name: str = "datetrans") -> Column:

@@ -1,8 +1,8 @@
 """Keeping costly expressions, such as date checks, from being evaluated more often than needed.
 
 Spark moves a filter as early as it can and copies into it the expressions it refers to. For cheap
-conditions that is a gain. For costly ones it means repeated work, or work on every bar where once per
-day would do. A filter cannot move past the generator that makes its columns, so these use one.
+conditions that is a gain. For costly ones it means repeated work, or work on every bar where once
+per day would do. A filter cannot move past the generator that makes its columns, so these use one.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -53,7 +53,9 @@ def _careful_correlation(x: np.ndarray, y: np.ndarray) -> float:
     return np.corrcoef(x, y)[0, 1] if np.ptp(x) > 0 and np.ptp(y) > 0 else np.nan
 
 
-def correlate(left: np.ndarray, right: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+def correlate(
+    left: np.ndarray, right: np.ndarray, min_shared: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlation of each left row with each right row, over the columns both have.
 
     Returns the correlations and the numbers of shared columns. A correlation is NaN if too few are

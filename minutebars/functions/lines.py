@@ -10,9 +10,12 @@ The expressions are SQL text so that DataFrames and catalog views share one defi
 
 import re
 from collections.abc import Sequence
+from itertools import chain, repeat
 
-from minutebars.schemas import BAR_COLUMNS, BAR_KEY
+from minutebars.schemas import BAR_COLUMNS, BAR_KEY, NUMBER_COLUMNS
 
+_SAFE_DIGITS = 300
+_PLAIN = rf"\A[\d.]{{0,{_SAFE_DIGITS}}}+\z"
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
@@ -32,13 +35,13 @@ def split_fields(line: str, sep: str = ",") -> str:
     return f"split({line}, {sql_string(re.escape(sep))})"
 
 
-def number(field: str) -> str:
-    """A field as a finite double, null if it is unreadable."""
-    parsed = f"try_cast({field} AS double)"
-    # Only an exponent or hundreds of digits can overflow, so other fields are parsed just once.
-    plain = f"octet_length({field}) < 300 AND NOT (contains({field}, 'e') OR contains({field}, 'E'))"
-    finite = f"({plain}) OR abs({parsed}) < double('inf')"
-    return f"CASE WHEN {field} RLIKE r'{_NUMBER}' AND ({finite}) THEN {parsed} END"
+def is_number(field: str) -> str:
+    """Whether a field is a readable number."""
+    # Only an exponent or hundreds of digits can overflow, so other fields need not be parsed.
+    exponent = f"contains({field}, 'e') OR contains({field}, 'E')"
+    modest = f"octet_length({field}) <= {_SAFE_DIGITS} AND NOT ({exponent})"
+    finite = f"abs(try_cast({field} AS double)) < double('inf')"
+    return f"({field} RLIKE r'{_NUMBER}' AND ({modest} OR {finite}))"
 
 
 def is_integer(field: str) -> str:
@@ -48,10 +51,14 @@ def is_integer(field: str) -> str:
 
 def bar_columns(fields: Sequence[str]) -> list[str]:
     """The nine named and typed bar columns, from text fields in order. Missing ones are null."""
-    padded = [*fields, *["CAST(NULL AS string)"] * len(BAR_COLUMNS)]
-    return [
-        f"nullif({field}, '') AS {name}" if name in BAR_KEY else f"{number(field)} AS {name}"
-        for name, field in zip(BAR_COLUMNS, padded)
+    field = dict(zip(BAR_COLUMNS, chain(fields, repeat("CAST(NULL AS string)"))))
+    # Nearly every line has only digits and points in its numbers. Then the cast alone is strict
+    # enough, and this one match, which Spark shares between the columns, saves five.
+    all_plain = f"concat_ws('', {', '.join(map(field.get, NUMBER_COLUMNS))}) RLIKE r'{_PLAIN}'"
+    return [f"nullif({field[name]}, '') AS {name}" for name in BAR_KEY] + [
+        f"IF({all_plain} OR {is_number(field[name])}, try_cast({field[name]} AS double), NULL)"
+        f" AS {name}"
+        for name in NUMBER_COLUMNS
     ]
 
 

@@ -41,7 +41,10 @@ def run(
             partial(export_delimited, widest, f"{output_folder}/top_ranges"),
             partial(save_result, widest_days(days), output_folder, "market_top_ranges"),
             partial(save_result, best_gainers(days), output_folder, "market_top_gainers"),
-            *[partial(export_series, averages, n, series_folder(output_folder, n)) for n in DAY_WINDOWS],
+            *[
+                partial(export_series, averages, window, series_folder(output_folder, window))
+                for window in DAY_WINDOWS
+            ],
         ],
     )
 

@@ -56,7 +56,8 @@ def run(
 
     Each stage notes the version of the landed data it finished, so a restart skips it unless new
     files have arrived. A release goes to a folder of its own, and ``LATEST`` is pointed at it only
-    once its charts and backup are verified. A failed run therefore leaves the last release in force.
+    once its charts and backup are verified. A failed run therefore leaves the last release in
+    force.
     """
     landing = sync_bars(spark, source, f"{work}/landing")
     version = landing.version()

@@ -32,7 +32,10 @@ def export_bars(bars: DataFrame, path: str, sep: str = ",") -> DataFrame:
 
 
 def export_top_ranges(bars: DataFrame, tickers: Tickers, path: str, limit: int = 10) -> DataFrame:
-    """Replace a folder with a basket's widest days, widest first. None is the widest-ranging basket."""
+    """Replace a folder with a basket's widest days, widest first.
+
+    Without tickers, the basket is that of ``top_range_tickers``.
+    """
     days = top_range_liquidity(bars, tickers, limit=limit)
     return export_delimited(days.select(*TICKER_DAY, "daily_tr", "avg_volume", "avg_close"), path)
 
@@ -46,7 +49,8 @@ def export_series(
     averages: DataFrame, window: int, path: str, limit: int | None = None
 ) -> DataFrame:
     """Replace a folder with one window's series of a ``daily_moving_average``, in date order."""
-    series = averages.select(*TICKER_DAY, "daily_avg_close", "daily_avg_volume", average_name(window))
+    figures = ["daily_avg_close", "daily_avg_volume", average_name(window)]
+    series = averages.select(*TICKER_DAY, *figures)
     return export_delimited(ranking(series, ascending("datetrans", "ticker"), limit), path)
 
 
@@ -81,5 +85,6 @@ def publish_moving_averages(
             F.col(average_name(window)).alias("ma_close"),
         )
 
-    published = run_together(bars.sparkSession, [partial(publish, n) for n in window_lengths(windows)])
+    per_window = [partial(publish, window) for window in window_lengths(windows)]
+    published = run_together(bars.sparkSession, per_window)
     return reduce(DataFrame.unionByName, published)

@@ -42,7 +42,10 @@ class MergedBars:
         """Upsert a load of feed messages."""
         run_together(
             self._spark,
-            [lambda: self._accept(load.where(has_key())), lambda: self._reject(load.where(~has_key()))],
+            [
+                lambda: self._accept(load.where(has_key())),
+                lambda: self._reject(load.where(~has_key())),
+            ],
         )
 
     def _filed(self, rows: DataFrame) -> DataFrame:
@@ -58,4 +61,5 @@ class MergedBars:
 
     def _reject(self, messages: DataFrame) -> None:
         rows = messages.withColumn("period", stamp(F.col("sent_at"), self._period))
-        self._quarantine.upsert(rows.distinct(), ["message_id"], self._quarantine.partitions_of(rows))
+        touched = self._quarantine.partitions_of(rows)
+        self._quarantine.upsert(rows.distinct(), ["message_id"], touched)

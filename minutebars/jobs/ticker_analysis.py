@@ -88,7 +88,7 @@ def _overview(saved: Mapping[str, DataFrame], month: str) -> DataFrame:
 def run(
     spark: SparkSession, table: str, tickers: Tickers, results_folder: str, month: str = FOCUS_MONTH
 ) -> DataFrame:
-    """Save dates, first-day bars, volumes, ranges, moving averages and signals, each under its name.
+    """Save dates, first-day bars, volumes, ranges, averages and signals, each under its own name.
 
     Returns an overview with one row per ticker, taken from the saved results.
     """

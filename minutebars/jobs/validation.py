@@ -34,7 +34,7 @@ def validate_bars(lines: DataFrame, accepted_path: str, quarantine_path: str) ->
         [
             lines.count,
             lambda: store(judged.where(is_sound).select(*BAR_COLUMNS), accepted_path),
-            lambda: store(judged.where(~is_sound).select(*origin, "line", "verdict"), quarantine_path),
+            lambda: store(judged.where(~is_sound).drop(*BAR_COLUMNS), quarantine_path),
         ],
     )
     require_same_count(f"{accepted_path} with {quarantine_path}", expected, accepted + rejected)

@@ -1,6 +1,6 @@
 """Days on which a ticker departed from its own habits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.filters import is_timed, positive
@@ -9,7 +9,7 @@ from minutebars.functions.ordering import greatest_first
 from minutebars.schemas import TICKER_DAY
 
 # The times that divide a day into the stretches whose mean prices trace its path.
-_PATH_CUTS = ["00:00:00", "10:00:00", "11:00:00", "12:00:00", "13:00:00", "14:00:00", "15:00:00", "24"]
+_PATH_CUTS = [f"{hour:02}:00:00" for hour in (0, 10, 11, 12, 13, 14, 15, 24)]
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -43,24 +43,25 @@ def unusual_ticker_days(bars: DataFrame, min_days: int = 10, threshold: float =
 
     The norm of a feature is its median over the ticker's days, and its spread the median distance
     from that; neither is swayed by the odd days being looked for. ``range_z`` and ``volume_z`` are
-    signed distances in spreads, and ``path_z`` is the root mean square of those of the hourly prices
-    against the day's mean. ``score`` combines the three, ``reason`` names the greatest, and
+    signed distances in spreads, and ``path_z`` is the root mean square of those of the hourly
+    prices against the day's mean. ``score`` combines the three, ``reason`` names the greatest, and
     ``position`` is 1 for a ticker's oddest day.
     """
     path = [f"path{number}" for number in range(len(_PATH_CUTS) - 1)]
     features = ["range_z", "volume_z", *path]
     history = Window.partitionBy("ticker")
+    oddest_first = history.orderBy(*greatest_first("score", "datetrans"))
 
-    def spread(name: str):
+    def spread(name: str) -> Column:
         return F.greatest(_MAD_TO_SIGMA * F.median(F.abs(name)).over(history), F.lit(_MIN_SPREAD))
 
-    def root_mean_square(names: list[str]):
+    def root_mean_square(names: list[str]) -> Column:
         squares = sum(F.coalesce(F.col(name) ** 2, F.lit(0.0)) for name in names)
         return F.sqrt(squares / sum(F.col(name).isNotNull().cast("int") for name in names))
 
     aspects = {"range": "range_z", "volume": "volume_z", "path": "path_z"}
     strongest = F.greatest(
-        *[F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in aspects.items()]
+        *[F.struct(F.abs(aspects[name]), F.lit(name).alias("name")) for name in aspects]
     )
     return (
         _day_features(bars, path)
@@ -76,7 +77,7 @@ def unusual_ticker_days(bars: DataFrame, min_days: int = 10, threshold: float =
         .withColumn("score", root_mean_square(list(aspects.values())))
         .select(
             *TICKER_DAY,
-            F.row_number().over(history.orderBy(*greatest_first("score", "datetrans"))).alias("position"),
+            F.row_number().over(oddest_first).alias("position"),
             "score",
             (F.col("score") >= threshold).alias("needs_review"),
             strongest["name"].alias("reason"),

@@ -22,8 +22,8 @@ def forecast_minute_volume(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """From the cutoff on, each traded minute after a day's first, with its volume and a forecast.
 
     Volume scatters widely around the day's level and is high at both ends of the session. The model
-    is linear in logarithms. It uses the previous minute, the day's mean so far, the time of day, and
-    the times that mean was taken at, which tell how much of it was just the busy opening.
+    is linear in logarithms. It uses the previous minute, the day's mean so far, the time of day,
+    and the times that mean was taken at, which tell how much of it was just the busy opening.
     """
     in_order = Window.partitionBy(*TICKER_DAY).orderBy("minute")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -43,7 +43,8 @@ def forecast_minute_volume(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
     is_training = F.col("datetrans") < cutoff
     features = [F.log("previous_volume"), *map(F.col, so_far), *clock]
-    fitted = fit_regression(minutes.where(is_training), features, F.log("volume"), F.col("level_so_far"))
+    training = minutes.where(is_training)
+    fitted = fit_regression(training, features, F.log("volume"), F.col("level_so_far"))
     return minutes.where(~is_training).select(
         "ticker",
         at_minute(F.col("minute")).alias("minute_start"),

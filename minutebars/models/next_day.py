@@ -20,6 +20,7 @@ _TYPICAL_MOVE = 0.03
 
 # In the closing price, a bar's weight falls by a factor of e every so many minutes before the end.
 _CLOSING_MINUTES = 3
+_NOON = 720
 
 # Ranges are learned as log(range + offset), in percent; wider ones than the cap are bad ticks.
 _RANGE_OFFSET = 0.25
@@ -27,17 +28,18 @@ _RANGE_CAP = 15.0
 
 
 def _training_and_scored(days: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    days = days.withColumn("next_day", F.lead("datetrans").over(by_date())).where(present("next_day"))
-    days = materialize(days, "day-features")
+    days = days.withColumn("next_day", F.lead("datetrans").over(by_date()))
+    days = materialize(days.where(present("next_day")), "day-features")
     return days.where(F.col("next_day") < cutoff), days.where(F.col("datetrans") >= cutoff)
 
 
 def predict_next_day_direction(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """For each day from the cutoff on: whether the next daily price was higher, and its probability.
+    """From the cutoff on: whether each day's next price was higher, and how probable that was.
 
     The strongest clue is where a day closed against its own mean, since the next one starts there.
     """
-    weight = F.when(is_valid_time(), F.exp(minute_of_day() / _CLOSING_MINUTES - 240))
+    weight = F.when(is_valid_time(), F.exp((minute_of_day() - _NOON) / _CLOSING_MINUTES))
+    closing = F.try_divide(F.sum(F.col("weight") * F.col("closeprice")), F.sum("weight"))
     price = F.col("price")
     yardsticks = {
         "previous": F.lag(price).over(by_date()),
@@ -51,14 +53,15 @@ def predict_next_day_direction(bars: DataFrame, cutoff: str = CUTOFF) -> DataFra
         .groupBy(*TICKER_DAY)
         .agg(
             F.avg("closeprice").alias("price"),
-            F.try_divide(F.sum(F.col("weight") * F.col("closeprice")), F.sum("weight")).alias("closing"),
+            closing.alias("closing"),
         )
         .withColumns({**yardsticks, "went_up": is_above(F.lead(price).over(by_date()), price)})
         .withColumn("stillness", F.avg(stood_still).over(last_days(10)))
     )
     training, scored = _training_and_scored(days, cutoff)
 
-    moves = [F.tanh(F.log(F.col(name) / price) / _TYPICAL_MOVE) for name in ["closing", *yardsticks]]
+    levels = ["closing", *yardsticks]
+    moves = [F.tanh(F.log(F.col(name) / price) / _TYPICAL_MOVE) for name in levels]
     features = [F.coalesce(feature, F.lit(0.0)) for feature in [*moves, F.col("stillness")]]
     probability = fit_probability(training, features, F.col("went_up"))
     return scored.select(*TICKER_DAY, "went_up", probability.alias("prob_up"))
@@ -69,7 +72,7 @@ def _log_range(range_pct: Column) -> Column:
 
 
 def forecast_daily_range(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """For each day from the cutoff on: its range in percent of price, the next day's, and a forecast.
+    """From the cutoff on: each day's range in percent of price, the next day's, and its forecast.
 
     The forecast blends the ticker's ranges over a day, a week, a month and all its history. It is
     fitted on logarithms, so it aims at the typical range and not at the mean, which spikes inflate.
@@ -84,7 +87,10 @@ def forecast_daily_range(bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     days = (
         bars.where(is_dated() & positive("closeprice", "highprice", "lowprice"))
         .groupBy(*TICKER_DAY)
-        .agg((100 * trading_range() / F.avg("closeprice")).alias("range_pct"), F.count("*").alias("bars"))
+        .agg(
+            (100 * trading_range() / F.avg("closeprice")).alias("range_pct"),
+            F.count("*").alias("bars"),
+        )
         .withColumns({**history, "next_range_pct": F.lead("range_pct").over(by_date())})
     )
     training, scored = _training_and_scored(days, cutoff)

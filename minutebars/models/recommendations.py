@@ -88,7 +88,7 @@ def _trends(bars: DataFrame, policy: Policy) -> DataFrame:
 
 
 def ticker_outlook(bars: DataFrame, fills: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ticker that still trades: its trend, expected slippage, and whether it is ``worth_buying``.
+    """Each ticker that still trades: its trend, expected slippage and whether it is worth buying.
 
     ``net_yearly_pct`` is the yearly gain less the slippage of buying and of selling once.
     """
@@ -106,7 +106,8 @@ def ticker_outlook(bars: DataFrame, fills: DataFrame, policy: Policy = Policy())
         F.max("priced_on"), F.try_divide(F.sum("total_cost"), F.sum("fills"))
     ).first()
 
-    cost = (F.col("total_cost") + _PRIOR_FILLS * (usual_cost or 0.0)) / (F.col("fills") + _PRIOR_FILLS)
+    prior_cost = _PRIOR_FILLS * (usual_cost or 0.0)
+    cost = (F.col("total_cost") + prior_cost) / (F.col("fills") + _PRIOR_FILLS)
     net = F.col("yearly_pct") - 2 * cost / 100
     attractive = (net > policy.target_pct) & (F.col("signal") == ENTRY)
     liquid = covers(F.col("avg_liquidity"), policy.order_value)
@@ -124,7 +125,7 @@ def ticker_outlook(bars: DataFrame, fills: DataFrame, policy: Policy = Policy())
 
 
 def _interests(fills: DataFrame, baskets: DataFrame, house_picks: list[str]) -> DataFrame:
-    """Each client's tickers, with the shares held and whether the client already knows the ticker."""
+    """Each client's tickers, with the shares held and whether the ticker is familiar to them."""
     clients = fills.select("account_id").union(baskets.select("account_id")).distinct()
     offered = clients.withColumn("ticker", F.explode(F.lit(house_picks).cast("array<string>")))
     own = positions(fills).select(*POSITION, "net_quantity").unionByName(
@@ -156,7 +157,9 @@ def client_trade_recommendations(
     """
     outlook = ticker_outlook(bars, fills, policy)
     best = first_rows(
-        outlook.where("worth_buying"), greatest_first("net_yearly_pct", "ticker"), policy.house_picks
+        outlook.where("worth_buying"),
+        greatest_first("net_yearly_pct", "ticker"),
+        policy.house_picks,
     )
     interests = _interests(fills, baskets, [row.ticker for row in best.collect()])
 

@@ -35,12 +35,13 @@ def _recent_market(fills: DataFrame, bars: DataFrame) -> DataFrame:
         .groupBy(*TICKER_DAY)
         .agg(F.avg("log_volume").alias("log_volume"), F.avg("width").alias("width"))
     )
-    before = Window.partitionBy("ticker").orderBy(F.unix_date(to_day())).rangeBetween(-_HISTORY_DAYS, -1)
+    by_day = Window.partitionBy("ticker").orderBy(F.unix_date(to_day()))
+    before = by_day.rangeBetween(-_HISTORY_DAYS, -1)
     return days.withColumns({name: F.avg(name).over(before) for name in ("log_volume", "width")})
 
 
 def _features() -> list[Column]:
-    """The square-root law of market impact, with terms for volatility and for coarse price steps."""
+    """The square-root law of market impact, with terms for volatility and coarse price steps."""
     size = clamp(F.log("quantity") - F.col("log_volume"), -8.0, 4.0)
     impact, width = F.exp(size / 2), F.col("width")
     # On a penny stock a cost smaller than one price step cannot show at all.
@@ -56,10 +57,12 @@ def predict_slippage(fills: DataFrame, bars: DataFrame, cutoff: str = CUTOFF) ->
     """
     market = _recent_market(fills.where(is_dated()), bars)
     trades = costed_fills(fills).join(market, TICKER_DAY, "left")
-    columns = ["fill_id", "datetrans", "quantity", "target_price", "cost_bps", "log_volume", "width"]
+    inputs = ["quantity", "target_price", "log_volume", "width"]
+    columns = ["fill_id", "datetrans", "cost_bps", *inputs]
     trades = materialize(trades.select(*columns), "fill-features")
 
     is_training = F.col("datetrans") < cutoff
     cost = clamp(F.col("cost_bps"), -_MAX_COST, _MAX_COST)
     expected = fit_regression(trades.where(is_training), _features(), cost, F.lit(0.0))
-    return trades.where(~is_training).select("fill_id", "cost_bps", expected.alias("predicted_cost_bps"))
+    scored = trades.where(~is_training)
+    return scored.select("fill_id", "cost_bps", expected.alias("predicted_cost_bps"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,18 +16,22 @@ CUTOFF = "20150801"
 _RIDGE = 1e-4
 
 
-def _linear_term(estimator, training: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def _linear_term(
+    estimator: Estimator, training: DataFrame, features: Sequence[Column], label: Column
+) -> Column:
     """Fit a linear model and return it as a plain expression, so that scoring needs no vectors."""
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    model = estimator.fit(training.select(vector.alias("features"), label.cast("double").alias("label")))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    model = estimator.fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
     return sum(terms, F.lit(model.intercept))
 
 
 def fit_regression(
     training: DataFrame, features: Sequence[Column], label: Column, untrained: Column
 ) -> Column:
-    """The least-squares prediction of ``label``, or ``untrained`` if there is nothing to learn from."""
+    """The least-squares prediction of ``label``, or ``untrained`` if there are no examples."""
     if training.isEmpty():
         return untrained
     # Unlike the iterative solver, this one needs a single pass over the rows.
@@ -35,7 +40,7 @@ def fit_regression(
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The probability that ``label`` is true by logistic regression, or even odds without training."""
+    """The logistic probability that ``label`` is true, or even odds if there are no examples."""
     if training.isEmpty():
         return F.lit(0.5)
     estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-5)

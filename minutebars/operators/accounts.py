@@ -64,9 +64,9 @@ def realized_profit(fills: DataFrame) -> DataFrame:
     """Sales matched to purchases first in, first out, with the profit of each pair of fills.
 
     Number a position's bought shares in time order, and its sold shares likewise: each fill is then
-    a run of numbers, and two fills pair where their runs overlap. With the runs of both sides sorted
-    by their start, every overlap is between a run and the latest opposite run before it. So one pass
-    finds all pairs, and purchases are never joined to sales.
+    a run of numbers, and two fills pair where their runs overlap. With the runs of both sides
+    sorted by their start, every overlap is between a run and the latest opposite run before it. So
+    one pass finds all pairs, and purchases are never joined to sales.
     """
     is_buy, quantity = F.col("sign") == 1, F.col("quantity")
     lot = F.struct(

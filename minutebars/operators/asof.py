@@ -20,7 +20,8 @@ def asof_join(
     """
     moment = [*keys, time]
     asked = left.where(present(*moment)).select(*moment).distinct()
-    offered = right.where(present(*moment)).select(*moment, tie, F.struct(*right.columns).alias(name))
+    match = F.struct(*right.columns).alias(name)
+    offered = right.where(present(*moment)).select(*moment, tie, match)
     in_order = Window.partitionBy(*keys).orderBy(time, F.asc_nulls_last(tie))
     latest = F.last(name, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     answers = (

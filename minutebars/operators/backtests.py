@@ -23,7 +23,7 @@ SWEEP_WINDOWS = tuple(range(5, 61, 5))
 def daily_round_trips(
     bars: DataFrame, tickers: Tickers = None, windows: Windows = DAY_WINDOWS
 ) -> DataFrame:
-    """Each daily entry crossover with the exit that follows it. An open trade has no exit figures."""
+    """Each daily entry crossover with the exit that follows it, or with nulls if none has yet."""
     crossovers = crossing_days(priced_days(bars, tickers), windows).where(present("crossover"))
     # Crossovers alternate, so the one after an entry is its exit.
     trips = crossovers.select(

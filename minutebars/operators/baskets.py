@@ -22,6 +22,7 @@ def basket_members(baskets: DataFrame) -> DataFrame:
 def basket_price_change(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     """Each member's change from its first to its last day, beside the mean of its basket."""
     changes = change_over(stored_days(bars))
+    basket = Window.partitionBy("basket_id")
     return (
         basket_members(baskets)
         .join(changes, "ticker", "left")
@@ -33,7 +34,7 @@ def basket_price_change(baskets: DataFrame, bars: DataFrame) -> DataFrame:
             "end_price",
             "absolute_increase",
             "pct_increase",
-            F.avg("pct_increase").over(Window.partitionBy("basket_id")).alias("basket_pct_increase"),
+            F.avg("pct_increase").over(basket).alias("basket_pct_increase"),
         )
     )
 

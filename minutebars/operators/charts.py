@@ -22,9 +22,9 @@ from minutebars.operators.intraday import crossing_bars
 def chart_series(rows: DataFrame, value_cols: Sequence[str]) -> DataFrame:
     """Any per-ticker result as ``ticker``, ``ts``, ``series`` and ``value``.
 
-    ``ts`` comes from ``datetrans`` and, if it is there, ``timetrans``; a result without dates has no
-    ``ts`` and suits a bar chart. Null values and rows without a valid time cannot be drawn and are
-    left out.
+    ``ts`` comes from ``datetrans`` and, if it is there, ``timetrans``; a result without dates has
+    no ``ts`` and suits a bar chart. Null values and rows without a valid time cannot be drawn and
+    are left out.
     """
     ids = ["ticker"]
     if "datetrans" in rows.columns:
@@ -45,7 +45,8 @@ def daily_chart_series(
 def intraday_chart_series(bars: DataFrame, tickers: Tickers = None, window: int = 10) -> DataFrame:
     """The lines of the intraday chart, price and moving average, and a point at each crossover."""
     series = {f"ma_{window}min": F.col("ma")} | {
-        signal: F.when(F.col("crossover") == signal, F.col("closeprice")) for signal in (ENTRY, EXIT)
+        signal: F.when(F.col("crossover") == signal, F.col("closeprice"))
+        for signal in (ENTRY, EXIT)
     }
     marked = crossing_bars(bars.where(has_ticker(tickers)), window).rows()
     return chart_series(marked.withColumns(series), ["closeprice", *series])

@@ -36,8 +36,8 @@ def first_messages(messages: DataFrame) -> DataFrame:
 def split_by_feed(bars: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bars that the feed leaves alone, and the newest message about every bar it names.
 
-    Bars that carry the ``message_id`` and ``sent_at`` that supplied them compete with the feed, so an
-    older message never replaces a newer one. Messages without a full key are ignored.
+    Bars that carry the ``message_id`` and ``sent_at`` that supplied them compete with the feed, so
+    an older message never replaces a newer one. Messages without a full key are ignored.
     """
     messages = feed.where(has_key())
     # Most messages are about new days and replace nothing. The keys of the others are usually few

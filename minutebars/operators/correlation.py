@@ -1,9 +1,9 @@
 """Which tickers move together, judged by the correlation of their daily returns.
 
-Every pair of tickers is considered, but pairs never become rows. Tickers are hashed into blocks, and
-a task correlates one block with another by matrix products. It passes on only what can matter: each
-ticker's best peers, or one link per ticker. A correlation uses the days both tickers have a return,
-and exists only if there are enough of them and neither side is constant.
+Every pair of tickers is considered, but pairs never become rows. Tickers are hashed into blocks,
+and a task correlates one block with another by matrix products. It passes on only what can matter:
+each ticker's best peers, or one link per ticker. A correlation uses the days both tickers have a
+return, and exists only if there are enough of them and neither side is constant.
 """
 
 import math
@@ -34,13 +34,13 @@ TileReducer = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def return_series(bars: DataFrame) -> DataFrame:
-    """One stored row per priced ticker, with parallel arrays of its ``days`` and their ``returns``."""
+    """One stored row per priced ticker, with parallel arrays of ``days`` and their ``returns``."""
     entry = F.struct(F.col("datetrans").cast("int").alias("day"), "daily_return")
     series = (
         daily_returns(priced_days(bars))
         .groupBy("ticker")
         .agg(F.collect_list(F.when(present("daily_return"), entry)).alias("series"))
-        .select("ticker", F.col("series.day").alias("days"), F.col("series.daily_return").alias("returns"))
+        .selectExpr("ticker", "series.day AS days", "series.daily_return AS returns")
     )
     return materialize(series, "return-series")
 
@@ -103,7 +103,8 @@ def return_peers(
         return pa.concat_tables(tables)
 
     schema = "ticker string, peer string, common_days long, correlation double"
-    shortlist = _reduce_tiles(return_series(bars), best_of_tile, schema, min_common_days, block_size)
+    series = return_series(bars)
+    shortlist = _reduce_tiles(series, best_of_tile, schema, min_common_days, block_size)
     return leaders_per(shortlist, ["ticker"], greatest_first("correlation", "peer"), peers).select(
         "ticker", "position", "peer", "common_days", "correlation"
     )

@@ -50,7 +50,7 @@ def daily_moving_average(
     window: Windows = DAY_WINDOWS,
     limit: int | None = None,
 ) -> DataFrame:
-    """Each ticker's daily price and volume with trailing averages; with a limit, the earliest days."""
+    """Daily prices and volumes with trailing averages; with a limit, the earliest days."""
     averages = moving_averages(stored_days(bars, tickers), window)
     return first_rows(averages, ascending("datetrans", "ticker"), limit)
 
@@ -74,7 +74,7 @@ def averages_by_window(days: DataFrame, windows: Windows) -> DataFrame:
 
 
 def crossing_days(days: DataFrame, windows: Windows) -> DataFrame:
-    """``averages_by_window`` with ``crossover``: the signal where it reverses the last, else null."""
+    """``averages_by_window`` with ``crossover``: the signal, where it reverses the one before."""
     earlier = by_window_and_date().rowsBetween(Window.unboundedPreceding, -1)
     signal = F.col("signal")
     reverses = signal != F.last(signal, ignorenulls=True).over(earlier)
@@ -84,7 +84,7 @@ def crossing_days(days: DataFrame, windows: Windows) -> DataFrame:
 def daily_crossovers(
     bars: DataFrame, tickers: Tickers = None, window: Windows = DAY_WINDOWS
 ) -> DataFrame:
-    """The days on which the price crosses a moving average. Per ticker and window they alternate."""
+    """The days on which the price crosses a moving average. Entries and exits alternate."""
     return (
         crossing_days(stored_days(bars, tickers), window)
         .where(present("crossover"))

@@ -62,7 +62,7 @@ def fills_with_signals(fills: DataFrame, bars: DataFrame, window: int = 10) -> D
 
 
 def fills_with_volume(fills: DataFrame, bars: DataFrame, seconds: int = 600) -> DataFrame:
-    """The ``costed_fills`` with ``market_volume``: what their ticker traded in the last ``seconds``.
+    """The ``costed_fills`` with ``market_volume``: their ticker's volume in the last ``seconds``.
 
     Bars and fills are first reduced to one row per ticker and second, which bounds the window over
     a day. The volume is null if nothing traded.

@@ -25,8 +25,8 @@ from minutebars.functions.ordering import ascending, first_rows
 from minutebars.operators.ordered import OrderedGroups
 from minutebars.schemas import TICKER_DAY
 
-# Many bars can share a time. Bars that tie on all of these columns are interchangeable.
-BAR_ORDER = ["timetrans", "transid", "closeprice", "volume"]
+# Many bars can share a time. Those that also tie on id and close are the same to a price average.
+_BAR_ORDER = ["timetrans", "transid", "closeprice"]
 
 _BAR = [*TICKER_DAY, "timetrans"]
 
@@ -34,19 +34,22 @@ _BAR = [*TICKER_DAY, "timetrans"]
 def averaged_bars(
     bars: DataFrame, window: int, where: Column | None = None, keep: Sequence[str] = ()
 ) -> OrderedGroups:
-    """Each ticker-day's bars that meet ``where``, in order, with ``ma``, ``ma_volume`` and ``signal``.
+    """The bars that meet ``where``, in order by ticker-day, with their ``ma`` and ``signal``.
 
-    ``keep`` names columns to carry along besides the ticker, the day and those of ``BAR_ORDER``.
+    Besides the ticker, day, time, id and close, only the columns in ``keep`` are carried along.
+    They settle any remaining ties. If ``volume`` is one, its average is added as ``ma_volume``.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one bar, not {window}")
+    averaged = {"ma": "closeprice"} | ({"ma_volume": "volume"} if "volume" in keep else {})
 
-    def averages(day: WindowSpec):
+    def averages(day: WindowSpec) -> dict[str, Column]:
         frame = day.rowsBetween(1 - window, 0)
-        return {"ma": F.avg("closeprice").over(frame), "ma_volume": F.avg("volume").over(frame)}
+        return {name: F.avg(source).over(frame) for name, source in averaged.items()}
 
+    order = [*_BAR_ORDER, *keep]
     return (
-        OrderedGroups.of(bars.select(*TICKER_DAY, *BAR_ORDER, *keep), TICKER_DAY, BAR_ORDER, where)
+        OrderedGroups.of(bars.select(*TICKER_DAY, *order), TICKER_DAY, order, where)
         .with_trailing(window - 1, averages)
         .with_columns(signal=signal_of(F.col("closeprice"), F.col("ma")))
     )
@@ -55,7 +58,7 @@ def averaged_bars(
 def crossing_bars(
     bars: DataFrame, window: int, where: Column | None = None, keep: Sequence[str] = ()
 ) -> OrderedGroups:
-    """``averaged_bars`` with ``crossover``: the signal where it reverses the one before, else null."""
+    """``averaged_bars`` with ``crossover``: the signal, where it reverses the one before."""
     signal = F.col("signal")
     return (
         averaged_bars(bars, window, where, keep)
@@ -65,14 +68,15 @@ def crossing_bars(
 
 
 def _earliest(rows: DataFrame, limit: int | None) -> DataFrame:
-    return first_rows(rows, ascending("datetrans", "timetrans", "ticker", *BAR_ORDER[1:]), limit)
+    order = ascending("datetrans", "timetrans", "ticker", "transid", "closeprice", "ma")
+    return first_rows(rows, order, limit)
 
 
 def intraday_moving_average(
     bars: DataFrame, tickers: Tickers = None, window: int = 10, limit: int | None = None
 ) -> DataFrame:
     """Every bar with its trailing mean of price and of volume."""
-    averaged = averaged_bars(bars.where(has_ticker(tickers)), window).rows()
+    averaged = averaged_bars(bars.where(has_ticker(tickers)), window, keep=["volume"]).rows()
     return _earliest(averaged, limit).select(
         *_BAR,
         "closeprice",
@@ -82,21 +86,25 @@ def intraday_moving_average(
     )
 
 
+def _signal_columns(signal: str, average: Column, window: int) -> list[Column | str]:
+    distance = F.abs(F.col("closeprice") - average)
+    name = {ENTRY: "price_above_ma", EXIT: "ma_above_price"}[signal]
+    return [*_BAR, "closeprice", average.alias(f"ma_{window}min"), distance.alias(name)]
+
+
 def signals_among(averages: DataFrame, signal: str, window: int = 10) -> DataFrame:
-    """The ``entry`` or the ``exit`` rows of an ``intraday_moving_average``, with their distance."""
-    close, average = F.col("closeprice"), F.col(f"ma_{window}min_price")
-    distance = {ENTRY: "price_above_ma", EXIT: "ma_above_price"}[signal]
-    return averages.where(signal_of(close, average) == signal).select(
-        *_BAR, close, average.alias(f"ma_{window}min"), F.abs(close - average).alias(distance)
-    )
+    """The entry or exit signals of an ``intraday_moving_average`` that is already at hand."""
+    average = F.col(f"ma_{window}min_price")
+    matching = averages.where(signal_of(F.col("closeprice"), average) == signal)
+    return matching.select(*_signal_columns(signal, average, window))
 
 
 def _signals(
     bars: DataFrame, signal: str, tickers: Tickers, window: int, limit: int | None
 ) -> DataFrame:
-    signals = signals_among(intraday_moving_average(bars, tickers, window), signal, window)
-    order = ascending("datetrans", "timetrans", "ticker", "closeprice", f"ma_{window}min")
-    return first_rows(signals, order, limit)
+    averaged = averaged_bars(bars.where(has_ticker(tickers)), window).rows()
+    matching = _earliest(averaged.where(F.col("signal") == signal), limit)
+    return matching.select(*_signal_columns(signal, F.col("ma"), window))
 
 
 def entry_signals(
@@ -128,7 +136,7 @@ def signal_liquidity(
 ) -> DataFrame:
     """Every signal, with the value its bar traded and whether that would cover an order."""
     return (
-        averaged_bars(bars.where(has_ticker(tickers)), window)
+        averaged_bars(bars.where(has_ticker(tickers)), window, keep=["volume"])
         .rows()
         .where(present("signal"))
         .select(
@@ -150,7 +158,7 @@ def volume_spikes(
     order = ["timetrans", "transid", "volume"]
     chosen = bars.where(has_ticker(tickers)).select(*TICKER_DAY, *order)
 
-    def prior_total(day: WindowSpec):
+    def prior_total(day: WindowSpec) -> dict[str, Column]:
         is_full = F.lag("volume", window).over(day).isNotNull()
         return {"total": F.when(is_full, F.sum("volume").over(day.rowsBetween(-window, -1)))}
 
@@ -159,7 +167,7 @@ def volume_spikes(
         OrderedGroups.of(chosen, TICKER_DAY, order, is_timed() & present("volume"))
         .with_trailing(window, prior_total)
         .rows()
-        # Comparing totals keeps a volume that is exactly on the threshold from being rounded off it.
+        # Comparing totals, not means, is exact for a volume right on the threshold.
         .where((total > 0) & (volume * window >= total * factor))
         .select(
             *_BAR,

@@ -109,7 +109,7 @@ class _Segments:
             .withColumns({name: running.over_rows(name).over(before) for name in names})
             .select(F.struct("*").alias("_opening"))
         )
-        # Short of the cap there are more segments than groups, and so under two openings per segment.
+        # Below the cap, segments outnumber groups, so there are under two openings per segment.
         if self.count < _MAX_SEGMENTS:
             openings = F.broadcast(openings)
         opening = F.col("_opening")

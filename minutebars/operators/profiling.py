@@ -22,7 +22,8 @@ def preview(bars: DataFrame, limit: int = 20) -> DataFrame:
 def preview_ticker(bars: DataFrame, tickers: Tickers = None, limit: int = 10) -> DataFrame:
     """The earliest ``limit`` bars of each ticker."""
     order = ascending("datetrans", "timetrans", "transid", *NUMBER_COLUMNS)
-    return leaders_per(bars.where(has_ticker(tickers)), ["ticker"], order, limit).select(*BAR_COLUMNS)
+    earliest = leaders_per(bars.where(has_ticker(tickers)), ["ticker"], order, limit)
+    return earliest.select(*BAR_COLUMNS)
 
 
 def bar_counts(bars: DataFrame, limit: int | None = 10) -> DataFrame:
@@ -111,7 +112,7 @@ def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
         .groupBy("datetrans")
         .agg(
             F.count("*").alias("bars"),
-            *[F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in hashes.items()],
+            *[F.theta_sketch_agg(hashes[name], _SKETCH_BITS).alias(name) for name in hashes],
         )
     )
     periods = F.create_map(

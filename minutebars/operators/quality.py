@@ -1,6 +1,6 @@
 """Finding and removing faults in raw lines and stored bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions import lines as line_format
@@ -21,13 +21,13 @@ SOUND = "ok"
 _MOMENT = [*TICKER_DAY, "timetrans"]
 
 
-def _outside_range():
+def _outside_range() -> Column:
     low, high = F.col("lowprice"), F.col("highprice")
     return any_of(~F.col(name).between(low, high) for name in ("openprice", "closeprice"))
 
 
 def judge_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Add the nine bar columns and a ``verdict`` to rows with a ``line``: its first fault, or ``ok``."""
+    """Add to each ``line`` its nine bar columns and a ``verdict``: its first fault, or ``ok``."""
     verdict = (
         F.when(F.expr(line_format.is_blank("line")), "blank")
         .when(F.size("fields") < len(BAR_COLUMNS), "short")
@@ -69,38 +69,50 @@ def profile_bar_quality(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.sum(copies).alias("bars"),
-            *[F.sum(F.when(found, copies).otherwise(0)).alias(name) for name, found in faults.items()],
+            *[F.sum(F.when(faults[name], copies).otherwise(0)).alias(name) for name in faults],
             F.sum(copies - 1).alias("extra_copies"),
         )
     )
 
 
-def _best_versions(bars: DataFrame) -> DataFrame:
-    precedence = F.struct("id", "closeprice", "volume", "openprice", "highprice", "lowprice")
-    numbers = [f"kept.{name}" for name in NUMBER_COLUMNS]
-    return (
-        bars.groupBy(*_MOMENT, *NUMBER_COLUMNS)
-        .agg(
-            F.max(F.struct(F.length("transid"), "transid")).alias("id"),
-            F.count("*").alias("copies"),
-        )
-        .groupBy(*_MOMENT)
-        .agg(
-            F.max(precedence).alias("kept"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-        )
-        .select("kept.id.transid", *_MOMENT, *numbers, "copies", "versions")
+def _precedence() -> Column:
+    """Of a moment's rival bars, the one for which this is greatest is kept."""
+    figures = ["closeprice", "volume", "openprice", "highprice", "lowprice"]
+    return F.struct(F.length("transid").alias("id_length"), "transid", *figures)
+
+
+def _tally_in_order(bars: DataFrame) -> DataFrame:
+    """One shuffle and one sorted pass: the last row of each moment has its tallies."""
+    rivals = Window.partitionBy(*_MOMENT).orderBy(*NUMBER_COLUMNS)
+    so_far = rivals.rowsBetween(Window.unboundedPreceding, 0)
+    tallies = bars.repartition(*TICKER_DAY).select(
+        *_MOMENT,
+        F.max(_precedence()).over(so_far).alias("kept"),
+        F.count("*").over(so_far).alias("copies"),
+        F.dense_rank().over(rivals).cast("long").alias("versions"),
+        F.lead("timetrans").over(rivals).isNull().alias("is_last"),
+    )
+    return tallies.where("is_last").drop("is_last")
+
+
+def _tally_in_steps(bars: DataFrame) -> DataFrame:
+    """Two shuffles, each after a partial aggregate, so a moment may have any number of bars."""
+    versions = bars.groupBy(*_MOMENT, *NUMBER_COLUMNS).agg(
+        F.max(_precedence()).alias("kept"), F.count("*").alias("copies")
+    )
+    return versions.groupBy(*_MOMENT).agg(
+        F.max("kept").alias("kept"), F.sum("copies").alias("copies"), F.count("*").alias("versions")
     )
 
 
 def dedupe_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker, day and time, with the number of ``copies`` and ``versions`` it had.
 
-    The highest id wins, comparing ids like unpadded numbers, and then the greatest figures. Ordinary
-    days hold few repeats, so they are shuffled once and reduced in place. An oversized day is reduced
-    before each of two shuffles, which spreads it out.
+    The highest id wins, comparing ids like unpadded numbers, and then the greatest figures.
     """
     days = split_by_group_size(bars, TICKER_DAY, present(*_MOMENT))
-    kept = _best_versions(days.fitting.repartition(*TICKER_DAY))
-    return kept if days.oversized is None else kept.unionByName(_best_versions(days.oversized))
+    tallies = _tally_in_order(days.fitting)
+    if days.oversized is not None:
+        tallies = tallies.unionByName(_tally_in_steps(days.oversized))
+    numbers = [f"kept.{name}" for name in NUMBER_COLUMNS]
+    return tallies.select("kept.transid", *_MOMENT, *numbers, "copies", "versions")

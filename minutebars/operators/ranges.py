@@ -4,7 +4,7 @@ A range, also called ATR here, is the greatest high minus the least low. It igno
 close and averages nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import month_of
@@ -68,28 +68,27 @@ def top_range_tickers(bars: DataFrame, limit: int | None = BASKET_SIZE) -> DataF
     return widest_tickers(day_summary(bars), limit)
 
 
-def _basket_days(bars: DataFrame, tickers: Tickers, measure: str, limit: int) -> DataFrame:
+def _basket_days(
+    bars: DataFrame, tickers: Tickers, figures: list[Column], measure: str, limit: int
+) -> DataFrame:
     """A basket's best days by a measure; without tickers, the basket is the widest-ranging ones."""
-    days = day_summary(bars.where(has_ticker(tickers))).withColumns(
-        {
-            "daily_tr": F.col("daily_range"),
-            "daily_tr_pct": F.try_divide("daily_range", "avg_close") * 100,
-        }
+    days = day_summary(bars.where(has_ticker(tickers))).select(
+        *TICKER_DAY, F.col("daily_range").alias("daily_tr"), *figures
     )
     order = greatest_first(measure, *TICKER_DAY)
     if tickers is not None:
         return ranking(days, order, limit)
 
-    # Each ticker takes its own best days into the contest for the basket, which saves a second scan.
-    days = days.withColumn("widest", F.max("daily_tr").over(Window.partitionBy("ticker")))
-    figures = ["datetrans", "daily_tr", "daily_tr_pct", "avg_volume", "avg_close", "avg_liquidity"]
+    # Each ticker takes its own best days into the contest for the basket, saving a second scan.
+    widest = F.max("daily_tr").over(Window.partitionBy("ticker"))
     contestants = (
-        leaders_per(days.where(present("widest")), ["ticker"], order, limit)
+        leaders_per(days.withColumn("widest", widest), ["ticker"], order, limit)
+        .where(present("widest"))
         .groupBy("ticker", "widest")
-        .agg(F.collect_list(F.struct(*figures)).alias("days"))
+        .agg(F.collect_list(F.struct(*days.columns)).alias("days"))
     )
     basket = first_rows(contestants, greatest_first("widest", "ticker"), BASKET_SIZE)
-    return ranking(basket.select("ticker", F.inline("days")), order, limit)
+    return ranking(basket.select(F.inline("days")), order, limit)
 
 
 def top_range_liquidity(
@@ -99,14 +98,13 @@ def top_range_liquidity(
 
     Without tickers, the basket is that of ``top_range_tickers``. The limit is for the whole basket.
     """
-    return _basket_days(bars, tickers, "daily_tr", limit).select(
-        *TICKER_DAY,
-        "daily_tr",
-        "avg_volume",
-        "avg_close",
+    figures = [
+        F.col("avg_volume"),
+        F.col("avg_close"),
         F.col("avg_liquidity").alias("avg_liquidity_per_min"),
         (F.col("avg_liquidity") * minutes).alias("ten_min_liquidity"),
-    )
+    ]
+    return _basket_days(bars, tickers, figures, "daily_tr", limit)
 
 
 def top_range_pct(bars: DataFrame, tickers: Tickers = None, limit: int = 10) -> DataFrame:
@@ -114,5 +112,5 @@ def top_range_pct(bars: DataFrame, tickers: Tickers = None, limit: int = 10) ->
 
     Without tickers, the basket is that of ``top_range_tickers``. The limit is for the whole basket.
     """
-    days = _basket_days(bars, tickers, "daily_tr_pct", limit)
-    return days.select(*TICKER_DAY, "daily_tr", "daily_tr_pct")
+    percentage = (F.try_divide("daily_range", "avg_close") * 100).alias("daily_tr_pct")
+    return _basket_days(bars, tickers, [percentage], "daily_tr_pct", limit)

@@ -73,7 +73,8 @@ def ranking_lists(figures: DataFrame, measures: Mapping[str, str], limit: int =
     ]
     candidates = figures.select("*", F.inline(F.array(*entries)))
     order = ordering.ascending("sort_value", "ticker")
-    return ordering.leaders_per(candidates, ["measure", "direction"], order, limit).drop("sort_value")
+    lists = ordering.leaders_per(candidates, ["measure", "direction"], order, limit)
+    return lists.drop("sort_value")
 
 
 def top_and_bottom(figures: DataFrame, measure: str, limit: int = 10) -> DataFrame:

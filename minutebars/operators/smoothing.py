@@ -52,9 +52,10 @@ def exponential_moving_average(
     in_order = Window.partitionBy(*TICKER_DAY).orderBy("minute")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     shrink = F.pow(decay, F.col("step"))
+    chosen = bars.where(has_ticker(tickers))
     amounts = {"closes": F.col("closeprice"), "count": F.lit(1)}
     minutes = (
-        intraday_totals(bars.where(has_ticker(tickers)), positive("closeprice"), "minute", **amounts)
+        intraday_totals(chosen, positive("closeprice"), "minute", **amounts)
         .withColumn("price", F.col("closes") / F.col("count"))
         .withColumn("step", F.row_number().over(in_order))
         .withColumn("added", weight * shrink * F.sum(F.col("price") / shrink).over(so_far))

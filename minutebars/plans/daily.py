@@ -80,7 +80,8 @@ entries AS (SELECT * FROM crossings WHERE signal = 'entry'),
 exits AS (SELECT * FROM crossings WHERE signal = 'exit')
 SELECT e.ticker, e.window_days, e.datetrans AS entry_date, e.price AS entry_price,
     x.datetrans AS exit_date, x.price AS exit_price,
-    date_diff('day', strptime(e.datetrans, '%Y%m%d'), strptime(x.datetrans, '%Y%m%d'))::INT AS held_days,
+    date_diff('day', strptime(e.datetrans, '%Y%m%d'), strptime(x.datetrans, '%Y%m%d'))::INT
+        AS held_days,
     x.price / e.price AS growth
 FROM entries e
 ASOF LEFT JOIN exits x

@@ -24,7 +24,9 @@ from minutebars.sources.scratch import output_folder
 from minutebars.sources.tables import load_bars
 
 
-def export_top_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_top_ranges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ten widest days of the three widest-ranging tickers, replacing an earlier export."""
     path = f"{output_folder(spark, output_dir)}/top_ranges"
     return exports.export_top_ranges(load_bars(spark, data_dir), None, path)
@@ -35,7 +37,9 @@ SELECT ticker, datetrans, daily_tr, avg_volume, avg_close FROM ({TOP_RANGE_LIQUI
 """
 
 
-def export_liquidity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_liquidity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole market's liquidity ranking, sorted, and never written over an earlier one."""
     path = f"{output_folder(spark, output_dir)}/liquidity"
     return exports.export_liquidity(load_bars(spark, data_dir), path)
@@ -115,5 +119,6 @@ points AS (
     SELECT ticker, datetrans, timetrans, 'closeprice' AS series, closeprice AS value FROM signals
     UNION ALL SELECT ticker, datetrans, timetrans, 'ma_10min', ma FROM signals
     UNION ALL SELECT ticker, datetrans, timetrans, signal, closeprice FROM crossings)
-SELECT ticker, {BAR_TIME} AS ts, series, value FROM points WHERE ts IS NOT NULL AND value IS NOT NULL
+SELECT ticker, {BAR_TIME} AS ts, series, value
+FROM points WHERE ts IS NOT NULL AND value IS NOT NULL
 """

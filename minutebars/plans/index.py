@@ -52,7 +52,7 @@ class Report(NamedTuple):
 def all_reports() -> dict[str, Report]:
     """Every report, under the name of its function."""
     return {
-        name: Report(member, member.__doc__.splitlines()[0], vars(module).get(f"{name.upper()}_SQL"))
+        name: Report(member, member.__doc__, vars(module).get(f"{name.upper()}_SQL"))
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)

@@ -91,7 +91,8 @@ def intraday_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INTRADAY_ROUND_TRIPS_SQL = f"""
 WITH {bar_signals(f"{TIMED} AND closeprice > 0")},
-closes AS (SELECT ticker, datetrans, arg_max(closeprice, place) AS last_close FROM placed GROUP BY ALL),
+closes AS (
+    SELECT ticker, datetrans, arg_max(closeprice, place) AS last_close FROM placed GROUP BY ALL),
 trips AS (
     SELECT ticker, datetrans, signal, closeprice AS paid, coalesce(
         lead(closeprice) OVER (PARTITION BY ticker, datetrans ORDER BY place), last_close) AS got

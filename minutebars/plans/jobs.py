@@ -92,7 +92,8 @@ FROM figures WHERE figures.ticker = '{WATCHED_TICKER}'
 """ + "".join(
     f"""
 UNION ALL SELECT '{measure}_{end}',
-    row_number() OVER (ORDER BY {measure} {order} NULLS LAST, ticker)::INT AS position, ticker, {measure}
+    row_number() OVER (ORDER BY {measure} {order} NULLS LAST, ticker)::INT AS position,
+    ticker, {measure}
 FROM figures QUALIFY position <= 10"""
     for measure in ("price", "volume", "liquidity")
     for end, order in (("top", "DESC"), ("bottom", "ASC"))
@@ -142,7 +143,8 @@ minute_bars AS (SELECT * FROM raw_bars JOIN newest_files USING (file_id)),
 {STORED_DAYS}, {BASKET}
 SELECT ticker, datetrans, price AS daily_avg_close,
     {day_average(10)} AS ma_10day_close, {day_average(30)} AS ma_30day_close,
-    {signal("price", "ma_10day_close")} AS signal_10, {signal("price", "ma_30day_close")} AS signal_30
+    {signal("price", "ma_10day_close")} AS signal_10,
+    {signal("price", "ma_30day_close")} AS signal_30
 FROM days JOIN basket USING (ticker)
 """
 
@@ -166,9 +168,11 @@ WITH newest AS (
     SELECT * EXCLUDE (message_id, sent_at), message_id FROM bar_feed
     WHERE transid || ticker || datetrans || timetrans IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY transid, ticker, datetrans, timetrans ORDER BY sent_at DESC, message_id DESC) = 1)
+        PARTITION BY transid, ticker, datetrans, timetrans
+        ORDER BY sent_at DESC, message_id DESC) = 1)
 SELECT * FROM newest
-UNION ALL SELECT *, NULL FROM minute_bars ANTI JOIN newest USING (transid, ticker, datetrans, timetrans)
+UNION ALL
+SELECT *, NULL FROM minute_bars ANTI JOIN newest USING (transid, ticker, datetrans, timetrans)
 """
 
 
@@ -187,7 +191,8 @@ UPDATE_DAILY_SUMMARY_SQL = f"""
 WITH days AS (
     SELECT ticker, datetrans, count(*) AS bars, max(highprice) - min(lowprice) AS daily_range,
         avg(closeprice) AS price, avg(volume) AS avg_volume
-    FROM ({MERGE_FEED_INTO_BARS_SQL}) WHERE ticker IS NOT NULL AND datetrans IS NOT NULL GROUP BY ALL)
+    FROM ({MERGE_FEED_INTO_BARS_SQL})
+    WHERE ticker IS NOT NULL AND datetrans IS NOT NULL GROUP BY ALL)
 SELECT ticker, datetrans, bars, daily_range, price AS avg_close, avg_volume,
     {day_average(10)} AS ma_10day_close
 FROM days

@@ -14,7 +14,8 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESAMPLE_BARS_SQL = " UNION ALL ".join(
     f"""
-SELECT '{grain}' AS grain, ticker, time_bucket(INTERVAL {minutes} MINUTE, {BAR_TIME}) AS period_start,
+SELECT '{grain}' AS grain, ticker,
+    time_bucket(INTERVAL {minutes} MINUTE, {BAR_TIME}) AS period_start,
     count(*) AS bars,
     first(b.openprice ORDER BY timetrans, transid, b.openprice)
         FILTER (b.openprice IS NOT NULL) AS openprice,
@@ -54,7 +55,8 @@ WITH totals AS (
     FROM minute_bars b WHERE ticker IS NOT NULL AND {VALID_DATE} AND closeprice > 0 AND b.volume > 0
     GROUP BY CUBE (ticker, month) HAVING count(*) > 0)
 SELECT *,
-    traded_value / max(traded_value) FILTER (ticker IS NULL) OVER (PARTITION BY month) AS market_share
+    traded_value / max(traded_value) FILTER (ticker IS NULL) OVER (PARTITION BY month)
+        AS market_share
 FROM totals
 """
 
@@ -76,7 +78,8 @@ running AS (
 waits AS (
     SELECT s.ticker, s.datetrans, date_diff('minute', s.moment, e.moment)::INT AS wait
     FROM running s
-    ASOF LEFT JOIN running e ON e.ticker = s.ticker AND e.datetrans = s.datetrans AND s.goal < e.total)
+    ASOF LEFT JOIN running e
+        ON e.ticker = s.ticker AND e.datetrans = s.datetrans AND s.goal < e.total)
 SELECT ticker, datetrans, count(*) AS traded_minutes, count(wait) AS covered_minutes,
     avg(wait) AS avg_wait_minutes, max(wait) AS max_wait_minutes
 FROM waits GROUP BY ALL

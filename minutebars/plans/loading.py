@@ -72,7 +72,8 @@ WITH {NEWEST_FILES}
 SELECT file_id, file_name, coalesce(sum(strlen(line) + 1), 0)::BIGINT AS file_size,
     count(line) AS line_count, count(*) FILTER (trim(line, ' ') <> '') AS row_count,
     CASE WHEN file_name IS NULL THEN 'unlisted' WHEN count(line) = 0 THEN 'missing'
-        WHEN file_id IN (SELECT file_id FROM newest_files) THEN 'current' ELSE 'superseded' END AS status
+        WHEN file_id IN (SELECT file_id FROM newest_files) THEN 'current'
+        ELSE 'superseded' END AS status
 FROM (SELECT * FROM source_files FULL JOIN raw_lines USING (file_id)) GROUP BY file_id, file_name
 """
 
@@ -103,7 +104,8 @@ FROM typed
 
 def import_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, bulk-loaded into a typed table split by month and read back."""
-    return bulk.import_bars(spark, _delivered_files(spark, data_dir), scratch_folder(spark, "import"))
+    table = scratch_folder(spark, "import")
+    return bulk.import_bars(spark, _delivered_files(spark, data_dir), table)
 
 
 IMPORT_BARS_SQL = f"""
@@ -159,7 +161,9 @@ def refresh_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_BARS_SQL = f"""
 WITH {SPLIT_LINES},
-landed AS (SELECT *, modified_at::DATE AS landed_on FROM source_files LEFT JOIN split_lines USING (file_id)),
+landed AS (
+    SELECT *, modified_at::DATE AS landed_on
+    FROM source_files LEFT JOIN split_lines USING (file_id)),
 widths AS (
     SELECT landed_on, file_id, coalesce(len(fields), 0)::INT AS width FROM landed
     GROUP BY landed_on, file_id, width

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.models import anomalies, minute_volume, next_day, recommendations, segments, slippage
+from minutebars.models import (
+    anomalies,
+    minute_volume,
+    next_day,
+    recommendations,
+    segments,
+    slippage,
+)
 from minutebars.sources.tables import load_bars, load_fills, load_table
 
 
@@ -12,12 +19,12 @@ def predict_next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's expected next-day range, to pick the wide-ranging ones before the day starts."""
+    """Each ticker's expected next-day range, to pick the wide-ranging ones in advance."""
     return next_day.forecast_daily_range(load_bars(spark, data_dir))
 
 
 def forecast_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected volume of each ticker's next traded minute, to judge liquidity before an order."""
+    """The expected volume of each ticker's next traded minute, to judge liquidity for an order."""
     return minute_volume.forecast_minute_volume(load_bars(spark, data_dir))
 
 
@@ -39,5 +46,7 @@ def unusual_ticker_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_trade_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades to propose to each client, from gains, signals, liquidity, slippage and holdings."""
     return recommendations.client_trade_recommendations(
-        load_bars(spark, data_dir), load_fills(spark, data_dir), load_table(spark, data_dir, "baskets")
+        load_bars(spark, data_dir),
+        load_fills(spark, data_dir),
+        load_table(spark, data_dir, "baskets"),
     )

@@ -19,7 +19,8 @@ def preview_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 PREVIEW_TICKER_SQL = """
 SELECT * FROM minute_bars WHERE ticker IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticker
-    ORDER BY datetrans, timetrans, transid, openprice, highprice, lowprice, closeprice, volume) <= 10
+    ORDER BY datetrans, timetrans, transid,
+        openprice, highprice, lowprice, closeprice, volume) <= 10
 """
 
 
@@ -62,7 +63,8 @@ def volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VOLUME_STATS_SQL = """
-SELECT ticker, avg(volume) AS avg_volume_per_min, min(volume) AS min_volume, max(volume) AS max_volume
+SELECT ticker, avg(volume) AS avg_volume_per_min,
+    min(volume) AS min_volume, max(volume) AS max_volume
 FROM minute_bars WHERE ticker IS NOT NULL GROUP BY ALL
 """
 

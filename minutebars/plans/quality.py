@@ -16,7 +16,8 @@ def profile_bar_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_BAR_QUALITY_SQL = f"""
 SELECT CASE WHEN {VALID_DATE} THEN left(datetrans, 6) ELSE 'unknown' END AS month, count(*) AS bars,
     count(*) FILTER (transid || ticker || datetrans || timetrans IS NULL) AS null_text,
-    count(*) FILTER (openprice + highprice + lowprice + closeprice + volume IS NULL) AS null_numbers,
+    count(*) FILTER (
+        openprice + highprice + lowprice + closeprice + volume IS NULL) AS null_numbers,
     count(*) FILTER (timetrans IS NOT NULL AND NOT {VALID_TIME}) AS bad_times,
     count(*) FILTER (
         openprice <= 0 OR highprice <= 0 OR lowprice <= 0 OR closeprice <= 0) AS nonpositive_prices,
@@ -25,7 +26,7 @@ SELECT CASE WHEN {VALID_DATE} THEN left(datetrans, 6) ELSE 'unknown' END AS mont
         OR greatest(openprice, closeprice) > highprice)) AS outside_range,
     count(*) FILTER (volume < 0) AS negative_volumes,
     count(*) FILTER ({VALID_DATE} AND {VALID_TIME}
-        AND (first_minute IS NULL OR timetrans NOT BETWEEN first_minute AND last_minute)) AS off_session,
+        AND (timetrans BETWEEN first_minute AND last_minute) IS NOT TRUE) AS off_session,
     count(*) - count(DISTINCT b) AS extra_copies
 FROM minute_bars b LEFT JOIN trading_days USING (datetrans) GROUP BY month
 """
@@ -65,7 +66,8 @@ posts AS (
     UNION SELECT ticker, datetrans, opens - INTERVAL 1 MINUTE FROM covered
     UNION SELECT ticker, datetrans, closes + INTERVAL 1 MINUTE FROM covered),
 runs AS (
-    SELECT *, lag(moment) OVER (PARTITION BY ticker, datetrans ORDER BY moment) AS earlier FROM posts)
+    SELECT *, lag(moment) OVER (PARTITION BY ticker, datetrans ORDER BY moment) AS earlier
+    FROM posts)
 SELECT ticker, datetrans, strftime(earlier + INTERVAL 1 MINUTE, '%H:%M:00') AS gap_start,
     strftime(moment - INTERVAL 1 MINUTE, '%H:%M:00') AS gap_end,
     (date_diff('minute', earlier, moment) - 1)::INT AS missing_minutes

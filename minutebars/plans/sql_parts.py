@@ -3,7 +3,8 @@
 from minutebars.schemas import BAR_COLUMNS, BAR_KEY
 
 DAY = "try_strptime(datetrans, '%Y%m%d')"
-VALID_DATE = f"coalesce(regexp_full_match(datetrans, '(19|2[0-9])[0-9]{{6}}') AND {DAY} IS NOT NULL, false)"
+VALID_DATE = f"""coalesce(
+    regexp_full_match(datetrans, '(19|2[0-9])[0-9]{{6}}') AND {DAY} IS NOT NULL, false)"""
 VALID_TIME = "coalesce(regexp_full_match(timetrans, '([01][0-9]|2[0-3])(:[0-5][0-9]){2}'), false)"
 TIMED = f"ticker IS NOT NULL AND {VALID_DATE} AND {VALID_TIME}"
 BAR_TIME = f"""CASE WHEN {VALID_DATE} AND {VALID_TIME}
@@ -48,7 +49,8 @@ def day_average(window: int) -> str:
 def changes(days: str = "days", keys: str = "ticker") -> str:
     """``changes``: the first and last daily price per key, found by joining back to the days."""
     return f"""ends AS (
-    SELECT {keys}, min(datetrans) AS first_day, max(datetrans) AS last_day FROM {days} GROUP BY ALL),
+    SELECT {keys}, min(datetrans) AS first_day, max(datetrans) AS last_day
+    FROM {days} GROUP BY ALL),
 changes AS (
     SELECT *, {move("start_price", "end_price")} AS absolute_increase,
         absolute_increase / nullif(start_price, 0) * 100 AS pct_increase
@@ -91,7 +93,8 @@ def readable_number(field: str) -> str:
     """A text field as a finite double, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     parsed = f"try_cast(trim({field}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') AND isfinite({parsed}) THEN {parsed} END"
+    readable = f"regexp_full_match({field}, '{pattern}') AND isfinite({parsed})"
+    return f"CASE WHEN {readable} THEN {parsed} END"
 
 
 SPLIT_LINES = """split_lines AS (
@@ -108,4 +111,5 @@ RAW_BARS = f"{SPLIT_LINES}, raw_bars AS (SELECT file_id, {BAR_FIELDS} FROM split
 
 NEWEST_FILES = """newest_files AS (
     SELECT file_name, file_id FROM source_files
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, file_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name ORDER BY modified_at DESC, file_id DESC) = 1)"""

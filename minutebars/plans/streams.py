@@ -101,11 +101,13 @@ FROM newest GROUP BY ticker, datetrans
 
 def stream_intraday_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry and exit alerts from the feed, right even when bars arrive out of order."""
-    return _after_feed(CrossoverAlerts(spark, scratch_folder(spark, "alerts"), Period.MONTH), data_dir)
+    job = CrossoverAlerts(spark, scratch_folder(spark, "alerts"), Period.MONTH)
+    return _after_feed(job, data_dir)
 
 
 STREAM_INTRADAY_CROSSOVERS_SQL = f"""
-WITH {_MESSAGES}, newest AS (SELECT * FROM messages WHERE status = 'on_time' {_one_per_bar("DESC")}),
+WITH {_MESSAGES},
+newest AS (SELECT * FROM messages WHERE status = 'on_time' {_one_per_bar("DESC")}),
 {bar_signals("closeprice IS NOT NULL", "newest")}
 SELECT message_id, ticker, datetrans, timetrans, closeprice, ma, signal FROM crossings
 """
@@ -145,14 +147,15 @@ SELECT *, CASE WHEN 10 * (invalid + late) > messages THEN 'degraded' END AS alar
 UNION ALL
 SELECT window_start, 0, 0, 0, 'silent' FROM clock ANTI JOIN busy USING (window_start)
 WHERE strftime(window_start, '%H:%M:%S') BETWEEN first_minute AND last_minute
-    AND window_start BETWEEN (SELECT min(window_start) FROM busy) AND (SELECT max(window_start) FROM busy)
+    AND window_start BETWEEN (SELECT min(window_start) FROM busy)
+        AND (SELECT max(window_start) FROM busy)
 """
 
 
 def stream_fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each executed trade's price against the latest market price on the feed."""
     job = FillSlippage(spark, scratch_folder(spark, "fills"), Period.MONTH)
-    # Fills carry no time of arrival. Scattering them lets some come before their bars and some after.
+    # Fills carry no time of arrival. Scattered, some come before their bars and some after.
     fills = recorded_rows(load_fills(spark, data_dir), F.hash("fill_id"))
     replay(job.start, fills, recorded_feed(load_table(spark, data_dir, "bar_feed")))
     return job.result()

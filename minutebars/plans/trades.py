@@ -57,7 +57,8 @@ def slippage_by_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
 SLIPPAGE_BY_LIQUIDITY_SQL = f"""
 WITH {_FILLS},
 costed AS (
-    SELECT *, {BAR_TIME} AS moment, 10000 * (actual_price - target_price) / target_price * way AS bps
+    SELECT *, {BAR_TIME} AS moment,
+        10000 * (actual_price - target_price) / target_price * way AS bps
     FROM fills WHERE {TIMED} AND {_PRICED} AND target_price > 0),
 traded AS (SELECT *, {BAR_TIME} AS moment FROM minute_bars WHERE volume > 0),
 sized AS (
@@ -107,7 +108,8 @@ lots AS (
     FROM fills WHERE account_id IS NOT NULL AND {TIMED} AND {_PRICED}),
 pairs AS (
     SELECT b.fill_id AS buy_fill_id, s.fill_id AS sell_fill_id, account_id, ticker,
-        (least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))::BIGINT AS shares,
+        (least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity))::BIGINT
+            AS shares,
         s.actual_price - b.actual_price AS margin,
         date_diff('day', b.traded_on, s.traded_on)::INT AS held_days
     FROM lots b JOIN lots s USING (account_id, ticker) WHERE b.way = 1 AND s.way = -1)

@@ -58,7 +58,7 @@ def register_folder(
     partition: str | None = None,
     **options: str,
 ) -> None:
-    """Register files in place, creating the database if needed and replacing an earlier registration."""
+    """Register files in place, replacing an earlier registration. Creates a missing database."""
     database, _ = split_name(spark, table)
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
@@ -103,7 +103,8 @@ def register_bars(spark: SparkSession, table: str, path: str, sep: str = ",") ->
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """One row per column of a table: its place, type, and rows, filled values and distinct values.
 
-    All columns are counted in one scan, as (column, value) pairs that are reduced before the shuffle.
+    All columns are counted in one scan, as (column, value) pairs that are reduced before the
+    shuffle.
     """
     rows = open_table(spark, table)
     slots = {kind: f"value{number}" for number, kind in enumerate(dict(rows.dtypes).values())}
@@ -141,7 +142,7 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
 
 @contextmanager
 def temporary_database(spark: SparkSession) -> Iterator[str]:
-    """A new database for one run's registrations. DataFrames made in it remain usable afterwards."""
+    """A new database for one run's registrations. DataFrames made in it stay usable afterwards."""
     name = f"minutebars_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(scratch_folder(spark, 'database'))}")
     try:

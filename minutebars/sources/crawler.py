@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from minutebars.schemas import BAR_COLUMNS
 from minutebars.sources import files
@@ -27,7 +27,7 @@ class Shape(NamedTuple):
 
     # The greatest width of any file. A file's width is its most common number of fields.
     width: int
-    # Lines of nothing but tabs or control characters. They count as rows, but a CSV table skips them.
+    # Lines of nothing but tabs or control characters: rows that a CSV table does not show.
     invisible_lines: int
 
 
@@ -57,14 +57,18 @@ def raw_names(start: int, stop: int) -> list[str]:
     return [f"col{position}" for position in range(start, stop)]
 
 
+def _text_columns(start: int, stop: int) -> str:
+    return ", ".join(f"{name} string" for name in raw_names(start, stop))
+
+
 def catalog_bars(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """Crawl a folder and register it as typed bars, warning if its columns are not the usual nine."""
+    """Crawl a folder and register it as typed bars, with a warning unless it has nine columns."""
     found = raw_names(0, crawl(spark, folder).width)
     logger.info("naming the columns of %s: %s", folder, dict(zip(found, BAR_COLUMNS)))
     if len(found) < len(BAR_COLUMNS):
         logger.warning("%s has no column for %s", folder, BAR_COLUMNS[len(found) :])
     elif len(found) > len(BAR_COLUMNS):
-        logger.warning("%s has extra columns, which are left out: %s", folder, found[len(BAR_COLUMNS) :])
+        logger.warning("leaving out the extra columns %s of %s", found[len(BAR_COLUMNS) :], folder)
     return register_bars(spark, table, folder)
 
 
@@ -121,14 +125,14 @@ class Crawler:
         """Give the catalog table at least ``width`` columns, and return how many it then has."""
         if not self._spark.catalog.tableExists(self._table):
             if width:
-                schema = StructType([StructField(name, StringType()) for name in raw_names(0, width)])
+                schema = StructType.fromDDL(_text_columns(0, width))
                 # No line holds a line feed, so making that the quote character turns quoting off.
                 options = {"quote": "\n", "recursiveFileLookup": "true"}
                 register_folder(self._spark, self._table, self._folder, schema, "csv", **options)
             return width
         present = len(self._spark.table(self._table).columns)
         if present < width:
-            added = ", ".join(f"{name} string" for name in raw_names(present, width))
+            added = _text_columns(present, width)
             self._spark.sql(f"ALTER TABLE {self._table} ADD COLUMNS ({added})")
         return max(present, width)
 

@@ -19,6 +19,7 @@ from minutebars.session import run_together
 
 _FORMAT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -63,8 +64,9 @@ def save_result(rows: DataFrame, results_root: str, name: str) -> DataFrame:
 
 
 def verify_copies(original: DataFrame, copies: Sequence[DataFrame]) -> None:
-    """Fail unless every copy has exactly the original's rows, repeats included. One shuffle in all."""
-    tagged = [rows.withColumn("_copy", F.lit(number)) for number, rows in enumerate([original, *copies])]
+    """Fail unless every copy has exactly the original's rows, repeats included."""
+    versions = [original, *copies]
+    tagged = [rows.withColumn("_copy", F.lit(number)) for number, rows in enumerate(versions)]
     held = [F.count_if(F.col("_copy") == number) for number in range(len(tagged))]
     differing = (
         reduce(DataFrame.unionByName, tagged)
@@ -89,5 +91,7 @@ def publish_result(
     writes = [partial(export_delimited, rows, path) for path in dests.values()]
     copies = run_together(exported.sparkSession, writes)
     verify_copies(exported, copies)
-    named = [copy.select(F.lit(name).alias("destination"), "*") for name, copy in zip(dests, copies)]
+    named = [
+        copy.select(F.lit(name).alias("destination"), "*") for name, copy in zip(dests, copies)
+    ]
     return reduce(DataFrame.unionByName, named)

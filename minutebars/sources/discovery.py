@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions import lines as line_format
+from minutebars.functions.filters import present
 from minutebars.sources.text import with_fields
 
 # A column gets a numeric type when at least this percentage of its filled fields fit it.
@@ -20,7 +21,7 @@ def discover_schema(lines: DataFrame, file: str = "file_id") -> DataFrame:
     One scan counts per position both the kinds of field and the lines that end there. The position
     where most lines end is the file's last column.
     """
-    numeric = F.expr(line_format.number("field")).isNotNull()
+    numeric = F.expr(line_format.is_number("field"))
     position = F.col("position")
     counts = (
         with_fields(lines)
@@ -67,7 +68,8 @@ def landed_files(lines: DataFrame, file: str = "file_id") -> DataFrame:
         F.count_if(~F.expr(line_format.is_blank("line"))).alias("row_count"),
     )
     figures = ["file_size", "line_count", "row_count"]
-    return parts.groupBy(F.col("file").alias(file)).agg(*[F.sum(name).alias(name) for name in figures])
+    totals = [F.sum(name).alias(name) for name in figures]
+    return parts.groupBy(F.col("file").alias(file)).agg(*totals)
 
 
 def newest_deliveries(listing: DataFrame) -> DataFrame:
@@ -81,7 +83,10 @@ def newest_deliveries(listing: DataFrame) -> DataFrame:
 
 
 def file_inventory(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Landed files against the source listing: ``unlisted``, ``missing``, ``superseded`` or ``current``."""
+    """The numbered deliveries that have landed, against the source listing.
+
+    A file's ``status`` is ``unlisted``, ``missing``, ``superseded`` or ``current``.
+    """
     newest = newest_deliveries(listing).select("file_id", F.lit(True).alias("is_newest"))
     status = (
         F.when(F.col("file_name").isNull(), "unlisted")
@@ -92,7 +97,7 @@ def file_inventory(lines: DataFrame, listing: DataFrame) -> DataFrame:
     figures = ["file_size", "line_count", "row_count"]
     return (
         listing.join(newest, "file_id", "left")
-        .join(landed_files(lines), "file_id", "full")
+        .join(landed_files(lines.where(present("file_id"))), "file_id", "full")
         .fillna(0, figures)
         .select("file_id", "file_name", *figures, status.alias("status"))
     )

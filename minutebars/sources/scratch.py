@@ -67,7 +67,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty working folder that lasts as long as the application or the ``scratch_scope``."""
+    """A new, empty working folder that lasts until the application or ``scratch_scope`` ends."""
     scratch, scope = Scratch(spark, label), _scope.get()
     if scope is None:
         scratch.remove_at_exit()

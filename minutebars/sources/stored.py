@@ -39,7 +39,7 @@ class StoredTable:
     partition: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or some partitions without listing the others. Empty if never written."""
+        """The whole table, or some partitions without listing the rest. Empty if never written."""
         wanted = [self.path] if partitions is None else map(self._folder, sorted(partitions))
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
@@ -85,7 +85,8 @@ class StoredTable:
         except Exception:
             aside.remove()
             raise
-        pending = {"rows": aside.path, "partitions": None if partitions is None else list(partitions)}
+        scope = None if partitions is None else list(partitions)
+        pending = {"rows": aside.path, "partitions": scope}
         files.write_note(self.spark, self._pending_note, json.dumps(pending))
         self.recover()
         aside.remove()
@@ -111,9 +112,11 @@ class StoredTable:
         partitions: Collection[str] | None = None,
         outdated: DataFrame | None = None,
     ) -> None:
-        """Add rows in place of the stored ones with their keys, or with the keys in ``outdated``."""
+        """Add rows in place of the stored ones with their keys, or with those of ``outdated``."""
         replaced = (rows if outdated is None else outdated).select(*keys)
-        self.replace_rows(lambda stored: stored.join(replaced, list(keys), "left_anti"), rows, partitions)
+        self.replace_rows(
+            lambda stored: stored.join(replaced, list(keys), "left_anti"), rows, partitions
+        )
 
     def recover(self) -> None:
         """Finish a rewrite that is pending. Does nothing if there is none."""

@@ -47,11 +47,11 @@ class Landing:
         return self._ledger.read()
 
     def version(self) -> str | None:
-        """The completion marker: a token that changes with the bars. None unless a sync has finished."""
+        """The completion marker: a token that changes with the bars, None until a sync finishes."""
         return files.read_note(self._spark, self._marker) or None
 
     def sync(self, listing: DataFrame, source: str) -> int:
-        """Load the listed deliveries that are newer than what has landed, and return their number."""
+        """Load the listed deliveries that are newer than what has landed. Returns their number."""
         synced, more = 0, True
         while more:
             due = self._due(listing).limit(DELIVERIES_PER_STEP).toArrow()

@@ -4,5 +4,6 @@ The feed is delivered at least once, out of order, and with corrections to days
 A watermark would drop some of those messages, and which ones would depend on the batching; keeping
 every bar in the state store instead would grow without bound. So only jobs whose state is one row
 per ticker use the state store. The others file each batch in a journal on disk and recompute just
-the slots of time it touches. Either way, batching, redeliveries and restarts do not change a result.
+the slots of time it touches. Either way, batching, redeliveries and restarts do not change a
+result.
 """

@@ -48,7 +48,7 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream that runs at an interval such as ``1 minute``, or else until it has caught up."""
+    """Start a stream that runs at an interval such as ``1 minute``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -67,7 +67,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one prepared batch. Spark may repeat a batch after a stop, so this is idempotent."""
+        """Write one prepared batch. Must be idempotent: Spark may repeat a batch after a stop."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -150,7 +150,7 @@ class JournaledJob(StreamJob):
 
     @abstractmethod
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
-        """Update the result from all rows of the touched slots, of which ``arrivals`` are the new."""
+        """Update the result from all rows of the touched slots; ``arrivals`` are the new ones."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         journal = Journal(self.spark, f"{self.folder}/journal", batch.schema)
@@ -164,4 +164,5 @@ class JournaledJob(StreamJob):
 
     def replace_slots(self, touched: Touched, rows: DataFrame) -> None:
         """Put the rows in place of the results that the touched slots had."""
-        self.output.replace_rows(lambda stored: stored.where(~touched.has_slot()), rows, touched.periods)
+        untouched = ~touched.has_slot()
+        self.output.replace_rows(lambda stored: stored.where(untouched), rows, touched.periods)

@@ -3,14 +3,13 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from minutebars.functions.clock import Period, period_of
 from minutebars.functions.filters import present
 from minutebars.operators.corrections import has_key, newest_messages
 from minutebars.operators.intraday import crossing_bars
 from minutebars.operators.summaries import day_summary
-from minutebars.schemas import TICKER_DAY
+from minutebars.schemas import BAR_KEY, TICKER_DAY
 from minutebars.streaming.base import JournaledJob, Touched, on_time
 
 
@@ -60,8 +59,9 @@ class CrossoverAlerts(_TickerDayJob):
     window = 10
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return super().prepare(on_time(feed).drop("bar_time", "openprice", "highprice", "lowprice"))
+        closes = on_time(feed).select("message_id", "sent_at", *BAR_KEY, "closeprice")
+        return super().prepare(closes)
 
     def compute(self, bars: DataFrame) -> DataFrame:
-        marked = crossing_bars(bars.where(present("closeprice")), self.window, keep=("message_id",))
-        return marked.rows().where(F.col("crossover").isNotNull())
+        marked = crossing_bars(bars.where(present("closeprice")), self.window, keep=["message_id"])
+        return marked.rows().where(present("crossover"))

@@ -17,16 +17,18 @@ MAX_QUOTE_AGE = 600
 class FillSlippage(JournaledJob):
     """Keeps ``fills``: each trade's price against the latest on-time bar of the ten minutes before.
 
-    Both streams share one journal with hourly slots, so it does not matter which side comes first. A
-    bar from the end of an hour is filed under the next one too, which makes every slot complete.
+    Both streams share one journal with hourly slots, so it does not matter which side comes first.
+    A bar from the end of an hour is filed under the next one too, which makes every slot complete.
     """
 
     output_name = "fills"
-    output_columns = "fill_id long, ticker string, message_id long, closeprice double, market_cost double"
+    output_columns = """fill_id long, ticker string, message_id long, closeprice double,
+        market_cost double"""
 
     def prepare(self, fills: DataFrame, feed: DataFrame) -> DataFrame:
         moment = F.col("bar_time")
-        hours = F.array(stamp(moment, Period.HOUR), stamp(moment + seconds(MAX_QUOTE_AGE), Period.HOUR))
+        expiry = moment + seconds(MAX_QUOTE_AGE)
+        hours = F.array(stamp(moment, Period.HOUR), stamp(expiry, Period.HOUR))
         quotes = (
             on_time(feed.where(present("closeprice")))
             .select("ticker", moment, "sent_at", "message_id", "closeprice")
@@ -45,7 +47,9 @@ class FillSlippage(JournaledJob):
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         quote = F.when(present("message_id"), F.struct("bar_time", "message_id", "closeprice"))
         # A fill has no time of sending, so it sorts after the bars of its own second.
-        events = OrderedGroups.of(history, ["ticker", "slot"], ["bar_time", "sent_at", "message_id"])
+        order = ["bar_time", "sent_at", "message_id"]
+        events = OrderedGroups.of(history, ["ticker", "slot"], order)
+        cost = (F.col("actual_price") - F.col("quote.closeprice")) * F.col("sign")
         matched = (
             events.with_previous(quote=quote)
             .rows()
@@ -56,7 +60,7 @@ class FillSlippage(JournaledJob):
                 "ticker",
                 "quote.message_id",
                 "quote.closeprice",
-                ((F.col("actual_price") - F.col("quote.closeprice")) * F.col("sign")).alias("market_cost"),
+                cost.alias("market_cost"),
                 "slot",
                 "period",
             )

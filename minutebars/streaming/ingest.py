@@ -19,8 +19,8 @@ _ADDED = "bar_time timestamp_ntz, status string, slot string, period string"
 class FeedIngest(StreamJob):
     """Appends each feed message once to ``bars``, or to ``quarantine`` if it is invalid.
 
-    Both are split by day of sending. A redelivery is an exact copy, so however late it comes, it can
-    only repeat a message stored under the same hour, and only that hour is searched for it.
+    Both are split by day of sending. A redelivery is an exact copy, so however late it comes, it
+    can only repeat a message stored under the same hour, and only that hour is searched for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

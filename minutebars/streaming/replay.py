@@ -66,7 +66,7 @@ def recorded_files(raw_lines: DataFrame) -> Recording:
 def replay(
     start: Callable[..., StreamingQuery], *recordings: Recording, installments: int = INSTALLMENTS
 ) -> None:
-    """Feed recordings to a job in installments. It stops after each and resumes from its checkpoint.
+    """Feed recordings to a job in installments, stopping it after each and then resuming it.
 
     ``start`` takes one stream per recording and starts a query that ends when it has caught up.
     """

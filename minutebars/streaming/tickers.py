@@ -69,7 +69,7 @@ class LatestQuotes(_PerTickerJob):
 
 
 class FileLiquidity(_PerTickerJob):
-    """Keeps ``liquidity``: each ticker's means over all bars so far, from running sums and counts."""
+    """Keeps ``liquidity``: each ticker's means over all bars so far, from running sums."""
 
     output_mode = "complete"
 

@@ -1,6 +1,6 @@
 """Jobs that keep a result per window of time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import (
@@ -11,6 +11,7 @@ from minutebars.functions.clock import (
     stamp,
     window_start,
 )
+from minutebars.functions.evaluation import with_computed
 from minutebars.functions.measures import traded_value
 from minutebars.operators.corrections import first_messages
 from minutebars.schemas import BAR_KEY
@@ -20,9 +21,9 @@ from minutebars.streaming.base import INVALID, LATE, JournaledJob, Touched, on_t
 class _WindowJob(JournaledJob):
     """Each window is a slot, so a batch replaces exactly the windows it has messages in."""
 
-    def _filing(self) -> dict[str, Column]:
-        start = F.col("window_start")
-        return {"slot": stamp(start, Period.MINUTE), "period": stamp(start, self.period)}
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        slotted = with_computed(rows, slot=stamp(F.col("window_start"), Period.MINUTE))
+        return slotted.withColumn("period", F.substring("slot", 1, self.period.value))
 
 
 class TenMinuteLiquidity(_WindowJob):
@@ -38,11 +39,8 @@ class TenMinuteLiquidity(_WindowJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("bar_time"), 10).alias("window_start")
-        return (
-            on_time(feed)
-            .select("message_id", "sent_at", *BAR_KEY, "closeprice", "volume", start)
-            .withColumns(self._filing())
-        )
+        columns = ["message_id", "sent_at", *BAR_KEY, "closeprice", "volume", start]
+        return self._filed(on_time(feed).select(*columns))
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         windows = (
@@ -54,7 +52,7 @@ class TenMinuteLiquidity(_WindowJob):
                 F.sum(traded_value()).alias("traded_value"),
             )
         )
-        self.replace_slots(touched, windows.withColumns(self._filing()))
+        self.replace_slots(touched, self._filed(windows))
 
 
 class FeedAlarms(_WindowJob):
@@ -65,7 +63,8 @@ class FeedAlarms(_WindowJob):
     """
 
     output_name = "alarms"
-    output_columns = "window_start timestamp_ntz, messages long, invalid long, late long, alarm string"
+    output_columns = """window_start timestamp_ntz, messages long, invalid long, late long,
+        alarm string"""
     minutes = 5
 
     def __init__(
@@ -76,7 +75,7 @@ class FeedAlarms(_WindowJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("sent_at"), self.minutes).alias("window_start")
-        return with_status(feed).select("message_id", "status", start).withColumns(self._filing())
+        return self._filed(with_status(feed).select("message_id", "status", start))
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         recounted = (
@@ -98,10 +97,10 @@ class FeedAlarms(_WindowJob):
         windows = (
             recounted.unionByName(silent.select("window_start"), allowMissingColumns=True)
             .fillna(0)
-            .withColumns({"alarm": alarm, **self._filing()})
+            .withColumn("alarm", alarm)
         )
         periods = {*touched.periods, *self.output.partitions_of(silent)}
-        self.replace_slots(touched._replace(periods=list(periods)), windows)
+        self.replace_slots(touched._replace(periods=list(periods)), self._filed(windows))
 
     def _newly_silent(self, touched: Touched) -> DataFrame:
         """The empty session windows that the batch brings within the span of the feed."""
@@ -114,9 +113,8 @@ class FeedAlarms(_WindowJob):
     def _session_windows(self) -> DataFrame:
         opens, closes = minute_of_day("first_minute"), minute_of_day("last_minute")
         starts = F.sequence(floor_to(opens, self.minutes), closes, F.lit(self.minutes))
-        return (
+        return self._filed(
             self._trading_days.withColumn("minute", F.explode(starts))
             .where(F.col("minute") >= opens)
             .select(at_minute(F.col("minute")).alias("window_start"))
-            .withColumns(self._filing())
         )

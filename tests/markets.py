@@ -10,14 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from minutebars.sources.tables import SCHEMAS, table_path
 
-ODD_TICKERS = [None, "", " ", "aaa", "AAA ", 'A,"B"', "É\xa0", "𝔸", "\N{HALFWIDTH WHITE CIRCLE}", "#1", "a\\", "X" * 320]
-ODD_DATES = [None, "", "2015-07-09", "20150732", "20150229", "18991231", "2015070", "20150704", "٢٠١٥٠٧٠١"]
-ODD_TIMES = [None, "", "9:41", "25:10:00", "24:00:00", "09:60:00", "09:16:00 ", "00:00:00", "23:59:59"]
+ODD_TICKERS = [None, "", " ", "aaa", "AAA ", 'A,"B"', "É\xa0", "𝔸", "Ａ", "#1", "a\\", "X" * 320]
+ODD_DATES = [None, "", *"2015-07-09 20150732 20150229 18991231 2015070 20150704 ٢٠١٥٠٧٠١".split()]
+ODD_TIMES = [None, "", "09:16:00 ", *"9:41 25:10:00 24:00:00 09:60:00 00:00:00 23:59:59".split()]
 ODD_NUMBERS = [
-    *["", " ", "NA", "NaN", "Infinity", "-Infinity", "inf", "1e999", "1" * 400, "1f", "2d", "0x1p3"],
-    *[" 7 ", "\t7", "+7", "-0", "7.", ".5", ".", "1e2", "1E-2", "1e", "1.2.3", '"7"', '"7', "٧", "1_0"],
+    *["", " ", " 7 ", "\t7", '"7"', '"7', "1_0", "1" * 400],
+    *"NA NaN Infinity -Infinity inf 1e999 1f 2d 0x1p3 +7 -0 7. .5 . 1e2 1E-2 1e 1.2.3 ٧".split(),
 ]
-ODD_LINES = ["", "   ", "\t", ",", ",,,,,,,,", "# a note", "1;AAA;20150701", "transid,ticker,datetrans"]
+ODD_LINES = ["", "   ", "\t", ",", ",,,,,,,,", "# a note", "1;AAA;20150701", "transid,ticker"]
+SESSIONS = [("09:16:00", "10:30:00"), ("09:21:00", "09:24:00")]
+MOST_BARS_PER_DAY = {"AAA": 40, "BBB": 12, "C&D": 8, "E-F": 4, "THIN": 1, "FLAT": 14}
 ODD_SIDES = [None, "", "BUY", " Buy", "sell ", "\tbuy", "transfer"]
 
 
@@ -48,10 +50,7 @@ class MessyMarket:
             bar_feed=feed,
             trade_fills=self._fills(bars[:400] + [message[2:] for message in feed[:400]]),
             baskets=self._baskets(),
-            trading_days=[
-                (f"{day:%Y%m%d}", *self._random.choice([("09:16:00", "10:30:00"), ("09:21:00", "09:24:00")]))
-                for day in self.days
-            ],
+            trading_days=[(f"{day:%Y%m%d}", *self._random.choice(SESSIONS)) for day in self.days],
             raw_lines=self._lines(bars),
             source_files=[
                 (1, "a.csv", datetime(2015, 10, 7, 2)),
@@ -94,7 +93,7 @@ class MessyMarket:
     def _bars(self) -> list[tuple]:
         market = [self._random.gauss(0, 0.02) for _ in self.days]
         bars = []
-        for ticker, busiest in {"AAA": 40, "BBB": 12, "C&D": 8, "E-F": 4, "THIN": 1, "FLAT": 14}.items():
+        for ticker, busiest in MOST_BARS_PER_DAY.items():
             level = 100.05
             for day, move in zip(self.days, market):
                 if ticker != "FLAT":
@@ -112,7 +111,7 @@ class MessyMarket:
         return self._with_copies(bars)
 
     def _feed(self, bars: list[tuple]) -> list[tuple]:
-        starts = [datetime(2015, 10, 13, 9, 16), datetime(2015, 10, 14, 23, 30), datetime(2015, 10, 20, 10)]
+        starts = [datetime(2015, 10, *start) for start in [(13, 9, 16), (14, 23, 30), (20, 10, 0)]]
         live = [
             bar
             for start in starts
@@ -120,7 +119,8 @@ class MessyMarket:
             for bar in self._session(ticker, start, 100.05, count)
         ]
         corrections = [
-            (*bar[:4], *self._random.choice(live)[4:]) for bar in self._random.choices(live, k=80) + bars[:40]
+            (*bar[:4], *self._random.choice(live)[4:])
+            for bar in self._random.choices(live, k=80) + bars[:40]
         ]
         messages = []
         for message_id, bar in enumerate(live + corrections):
@@ -158,7 +158,7 @@ class MessyMarket:
         return self._with_copies(fills)
 
     def _baskets(self) -> list[tuple]:
-        lists = [None, [], [None], ["AAA", "AAA", None, "BBB"], ["ZERO", "BLANK", "NONE"], ODD_TICKERS]
+        lists = [None, [], [None], ["AAA", "AAA", None, "BBB"], ["ZERO", "BLANK", "?"], ODD_TICKERS]
         return [(number, number % 4 or None, None, tickers) for number, tickers in enumerate(lists)]
 
     def _lines(self, bars: list[tuple]) -> list[tuple]:
@@ -166,8 +166,10 @@ class MessyMarket:
         lines = []
         for line_id, bar in enumerate(bar for bar in bars[:900] if "\n" not in str(bar[1])):
             file_id = self._random.choice(list(widths))
-            fields = ["" if value is None else str(value).lstrip("\N{BYTE ORDER MARK}") for value in bar]
-            fields[4:] = [self._mostly(field, ODD_NUMBERS, 0.08) for field in [*fields[4:], "12", "note"]]
+            fields = ["" if value is None else str(value) for value in bar]
+            fields[0] = fields[0].lstrip("\N{BYTE ORDER MARK}")
+            fields += ["12", "note"]
+            fields[4:] = [self._mostly(field, ODD_NUMBERS, 0.08) for field in fields[4:]]
             line = ",".join(fields[: self._mostly(widths[file_id], [1, 3, 9, 11])])
             lines.append((line_id * 3, file_id, self._mostly(line, ODD_LINES, 0.08)))
         return [*lines, (-1, 7, "  ")]

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -112,9 +114,17 @@ def column(rows: DataFrame, name: str) -> list:
     return rows.toArrow()[name].to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's data files, read in name order."""
-    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for path in parts for line in path.read_text().splitlines()]
 
 
 def snapshot(folder: Path) -> dict[str, int]:

@@ -45,7 +45,8 @@ def test_ticker_analysis_saves_each_result_with_a_header(run, raw_folder, tmp_pa
 def test_basket_analysis_exports_from_an_imported_table(run, raw_folder, tmp_path):
     assert "|201506|4|" in run("import", raw_folder, tmp_path / "table")
     output = tmp_path / "output"
-    assert "|AAA|1|6.0|" in run("basket-analysis", "cli.bars", output, "--imported", tmp_path / "table")
+    overview = run("basket-analysis", "cli.bars", output, "--imported", tmp_path / "table")
+    assert "|AAA|1|6.0|" in overview
     assert text_lines(output / "top_ranges")[0] == "AAA,20150630,6.0,200.0,10.0"
     assert text_lines(output / "market_top_gainers")[1] == "AAA,10.0,15.0,50.0"
     assert len(text_lines(output / "market_top_ranges")) == 7
@@ -55,7 +56,11 @@ def test_basket_analysis_exports_from_an_imported_table(run, raw_folder, tmp_pat
 def test_liquidity_ranking_refuses_an_existing_folder(run, raw_folder, tmp_path):
     output = tmp_path / "ranking"
     assert "|chosen_volume|1|NONE|NULL|" in run("liquidity-ranking", raw_folder, "NONE", output)
-    assert text_lines(output) == ["AAA,200.0,12.0,2400.0", "BBB,20.0,95.0,1900.0", "ZZZ,25.0,2.5,62.5"]
+    assert text_lines(output) == [
+        "AAA,200.0,12.0,2400.0",
+        "BBB,20.0,95.0,1900.0",
+        "ZZZ,25.0,2.5,62.5",
+    ]
     with pytest.raises(FileExistsError):
         run("liquidity-ranking", raw_folder, "AAA", output)
 

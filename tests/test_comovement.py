@@ -21,7 +21,8 @@ def returns_of(market: str) -> dict[str, dict[str, float]]:
     rows = query(
         market,
         f"""WITH {PRICED_DAYS},
-        steps AS (SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY datetrans) AS was FROM days)
+        steps AS (
+            SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY datetrans) AS was FROM days)
         SELECT ticker, datetrans, {move("was", "price")} / was FROM steps""",
     ).fetchall()
     returns = {ticker: {} for ticker, _, _ in rows}
@@ -57,12 +58,14 @@ LAYOUTS = [("medium_market", 2000), ("medium_market", 6), ("messy_market", 1)]
 def test_peers_are_the_best_of_all_pairs(spark, request, market, block_size):
     market = request.getfixturevalue(market)
     expected, taken = [], Counter()
-    for ticker, peer, days, strength in sorted(correlations_of(market), key=lambda p: (-p[3], p[1])):
+    best_first = sorted(correlations_of(market), key=lambda pair: (-pair[3], pair[1]))
+    for ticker, peer, days, strength in best_first:
         taken[ticker] += 1
         if taken[ticker] <= 5:
             expected.append((ticker, taken[ticker], peer, days, strength))
     assert expected
-    assert_same_rows(correlation.return_peers(load_bars(spark, market), block_size=block_size), expected)
+    peers = correlation.return_peers(load_bars(spark, market), block_size=block_size)
+    assert_same_rows(peers, expected)
 
 
 @pytest.mark.parametrize(("market", "block_size"), LAYOUTS)

@@ -9,13 +9,15 @@ from minutebars.sources import delimited
 from minutebars.sources.tables import load_bars
 from tests.support import assert_same_rows, bar, frame, rows_of, snapshot, text_lines
 
-TEXT = st.none() | st.text(st.sampled_from(',"\\ \t\r\n#\0é\N{BYTE ORDER MARK}') | st.characters(codec="utf-8"))
+AWKWARD = st.sampled_from(',"\\ \t\r\n#\0é\N{BYTE ORDER MARK}')
+TEXT = st.none() | st.lists(AWKWARD | st.characters(codec="utf-8")).map("".join)
 NUMBER = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(st.tuples(TEXT, TEXT, NUMBER), min_size=20))
 @example(rows=[("\N{BYTE ORDER MARK}1", "", None), (None, None, None), ("", " ", 0.1 + 0.2)])
+@example(rows=[('"\0', "\r\n", -0.0)])
 def test_any_text_and_number_survives_a_round_trip(spark, tmp_path_factory, rows):
     written = frame(spark, rows, "one string, other string, number double")
     back = delimited.export_delimited(written, str(tmp_path_factory.mktemp("export")))
@@ -35,7 +37,7 @@ def test_export_layouts(tmp_path, nine_bars):
     assert text_lines(tmp_path) == ["AAA,20150630,10.0,200.0,10.0", "AAA,20150701,15.0,200.0,12.5"]
 
 
-def test_the_stored_ranking_is_sorted_across_files_and_never_overwritten(spark, tmp_path, monkeypatch):
+def test_the_ranking_is_sorted_across_files_and_never_overwritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(delimited, "_ROWS_PER_FILE", 7)
     folder = tmp_path / "ranking"
     bars = frame(spark, [bar(number * 37 % 101, f"T{number}") for number in range(100)])
@@ -69,7 +71,7 @@ def test_publishing_again_leaves_no_stale_rows(tmp_path, nine_bars):
 
 
 def test_a_copy_with_other_repeats_fails_verification(spark):
-    original, copy = (frame(spark, [bar(close) for close in closes]) for closes in ([1, 1, 2], [1, 2, 2]))
+    original, copy = frame(spark, map(bar, [1, 1, 2])), frame(spark, map(bar, [1, 2, 2]))
     delimited.verify_copies(original, [original])
     with pytest.raises(VerificationError):
         delimited.verify_copies(original, [original, copy])

@@ -10,7 +10,7 @@ from tests.support import column, frame, rows_of
 
 def test_exactly_the_real_days_from_1900_to_2999_are_valid(spark):
     candidates = spark.range(18_990_000, 30_010_000).where("id % 10000 < 1400 AND id % 100 < 33")
-    days = candidates.select(F.col("id").cast("string").alias("datetrans")).where(clock.is_valid_date())
+    days = candidates.selectExpr("string(id) AS datetrans").where(clock.is_valid_date())
     first, last = date(1900, 1, 1), date(2999, 12, 31)
     parsed = clock.to_day()
     found = days.agg(F.count("*"), F.count_distinct(parsed), F.min(parsed), F.max(parsed)).first()
@@ -36,7 +36,7 @@ def test_the_clock_ignores_daylight_saving(spark):
 def test_only_plain_finite_numbers_are_readable(spark):
     # Made-up fields, most of them corrupt on purpose.
     readable = {"7": 7, " -7.5 ": -7.5, "+.5": 0.5, "7.": 7, "1e2": 100, "1E-2": 0.01, "1e-999": 0}
-    unreadable = ["", " ", ".", "NaN", "Infinity", "1e999", "9" * 400, "1f", "0x10", "\t7", "1 2", "٧"]
+    unreadable = ["", " ", "9" * 400, "\t7", "1 2", *". 1.2.3 NaN Infinity 1e999 1f 0x10 ٧".split()]
     fields = frame(spark, [(text,) for text in [*readable, *unreadable]], "field string")
-    parsed = dict(rows_of(fields.selectExpr("field", lines.number("field"))))
+    parsed = dict(rows_of(fields.selectExpr("field", lines.bar_columns(["field"] * 9)[-1])))
     assert parsed == readable | dict.fromkeys(unreadable)

@@ -23,11 +23,14 @@ def test_malformed_lines_are_kept(spark, tmp_path):
     (tmp_path / "bars.txt").write_text('1|A\n\n  \n2|"B|x| 9:41|NA| 2 |3e0||5|extra\n')
     bars = text.read_bars(spark, str(tmp_path), sep="|")
     assert bars.dtypes == [(field.name, field.dataType.simpleString()) for field in BARS]
-    assert rows_of(bars) == [("1", "A", *[None] * 7), ("2", '"B', "x", " 9:41", None, 2, 3, None, 5)]
+    assert rows_of(bars) == [
+        ("1", "A", *[None] * 7),
+        ("2", '"B', "x", " 9:41", None, 2, 3, None, 5),
+    ]
 
 
 def test_columns_are_named_and_typed_by_position(spark):
-    raw = frame(spark, [("007", "A", "20150701", "", "1.5")], "a string, b string, c string, d string, e string")
+    raw = spark.sql("SELECT '007', 'A', '20150701', '', '1.5'")
     assert rows_of(text.apply_bar_schema(raw)) == [("007", "A", "20150701", None, 1.5, *[None] * 4)]
 
 
@@ -52,7 +55,7 @@ def test_an_import_replaces_the_table(spark, raw_folder, tmp_path, nine_bars):
 
 def test_an_import_that_loses_rows_fails(spark, raw_folder, tmp_path, monkeypatch):
     overwrite = StoredTable.overwrite
-    monkeypatch.setattr(StoredTable, "overwrite", lambda table, rows: overwrite(table, rows.limit(8)))
+    monkeypatch.setattr(StoredTable, "overwrite", lambda to, rows: overwrite(to, rows.limit(8)))
     with pytest.raises(VerificationError, match="8 rows, expected 9"):
         bulk.import_bars(spark, str(raw_folder), str(tmp_path / "table"))
 
@@ -79,7 +82,8 @@ def test_cataloguing_twice_leaves_the_same_table_and_files(spark, raw_folder, ni
     before = snapshot(raw_folder)
     for _ in range(2):
         crawler.catalog_bars(spark, "brand_new.bars", str(raw_folder))
-    assert sorted(column(catalog.list_tables(spark, "brand_new"), "table")) == ["bars", "bars_lines"]
+    tables = column(catalog.list_tables(spark, "brand_new"), "table")
+    assert sorted(tables) == ["bars", "bars_lines"]
     assert_same_rows(spark.sql("SELECT * FROM brand_new.bars"), rows_of(nine_bars))
     assert snapshot(raw_folder) == before
 
@@ -120,5 +124,6 @@ def test_a_crawled_table_grows_and_never_shrinks(spark, tmp_path, database, capl
         (1, 3, 0, 2, 5, 1),
     ]
     assert_same_rows(
-        spark.table(table), [("1", "2", None), ("3", "4", None), ("5", '"6', '7"'), ("8", None, None)]
+        spark.table(table),
+        [("1", "2", None), ("3", "4", None), ("5", '"6', '7"'), ("8", None, None)],
     )

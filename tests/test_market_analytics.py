@@ -25,7 +25,8 @@ def test_previews(nine_bars):
 
 def test_profiles(nine_bars):
     assert_rows_in_order(profiling.bar_counts(nine_bars), [("AAA", 5), ("BBB", 2), ("ZZZ", 2)])
-    assert_same_rows(profiling.trading_date_range(nine_bars, "AAA"), [("AAA", "20150630", "20150701", 5)])
+    dates = profiling.trading_date_range(nine_bars, "AAA")
+    assert_same_rows(dates, [("AAA", "20150630", "20150701", 5)])
     assert column(profiling.first_day_bars(nine_bars, "BBB"), "closeprice") == [100]
     assert_same_rows(profiling.volume_stats(nine_bars, "AAA"), [("AAA", 200, 100, 300)])
 
@@ -40,7 +41,10 @@ def test_average_volume_has_a_row_even_without_bars(nine_bars):
     [
         (rankings.rank_by_price, [("BBB", 100), ("AAA", 16), ("ZZZ", 5)]),
         (rankings.rank_by_volume, [("AAA", 200), ("ZZZ", 25), ("BBB", 20)]),
-        (rankings.rank_by_liquidity, [("AAA", 200, 12, 2400), ("BBB", 20, 95, 1900), ("ZZZ", 25, 2.5, 62.5)]),
+        (
+            rankings.rank_by_liquidity,
+            [("AAA", 200, 12, 2400), ("BBB", 20, 95, 1900), ("ZZZ", 25, 2.5, 62.5)],
+        ),
     ],
 )
 def test_rankings_run_both_ways(nine_bars, rank, expected):
@@ -51,7 +55,8 @@ def test_rankings_run_both_ways(nine_bars, rank, expected):
 def test_ties_go_by_ticker_and_unknown_figures_come_last_both_ways(spark):
     bars = frame(spark, [bar(None, "A"), bar(5, None), bar(5, "C"), bar(5, "B")])
     for ascending in (False, True):
-        assert column(rankings.rank_by_price(bars, ascending=ascending), "ticker") == ["B", "C", None, "A"]
+        ranked = rankings.rank_by_price(bars, ascending=ascending)
+        assert column(ranked, "ticker") == ["B", "C", None, "A"]
 
 
 def test_ranges(nine_bars):
@@ -82,7 +87,8 @@ def test_price_changes(nine_bars):
     assert column(gains.price_change_pct(nine_bars), "pct_increase") == [50, -10, None]
     assert column(gains.top_gainers(nine_bars), "ticker") == ["AAA", "BBB"]
     assert_rows_in_order(
-        gains.top_gainers(nine_bars, "20150701", "20150701"), [("AAA", 15, 15, 0), ("BBB", 100, 100, 0)]
+        gains.top_gainers(nine_bars, "20150701", "20150701"),
+        [("AAA", 15, 15, 0), ("BBB", 100, 100, 0)],
     )
 
 
@@ -101,7 +107,7 @@ def test_signals_and_crossovers(nine_bars):
     assert_same_rows(intraday.exit_signals(nine_bars, "AAA"), [(*falling, 2)])
     assert_same_rows(intraday.intraday_crossovers(nine_bars), [(*falling, "exit")])
     assert_same_rows(
-        intraday.signal_liquidity(nine_bars, "AAA", order_value=2000).select("liquidity", "is_liquid"),
+        intraday.signal_liquidity(nine_bars, "AAA", 2000).select("liquidity", "is_liquid"),
         [(3600.0, True), (1600.0, False), (4800.0, True)],
     )
 
@@ -135,7 +141,8 @@ def test_windows_must_hold_something(nine_bars):
 
 
 def test_any_result_can_be_charted(nine_bars):
-    bar_chart = charts.chart_series(gains.price_change(nine_bars, "BBB"), ["start_price", "end_price"])
+    change = gains.price_change(nine_bars, "BBB")
+    bar_chart = charts.chart_series(change, ["start_price", "end_price"])
     assert_same_rows(bar_chart, [("BBB", "start_price", 100.0), ("BBB", "end_price", 90.0)])
     line_chart = charts.chart_series(ranges.daily_range(nine_bars, "BBB", limit=1), ["daily_atr"])
     assert rows_of(line_chart) == [("BBB", datetime(2015, 7, 1), "daily_atr", 2)]

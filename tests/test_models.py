@@ -7,7 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from minutebars.models import anomalies, minute_volume, next_day, recommendations, segments, slippage
+from minutebars.models import (
+    anomalies,
+    minute_volume,
+    next_day,
+    recommendations,
+    segments,
+    slippage,
+)
 from minutebars.plans.sql_parts import BAR_TIME, PRICED_DAYS, TIMED, TRADE_SIGN, VALID_DATE
 from minutebars.schemas import BASKETS, FILLS
 from minutebars.sources.tables import load_bars, load_fills, load_table
@@ -31,7 +38,8 @@ def error(actual, predicted) -> float:
 
 def test_direction_beats_chance(bars, medium_market):
     result = next_day.predict_next_day_direction(bars)
-    outcomes = f"""WITH {PRICED_DAYS} SELECT ticker, datetrans, lead(price) {NEXT} - price > 1e-6 AS up
+    outcomes = f"""WITH {PRICED_DAYS}
+        SELECT ticker, datetrans, lead(price) {NEXT} - price > 1e-6 AS up
         FROM days QUALIFY up IS NOT NULL AND datetrans >= '20150801'"""
     assert_same_rows(result.drop("prob_up"), query(medium_market, outcomes).fetchall())
 
@@ -47,9 +55,11 @@ def test_range_forecast_beats_yesterday_and_the_median(bars, medium_market):
         SELECT ticker, datetrans, 100 * (max(highprice) - min(lowprice)) / avg(closeprice) AS pct
         FROM minute_bars WHERE ticker IS NOT NULL AND {VALID_DATE}
             AND closeprice > 0 AND highprice > 0 AND lowprice > 0 GROUP BY ALL)
-        SELECT *, lead(pct) {NEXT}, lead(datetrans) {NEXT} AS next FROM days QUALIFY next IS NOT NULL"""
+        SELECT *, lead(pct) {NEXT}, lead(datetrans) {NEXT} AS next
+        FROM days QUALIFY next IS NOT NULL"""
     days = query(medium_market, days).fetchall()
-    assert_same_rows(result.drop("predicted_range_pct"), [d[:4] for d in days if d[1] >= "20150801"])
+    later = [row[:4] for row in days if row[1] >= "20150801"]
+    assert_same_rows(result.drop("predicted_range_pct"), later)
 
     scored = table(result)
     median = np.median([d[3] for d in days if d[4] < "20150801"])
@@ -67,7 +77,8 @@ def test_volume_forecast_beats_the_previous_minute(bars, medium_market):
     assert_same_rows(result.drop("predicted_volume"), query(medium_market, minutes).fetchall())
 
     logs = np.log(table(result.drop("ticker", "minute_start")))
-    assert error(logs.volume, logs.predicted_volume) < 0.8 * error(logs.volume, logs.previous_volume)
+    naive = error(logs.volume, logs.previous_volume)
+    assert error(logs.volume, logs.predicted_volume) < 0.8 * naive
 
 
 def test_slippage_model_beats_the_median(spark, bars, medium_market):
@@ -77,7 +88,8 @@ def test_slippage_model_beats_the_median(spark, bars, medium_market):
         FROM trade_fills WHERE {TIMED} AND quantity > 0 AND target_price > 0 AND actual_price > 0
             AND cost IS NOT NULL"""
     costs = query(medium_market, costs).fetchall()
-    assert_same_rows(result.drop("predicted_cost_bps"), [c[:2] for c in costs if c[2] >= "20150801"])
+    later = [row[:2] for row in costs if row[2] >= "20150801"]
+    assert_same_rows(result.drop("predicted_cost_bps"), later)
 
     scored = table(result)
     median = np.median([c[1] for c in costs if c[2] < "20150801"])
@@ -89,12 +101,13 @@ def test_slippage_model_beats_the_median(spark, bars, medium_market):
     [
         (next_day.predict_next_day_direction, "datetrans <= '20150804'"),
         (next_day.forecast_daily_range, "datetrans <= '20150804'"),
-        (minute_volume.forecast_minute_volume, "minute_start <= TIMESTAMP_NTZ '2015-08-05 12:00:00'"),
+        (minute_volume.forecast_minute_volume, "string(minute_start) <= '2015-08-05 12:00:00'"),
     ],
 )
 def test_later_bars_do_not_change_earlier_predictions(bars, model, is_earlier):
     scale = F.when(F.concat("datetrans", "timetrans") >= "2015080512:00:00", 3.0).otherwise(1.0)
-    altered = bars.withColumns({name: F.col(name) * scale for name in ("highprice", "closeprice", "volume")})
+    figures = ["highprice", "closeprice", "volume"]
+    altered = bars.withColumns({name: F.col(name) * scale for name in figures})
     before, after = (
         [(*row[:2], row[-1]) for row in rows_of(model(source).where(is_earlier))]
         for source in (bars, altered)
@@ -163,8 +176,10 @@ def test_planted_odd_days_rank_first_for_the_right_reason(spark):
             close = 100 + pick.gauss(0, 0.05) + (0.7 * (hour - 12.5) if number == 30 else 0)
             reach = 30 if number == 20 else 3 + pick.random() / 10
             volume = pick.uniform(900, 1100) * (40 if number == 10 else 1)
-            rows.append(("1", "AAA", day(number), f"{hour}:00:00", close, 100 + reach, 100 - reach, close, volume))
-    result = anomalies.unusual_ticker_days(frame(spark, rows + one_per_day([1, 50, 2], ticker="NEW")))
+            prices = close, 100 + reach, 100 - reach, close
+            rows.append(("1", "AAA", day(number), f"{hour}:00:00", *prices, volume))
+    rows += one_per_day([1, 50, 2], ticker="NEW")
+    result = anomalies.unusual_ticker_days(frame(spark, rows))
     assert result.count() == 40
     assert_same_rows(
         result.where("needs_review").select("datetrans", "reason", F.col("position") <= 3),
@@ -188,21 +203,29 @@ def test_recommendations_follow_trend_liquidity_and_holdings(spark):
         *one_per_day(falling, ticker="DOWN", volume=1e5),
     ]
     trades = [(1, "DOWN", "buy", 50), (2, "UP", "sell", 30), (3, "UP", "buy", 5000)]
-    fills = [(n, n, account, ticker, day(1), "10:00:00", side, size, 100, 100) for n, (account, ticker, side, size) in enumerate(trades)]
+    fills = [
+        (number, number, account, ticker, day(1), "10:00:00", side, size, 100, 100)
+        for number, (account, ticker, side, size) in enumerate(trades)
+    ]
     baskets = [(1, 4, "watch list", ["THIN", "GONE", "SPLIT"]), (2, None, "no owner", ["UP"])]
     result = recommendations.client_trade_recommendations(
         frame(spark, bars), frame(spark, fills, FILLS), frame(spark, baskets, BASKETS)
     )
     assert_same_rows(
         result.select("account_id", "ticker", "action", "quantity"),
-        [(1, "DOWN", "sell", 50), (1, "UP", "buy", 628), (2, "UP", "cover", 30), (4, "UP", "buy", 628)],
+        [
+            (1, "DOWN", "sell", 50),
+            (1, "UP", "buy", 628),
+            (2, "UP", "cover", 30),
+            (4, "UP", "buy", 628),
+        ],
     )
 
 
 @pytest.mark.parametrize("market", ["medium_market", "messy_market"])
 def test_recommendations_keep_to_the_policy(spark, request, market):
     market = request.getfixturevalue(market)
-    inputs = load_bars(spark, market), load_fills(spark, market), load_table(spark, market, "baskets")
+    inputs = [load_table(spark, market, name) for name in ("minute_bars", "trade_fills", "baskets")]
     proposals = table(recommendations.client_trade_recommendations(*inputs))
     buys, closes = proposals[proposals.action == "buy"], proposals[proposals.action != "buy"]
     assert len(proposals) and not proposals.duplicated(["account_id", "ticker"]).any()

@@ -17,11 +17,11 @@ def test_windows_give_the_same_rows_however_groups_are_cut(spark, max_group_rows
         key: [pick.choice([None, None, pick.randrange(9)]) for _ in range(size)]
         for key, size in {"large": 70, None: 30, "small": 3}.items()
     }
-    rows = [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)]
+    rows = [(key, *entry) for key, values in groups.items() for entry in enumerate(values)]
     pick.shuffle(rows)
 
     result = (
-        OrderedGroups.of(frame(spark, rows, "key string, place int, value long"), ["key"], ["place"])
+        OrderedGroups.of(frame(spark, rows, "key string, at int, value long"), ["key"], ["at"])
         .with_trailing(5, lambda group: {"recent": F.sum("value").over(group.rowsBetween(-5, 0))})
         .with_previous(previous=F.col("value"))
         .with_total_before(total=F.col("value"))
@@ -30,7 +30,8 @@ def test_windows_give_the_same_rows_however_groups_are_cut(spark, max_group_rows
     def expected(key, place, value):
         recent = [v for v in groups[key][max(place - 5, 0) : place + 1] if v is not None]
         earlier = [v for v in groups[key][:place] if v is not None]
-        return key, place, value, sum(recent) if recent else None, (earlier or [None])[-1], sum(earlier)
+        previous = earlier[-1] if earlier else None
+        return key, place, value, sum(recent) if recent else None, previous, sum(earlier)
 
     assert_same_rows(result.rows(), [expected(*row) for row in rows])
 

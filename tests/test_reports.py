@@ -3,7 +3,7 @@
 import pytest
 
 from minutebars.plans.index import all_reports
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 REPORTS = all_reports()
 SPECIFIED = [name for name, report in REPORTS.items() if report.sql]
@@ -22,7 +22,7 @@ SPLITTING = [
 
 def check(spark, name, data_dir):
     result = REPORTS[name].run(spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
     assert_matches_sql(result, data_dir, REPORTS[name].sql)

@@ -43,8 +43,9 @@ def test_exponential_average_follows_its_recurrence(spark, market):
 def test_exponential_average_stays_exact_through_days_of_1440_minutes(spark):
     pick = random.Random(0)
     prices = [10 ** pick.uniform(-2, 6) for _ in range(2 * 1440)]
-    bars = [bar(price, day=day(n // 1440), time=minute(n % 1440 - 556)) for n, price in enumerate(prices)]
-    result = smoothing.exponential_moving_average(frame(spark, bars), span=5).orderBy("minute_start")
+    moments = [(day(date), minute(number)) for date in range(2) for number in range(-556, 884)]
+    bars = [bar(price, day=date, time=time) for price, (date, time) in zip(prices, moments)]
+    result = smoothing.exponential_moving_average(frame(spark, bars), span=5).sort("minute_start")
     assert column(result, "ema") == pytest.approx(list(step_by_step(prices, 1 / 3)), rel=1e-11)
 
 
@@ -70,7 +71,8 @@ def test_clipping_matches_brute_force(spark, messy_market, max_group_rows, limit
     max_group_rows(limit)
     usable = f"ticker IS NOT NULL AND {VALID_DATE} AND closeprice IS NOT NULL"
     # Each of these made-up bad ticks hides the next smaller one, so they go one per pass.
-    nested = [bar(100 + n / 100, "NESTED") for n in range(60)] + [bar(10.0**n, "NESTED") for n in (3, 5, 7)]
+    ticks = [1e3, 1e5, 1e7] + [100 + n / 100 for n in range(60)]
+    nested = [bar(close, "NESTED") for close in ticks]
     bars = query(messy_market, f"SELECT * FROM minute_bars WHERE {usable}").fetchall() + nested
     expected = list(clipped(bars))
     assert max(row[4] for row in expected) >= 3
@@ -97,7 +99,8 @@ def test_quantile_estimates_are_within_one_percent_in_rank(spark, market):
 def test_distinct_estimates_are_close_and_ignore_repeats(spark, market):
     exact = query(
         market,
-        f"""SELECT period, count(*), count(DISTINCT ticker), count(DISTINCT (ticker, datetrans, timetrans))
+        f"""SELECT period, count(*), count(DISTINCT ticker),
+            count(DISTINCT (ticker, datetrans, timetrans))
         FROM (SELECT *, unnest([datetrans, left(datetrans, 6), 'all']) AS period FROM minute_bars)
         WHERE ticker IS NOT NULL AND timetrans IS NOT NULL AND {VALID_DATE} GROUP BY ALL""",
     ).fetchall()
@@ -121,4 +124,5 @@ def test_the_sample_is_a_stable_tenth_of_whole_days(spark, market):
     assert Counter(sample) == Counter(row for row in every if row[1:3] in chosen)
 
     july = profiling.sample_ticker_days(bars.where("datetrans LIKE '201507%'").repartition(3))
-    assert {row[1:3] for row in rows_of(july)} == {key for key in chosen if key[1].startswith("201507")}
+    chosen_in_july = {key for key in chosen if key[1].startswith("201507")}
+    assert {row[1:3] for row in rows_of(july)} == chosen_in_july

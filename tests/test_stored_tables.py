@@ -13,7 +13,18 @@ from minutebars.schemas import FEED
 from minutebars.session import run_together
 from minutebars.sources import files, scratch
 from minutebars.sources.stored import StoredTable
-from tests.support import Stop, assert_same_rows, bar, column, day, frame, one_per_day, rows_of, snapshot, stop
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    bar,
+    column,
+    day,
+    frame,
+    one_per_day,
+    rows_of,
+    snapshot,
+    stop,
+)
 
 
 def message(message_id, hour, close, **fields):
@@ -28,12 +39,17 @@ def test_loads_can_come_in_any_order_and_more_than_once(spark, tmp_path):
     table = MergedBars(spark, str(tmp_path))
     table.start_from(frame(spark, one_per_day([1, 2]) * 2))
     untouched = snapshot(tmp_path / "bars" / f"period={day(1)}")
-    older = [message(1, 9, 10, day=day(0)), message(2, 9, 30, day="bad"), message(3, 9, 5, ticker=None)]
+    older = [
+        message(1, 9, 10, day=day(0)),
+        message(2, 9, 30, day="bad"),
+        message(3, 9, 5, ticker=None),
+    ]
     newer = [message(4, 10, None, day=day(0))]
     for load in (newer, older * 2, older):
         table.merge(frame(spark, load, FEED))
 
-    assert_same_rows(closes(table), [(day(0), None, 4), ("bad", 30.0, 2), *[(day(1), 2.0, None)] * 2])
+    repeats = [(day(1), 2.0, None)] * 2
+    assert_same_rows(closes(table), [(day(0), None, 4), ("bad", 30.0, 2), *repeats])
     assert column(table.quarantine(), "message_id") == [3]
     assert snapshot(tmp_path / "bars" / f"period={day(1)}") == untouched
 
@@ -59,14 +75,16 @@ def test_a_summary_update_touches_only_dependent_days(spark, tmp_path):
     bars = frame(spark, one_per_day(range(1, 71)) + one_per_day(range(1, 71), ticker="BBB"))
     feed = frame(spark, [message(1, 9, 500, day=day(25))], FEED)
     merged = apply_feed(bars, feed)
-    summary, rebuilt = (DailySummary(spark, str(tmp_path / name)) for name in ("summary", "rebuilt"))
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    rebuilt = DailySummary(spark, str(tmp_path / "rebuilt"))
     summary.build(bars)
     rebuilt.build(merged)
     march = snapshot(tmp_path / "summary" / "month=201503")
 
     for _ in range(2):
         changed = summary.update(merged, feed)
-        assert_same_rows(changed.select("ticker", "datetrans"), [("AAA", day(n)) for n in range(25, 35)])
+        dependent = [("AAA", day(number)) for number in range(25, 35)]
+        assert_same_rows(changed.select("ticker", "datetrans"), dependent)
         assert_same_rows(summary.read(), rows_of(rebuilt.read()))
     assert snapshot(tmp_path / "summary" / "month=201503") == march
 

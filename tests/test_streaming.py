@@ -1,6 +1,6 @@
 """The streaming jobs under the worst delivery: any order, redeliveries far apart, and stops."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +18,8 @@ from minutebars.streaming.tickers import FileLiquidity, LatestQuotes
 from minutebars.streaming.windows import FeedAlarms, TenMinuteLiquidity
 from tests.support import assert_matches_sql, bar, column, frame, minute, rows_of, snapshot, stop
 
+OPEN = datetime(2015, 7, 1, 9, 16)
+
 JOBS = {
     FeedIngest: streams.STREAM_INGEST_BARS_SQL,
     LatestQuotes: streams.STREAM_LATEST_QUOTES_SQL,
@@ -44,7 +46,8 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(
             rows.coalesce(1).write.mode("append").parquet(inbox)
 
     def catch_up():
-        return job.run(*[stream_table(spark, inbox, table.schema) for inbox, table in inputs.items()])
+        sources = [stream_table(spark, inbox, table.schema) for inbox, table in inputs.items()]
+        return job.run(*sources)
 
     deliver(0)
     apply = job.apply
@@ -56,10 +59,10 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(
 
 
 def feed_batches(job, *batches):
-    """Apply lists of (minute sent, minute of the bar, close) in turn, yielding the result after each."""
+    """Apply batches of (minute sent, minute of the bar, close), yielding the result after each."""
     for batch_id, batch in enumerate(batches):
         messages = [
-            (batch_id * 100 + n, datetime.fromisoformat(f"20150701T{minute(sent)}"), *bar(close, time=minute(at)))
+            (batch_id * 100 + n, OPEN + timedelta(minutes=sent), *bar(close, time=minute(at)))
             for n, (sent, at, close) in enumerate(batch)
         ]
         job.apply(job.prepare(frame(job.spark, messages, FEED)), batch_id)
@@ -79,7 +82,8 @@ def test_a_correction_lowers_the_high(spark, tmp_path):
 
 
 def test_silence_is_reported_and_ended_by_a_delayed_batch(spark, tmp_path):
-    job = FeedAlarms(spark, str(tmp_path), frame(spark, [("20150701", "09:16:00", "15:30:00")], CALENDAR))
+    calendar = frame(spark, [("20150701", "09:16:00", "15:30:00")], CALENDAR)
+    job = FeedAlarms(spark, str(tmp_path), calendar)
     results = feed_batches(job, [(4, 4, 1)], [(19, 19, 1)], [(14, 0, 1)])
     assert [column(result.orderBy("window_start"), "alarm") for result in results] == [
         [None],
@@ -92,7 +96,7 @@ def test_each_landed_file_is_read_once(spark, raw_folder, tmp_path):
     job, table = FileLiquidity(spark, str(tmp_path / "job")), str(tmp_path / "table")
 
     def catch_up():
-        append_new_files(spark, str(raw_folder), table, str(tmp_path / "progress")).awaitTermination()
+        append_new_files(spark, str(raw_folder), table, f"{table}-progress").awaitTermination()
         liquidity = job.run(stream_bars(spark, str(raw_folder)))
         return spark.read.parquet(table).count(), sum(column(liquidity, "bars"))
 

@@ -20,7 +20,10 @@ def deliver(spark, tmp_path):
         if closes is not None:
             folder = tmp_path / "source" / "files" / f"file_id={file_id}"
             folder.mkdir(parents=True)
-            lines = (f"1,AAA,2015070{n + 1},09:16:00,1,99,1,{close},1\n" for n, close in enumerate(closes))
+            lines = [
+                f"1,AAA,2015070{day},09:16:00,1,99,1,{close},1\n"
+                for day, close in enumerate(closes, start=1)
+            ]
             (folder / "bars.csv").write_text("".join(lines))
         listed = frame(spark, [(file_id, name, datetime(2015, 10, 7, hour))], LISTING)
         listed.write.mode("append").parquet(str(tmp_path / "source" / "listing"))
@@ -57,7 +60,9 @@ def test_a_sync_with_nothing_new_reads_and_changes_nothing(deliver, run_sync, tm
     assert snapshot(tmp_path / "landing") == before
 
 
-def test_a_stopped_sync_is_not_marked_complete_and_resumes(spark, deliver, run_sync, tmp_path, monkeypatch):
+def test_a_stopped_sync_is_not_marked_complete_and_resumes(
+    spark, deliver, run_sync, tmp_path, monkeypatch
+):
     deliver(1, "a", 5, [1])
     first = run_sync().version()
     deliver(2, "b", 5, [2])
