@@ -1,5 +1,7 @@
 """Sigma clipping: stripping a day of the closes that lie far from the rest, until none does."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,18 +49,22 @@ def _clip_ordinary_days(bars: DataFrame, sigmas: float) -> DataFrame:
 def _measure(levels: DataFrame) -> DataFrame:
     """Per day, the figures of the price levels that are left.
 
-    Moments are taken about the day's ``center``, a value close to the mean, to keep them precise.
+    The deviation is taken about the finished mean, since sums of raw squares would lose it.
     """
-    bars, offset = F.col("bars"), F.col("closeprice") - F.col("center")
-    shift = F.sum(bars * offset) / F.sum(bars)
-    variance = F.sum(bars * offset * offset) / F.sum(bars) - shift * shift
-    return levels.groupBy(*TICKER_DAY, "all_bars", "center").agg(
-        F.sum(bars).alias("kept_bars"),
-        (F.col("center") + shift).alias("avg_close"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-        F.min("closeprice").alias("least"),
-        F.max("closeprice").alias("greatest"),
-        trading_range().alias("daily_range"),
+    bars, close = F.col("bars"), F.col("closeprice")
+    mean = (F.sum(bars * close) / F.sum(bars)).alias("mean")
+    variance = F.sum(bars * (close - F.col("mean")) ** 2) / F.sum(bars)
+    return (
+        levels.join(levels.groupBy(*TICKER_DAY).agg(mean), TICKER_DAY)
+        .groupBy(*TICKER_DAY, "all_bars")
+        .agg(
+            F.sum(bars).alias("kept_bars"),
+            F.max("mean").alias("avg_close"),
+            F.sqrt(variance).alias("deviation"),
+            F.min(close).alias("least"),
+            F.max(close).alias("greatest"),
+            trading_range().alias("daily_range"),
+        )
     )
 
 
@@ -75,26 +81,21 @@ def _clip_oversized_days(bars: DataFrame, sigmas: float) -> DataFrame:
     )
     levels = materialize(levels, "price-levels")
     unsettled = levels.groupBy(*TICKER_DAY).agg(
-        F.sum("bars").alias("all_bars"),
-        F.max_by(close, "bars").alias("center"),
-        F.min(close).alias("low"),
-        F.max(close).alias("high"),
+        F.sum("bars").alias("all_bars"), F.min(close).alias("low"), F.max(close).alias("high")
     )
     reach = sigmas * F.col("deviation") + _SLACK
     narrowed = {"low": F.greatest("least", mean - reach), "high": F.least("greatest", mean + reach)}
     loses_bars = (F.col("low") > F.col("least")) | (F.col("high") < F.col("greatest"))
+    removed = F.col("all_bars") - F.col("kept_bars")
 
-    results, passes = None, 0
-    while results is None or not unsettled.isEmpty():
+    settled: list[DataFrame] = []
+    while not settled or not unsettled.isEmpty():
         left = levels.join(unsettled, TICKER_DAY).where(close.between(F.col("low"), F.col("high")))
         days = materialize(_measure(left).withColumns(narrowed), "clipped-days")
-        settled = days.where(~loses_bars).withColumns(
-            {"removed_bars": F.col("all_bars") - F.col("kept_bars"), "rounds": F.lit(passes)}
-        )
-        results = settled if results is None else results.unionByName(settled)
+        outcome = {"removed_bars": removed, "rounds": F.lit(len(settled))}
+        settled.append(days.where(~loses_bars).withColumns(outcome))
         unsettled = days.where(loses_bars).select(*unsettled.columns)
-        passes += 1
-    return results.select(*TICKER_DAY, *_FIGURES)
+    return reduce(DataFrame.unionByName, settled).select(*TICKER_DAY, *_FIGURES)
 
 
 def clip_bad_ticks(bars: DataFrame, tickers: Tickers = None, sigmas: float = 4.0) -> DataFrame:

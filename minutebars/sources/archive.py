@@ -15,11 +15,11 @@ from minutebars.sources.text import delivery_name
 def restore_files(raw_lines: DataFrame) -> str:
     """Write one text file per ``file_id`` to a new working folder, and return that folder.
 
-    A delivery too large for one task is written as several parts, which every reader here treats as
-    one file.
+    Nothing is shuffled. A delivery that spans several splits of the archive becomes several parts,
+    which every reader here treats as one file, so no task has to write all of a large one.
     """
     folder = scratch_folder(raw_lines.sparkSession, "files")
-    in_order = raw_lines.hint("rebalance", "file_id").sortWithinPartitions("file_id", "line_id")
+    in_order = raw_lines.sortWithinPartitions("file_id", "line_id")
     in_order.select("file_id", "line").write.mode("append").partitionBy("file_id").text(folder)
     return folder
 

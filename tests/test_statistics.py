@@ -71,7 +71,7 @@ def test_clipping_matches_brute_force(spark, messy_market, max_group_rows, limit
     max_group_rows(limit)
     usable = f"ticker IS NOT NULL AND {VALID_DATE} AND closeprice IS NOT NULL"
     # Each of these made-up bad ticks hides the next smaller one, so they go one per pass.
-    ticks = [1e3, 1e5, 1e7] + [100 + n / 100 for n in range(60)]
+    ticks = [101.5, 1e3, 1e5, 1e7, 1e14] + [100 + n / 100 for n in range(60)]
     nested = [bar(close, "NESTED") for close in ticks]
     bars = query(messy_market, f"SELECT * FROM minute_bars WHERE {usable}").fetchall() + nested
     expected = list(clipped(bars))
