@@ -80,10 +80,13 @@ def correlate(
 
 def greatest_per_row(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of each row's ``count`` greatest entries. Ties go to the left."""
-    columns = np.argsort(-matrix, axis=1, kind="stable")[:, :count]
-    rows = np.broadcast_to(np.arange(len(matrix))[:, None], columns.shape)
-    known = ~np.isnan(matrix[rows, columns])
-    return rows[known], columns[known]
+    untaken = np.where(np.isnan(matrix), -np.inf, matrix).copy(order="C")
+    rows, found = np.arange(len(untaken)), []
+    for _ in range(min(count, untaken.shape[1])):
+        columns = untaken.argmax(axis=1)
+        found.append(np.stack([rows, columns])[:, untaken[rows, columns] > -np.inf])
+        untaken[rows, columns] = -np.inf
+    return tuple(np.hstack(found))
 
 
 def least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

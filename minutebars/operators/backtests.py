@@ -1,20 +1,22 @@
 """What the moving-average rules would have earned, before costs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import days_between
 from minutebars.functions.filters import Tickers, has_ticker, is_timed, positive, present
-from minutebars.functions.measures import ENTRY, EXIT
+from minutebars.functions.measures import ENTRY, EXIT, is_above
 from minutebars.operators.daily import (
     DAY_WINDOWS,
     Windows,
-    averages_by_window,
+    average_name,
     by_window_and_date,
     crossing_days,
+    moving_averages,
+    window_lengths,
 )
 from minutebars.operators.intraday import crossing_bars
-from minutebars.operators.summaries import priced_days
+from minutebars.operators.summaries import by_date, priced_days
 from minutebars.schemas import TICKER_DAY
 
 SWEEP_WINDOWS = tuple(range(5, 61, 5))
@@ -81,19 +83,37 @@ def ma_window_sweep(
 ) -> DataFrame:
     """Per ticker and window: holding overnight while above the average, against always holding.
 
-    All windows share one scan of the bars and one shuffle of the days.
+    The windows are columns side by side until the end, so they share one sort of the days.
     """
-    in_order = by_window_and_date()
-    price, held, log_growth = F.col("daily_avg_close"), F.col("held"), F.col("log_growth")
-    days = (
-        averages_by_window(priced_days(bars, tickers), windows)
-        .withColumn("log_growth", F.log(F.lead(price).over(in_order) / price))
-        .withColumn("held", F.col("signal").eqNullSafe(ENTRY) & log_growth.isNotNull())
-        .withColumn("held_before", F.lag(held, default=False).over(in_order))
-    )
-    return days.groupBy("ticker", "window_days").agg(
-        F.count_if(held).alias("held_days"),
-        F.count_if(held & ~F.col("held_before")).alias("purchases"),
-        F.exp(F.sum(F.when(held, log_growth).otherwise(0.0))).alias("growth"),
-        F.exp(F.sum(F.coalesce(log_growth, F.lit(0.0)))).alias("hold_growth"),
+    lengths = window_lengths(windows)
+    price, overnight = F.col("daily_avg_close"), F.col("log_growth")
+    held = {
+        f"held{n}": is_above(price, F.col(average_name(n))) & overnight.isNotNull() for n in lengths
+    }
+    bought = {
+        f"bought{n}": F.col(f"held{n}") & ~F.lag(f"held{n}", default=False).over(by_date())
+        for n in lengths
+    }
+
+    def growth(nights: Column) -> Column:
+        return F.exp(F.sum(F.when(nights, overnight).otherwise(0.0)))
+
+    outcomes = [
+        F.struct(
+            F.lit(n).alias("window_days"),
+            F.count_if(f"held{n}").alias("held_days"),
+            F.count_if(f"bought{n}").alias("purchases"),
+            growth(F.col(f"held{n}")).alias("growth"),
+            growth(overnight.isNotNull()).alias("hold_growth"),
+        )
+        for n in lengths
+    ]
+    return (
+        moving_averages(priced_days(bars, tickers), lengths)
+        .withColumn("log_growth", F.log(F.lead(price).over(by_date()) / price))
+        .withColumns(held)
+        .withColumns(bought)
+        .groupBy("ticker")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("ticker", F.inline("outcomes"))
     )

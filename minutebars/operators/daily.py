@@ -60,27 +60,26 @@ def by_window_and_date() -> WindowSpec:
     return Window.partitionBy("ticker", "window_days").orderBy("datetrans")
 
 
-def averages_by_window(days: DataFrame, windows: Windows) -> DataFrame:
-    """One row per day and window length, with ``daily_avg_close``, ``ma`` and ``signal``."""
+def crossing_days(days: DataFrame, windows: Windows) -> DataFrame:
+    """One row per day of a summary and window length, with ``daily_avg_close`` and its ``ma``.
+
+    ``signal`` is the side the price is on; ``crossover`` is the signal where it reverses the last.
+    """
     per_window = [
         F.struct(F.lit(window).alias("window_days"), F.col(average_name(window)).alias("ma"))
         for window in window_lengths(windows)
     ]
+    earlier = by_window_and_date().rowsBetween(Window.unboundedPreceding, -1)
+    signal = F.col("signal")
+    reverses = signal != F.last(signal, ignorenulls=True).over(earlier)
     return (
         moving_averages(days, windows)
         .select(*TICKER_DAY, "daily_avg_close", F.inline(F.array(*per_window)))
         .withColumn("signal", signal_of(F.col("daily_avg_close"), F.col("ma")))
+        .withColumn("crossover", F.when(reverses, signal))
     )
 
 
-def crossing_days(days: DataFrame, windows: Windows) -> DataFrame:
-    """``averages_by_window`` with ``crossover``: the signal, where it reverses the one before."""
-    earlier = by_window_and_date().rowsBetween(Window.unboundedPreceding, -1)
-    signal = F.col("signal")
-    reverses = signal != F.last(signal, ignorenulls=True).over(earlier)
-    return averages_by_window(days, windows).withColumn("crossover", F.when(reverses, signal))
-
-
 def daily_crossovers(
     bars: DataFrame, tickers: Tickers = None, window: Windows = DAY_WINDOWS
 ) -> DataFrame:
