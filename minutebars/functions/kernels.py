@@ -81,7 +81,7 @@ def correlate(
 def greatest_per_row(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of each row's ``count`` greatest entries. Ties go to the left."""
     untaken = np.where(np.isnan(matrix), -np.inf, matrix).copy(order="C")
-    rows, found = np.arange(len(untaken)), []
+    rows, found = np.arange(len(untaken)), [np.empty((2, 0), dtype=int)]
     for _ in range(min(count, untaken.shape[1])):
         columns = untaken.argmax(axis=1)
         found.append(np.stack([rows, columns])[:, untaken[rows, columns] > -np.inf])

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from minutebars.functions.clock import Period, period_of
 from minutebars.operators.corrections import has_key
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import last_days, stored_days
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
@@ -50,7 +51,7 @@ class DailySummary:
         """
         self._table.recover()
         touched = materialize(feed.where(has_key()).select(*TICKER_DAY).distinct(), "touched-days")
-        fresh = _summarize(merged_bars.join(touched, TICKER_DAY, "left_semi"))
+        fresh = _summarize(join_skewed(merged_bars, touched, TICKER_DAY, "left_semi"))
         neighbors = (
             self._table.read()
             .select(*fresh.columns)

@@ -8,6 +8,7 @@ from minutebars.functions.filters import is_timed, positive, present
 from minutebars.functions.measures import trade_sign, without_noise
 from minutebars.operators.execution import distinct_fills
 from minutebars.operators.ordered import OrderedGroups
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import priced_days
 
 POSITION = ["account_id", "ticker"]
@@ -55,7 +56,7 @@ def account_profit(fills: DataFrame, bars: DataFrame) -> DataFrame:
     worth = F.when(held == 0, 0.0).otherwise(held * F.col("mark_price"))
     profit = without_noise(F.col("sold_value") - F.col("bought_value") + worth)
     book = positions(fills)
-    return book.join(marks, "ticker", "left").select(
+    return join_skewed(book, marks, ["ticker"], "left").select(
         *book.columns, "mark_price", profit.alias("profit")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.ordering import greatest_first, leaders_per
 from minutebars.operators.gains import change_over
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import stored_days
 from minutebars.schemas import TICKER_DAY
 
@@ -23,19 +24,15 @@ def basket_price_change(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     """Each member's change from its first to its last day, beside the mean of its basket."""
     changes = change_over(stored_days(bars))
     basket = Window.partitionBy("basket_id")
-    return (
-        basket_members(baskets)
-        .join(changes, "ticker", "left")
-        .select(
-            "basket_id",
-            "account_id",
-            "ticker",
-            "start_price",
-            "end_price",
-            "absolute_increase",
-            "pct_increase",
-            F.avg("pct_increase").over(basket).alias("basket_pct_increase"),
-        )
+    return join_skewed(basket_members(baskets), changes, ["ticker"], "left").select(
+        "basket_id",
+        "account_id",
+        "ticker",
+        "start_price",
+        "end_price",
+        "absolute_increase",
+        "pct_increase",
+        F.avg("pct_increase").over(basket).alias("basket_pct_increase"),
     )
 
 
@@ -51,7 +48,7 @@ def basket_top_ranges(baskets: DataFrame, bars: DataFrame, limit: int = 10) -> D
     )
     order = greatest_first("daily_tr", *TICKER_DAY)
     candidates = leaders_per(days, ["ticker"], order, limit).drop("position")
-    offered = basket_members(baskets).join(candidates, "ticker")
+    offered = join_skewed(basket_members(baskets), candidates, ["ticker"])
     return leaders_per(offered, ["basket_id"], order, limit).select(
         "basket_id", "position", *days.columns
     )

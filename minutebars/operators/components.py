@@ -8,6 +8,7 @@ with the length of its chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minutebars.operators.skew import join_skewed
 from minutebars.sources.scratch import materialize
 
 
@@ -23,14 +24,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbors over to the least node around it."""
     around = _both_ways(edges)
     greater = around.where(F.col("neighbor") > F.col("node"))
-    moved = greater.join(_least_neighbors(around), "node").select("neighbor", "least")
+    moved = join_skewed(greater, _least_neighbors(around), ["node"]).select("neighbor", "least")
     return moved.toDF("node", "neighbor").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbors over to the least of them."""
     least = _least_neighbors(edges)
-    moved = edges.join(least, "node").select("neighbor", "least").union(least)
+    moved = join_skewed(edges, least, ["node"]).select("neighbor", "least").union(least)
     return moved.toDF("node", "neighbor").where(F.col("node") != F.col("neighbor")).distinct()
 
 

@@ -18,6 +18,7 @@ from minutebars.functions import kernels
 from minutebars.functions.filters import present
 from minutebars.functions.ordering import greatest_first, leaders_per
 from minutebars.operators.components import connected_components
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import daily_returns, priced_days
 from minutebars.sources.scratch import materialize
 
@@ -132,9 +133,9 @@ def comovement_groups(
     links = _reduce_tiles(series, links_of_tile, schema, min_common_days, block_size)
     followers = connected_components(links).toDF("ticker", "group_ticker")
     sizes = followers.groupBy("group_ticker").count()
-    return (
-        series.join(followers, "ticker", "left")
-        .select("ticker", F.coalesce("group_ticker", "ticker").alias("group_ticker"))
-        .join(sizes, "group_ticker", "left")
-        .select("ticker", "group_ticker", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
+    members = series.join(followers, "ticker", "left").select(
+        "ticker", F.coalesce("group_ticker", "ticker").alias("group_ticker")
+    )
+    return join_skewed(members, sizes, ["group_ticker"], "left").select(
+        "ticker", "group_ticker", (F.coalesce("count", F.lit(0)) + 1).alias("group_size")
     )

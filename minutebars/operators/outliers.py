@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from minutebars.functions import kernels
 from minutebars.functions.filters import Tickers, has_ticker, present
 from minutebars.functions.measures import trading_range
-from minutebars.operators.skew import split_by_group_size
+from minutebars.operators.skew import join_skewed, split_by_group_size
 from minutebars.operators.summaries import on_valid_dates
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
@@ -55,7 +55,7 @@ def _measure(levels: DataFrame) -> DataFrame:
     mean = (F.sum(bars * close) / F.sum(bars)).alias("mean")
     variance = F.sum(bars * (close - F.col("mean")) ** 2) / F.sum(bars)
     return (
-        levels.join(levels.groupBy(*TICKER_DAY).agg(mean), TICKER_DAY)
+        join_skewed(levels, levels.groupBy(*TICKER_DAY).agg(mean), TICKER_DAY)
         .groupBy(*TICKER_DAY, "all_bars")
         .agg(
             F.sum(bars).alias("kept_bars"),
@@ -90,7 +90,7 @@ def _clip_oversized_days(bars: DataFrame, sigmas: float) -> DataFrame:
 
     settled: list[DataFrame] = []
     while not settled or not unsettled.isEmpty():
-        left = levels.join(unsettled, TICKER_DAY).where(close.between(F.col("low"), F.col("high")))
+        left = join_skewed(levels, unsettled, TICKER_DAY).where("closeprice BETWEEN low AND high")
         days = materialize(_measure(left).withColumns(narrowed), "clipped-days")
         outcome = {"removed_bars": removed, "rounds": F.lit(len(settled))}
         settled.append(days.where(~loses_bars).withColumns(outcome))

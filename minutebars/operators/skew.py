@@ -1,4 +1,4 @@
-"""Telling the groups that fit in one task from those that do not."""
+"""Dealing with keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -72,3 +72,16 @@ def split_by_group_size(
         oversized=wanted.join(large, is_large, "left_semi"),
         excess=(large_rows or largest) / limit,
     )
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows in which one key may be very common to a lookup with few rows per key.
+
+    Spark broadcasts the lookup if it proves small, and otherwise splits an overfull partition over
+    many tasks. It gives up that split if the aggregate before or after the join shares the join's
+    partitioning. Joining on a hash of the keys as well rules that out.
+    """
+    hashed, lookup = (side.withColumn("_keys", F.xxhash64(*keys)) for side in (rows, lookup))
+    return hashed.join(lookup, [*keys, "_keys"], how).drop("_keys")

@@ -14,8 +14,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join partition even when that costs the next aggregation a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every Column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ from minutebars.functions.clock import Period, period_of
 from minutebars.functions.filters import present
 from minutebars.operators.corrections import has_key, newest_messages
 from minutebars.operators.intraday import crossing_bars
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import day_summary
 from minutebars.schemas import BAR_KEY, TICKER_DAY
 from minutebars.streaming.base import JournaledJob, Touched, on_time
@@ -25,7 +26,7 @@ class _TickerDayJob(JournaledJob):
 
     def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
         days = arrivals.select(*TICKER_DAY).distinct()
-        messages = history.drop("slot", "period").join(days, TICKER_DAY, "left_semi")
+        messages = join_skewed(history.drop("slot", "period"), days, TICKER_DAY, "left_semi")
         rows = self._filed(self.compute(newest_messages(messages)))
         self.output.upsert(rows, TICKER_DAY, touched.periods, outdated=days)
 

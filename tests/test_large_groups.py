@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from minutebars.operators.asof import asof_join
 from minutebars.operators.ordered import OrderedGroups
-from minutebars.operators.skew import split_by_group_size
-from tests.support import assert_same_rows, column, frame
+from minutebars.operators.skew import join_skewed, split_by_group_size
+from tests.support import assert_same_rows, column, frame, physical_plan
 
 
 @pytest.mark.parametrize("limit", [3, 25, 1000])
@@ -54,6 +54,19 @@ def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows):
     assert (split.oversized.count(), split.excess) == (9, 3)
 
 
+def test_a_hot_key_is_split_even_between_aggregates_on_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, 1, 8).selectExpr("if(id % 50 = 0, id, 1) AS key", "id")
+    least = rows.groupBy("key").agg(F.min("id").alias("least"))
+    above = F.count_if(F.col("id") > F.col("least")).alias("above")
+    result = join_skewed(rows, least, ["key"]).groupBy("key").agg(above)
+    assert sum(row.above for row in result.collect()) == 50_000 - 1001
+    assert "skew=true" in physical_plan(result)
+
+
 def test_asof_join_takes_the_last_row_at_or_before(spark):
     left = [("a", 0), ("a", 1), ("a", 5), ("a", None), ("b", 9), (None, 9)]
     right = [("a", 1, 1), ("a", 1, 2), ("a", 6, 3), ("a", None, 4), (None, 1, 5)]
