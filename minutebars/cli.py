@@ -52,7 +52,10 @@ _POSITIONALS = {
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made reports."""
-    result = all_reports()[args.name].run(spark, args.data)
+    report = all_reports()[args.name]
+    keeps_files = args.save and report.writes_files
+    options = {"output_dir": f"{args.save}/{args.name}_files"} if keeps_files else {}
+    result = report.run(spark, args.data, **options)
     return save_result(result, args.save, args.name) if args.save else result
 
 
@@ -167,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     report = command(_report, "data", name=list(all_reports()))
-    report.add_argument("--save", metavar="FOLDER", help="save all rows under this folder")
+    report.add_argument("--save", metavar="FOLDER", help="keep all rows and any exports here")
     command(_inventory, "raw")
     command(_discover, "raw")
     command(_validate, "raw", "output")

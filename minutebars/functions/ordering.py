@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebars.functions.filters import Tickers
+
 
 def ascending(*names: str) -> list[Column]:
     """Ascending order by each column."""
@@ -16,21 +18,28 @@ def greatest_first(measure: str, *ties: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*ties)]
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
-    """The first ``limit`` rows in order. Without a limit: all rows, spared the global sort."""
-    return rows if limit is None else rows.orderBy(*order).limit(limit)
-
-
 def ranking(rows: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The rows in order, cut to ``limit`` if there is one."""
     ordered = rows.orderBy(*order)
     return ordered if limit is None else ordered.limit(limit)
 
 
+def in_time_order(
+    rows: DataFrame, order: Sequence[str], tickers: Tickers, limit: int | None = None
+) -> DataFrame:
+    """A series sorted by ``order`` and cut to its earliest ``limit`` rows.
+
+    The whole market without a limit is for storing or further work, and is spared the global sort.
+    """
+    if tickers is None and limit is None:
+        return rows
+    return ranking(rows, ascending(*order), limit)
+
+
 def leaders(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position``. Only those rows meet in one task."""
     position = F.row_number().over(Window.orderBy(*order))
-    return first_rows(rows, order, limit).withColumn("position", position)
+    return ranking(rows, order, limit).withColumn("position", position)
 
 
 def leaders_per(

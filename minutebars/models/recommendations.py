@@ -19,7 +19,7 @@ from minutebars.functions.measures import (
     covers,
     signal_of,
 )
-from minutebars.functions.ordering import first_rows, greatest_first, leaders_per
+from minutebars.functions.ordering import greatest_first, leaders_per, ranking
 from minutebars.operators.accounts import POSITION, positions
 from minutebars.operators.baskets import basket_members
 from minutebars.operators.execution import costed_fills
@@ -156,7 +156,7 @@ def client_trade_recommendations(
     No order exceeds the policy's share of the market, so closing a large position takes several.
     """
     outlook = ticker_outlook(bars, fills, policy)
-    best = first_rows(
+    best = ranking(
         outlook.where("worth_buying"),
         greatest_first("net_yearly_pct", "ticker"),
         policy.house_picks,

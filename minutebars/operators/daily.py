@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.filters import Tickers, present
 from minutebars.functions.measures import ENTRY, EXIT, is_above, price_move, signal_of
-from minutebars.functions.ordering import ascending, first_rows
+from minutebars.functions.ordering import in_time_order
 from minutebars.operators.summaries import by_date, last_days, priced_days, stored_days
 from minutebars.schemas import TICKER_DAY
 
@@ -52,7 +52,7 @@ def daily_moving_average(
 ) -> DataFrame:
     """Daily prices and volumes with trailing averages; with a limit, the earliest days."""
     averages = moving_averages(stored_days(bars, tickers), window)
-    return first_rows(averages, ascending("datetrans", "ticker"), limit)
+    return in_time_order(averages, ["datetrans", "ticker"], tickers, limit)
 
 
 def by_window_and_date() -> WindowSpec:

@@ -4,7 +4,7 @@ A frame counts bars, not minutes: gaps are not filled, a null takes a place, and
 average what there is. Every day starts afresh. A *signal* is any bar above (``entry``) or below
 (``exit``) its average; a *crossover* is a signal opposite to the one before it.
 
-With a ``limit``, the earliest rows are returned in order. Without one, all rows come unsorted.
+Averages and signals of chosen tickers come in time order, and a ``limit`` keeps the earliest.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from minutebars.functions.measures import (
     signal_of,
     traded_value,
 )
-from minutebars.functions.ordering import ascending, first_rows
+from minutebars.functions.ordering import in_time_order
 from minutebars.operators.ordered import OrderedGroups
 from minutebars.schemas import TICKER_DAY
 
@@ -29,6 +29,7 @@ from minutebars.schemas import TICKER_DAY
 _BAR_ORDER = ["timetrans", "transid", "closeprice"]
 
 _BAR = [*TICKER_DAY, "timetrans"]
+_RESULT_ORDER = ["datetrans", "timetrans", "ticker", "transid", "closeprice", "ma"]
 
 
 def averaged_bars(
@@ -67,17 +68,12 @@ def crossing_bars(
     )
 
 
-def _earliest(rows: DataFrame, limit: int | None) -> DataFrame:
-    order = ascending("datetrans", "timetrans", "ticker", "transid", "closeprice", "ma")
-    return first_rows(rows, order, limit)
-
-
 def intraday_moving_average(
     bars: DataFrame, tickers: Tickers = None, window: int = 10, limit: int | None = None
 ) -> DataFrame:
     """Every bar with its trailing mean of price and of volume."""
     averaged = averaged_bars(bars.where(has_ticker(tickers)), window, keep=["volume"]).rows()
-    return _earliest(averaged, limit).select(
+    return in_time_order(averaged, _RESULT_ORDER, tickers, limit).select(
         *_BAR,
         "closeprice",
         "volume",
@@ -103,8 +99,9 @@ def _signals(
     bars: DataFrame, signal: str, tickers: Tickers, window: int, limit: int | None
 ) -> DataFrame:
     averaged = averaged_bars(bars.where(has_ticker(tickers)), window).rows()
-    matching = _earliest(averaged.where(F.col("signal") == signal), limit)
-    return matching.select(*_signal_columns(signal, F.col("ma"), window))
+    matching = averaged.where(F.col("signal") == signal)
+    columns = _signal_columns(signal, F.col("ma"), window)
+    return in_time_order(matching, _RESULT_ORDER, tickers, limit).select(*columns)
 
 
 def entry_signals(

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.clock import month_of
 from minutebars.functions.filters import Tickers, has_ticker, present
-from minutebars.functions.ordering import ascending, greatest_first, leaders_per, ranking
+from minutebars.functions.ordering import (
+    ascending,
+    greatest_first,
+    in_time_order,
+    leaders_per,
+    ranking,
+)
 from minutebars.operators.summaries import day_summary, on_valid_dates
 from minutebars.schemas import BAR_COLUMNS, NUMBER_COLUMNS, TICKER_DAY
 from minutebars.sources.scratch import materialize
@@ -60,7 +66,8 @@ def bars_on_first_days(bars: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def first_day_bars(bars: DataFrame, tickers: Tickers = None) -> DataFrame:
     """Every bar of each ticker's own first day."""
-    return bars_on_first_days(bars.where(has_ticker(tickers)), trading_date_range(bars, tickers))
+    first = bars_on_first_days(bars.where(has_ticker(tickers)), trading_date_range(bars, tickers))
+    return in_time_order(first, ["datetrans", "timetrans", "ticker"], tickers)
 
 
 def volume_stats(bars: DataFrame, tickers: Tickers = None) -> DataFrame:

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from minutebars.functions.clock import month_of
 from minutebars.functions.filters import Tickers, has_ticker, present, within_months
 from minutebars.functions.measures import trading_range
-from minutebars.functions.ordering import (
-    ascending,
-    first_rows,
-    greatest_first,
-    leaders_per,
-    ranking,
-)
+from minutebars.functions.ordering import greatest_first, in_time_order, leaders_per, ranking
 from minutebars.operators.summaries import day_summary
 from minutebars.schemas import TICKER_DAY
 
@@ -28,7 +22,7 @@ def daily_range(bars: DataFrame, tickers: Tickers = None, limit: int | None = No
     days = day_summary(bars.where(has_ticker(tickers))).select(
         *TICKER_DAY, "day_high", "day_low", F.col("daily_range").alias("daily_atr")
     )
-    return first_rows(days, ascending("datetrans", "ticker"), limit)
+    return in_time_order(days, ["datetrans", "ticker"], tickers, limit)
 
 
 def monthly_range(bars: DataFrame, tickers: Tickers = None, month: str | None = None) -> DataFrame:
@@ -87,7 +81,7 @@ def _basket_days(
         .groupBy("ticker", "widest")
         .agg(F.collect_list(F.struct(*days.columns)).alias("days"))
     )
-    basket = first_rows(contestants, greatest_first("widest", "ticker"), BASKET_SIZE)
+    basket = ranking(contestants, greatest_first("widest", "ticker"), BASKET_SIZE)
     return ranking(basket.select(F.inline("days")), order, limit)
 
 

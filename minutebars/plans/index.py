@@ -48,6 +48,11 @@ class Report(NamedTuple):
     purpose: str
     sql: str | None
 
+    @property
+    def writes_files(self) -> bool:
+        """Whether the report takes an ``output_dir`` for files that are worth keeping."""
+        return "output_dir" in inspect.signature(self.run).parameters
+
 
 def all_reports() -> dict[str, Report]:
     """Every report, under the name of its function."""

@@ -20,6 +20,8 @@ def test_reports_are_listed_and_saved(run, small_market, tmp_path):
     run("report", "bar_counts", small_market, "--save", tmp_path)
     saved = text_lines(tmp_path / "bar_counts")
     assert saved[0] == "ticker,cnt" and len(saved) == 11
+    run("report", "export_top_ranges", small_market, "--save", tmp_path)
+    assert len(text_lines(tmp_path / "export_top_ranges_files" / "top_ranges")) == 10
 
 
 def test_raw_files_are_inspected_and_validated(run, raw_folder, tmp_path):

@@ -28,6 +28,7 @@ def test_profiles(nine_bars):
     dates = profiling.trading_date_range(nine_bars, "AAA")
     assert_same_rows(dates, [("AAA", "20150630", "20150701", 5)])
     assert column(profiling.first_day_bars(nine_bars, "BBB"), "closeprice") == [100]
+    assert column(profiling.first_day_bars(nine_bars, "AAA"), "closeprice") == [10, 12, 8]
     assert_same_rows(profiling.volume_stats(nine_bars, "AAA"), [("AAA", 200, 100, 300)])
 
 
@@ -60,7 +61,7 @@ def test_ties_go_by_ticker_and_unknown_figures_come_last_both_ways(spark):
 
 
 def test_ranges(nine_bars):
-    assert column(ranges.daily_range(nine_bars, "AAA", limit=5), "daily_atr") == [6, 5]
+    assert column(ranges.daily_range(nine_bars, "AAA"), "daily_atr") == [6, 5]
     assert_same_rows(ranges.monthly_range(nine_bars, "BBB", "201507"), [("BBB", "201507", 11, 95)])
     assert_rows_in_order(
         ranges.top_daily_ranges(nine_bars, 3).select("ticker", "datetrans", "daily_range"),
@@ -93,7 +94,7 @@ def test_price_changes(nine_bars):
 
 
 def test_the_intraday_average_restarts_each_day(nine_bars):
-    averages = intraday.intraday_moving_average(nine_bars, "AAA", limit=200)
+    averages = intraday.intraday_moving_average(nine_bars, "AAA")
     assert column(averages, "ma_10min_price") == [10, 11, 10, 14, 15]
     assert column(averages, "ma_10min_volume") == [100, 200, 200, 100, 200]
 
