@@ -13,8 +13,10 @@ from minutebars.jobs import (
     ticker_analysis,
     validation,
 )
+from minutebars.jobs.daily_summary import DailySummary
+from minutebars.jobs.feed_merge import MergedBars
 from minutebars.plans.index import all_reports
-from minutebars.schemas import CALENDAR, FEED, FILLS
+from minutebars.schemas import BAR_COLUMNS, CALENDAR, FEED, FILLS
 from minutebars.session import build_session
 from minutebars.sources import bulk, catalog, crawler, discovery, sync, text
 from minutebars.sources.delimited import save_result
@@ -44,6 +46,7 @@ _POSITIONALS = {
     "output": "folder for the results",
     "work": "folder for the job's own tables and progress; reuse it to resume",
     "publish": "folder for the published releases",
+    "load": "Parquet file or folder of feed messages",
     "feed": "folder in which Parquet files of feed messages land",
     "fills": "folder in which Parquet files of executed trades land",
     "calendar": "Parquet table of trading days",
@@ -124,6 +127,17 @@ def _charts(spark: SparkSession, args: Arguments) -> DataFrame:
     return chart_publishing.run(spark, args.source, args.work, args.publish)
 
 
+def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Upsert a load of feed messages into stored bars, and update their daily summary."""
+    table, summary = MergedBars(spark, args.work), DailySummary(spark, f"{args.work}/summary")
+    if args.start_from:
+        table.start_from(spark.read.parquet(args.start_from).select(*BAR_COLUMNS))
+        summary.build(table.bars())
+    load = spark.read.schema(FEED).parquet(args.load)
+    table.merge(load)
+    return summary.update(table.bars_near(load), load)
+
+
 def _tables(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the catalog's tables."""
     return catalog.list_tables(spark)
@@ -188,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
         origin.add_argument("--raw", metavar="FOLDER", help="first register these raw files")
         origin.add_argument("--imported", metavar="FOLDER", help="first register this import")
     command(_charts, "source", "work", "publish")
+    merge = command(_merge_feed, "load", "work")
+    merge.add_argument("--start-from", metavar="FOLDER", help="first reset to these Parquet bars")
 
     for sub in (
         command(_stream_feed, "feed", "work", job=list(_FEED_JOBS)),

@@ -49,10 +49,9 @@ def run(
     )
 
     latest = [average_name(window) for window in DAY_WINDOWS]
-    marked = (
-        basket_days.join(averages.select(*TICKER_DAY, *latest), TICKER_DAY)
-        .join(exported.select(*TICKER_DAY, F.lit(True).alias("exported")), TICKER_DAY, "left")
-    )
+    exported_days = exported.select(*TICKER_DAY, F.lit(True).alias("exported"))
+    averaged_days = basket_days.join(averages.select(*TICKER_DAY, *latest), TICKER_DAY)
+    marked = averaged_days.join(exported_days, TICKER_DAY, "left")
     overview = change_over(
         marked,
         F.max("daily_range").alias("max_daily_range"),

@@ -46,8 +46,9 @@ class DailySummary:
     def update(self, merged_bars: DataFrame, feed: DataFrame) -> DataFrame:
         """Catch up with a load of the feed that ``merged_bars`` already include.
 
-        Only the ticker-days that the load touches are summarized again. They are upserted together
-        with the later days whose average looks back on them, and those rows are returned.
+        Only the ticker-days that the load touches are summarized again, so the bars of other days
+        need not be passed. They are upserted together with the later days whose average looks back
+        on them, and those rows are returned.
         """
         self._table.recover()
         touched = materialize(feed.where(has_key()).select(*TICKER_DAY).distinct(), "touched-days")

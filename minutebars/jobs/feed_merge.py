@@ -1,5 +1,7 @@
 """A stored bars table that takes loads from the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,6 +31,10 @@ class MergedBars:
         """The table, with the ``message_id`` that supplied each row; null for the original rows."""
         return self._bars.read().select(*BAR_COLUMNS, "message_id")
 
+    def bars_near(self, load: DataFrame) -> DataFrame:
+        """The bars of just the periods that a load touches, for whatever must catch up with it."""
+        return self._bars.read(self._periods_of(load)).select(*BAR_COLUMNS)
+
     def quarantine(self) -> DataFrame:
         """The rejected messages, once each."""
         return self._quarantine.read().drop("period")
@@ -40,26 +46,22 @@ class MergedBars:
 
     def merge(self, load: DataFrame) -> None:
         """Upsert a load of feed messages."""
-        run_together(
-            self._spark,
-            [
-                lambda: self._accept(load.where(has_key())),
-                lambda: self._reject(load.where(~has_key())),
-            ],
-        )
+        run_together(self._spark, [partial(self._accept, load), partial(self._reject, load)])
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", period_of(self._period))
 
-    def _accept(self, messages: DataFrame) -> None:
+    def _periods_of(self, load: DataFrame) -> list[str]:
+        return self._bars.partitions_of(self._filed(load.where(has_key())))
+
+    def _accept(self, load: DataFrame) -> None:
         def change(stored: DataFrame) -> DataFrame:
-            untouched, supplied = split_by_feed(stored, messages)
-            filed = arranged(self._filed(supplied), "period")
-            return untouched.unionByName(filed)
+            untouched, supplied = split_by_feed(stored, load)
+            return untouched.unionByName(arranged(self._filed(supplied), "period"))
 
-        self._bars.rewrite(change, self._bars.partitions_of(self._filed(messages)))
+        self._bars.rewrite(change, self._periods_of(load))
 
-    def _reject(self, messages: DataFrame) -> None:
-        rows = messages.withColumn("period", stamp(F.col("sent_at"), self._period))
+    def _reject(self, load: DataFrame) -> None:
+        rows = load.where(~has_key()).withColumn("period", stamp(F.col("sent_at"), self._period))
         touched = self._quarantine.partitions_of(rows)
         self._quarantine.upsert(rows.distinct(), ["message_id"], touched)

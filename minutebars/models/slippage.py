@@ -17,12 +17,12 @@ _HISTORY_DAYS = 30
 _MAX_BAR_WIDTH = 200.0
 _MAX_COST = 300.0
 
-# The smallest step in which a fill's price moves.
-_PRICE_STEP = 0.01
+# Around this price and below, a usual cost is less than one price step and does not show.
+_PENNY_PRICE = 2.0
 
 
 def _recent_market(fills: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each ticker-day with fills, the typical bar volume and width of the days before it."""
+    """Per ticker-day with bars or fills: the typical bar volume and width of the days before."""
     width = 10_000 * (F.col("highprice") - F.col("lowprice")) / F.col("closeprice")
     days = (
         bars.where(is_dated() & positive("closeprice", "volume"))
@@ -44,8 +44,7 @@ def _features() -> list[Column]:
     """The square-root law of market impact, with terms for volatility and coarse price steps."""
     size = clamp(F.log("quantity") - F.col("log_volume"), -8.0, 4.0)
     impact, width = F.exp(size / 2), F.col("width")
-    # On a penny stock a cost smaller than one price step cannot show at all.
-    resolution = F.exp(-((100 * _PRICE_STEP / F.col("target_price")) ** 2) * 4)
+    resolution = F.exp(-((_PENNY_PRICE / F.col("target_price")) ** 2))
     terms = [F.lit(1.0), size, impact, width, width * impact, size.isNull().cast("double")]
     return [resolution * F.coalesce(term, F.lit(0.0)) for term in terms]
 

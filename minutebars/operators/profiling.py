@@ -1,6 +1,6 @@
 """A first look at the bars: samples, counts, date ranges and volumes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import month_of
@@ -16,7 +16,7 @@ from minutebars.operators.summaries import day_summary, on_valid_dates
 from minutebars.schemas import BAR_COLUMNS, NUMBER_COLUMNS, TICKER_DAY
 from minutebars.sources.scratch import materialize
 
-# A sketch of 2^14 hashes is exact up to that many values and has a 0.8% standard error beyond.
+# A HyperLogLog sketch of 2^14 registers takes 16 kB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -104,11 +104,21 @@ def sample_ticker_days(bars: DataFrame, fraction: float = 0.1, seed: int = 0) ->
     return bars.where(present(*TICKER_DAY) & (draw < fraction)).select(*BAR_COLUMNS)
 
 
+def _distinct_estimate(sketches: str) -> Column:
+    """Aggregate: the number of distinct values in a column of sketches.
+
+    A sketch that was never merged gives an estimate that depends on the order of its input. Merging
+    it with itself leaves only its registers to go by.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
     """Estimated distinct tickers and distinct bars per day, per month and overall.
 
-    One scan builds a sketch per day, and months and the total are unions of those. A union of theta
-    sketches keeps the smallest hashes, so neither repeats nor row order change an estimate.
+    One scan builds a sketch per day, and months and the total are unions of those. Neither repeats
+    nor row order change an estimate.
     """
     hashes = {
         "tickers": F.xxhash64("ticker"),
@@ -119,7 +129,7 @@ def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
         .groupBy("datetrans")
         .agg(
             F.count("*").alias("bars"),
-            *[F.theta_sketch_agg(hashes[name], _SKETCH_BITS).alias(name) for name in hashes],
+            *[F.hll_sketch_agg(hashes[name], _SKETCH_BITS).alias(name) for name in hashes],
         )
     )
     periods = F.create_map(
@@ -130,10 +140,6 @@ def approx_distinct_coverage(bars: DataFrame) -> DataFrame:
         .select(F.explode(periods).alias("grain", "period"), "bars", *hashes)
         .groupBy("grain", "period")
         .agg(
-            F.sum("bars").alias("bars"),
-            *[
-                F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
-                for name in hashes
-            ],
+            F.sum("bars").alias("bars"), *[_distinct_estimate(name).alias(name) for name in hashes]
         )
     )

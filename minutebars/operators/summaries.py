@@ -66,9 +66,9 @@ def on_valid_dates(days: DataFrame) -> DataFrame:
 def intraday_totals(bars: DataFrame, where: Column, tick: str, **amounts: Column) -> DataFrame:
     """Sums per ticker, day and ``minute`` or ``second`` of validly timed bars that meet ``where``.
 
-    The clock bounds the rows of a day, so a plain window over each is safe. The result is already
-    partitioned for one: the bars are shuffled once, by day, and only oversized days are summed
-    first.
+    The clock bounds the rows of a day, so a plain window over each is safe and needs no further
+    shuffle. Ordinary days have about one bar per tick and would gain nothing from being summed
+    before they are shuffled, so only oversized days are.
     """
     clock = {"minute": minute_of_day, "second": second_of_day}[tick]()
 

@@ -32,7 +32,11 @@ def split_name(spark: SparkSession, table: str) -> tuple[str, str]:
 
 def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
     """The ``database`` and ``table`` name of every table and view, in one database or in all."""
-    names = [database] if database else [row[0] for row in spark.sql("SHOW DATABASES").collect()]
+    names = [row[0] for row in spark.sql("SHOW DATABASES").collect()]
+    if database is not None:
+        if database.lower() not in names:
+            raise VerificationError(f"{database} is not among the databases {names}")
+        names = [database.lower()]
     listings = [spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": name}) for name in names]
     return (
         reduce(DataFrame.union, listings)
@@ -95,7 +99,7 @@ def register_bars(spark: SparkSession, table: str, path: str, sep: str = ",") ->
         f" WHERE NOT {line_format.is_blank('line')})"
     )
     database, name = split_name(spark, table)
-    if (database.lower(), name.lower()) not in list_tables(spark).collect():
+    if (database.lower(), name.lower()) not in list_tables(spark, database).collect():
         raise VerificationError(f"{table} is missing from the catalog after its registration")
     return spark.table(table)
 

@@ -1,9 +1,12 @@
 """The jobs as they are run from the command line."""
 
+from datetime import datetime
+
 import pytest
 
 from minutebars.cli import main
-from tests.support import text_lines
+from minutebars.schemas import FEED
+from tests.support import bar, frame, text_lines
 
 
 @pytest.fixture
@@ -67,5 +70,15 @@ def test_liquidity_ranking_refuses_an_existing_folder(run, raw_folder, tmp_path)
         run("liquidity-ranking", raw_folder, "AAA", output)
 
 
+def test_a_merged_correction_reaches_the_summary(spark, run, raw_folder, tmp_path):
+    run("import", raw_folder, tmp_path / "table")
+    correction = (1, datetime(2015, 10, 7), *bar(50, "BBB", transid="6"))
+    frame(spark, [correction], FEED).write.parquet(str(tmp_path / "load"))
+    changed = run(
+        "merge-feed", tmp_path / "load", tmp_path / "work", "--start-from", tmp_path / "table"
+    )
+    assert "|BBB|20150702|1|3.0|90.0|30.0|70.0|" in changed and "AAA" not in changed
+
+
 def test_a_stream_catches_up_and_ends(run, raw_folder, tmp_path):
     assert "|AAA|5|200.0|12.0|2400.0|" in run("stream-files", raw_folder, tmp_path / "work")

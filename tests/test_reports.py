@@ -3,7 +3,7 @@
 import pytest
 
 from minutebars.plans.index import all_reports
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 REPORTS = all_reports()
 SPECIFIED = [name for name, report in REPORTS.items() if report.sql]
@@ -44,6 +44,19 @@ def test_with_groups_cut_into_segments(spark, messy_market, max_group_rows, name
     check(spark, name, messy_market)
 
 
+@pytest.mark.parametrize("name", ["intraday_crossovers", "comovement_groups"])
+def test_a_result_outlives_the_executors_that_began_it(spark, messy_market, max_group_rows, name):
+    max_group_rows(38)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    cached_by_others = set(cached())
+    result = REPORTS[name].run(spark, messy_market)
+    before = result.collect()
+    assert set(cached()) <= cached_by_others
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_on_empty_tables(spark, empty_market, name):
     if REPORTS[name].sql:

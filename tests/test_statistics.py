@@ -115,6 +115,16 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, market):
     assert {row[1]: (row[2] // 2, *row[3:]) for row in doubled} == estimated
 
 
+def test_the_estimates_of_a_busy_day_do_not_depend_on_row_order(spark):
+    bars = spark.range(0, 90_000, 1, 1).selectExpr(
+        "string(id % 30000) AS ticker", "'20150701' AS datetrans", "string(id) AS timetrans"
+    )
+    expected = rows_of(profiling.approx_distinct_coverage(bars))
+    assert expected[0][2:] == pytest.approx((90_000, 30_000, 90_000), rel=0.03)
+    for shuffled in (bars.repartition(70), bars.repartition(3)):
+        assert_same_rows(profiling.approx_distinct_coverage(shuffled), expected)
+
+
 def test_the_sample_is_a_stable_tenth_of_whole_days(spark, market):
     bars = load_bars(spark, market)
     every = [row for row in rows_of(bars) if None not in row[1:3]]
