@@ -1,4 +1,6 @@
-"""Measuring DataFrames before deciding how to move them."""
+"""Small DataFrame helpers that the operators share."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +13,30 @@ _MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often and inside whatever loop ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def total(rows: DataFrame, amount: Column) -> int:
     """The sum of an integer expression over all rows; 0 without rows."""
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def fits_broadcast(rows: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Whether the rows measure small. ``payload_bytes`` sizes a row's values of variable length."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)) + payload_bytes
+    return total(rows, row_bytes) <= int(limit)
+
+
 def side_table(rows: DataFrame, label: str, payload_bytes: Column | int = 0) -> DataFrame:
     """Store the small side of a join with texts, and mark it for broadcast if it measures small.
 
     The texts then stay where they are. A larger side is joined by a shuffle, with the same result.
-    ``payload_bytes`` is the size of a row's values of variable length.
     """
     stored = materialize(rows, label)
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
-    size = total(stored, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)) + payload_bytes)
-    return F.broadcast(stored) if size <= int(limit) else stored
+    return F.broadcast(stored) if fits_broadcast(stored, payload_bytes) else stored
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

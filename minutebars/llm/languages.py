@@ -1,11 +1,13 @@
 """What ordinary prose looks like in a language: its kinds of characters and commonest words."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebars.llm.frames import let
+
 CHARACTER_CLASSES = ("small letter", "space", "capital", "digit", "sentence mark", "symbol")
 
 # Letters without case count as small ones, and whatever no pattern matches as a symbol.
@@ -62,11 +64,6 @@ LANGUAGES = (
 )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often and inside whatever loop ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def split_words(text: Column) -> Column:
     """The words of a text. Splitting at one plain character is much faster than at a pattern."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")

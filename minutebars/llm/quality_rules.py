@@ -12,12 +12,12 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebars.llm.frames import let
 from minutebars.llm.languages import (
     CHARACTER_CLASSES,
     LANGUAGES,
     Language,
     character_counts,
-    let,
     plain_form,
     split_words,
     written_forms,

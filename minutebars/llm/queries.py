@@ -8,17 +8,22 @@ Reports give digests in place of texts and ids, so that two runs are easy to com
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebars.llm.chunked_bpe import encode_documents
+from minutebars.llm.embedding_dedup import near_duplicate_vectors
 from minutebars.llm.jaccard_join import jaccard_groups
+from minutebars.llm.licenses import scan_licenses
 from minutebars.llm.packing import pack_documents
 from minutebars.llm.quality_classifier import KEEP_THRESHOLD, QualityModel, fit_quality_model
 from minutebars.llm.quality_rules import assess_quality
 from minutebars.llm.substring_dedup import remove_repeats
 from minutebars.llm.tokenizer import vocabulary_path
+from minutebars.llm.toxicity import TOXIC_THRESHOLD, fit_toxicity_model, score_toxicity
 from minutebars.llm.words import SPACE_PATTERN
 from minutebars.sources.tables import table_path
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+ENCODING_VOCABULARY = "word_bpe_49k.json"
 
 
 def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -73,6 +78,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(load(spark, data_dir))
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of the decoded text."""
+    vocabulary = vocabulary_path(ENCODING_VOCABULARY)
+    return encode_documents(load(spark, data_dir), vocabulary, decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    docs, held_out = load(spark, data_dir), _in_fold(2, 4)
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    n_passages = F.size("passages").alias("n_passages")
+    return _predictions(score_toxicity(docs, model), held_out, TOXIC_THRESHOLD, n_passages)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group, where a cosine of 0.98 within a label makes a link."""
+    return near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and notices in every document."""
+    return scan_licenses(load(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words lie in 20 that came before, and a digest of the rest."""
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))

@@ -37,7 +37,7 @@ class Words(NamedTuple):
         return ranges(self.offsets[:-1], counts), counts
 
 
-def _hash_bytes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hash_bytes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time. ``data`` must go on for seven bytes after them."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     blocks = (stops - starts + 7) >> 3
@@ -56,7 +56,7 @@ def scan_words(texts: pa.Array | pa.ChunkedArray, byte_map: bytes | None = None)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, stops = edges[0::2].copy(), edges[1::2].copy()
     offsets = np.searchsorted(starts, byte_offsets)
-    return Words(data, byte_offsets, offsets, starts, stops, _hash_bytes(data, starts, stops))
+    return Words(data, byte_offsets, offsets, starts, stops, hash_bytes(data, starts, stops))
 
 
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
