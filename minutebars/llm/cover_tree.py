@@ -17,7 +17,7 @@ SLACK = 1e-6
 
 _LEAF_POINTS = 64
 _LEAF_RADIUS = 100 * SLACK
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 128
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
