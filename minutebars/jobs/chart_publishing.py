@@ -17,6 +17,7 @@ from minutebars.sources import files
 from minutebars.sources.bulk import register_working_table, store_bars
 from minutebars.sources.catalog import open_table
 from minutebars.sources.delimited import export_delimited, publish_result, read_delimited
+from minutebars.sources.scratch import Scratch
 from minutebars.sources.sync import sync_bars
 
 logger = logging.getLogger(__name__)
@@ -49,15 +50,28 @@ def published_charts(spark: SparkSession, publish: str) -> DataFrame:
     return _read_chart(spark, f"{publish}/{release}/charts")
 
 
+def _release(spark: SparkSession, results: str, publish: str, version: str) -> None:
+    """Write and verify the charts and their backup under a hidden name, then rename them."""
+    if files.exists(spark, f"{publish}/{version}"):
+        return
+    draft = Scratch(spark, f"{publish}/.draft")
+    try:
+        folders = {name: f"{draft.path}/{name}" for name in ("charts", "backup")}
+        publish_result(_read_chart(spark, results), folders, ascending(*TICKER_DAY))
+    except Exception:
+        draft.remove()
+        raise
+    files.move(spark, draft.path, f"{publish}/{version}")
+
+
 def run(
     spark: SparkSession, source: str, work: str, publish: str, table: str = DEFAULT_TABLE
 ) -> DataFrame:
     """Sync, import, catalog, analyze and publish. Returns the published rows.
 
     Each stage notes the version of the landed data it finished, so a restart skips it unless new
-    files have arrived. A release goes to a folder of its own, and ``LATEST`` is pointed at it only
-    once its charts and backup are verified. A failed run therefore leaves the last release in
-    force.
+    files have arrived. A release appears, in a folder of its own, only once its charts and backup
+    are verified, and ``LATEST`` is then pointed at it. After a failed run the last release stands.
     """
     landing = sync_bars(spark, source, f"{work}/landing")
     version = landing.version()
@@ -73,12 +87,8 @@ def run(
     def analyze() -> None:
         export_delimited(chart_rows(open_table(spark, table)), results)
 
-    def release() -> None:
-        folders = {name: f"{publish}/{version}/{name}" for name in ("charts", "backup")}
-        publish_result(_read_chart(spark, results), folders, ascending(*TICKER_DAY))
-
     stage("import", f"{work}/_IMPORTED", lambda: store_bars(landing.bars(), stored))
     register_working_table(spark, table, stored)
     stage("analysis", f"{work}/_ANALYZED", analyze)
-    stage("publishing", f"{publish}/LATEST", release)
+    stage("publishing", f"{publish}/LATEST", lambda: _release(spark, results, publish, version))
     return published_charts(spark, publish)

@@ -1,6 +1,9 @@
 """Small notes and folder listings on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import posixpath
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -21,16 +24,42 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or overwrite a one-line text file."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path as a URI, for other libraries to open."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def _write(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, overwriting the target, in one step where the file system can."""
+    file_system, location = locate(spark, source)
+    destination = locate(spark, target)[1]
+    # A plain rename overwrites on local disks. Other file systems have to be asked to.
+    if file_system.getUri().getScheme() != "file" or not file_system.rename(location, destination):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(location, destination, options)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a one-line text file. A stop halfway leaves the old text in place."""
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}.draft")
+    _write(spark, draft, f"{text}\n".encode())
+    replace_file(spark, draft, path)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a note; None if there is none or its writer stopped before the line's end."""
     file_system, location = locate(spark, path)
@@ -44,13 +73,47 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 
+def require_setting(spark: SparkSession, path: str, value: str) -> None:
+    """Note a setting that must hold for the life of a folder, and fail if it was ever another."""
+    noted = read_note(spark, path)
+    if noted is None:
+        write_note(spark, path, value)
+    elif noted != value:
+        raise ValueError(f"{path} says that this folder was made with {noted}, not with {value}")
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without the hidden ones that Spark ignores too."""
     file_system, location = locate(spark, folder)
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined in the JVM, so that fetching them does not take a call each.
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``size`` and ``time`` in milliseconds of each file in a flat folder."""
+    file_system, location = locate(spark, folder)
+    rows = []
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            raise IsADirectoryError(f"{folder} must be flat, but holds the folder {name}")
+        size, time = status.getLen(), status.getModificationTime()
+        rows.append({"file_name": name, "size": size, "time": time})
+    schema = pa.schema({"file_name": pa.string(), "size": pa.int64(), "time": pa.int64()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def set_time(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Stamp a file as last written at that time."""
+    file_system, location = locate(spark, path)
+    file_system.setTimes(location, milliseconds, -1)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its path."""
     file_system, location = locate(spark, path)

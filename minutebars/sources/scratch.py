@@ -31,10 +31,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder in the shared working space."""
+    """A new folder whose path is ``stem`` with a unique ending."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_shared_root(spark)}/minutebars-{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, stem: str):
+        self.path = f"{stem}-{uuid.uuid4().hex}"
         self._file_system, self._location = locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
@@ -68,7 +68,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty working folder that lasts until the application or ``scratch_scope`` ends."""
-    scratch, scope = Scratch(spark, label), _scope.get()
+    scratch, scope = Scratch(spark, f"{_shared_root(spark)}/minutebars-{label}"), _scope.get()
     if scope is None:
         scratch.remove_at_exit()
     else:

@@ -1,6 +1,7 @@
 """Plain Parquet tables whose partitions can be replaced safely."""
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from minutebars.sources import files
 from minutebars.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -39,18 +42,30 @@ class StoredTable:
     partition: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or some partitions without listing the rest. Empty if never written."""
-        wanted = [self.path] if partitions is None else map(self._folder, sorted(partitions))
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        """The whole table, or some partitions without opening the rest. Empty if never written."""
+        if partitions is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = list(map(self._folder, sorted({*partitions} & {*self.partitions()})))
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def partitions(self) -> list[str]:
+        """The partitions that were ever written, in order."""
+        names = files.entries(self.spark, self.path) if files.exists(self.spark, self.path) else []
+        return [name.removeprefix(f"{self.partition}=") for name in names]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""
         return rows.agg(F.collect_set(self.partition)).first()[0]
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the stored ones untouched."""
+        writer = rows.select(*self.schema.names).write.mode("append")
+        writer.partitionBy(*self._partition_columns).parquet(self.path)
+
     def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table, or the given partitions of it, with rows that do not come from it."""
         rows = rows.select(*self.schema.names)
@@ -62,10 +77,9 @@ class StoredTable:
         rows = rows.observe(written, F.collect_set(self.partition).alias("partitions"))
         self._save(rows, self.path, self._partition_columns, "dynamic")
         # Spark leaves a partition alone when no rows arrive for it.
-        for value in set(partitions) - set(written.get["partitions"]):
-            if files.exists(self.spark, self._folder(value)):
-                nothing = no_rows(self.spark, self.schema).drop(self.partition)
-                self._save(nothing, self._folder(value), [], "static")
+        for value in ({*partitions} - {*written.get["partitions"]}) & {*self.partitions()}:
+            nothing = no_rows(self.spark, self.schema).drop(self.partition)
+            self._save(nothing, self._folder(value), [], "static")
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -73,13 +87,13 @@ class StoredTable:
         """Replace the table, or the given partitions of it, with ``change`` of their present rows.
 
         Overwriting is not atomic, and the old rows are needed to make the new ones. So the new rows
-        are first written aside and noted as pending. If the job stops after that, ``recover``
-        finishes the work.
+        are first staged beside the table and noted as pending. If the job stops after that,
+        ``recover`` finishes the work, and needs nothing from the working space to do so.
         """
         self.recover()
         if partitions is not None and not partitions:
             return
-        aside = Scratch(self.spark, "rewrite")
+        aside = Scratch(self.spark, f"{self.path.rstrip('/')}.staged")
         try:
             change(self.read(partitions)).write.mode("append").parquet(aside.path)
         except Exception:
@@ -88,44 +102,28 @@ class StoredTable:
         scope = None if partitions is None else list(partitions)
         pending = {"rows": aside.path, "partitions": scope}
         files.write_note(self.spark, self._pending_note, json.dumps(pending))
-        self.recover()
+        self._finish(pending)
         aside.remove()
 
-    def replace_rows(
-        self,
-        keep: Callable[[DataFrame], DataFrame],
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
     ) -> None:
-        """Rewrite to what ``keep`` leaves of the stored rows plus the new ones, in few files."""
+        """Add rows in place of the stored ones with their keys, in few files."""
 
         def change(stored: DataFrame) -> DataFrame:
-            combined = keep(stored).unionByName(rows.select(*self.schema.names))
+            kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+            combined = kept.unionByName(rows.select(*self.schema.names))
             return combined.hint("rebalance", *self._partition_columns)
 
         self.rewrite(change, partitions)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partitions: Collection[str] | None = None,
-        outdated: DataFrame | None = None,
-    ) -> None:
-        """Add rows in place of the stored ones with their keys, or with those of ``outdated``."""
-        replaced = (rows if outdated is None else outdated).select(*keys)
-        self.replace_rows(
-            lambda stored: stored.join(replaced, list(keys), "left_anti"), rows, partitions
-        )
-
     def recover(self) -> None:
         """Finish a rewrite that is pending. Does nothing if there is none."""
         note = files.read_note(self.spark, self._pending_note)
         if note:
             pending = json.loads(note)
-            rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-            self.overwrite(rows, pending["partitions"])
-            files.write_note(self.spark, self._pending_note, "")
+            self._finish(pending)
+            logger.warning("finished a stopped rewrite; %s can be deleted", pending["rows"])
 
     def reset(self, rows: DataFrame) -> None:
         """Start the table afresh from other rows, abandoning any pending rewrite."""
@@ -133,6 +131,11 @@ class StoredTable:
             files.write_note(self.spark, self._pending_note, "")
         self.overwrite(rows)
 
+    def _finish(self, pending: dict) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
+        self.overwrite(rows, pending["partitions"])
+        files.write_note(self.spark, self._pending_note, "")
+
     @property
     def _pending_note(self) -> str:
         return f"{self.path.rstrip('/')}.pending"
