@@ -30,13 +30,13 @@ def ticker_summary(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker").agg(*_activity(), F.max("closeprice").alias("max_close_price"))
 
 
-def day_summary(bars: DataFrame) -> DataFrame:
+def day_summary(bars: DataFrame, *finer: str) -> DataFrame:
     """One row per ticker and day as stored, nulls included: its bars, means, liquidity and range.
 
     It also has the sum and the number of the known closes and volumes, from which the means over
-    any span of days follow.
+    any span of days follow. ``finer`` names further columns to group by.
     """
-    return bars.groupBy(*TICKER_DAY).agg(
+    return bars.groupBy(*TICKER_DAY, *finer).agg(
         *_activity(),
         F.max("highprice").alias("day_high"),
         F.min("lowprice").alias("day_low"),

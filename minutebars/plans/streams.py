@@ -1,9 +1,7 @@
 """Reports that replay the recorded feed, fills or files through a streaming job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from minutebars.functions.clock import Period
 from minutebars.plans.loading import READ_BARS_SQL
 from minutebars.plans.sql_parts import BAR_TIME, RAW_BARS, TRADE_SIGN, bar_signals
 from minutebars.schemas import BARS
@@ -13,10 +11,13 @@ from minutebars.streaming import ingest
 from minutebars.streaming.base import StreamJob
 from minutebars.streaming.days import CrossoverAlerts, DailyRange
 from minutebars.streaming.fills import FillSlippage
-from minutebars.streaming.replay import recorded_feed, recorded_files, recorded_rows, replay
+from minutebars.streaming.replay import recorded_feed, recorded_files, recorded_fills, replay
 from minutebars.streaming.tickers import FileLiquidity, LatestQuotes
 from minutebars.streaming.windows import FeedAlarms, TenMinuteLiquidity
 
+# A batch of a replay covers several days, so shorter slots would only make more and smaller files.
+_SLOT_MINUTES = 240
+
 _MESSAGES = f"""messages AS (
     SELECT DISTINCT *, {BAR_TIME} AS bar_time,
         CASE WHEN transid IS NULL OR ticker IS NULL OR bar_time IS NULL THEN 'invalid'
@@ -37,7 +38,8 @@ def _after_feed(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed landed exactly once, with late bars marked and unusable messages quarantined."""
-    return _after_feed(ingest.FeedIngest(spark, scratch_folder(spark, "ingest")), data_dir)
+    job = ingest.FeedIngest(spark, scratch_folder(spark, "ingest"), _SLOT_MINUTES)
+    return _after_feed(job, data_dir)
 
 
 STREAM_INGEST_BARS_SQL = f"WITH {_MESSAGES} SELECT * FROM messages"
@@ -72,7 +74,7 @@ FROM raw_bars GROUP BY ticker
 
 def stream_ten_minute_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's volume and value per ten minutes of the feed, allowing for stragglers."""
-    job = TenMinuteLiquidity(spark, scratch_folder(spark, "ten-minutes"), Period.MONTH)
+    job = TenMinuteLiquidity(spark, scratch_folder(spark, "ten-minutes"), _SLOT_MINUTES)
     return _after_feed(job, data_dir)
 
 
@@ -86,7 +88,7 @@ FROM firsts GROUP BY ALL
 
 def stream_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily range and liquidity from the feed, with corrections applied."""
-    return _after_feed(DailyRange(spark, scratch_folder(spark, "days"), Period.MONTH), data_dir)
+    return _after_feed(DailyRange(spark, scratch_folder(spark, "days"), _SLOT_MINUTES), data_dir)
 
 
 STREAM_DAILY_RANGE_SQL = f"""
@@ -101,7 +103,7 @@ FROM newest GROUP BY ticker, datetrans
 
 def stream_intraday_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry and exit alerts from the feed, right even when bars arrive out of order."""
-    job = CrossoverAlerts(spark, scratch_folder(spark, "alerts"), Period.MONTH)
+    job = CrossoverAlerts(spark, scratch_folder(spark, "alerts"), _SLOT_MINUTES)
     return _after_feed(job, data_dir)
 
 
@@ -130,7 +132,7 @@ QUALIFY row_number() OVER (
 def stream_feed_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's health per five minutes, with alarms for silence and for too many faults."""
     calendar = load_table(spark, data_dir, "trading_days")
-    job = FeedAlarms(spark, scratch_folder(spark, "alarms"), calendar, Period.MONTH)
+    job = FeedAlarms(spark, scratch_folder(spark, "alarms"), calendar, _SLOT_MINUTES)
     return _after_feed(job, data_dir)
 
 
@@ -154,9 +156,8 @@ WHERE strftime(window_start, '%H:%M:%S') BETWEEN first_minute AND last_minute
 
 def stream_fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each executed trade's price against the latest market price on the feed."""
-    job = FillSlippage(spark, scratch_folder(spark, "fills"), Period.MONTH)
-    # Fills carry no time of arrival. Scattered, some come before their bars and some after.
-    fills = recorded_rows(load_fills(spark, data_dir), F.hash("fill_id"))
+    job = FillSlippage(spark, scratch_folder(spark, "fills"), _SLOT_MINUTES)
+    fills = recorded_fills(load_fills(spark, data_dir))
     replay(job.start, fills, recorded_feed(load_table(spark, data_dir, "bar_feed")))
     return job.result()
 

@@ -9,6 +9,10 @@ from minutebars.functions import lines as line_format
 
 _LINES = "line string"
 
+# By default a file stream skips files dated over a week before the newest it has seen, as those of
+# a backfill are. With these options it remembers every file name instead.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def delivery_name(file_id: int) -> str:
     """The subfolder that holds a numbered delivery: one file, or the parts of a large one."""
@@ -29,10 +33,12 @@ def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = No
     paths = [folder] if only is None else [f"{folder}/{_without_wildcards(name)}" for name in only]
     lines = spark.read.schema(_LINES).option("basePath", folder).text(paths)
     file_id = F.col("file_id") if "file_id" in lines.columns else F.lit(None)
+    # Spark gives names as they are spelled in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return lines.select(
         file_id.cast("long").alias("file_id"),
         "_metadata.file_path",
-        "_metadata.file_name",
+        file_name.alias("file_name"),
         "_metadata.file_size",
         "line",
     )
@@ -60,7 +66,7 @@ def read_bars(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def stream_bars(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
     """``read_bars`` as a stream that takes each file once. Files must not change after landing."""
-    return parse_bars(spark.readStream.schema(_LINES).text(folder, recursiveFileLookup=True), sep)
+    return parse_bars(spark.readStream.schema(_LINES).options(**EVERY_FILE).text(folder), sep)
 
 
 def apply_bar_schema(raw: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from typing import NamedTuple
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from minutebars.functions.clock import Period, bar_time, seconds
+from minutebars.functions.clock import Period, bar_time, seconds, stamp, window_start
 from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import present
-from minutebars.functions.lines import sql_string
+from minutebars.sources import files
 from minutebars.sources.scratch import scratch_scope
-from minutebars.sources.stored import StoredTable
+from minutebars.sources.stored import StoredTable, arranged
+from minutebars.sources.text import EVERY_FILE
 
 # A message is on time if it is sent no more than this many seconds after its bar.
 GRACE_SECONDS = 600
 
 INVALID, EARLY, LATE, ON_TIME = "invalid", "early", "late", "on_time"
 
+# The shortest slot, and the usual one.
+SLOT_MINUTES = 10
+_DAY_MINUTES = 24 * 60
+
 # Keeps a long backlog from becoming one enormous batch.
 _MAX_BATCH_BYTES = 64 * 2**30
 
@@ -43,7 +49,7 @@ def on_time(feed: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that land under a folder, as a stream."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _MAX_BATCH_BYTES}
+    options = {**EVERY_FILE, "maxBytesPerTrigger": _MAX_BATCH_BYTES}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -89,80 +95,68 @@ class StreamJob(ABC):
         return self.result()
 
 
-class Touched(NamedTuple):
-    """The periods and the slots that a batch has rows in. The calendar bounds their number."""
+def slot_of(moment: Column, minutes: int) -> Column:
+    """The ``yyyyMMddHHmm`` at which the slot that holds a timestamp starts."""
+    return stamp(window_start(moment, minutes), Period.MINUTE)
 
-    periods: list[str]
-    slots: list[str]
 
-    @staticmethod
-    def aggregates() -> list[Column]:
-        """The aggregates that find the fields."""
-        return [F.collect_set("period").alias("periods"), F.collect_set("slot").alias("slots")]
+class SlottedJob(StreamJob):
+    """A job whose tables have a partition per slot of time, of which a batch touches only its own.
 
-    def has_slot(self) -> Column:
-        """Whether a row's ``slot`` is one of these."""
-        return F.expr(f"slot IN ({', '.join(map(sql_string, self.slots))})")
+    ``slot_minutes`` should be about the time that a batch covers: short for a live feed, longer for
+    a replay. It is noted in the folder, and resuming with another value fails.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, slot_minutes: int = SLOT_MINUTES):
+        if slot_minutes < 1 or slot_minutes % SLOT_MINUTES or _DAY_MINUTES % slot_minutes:
+            raise ValueError(f"slot_minutes must be a multiple of {SLOT_MINUTES} and divide a day")
+        super().__init__(spark, folder)
+        self.slot_minutes = slot_minutes
+        files.require_setting(spark, f"{folder}/_LAYOUT", f"slots of {slot_minutes} minutes")
 
-class Journal:
-    """Rows filed by ``period`` and by the ``batch`` that brought them.
+    def table(self, name: str, schema: StructType | str) -> StoredTable:
+        """One of the job's tables, with the given columns and ``slot``."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = [field for field in schema if field.name != "slot"]
+        slotted = StructType(fields).add("slot", "string")
+        return StoredTable(self.spark, f"{self.folder}/{name}", slotted, "slot")
 
-    Each row also has a ``slot``, a finer span of time. A batch's files cover few slots, so a filter
-    on slots skips most of a period by the files' statistics.
-    """
+    def filed(self, rows: DataFrame, moment: str) -> DataFrame:
+        """The rows with the ``slot`` of one of their timestamps."""
+        return with_computed(rows, slot=slot_of(F.col(moment), self.slot_minutes))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        with_batch = StructType([*schema, StructField("batch", LongType())])
-        self._table = StoredTable(spark, path, with_batch, "period")
 
-    def append(self, rows: DataFrame, batch_id: int) -> Touched:
-        """File a batch, replacing an earlier attempt at it."""
-        seen = Observation()
-        filed = rows.withColumn("batch", F.lit(batch_id)).observe(seen, *Touched.aggregates())
-        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period", "batch").parquet(self._table.path)
-        return Touched(**seen.get)
+def replace_slots(table: StoredTable, slots: Collection[str], rows: DataFrame) -> None:
+    """Put the rows in place of all that these slots held, in one write."""
+    table.overwrite(arranged(rows, "slot"), slots)
 
-    def read(self, touched: Touched | None = None) -> DataFrame:
-        """All rows, or those of the touched slots."""
-        if touched is None:
-            return self._table.read()
-        return self._table.read(touched.periods).where(touched.has_slot())
 
-
-class JournaledJob(StreamJob):
+class JournaledJob(SlottedJob):
     """A job that journals its input and derives the result of each touched slot anew.
 
-    ``period`` is the span of a partition and must stay the same for the life of a folder. Days suit
-    a live feed; months suit a replay, whose batches cover many days each.
+    A batch that is repeated after a stop is journaled twice, which is no worse than a redelivery.
+    As results come from the journal alone, a slot that was half replaced is simply written again.
     """
 
     # The subfolder of the result table, and its columns in DDL.
     output_name: str
     output_columns: str
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = Period.DAY):
-        super().__init__(spark, folder)
-        self.period = period
-        schema = StructType.fromDDL(f"{self.output_columns}, slot string, period string")
-        self.output = StoredTable(spark, f"{folder}/{self.output_name}", schema, "period")
+    @cached_property
+    def output(self) -> StoredTable:
+        """The table of results by slot."""
+        return self.table(self.output_name, self.output_columns)
 
     @abstractmethod
-    def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
-        """Update the result from all rows of the touched slots; ``arrivals`` are the new ones."""
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
+        """Bring the result up to date with the touched slots of the journal."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, f"{self.folder}/journal", batch.schema)
-        touched = journal.append(batch, batch_id)
-        if touched.slots:
-            history = journal.read(touched)
-            self.update(history.drop("batch"), history.where(F.col("batch") == batch_id), touched)
+        journal, seen = self.table("journal", batch.schema), Observation()
+        # The calendar bounds the number of slots.
+        journal.append(arranged(batch, "slot").observe(seen, F.collect_set("slot").alias("slots")))
+        if touched := seen.get["slots"]:
+            self.update(journal, sorted(touched))
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("slot", "period")
-
-    def replace_slots(self, touched: Touched, rows: DataFrame) -> None:
-        """Put the rows in place of the results that the touched slots had."""
-        untouched = ~touched.has_slot()
-        self.output.replace_rows(lambda stored: stored.where(untouched), rows, touched.periods)
+        return self.output.read().drop("slot")

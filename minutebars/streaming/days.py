@@ -1,57 +1,89 @@
-"""Jobs that keep a result per ticker-day current, with corrections replacing earlier values."""
-
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
-
-from minutebars.functions.clock import Period, period_of
+"""Jobs that keep a result per ticker-day current, with corrections replacing earlier values.
+
+Neither goes back to the start of the day for a new batch. Each slot leaves behind the little that
+the rest of its day needs to know about it.
+"""
+
+from functools import cached_property, partial
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from minutebars.functions.clock import (
+    UNKNOWN_PERIOD,
+    Period,
+    at_minute,
+    is_valid_date,
+    is_valid_time,
+    minute_of_day,
+)
+from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import present
+from minutebars.functions.ordering import leaders_per
 from minutebars.operators.corrections import has_key, newest_messages
-from minutebars.operators.intraday import crossing_bars
-from minutebars.operators.skew import join_skewed
-from minutebars.operators.summaries import day_summary
+from minutebars.operators.intraday import averaged_bars
+from minutebars.operators.summaries import day_summary, liquidity_over_days
 from minutebars.schemas import BAR_KEY, TICKER_DAY
-from minutebars.streaming.base import JournaledJob, Touched, on_time
-
+from minutebars.session import run_together
+from minutebars.sources.scratch import materialize
+from minutebars.sources.stored import StoredTable
+from minutebars.streaming.base import JournaledJob, on_time, replace_slots
 
-class _TickerDayJob(JournaledJob):
-    """Recomputes the ticker-days that a batch touches from the newest message about each bar."""
-
-    @abstractmethod
-    def compute(self, bars: DataFrame) -> DataFrame:
-        """The result for the bars of some whole ticker-days."""
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return self._filed(feed.where(has_key()))
 
-    def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
-        days = arrivals.select(*TICKER_DAY).distinct()
-        messages = join_skewed(history.drop("slot", "period"), days, TICKER_DAY, "left_semi")
-        rows = self._filed(self.compute(newest_messages(messages)))
-        self.output.upsert(rows, TICKER_DAY, touched.periods, outdated=days)
+def _day_of(slot: str) -> str:
+    return slot[: Period.DAY]
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"slot": period_of(Period.DAY), "period": period_of(self.period)})
 
+class DailyRange(JournaledJob):
+    """Keeps ``days``: each ticker's daily range and liquidity. A correction counts however late.
 
-class DailyRange(_TickerDayJob):
-    """Keeps ``days``: each ticker's daily range and liquidity. A correction counts however late."""
+    A batch sums up its slots again as ``partials``, and rolls those of its days up.
+    """
 
     output_name = "days"
     output_columns = """ticker string, datetrans string, bars long, day_high double, day_low double,
         daily_atr double, avg_liquidity double"""
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return super().prepare(feed.drop("openprice"))
-
-    def compute(self, bars: DataFrame) -> DataFrame:
-        return day_summary(bars).withColumnRenamed("daily_range", "daily_atr")
-
+    @cached_property
+    def _partials(self) -> StoredTable:
+        columns = """ticker string, datetrans string, bars long, day_high double, day_low double,
+            closeprice_sum double, volume_sum double, closeprice_count long, volume_count long"""
+        return self.table("partials", columns)
 
-class CrossoverAlerts(_TickerDayJob):
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        # A bar with a malformed time is filed at the start of its day.
+        minute = F.when(is_valid_time(), minute_of_day()).otherwise(0)
+        keyed = feed.drop("openprice").where(has_key())
+        timed = with_computed(keyed, moment=F.when(is_valid_date(), at_minute(minute)))
+        return self.filed(timed, "moment").drop("moment").fillna({"slot": UNKNOWN_PERIOD})
+
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
+        bars = newest_messages(journal.read(touched))
+        replace_slots(self._partials, touched, day_summary(bars, "slot"))
+
+        days = set(map(_day_of, touched))
+        slots = [slot for slot in self._partials.partitions() if _day_of(slot) in days]
+        totals = (
+            self._partials.read(slots)
+            .groupBy(*TICKER_DAY, F.substring("slot", 1, Period.DAY.value).alias("slot"))
+            .agg(
+                F.sum("bars").alias("bars"),
+                F.max("day_high").alias("day_high"),
+                F.min("day_low").alias("day_low"),
+                (F.max("day_high") - F.min("day_low")).alias("daily_atr"),
+                liquidity_over_days().alias("avg_liquidity"),
+            )
+        )
+        replace_slots(self.output, days, totals)
+
+
+class CrossoverAlerts(JournaledJob):
     """Keeps ``alerts``: the on-time bars at which the price crosses its 10-bar average.
 
-    A bar that arrives out of order shifts the averages after it, so its day's alerts are replaced.
+    A bar that arrives out of order shifts the averages after it, so alerts are replaced from a
+    day's earliest touched slot on. They continue from the ``tails`` of the slot before: each
+    ticker's last nine bars of the day so far, with the signal that was ``standing`` after each.
     """
 
     output_name = "alerts"
@@ -59,10 +91,49 @@ class CrossoverAlerts(_TickerDayJob):
         closeprice double, ma double, signal string"""
     window = 10
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        closes = on_time(feed).select("message_id", "sent_at", *BAR_KEY, "closeprice")
-        return super().prepare(closes)
+    @cached_property
+    def _tails(self) -> StoredTable:
+        columns = """transid string, ticker string, datetrans string, timetrans string,
+            closeprice double, standing string"""
+        return self.table("tails", columns)
 
-    def compute(self, bars: DataFrame) -> DataFrame:
-        marked = crossing_bars(bars.where(present("closeprice")), self.window, keep=["message_id"])
-        return marked.rows().where(present("crossover"))
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        filed = self.filed(on_time(feed), "bar_time")
+        return filed.select("message_id", "sent_at", *BAR_KEY, "closeprice", "slot")
+
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
+        earliest = {_day_of(slot): slot for slot in reversed(touched)}
+        stale, seeds = [], []
+        for day, slots in groupby(journal.partitions(), _day_of):
+            if day in earliest:
+                slots = list(slots)
+                first = slots.index(earliest[day])
+                seeds += slots[:first][-1:]
+                stale += slots[first:]
+
+        bars = newest_messages(journal.read(stale)).where(present("closeprice"))
+        seeded = bars.unionByName(self._tails.read(seeds), allowMissingColumns=True)
+        is_new, signal = present("message_id"), F.col("signal")
+        marked = (
+            averaged_bars(seeded, self.window, keep=["message_id", "slot", "standing"])
+            .with_columns(signal=F.when(is_new, signal).otherwise(F.col("standing")))
+            .with_previous(previous=signal)
+            .with_columns(standing=F.coalesce(signal, "previous"))
+        )
+        marked = materialize(marked.rows(), "signals")
+        alerts = marked.where(is_new & (signal != F.col("previous")))
+        writes = [(self.output, alerts), (self._tails, self._tails_of(marked, stale))]
+        run_together(self.spark, [partial(replace_slots, to, stale, rows) for to, rows in writes])
+
+    def _tails_of(self, marked: DataFrame, slots: list[str]) -> DataFrame:
+        """A bar is in the tail of each slot from its own until nine more have followed it."""
+        length, order = self.window - 1, ["timetrans", "transid"]
+        last = leaders_per(marked, ["ticker", "slot"], list(map(F.desc, order)), length)
+        pushed_out = F.lead("slot", length).over(Window.partitionBy(*TICKER_DAY).orderBy(*order))
+        holding = F.filter(
+            F.split(F.lit(" ".join(slots)), " "),
+            lambda slot: slot.startswith(F.col("datetrans"))
+            & (slot >= F.col("slot"))
+            & (F.col("until").isNull() | (slot < F.col("until"))),
+        )
+        return last.withColumn("until", pushed_out).withColumn("slot", F.explode(holding))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import Period, bar_time, seconds, stamp
+from minutebars.functions.clock import bar_time, seconds
 from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import present
 from minutebars.functions.measures import trade_sign
 from minutebars.operators.ordered import OrderedGroups
-from minutebars.streaming.base import JournaledJob, Touched, on_time
+from minutebars.sources.stored import StoredTable
+from minutebars.streaming.base import JournaledJob, on_time, replace_slots, slot_of
 
 # A bar older than this many seconds no longer counts as the market price.
 MAX_QUOTE_AGE = 600
@@ -17,8 +18,8 @@ MAX_QUOTE_AGE = 600
 class FillSlippage(JournaledJob):
     """Keeps ``fills``: each trade's price against the latest on-time bar of the ten minutes before.
 
-    Both streams share one journal with hourly slots, so it does not matter which side comes first.
-    A bar from the end of an hour is filed under the next one too, which makes every slot complete.
+    Both streams share one journal, so it does not matter which side comes first. A bar from the
+    end of a slot is filed under the next one too, which makes every slot complete.
     """
 
     output_name = "fills"
@@ -28,27 +29,24 @@ class FillSlippage(JournaledJob):
     def prepare(self, fills: DataFrame, feed: DataFrame) -> DataFrame:
         moment = F.col("bar_time")
         expiry = moment + seconds(MAX_QUOTE_AGE)
-        hours = F.array(stamp(moment, Period.HOUR), stamp(expiry, Period.HOUR))
+        slots = F.array(slot_of(moment, self.slot_minutes), slot_of(expiry, self.slot_minutes))
         quotes = (
             on_time(feed.where(present("closeprice")))
             .select("ticker", moment, "sent_at", "message_id", "closeprice")
-            .withColumn("slot", F.explode(F.array_distinct(hours)))
+            .withColumn("slot", F.explode(F.array_distinct(slots)))
         )
         trades = (
             with_computed(fills, bar_time=bar_time())
             .where(present("ticker", "bar_time"))
             .select("ticker", moment, "fill_id", trade_sign().alias("sign"), "actual_price")
-            .withColumn("slot", stamp(moment, Period.HOUR))
-        )
-        return trades.unionByName(quotes, allowMissingColumns=True).withColumn(
-            "period", F.substring("slot", 1, self.period.value)
         )
+        return self.filed(trades, "bar_time").unionByName(quotes, allowMissingColumns=True)
 
-    def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
         quote = F.when(present("message_id"), F.struct("bar_time", "message_id", "closeprice"))
         # A fill has no time of sending, so it sorts after the bars of its own second.
         order = ["bar_time", "sent_at", "message_id"]
-        events = OrderedGroups.of(history, ["ticker", "slot"], order)
+        events = OrderedGroups.of(journal.read(touched), ["ticker", "slot"], order)
         cost = (F.col("actual_price") - F.col("quote.closeprice")) * F.col("sign")
         matched = (
             events.with_previous(quote=quote)
@@ -62,7 +60,6 @@ class FillSlippage(JournaledJob):
                 "quote.closeprice",
                 cost.alias("market_cost"),
                 "slot",
-                "period",
             )
         )
-        self.replace_slots(touched, matched.distinct())
+        replace_slots(self.output, touched, matched.distinct())

@@ -7,41 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from minutebars.functions.clock import Period, stamp
 from minutebars.schemas import FEED
 from minutebars.session import run_together
+from minutebars.sources.stored import StoredTable, arranged
 from minutebars.sources.text import stream_bars
-from minutebars.streaming.base import INVALID, Journal, StreamJob, Touched, start_query, with_status
+from minutebars.streaming.base import INVALID, SLOT_MINUTES, SlottedJob, start_query, with_status
 
-_ADDED = "bar_time timestamp_ntz, status string, slot string, period string"
 
-
-class FeedIngest(StreamJob):
+class FeedIngest(SlottedJob):
     """Appends each feed message once to ``bars``, or to ``quarantine`` if it is invalid.
 
-    Both are split by day of sending. A redelivery is an exact copy, so however late it comes, it
-    can only repeat a message stored under the same hour, and only that hour is searched for it.
+    Both are split by time of sending. A redelivery is an exact copy, so however late it comes, it
+    can only repeat a message stored under the same slot, and only that slot is searched for it. A
+    batch that is repeated after a stop is a redelivery too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = StructType([*FEED, *StructType.fromDDL(_ADDED)])
-        self._bars = Journal(spark, f"{folder}/bars", schema)
-        self._quarantine = Journal(spark, f"{folder}/quarantine", schema)
+    def __init__(self, spark: SparkSession, folder: str, slot_minutes: int = SLOT_MINUTES):
+        super().__init__(spark, folder, slot_minutes)
+        schema = StructType([*FEED, *StructType.fromDDL("bar_time timestamp_ntz, status string")])
+        self._bars, self._quarantine = self.table("bars", schema), self.table("quarantine", schema)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        sent = F.col("sent_at")
-        filing = {"slot": stamp(sent, Period.HOUR), "period": stamp(sent, Period.DAY)}
-        return with_status(feed).withColumns(filing)
+        return self.filed(with_status(feed), "sent_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = Touched(*batch.agg(*Touched.aggregates()).first())
-        if not touched.slots:
+        touched = self._bars.partitions_of(batch)
+        if not touched:
             return
 
-        def land(messages: DataFrame, journal: Journal) -> None:
-            earlier = journal.read(touched).where(F.col("batch") < batch_id).select("message_id")
-            journal.append(messages.distinct().join(earlier, "message_id", "left_anti"), batch_id)
+        def land(messages: DataFrame, table: StoredTable) -> None:
+            earlier = table.read(touched).select("message_id")
+            new = messages.distinct().join(earlier, "message_id", "left_anti")
+            table.append(arranged(new, "slot"))
 
         invalid = F.col("status") == INVALID
         run_together(
@@ -53,8 +50,7 @@ class FeedIngest(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        landed = self._bars.read().unionByName(self._quarantine.read())
-        return landed.select(*FEED.names, "bar_time", "status")
+        return self._bars.read().unionByName(self._quarantine.read()).drop("slot")
 
 
 def append_new_files(

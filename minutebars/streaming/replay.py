@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from minutebars.functions.clock import bar_time
 from minutebars.sources import files
 from minutebars.sources.archive import restore_files
 from minutebars.sources.scratch import scratch_folder
@@ -50,11 +51,23 @@ def recorded_rows(rows: DataFrame, arrival: Column, installments: int = INSTALLM
     return _recording(spark, waiting, lambda inbox: stream_table(spark, inbox, rows.schema))
 
 
+def _minutes(moment: Column) -> Column:
+    days = F.unix_date(moment.cast("date")).cast("long")
+    return days * 1440 + F.hour(moment) * 60 + F.minute(moment)
+
+
 def recorded_feed(feed: DataFrame, installments: int = INSTALLMENTS) -> Recording:
     """Feed messages in the order they were sent."""
-    sent = F.col("sent_at")
-    minute = F.unix_date(sent.cast("date")).cast("long") * 1440 + F.hour(sent) * 60 + F.minute(sent)
-    return recorded_rows(feed, minute, installments)
+    return recorded_rows(feed, _minutes(F.col("sent_at")), installments)
+
+
+def recorded_fills(fills: DataFrame, installments: int = INSTALLMENTS) -> Recording:
+    """Fills in the order they were executed, as they carry no time of arrival.
+
+    One in twenty comes a day late, as a broker's reports do, and those without a time come last.
+    """
+    delay = F.when(F.pmod(F.hash("fill_id"), F.lit(20)) == 0, 1440).otherwise(0)
+    return recorded_rows(fills, _minutes(bar_time()) + delay, installments)
 
 
 def recorded_files(raw_lines: DataFrame) -> Recording:

@@ -1,5 +1,7 @@
 """Jobs whose state is one row per ticker."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,6 @@ from minutebars.sources.scratch import materialize
 from minutebars.sources.stored import StoredTable
 from minutebars.streaming.base import StreamJob
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MAX_STATE_PARTITIONS = 64
 
 _QUOTES = "ticker string, message_id long, bar_time timestamp_ntz, closeprice double, volume double"
@@ -23,17 +24,24 @@ class _PerTickerJob(StreamJob):
     """Sizes the state for its few rows, and not like the session's shuffles of whole tables.
 
     Every state partition writes files on every batch, and Spark fixes their number from the shuffle
-    setting that is in force when a query first starts.
+    setting that is in force when a query first starts. The query therefore starts in a session of
+    its own, which leaves the caller's settings alone.
     """
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        own = self.spark.newSession()
+        for name, value in self.spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
         partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS_SETTING, partitions)
+        own.conf.set("spark.sql.shuffle.partitions", partitions)
+
+        view = f"minutebars_{uuid.uuid4().hex}"
+        stream.createGlobalTempView(view)
         try:
-            return super().start(*streams, every=every)
+            shared = own.conf.get("spark.sql.globalTempDatabase")
+            return super().start(own.readStream.table(f"{shared}.{view}"), every=every)
         finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+            self.spark.catalog.dropGlobalTempView(view)
 
 
 class LatestQuotes(_PerTickerJob):

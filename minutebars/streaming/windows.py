@@ -15,18 +15,20 @@ from minutebars.functions.evaluation import with_computed
 from minutebars.functions.measures import traded_value
 from minutebars.operators.corrections import first_messages
 from minutebars.schemas import BAR_KEY
-from minutebars.streaming.base import INVALID, LATE, JournaledJob, Touched, on_time, with_status
-
-
-class _WindowJob(JournaledJob):
-    """Each window is a slot, so a batch replaces exactly the windows it has messages in."""
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        slotted = with_computed(rows, slot=stamp(F.col("window_start"), Period.MINUTE))
-        return slotted.withColumn("period", F.substring("slot", 1, self.period.value))
+from minutebars.sources import files
+from minutebars.sources.stored import StoredTable
+from minutebars.streaming.base import (
+    INVALID,
+    LATE,
+    SLOT_MINUTES,
+    JournaledJob,
+    on_time,
+    replace_slots,
+    with_status,
+)
 
 
-class TenMinuteLiquidity(_WindowJob):
+class TenMinuteLiquidity(JournaledJob):
     """Keeps ``windows``: each ticker's volume and value per ten minutes of bar time.
 
     Only the first on-time message about a bar counts, so a window is final once everything sent
@@ -40,22 +42,22 @@ class TenMinuteLiquidity(_WindowJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("bar_time"), 10).alias("window_start")
         columns = ["message_id", "sent_at", *BAR_KEY, "closeprice", "volume", start]
-        return self._filed(on_time(feed).select(*columns))
+        return self.filed(on_time(feed).select(*columns), "window_start")
 
-    def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
         windows = (
-            first_messages(history.drop("slot", "period"))
-            .groupBy("ticker", "window_start")
+            first_messages(journal.read(touched))
+            .groupBy("ticker", "window_start", "slot")
             .agg(
                 F.count("*").alias("bars"),
                 F.sum("volume").alias("volume"),
                 F.sum(traded_value()).alias("traded_value"),
             )
         )
-        self.replace_slots(touched, self._filed(windows))
+        replace_slots(self.output, touched, windows)
 
 
-class FeedAlarms(_WindowJob):
+class FeedAlarms(JournaledJob):
     """Keeps ``alarms``: the feed's health per five minutes of sending time.
 
     A window is ``degraded`` if more than a tenth of its messages are invalid or late. It is
@@ -68,53 +70,53 @@ class FeedAlarms(_WindowJob):
     minutes = 5
 
     def __init__(
-        self, spark: SparkSession, folder: str, trading_days: DataFrame, period: Period = Period.DAY
+        self,
+        spark: SparkSession,
+        folder: str,
+        trading_days: DataFrame,
+        slot_minutes: int = SLOT_MINUTES,
     ):
-        super().__init__(spark, folder, period)
+        super().__init__(spark, folder, slot_minutes)
         self._trading_days = trading_days
+        # The first and the last window with messages so far.
+        self._span_note = f"{folder}/_SPAN"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         start = window_start(F.col("sent_at"), self.minutes).alias("window_start")
-        return self._filed(with_status(feed).select("message_id", "status", start))
+        return self.filed(with_status(feed).select("message_id", "status", start), "window_start")
+
+    def update(self, journal: StoredTable, touched: list[str]) -> None:
+        known = (files.read_note(self.spark, self._span_note) or "").split()
+        ends = (stamp(end("window_start"), Period.MINUTE) for end in (F.min, F.max))
+        reached = [*known, *journal.read([touched[0], touched[-1]]).agg(*ends).first()]
+        span = min(reached), max(reached)
+        expected = self._session_windows().where(F.col("stamp").between(*span))
+        newly_expected = expected.where(~F.col("stamp").between(*known)) if known else expected
+        slots = sorted({*touched, *self.output.partitions_of(newly_expected)})
 
-    def update(self, history: DataFrame, arrivals: DataFrame, touched: Touched) -> None:
-        recounted = (
-            history.select("window_start", "status", "message_id")
-            .distinct()
-            .groupBy("window_start")
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(F.col("status") == INVALID).alias("invalid"),
-                F.count_if(F.col("status") == LATE).alias("late"),
-            )
-        )
-        self.output.recover()
-        silent = self._newly_silent(touched)
         messages = F.col("messages")
         alarm = F.when(messages == 0, "silent").when(
             10 * (F.col("invalid") + F.col("late")) > messages, "degraded"
         )
         windows = (
-            recounted.unionByName(silent.select("window_start"), allowMissingColumns=True)
-            .fillna(0)
-            .withColumn("alarm", alarm)
+            journal.read(slots)
+            .distinct()
+            .unionByName(expected.where(F.col("slot").isin(slots)), allowMissingColumns=True)
+            .groupBy("window_start", "slot")
+            .agg(
+                F.count("status").alias("messages"),
+                F.count_if(F.col("status") == INVALID).alias("invalid"),
+                F.count_if(F.col("status") == LATE).alias("late"),
+            )
         )
-        periods = {*touched.periods, *self.output.partitions_of(silent)}
-        self.replace_slots(touched._replace(periods=list(periods)), self._filed(windows))
-
-    def _newly_silent(self, touched: Touched) -> DataFrame:
-        """The empty session windows that the batch brings within the span of the feed."""
-        slot = F.col("slot")
-        known = [end for end in self.output.read().agg(F.min(slot), F.max(slot)).first() if end]
-        in_span = slot.between(min(touched.slots + known), max(touched.slots + known))
-        was_in_span = slot.between(*known) if known else F.lit(False)
-        return self._session_windows().where(in_span & ~was_in_span & ~touched.has_slot())
+        replace_slots(self.output, slots, windows.withColumn("alarm", alarm))
+        files.write_note(self.spark, self._span_note, " ".join(span))
 
     def _session_windows(self) -> DataFrame:
         opens, closes = minute_of_day("first_minute"), minute_of_day("last_minute")
         starts = F.sequence(floor_to(opens, self.minutes), closes, F.lit(self.minutes))
-        return self._filed(
-            self._trading_days.withColumn("minute", F.explode(starts))
-            .where(F.col("minute") >= opens)
-            .select(at_minute(F.col("minute")).alias("window_start"))
-        )
+        minutes = self._trading_days.withColumn("minute", F.explode(starts))
+        in_session = minutes.where(F.col("minute") >= opens)
+        windows = with_computed(in_session, window_start=at_minute(F.col("minute")))
+        stamped = with_computed(windows, stamp=stamp(F.col("window_start"), Period.MINUTE))
+        return self.filed(stamped.select("window_start", "stamp"), "window_start")

@@ -1,13 +1,14 @@
 """The streaming jobs under the worst delivery: any order, redeliveries far apart, and stops."""
 
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from minutebars.functions.clock import Period
 from minutebars.plans import streams
-from minutebars.schemas import CALENDAR, FEED
+from minutebars.schemas import CALENDAR, FEED, FILLS
 from minutebars.sources.tables import load_table
 from minutebars.sources.text import stream_bars
 from minutebars.streaming.base import stream_table
@@ -16,7 +17,17 @@ from minutebars.streaming.fills import FillSlippage
 from minutebars.streaming.ingest import FeedIngest, append_new_files
 from minutebars.streaming.tickers import FileLiquidity, LatestQuotes
 from minutebars.streaming.windows import FeedAlarms, TenMinuteLiquidity
-from tests.support import assert_matches_sql, bar, column, frame, minute, rows_of, snapshot, stop
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bar,
+    column,
+    frame,
+    minute,
+    rows_of,
+    snapshot,
+    stop,
+)
 
 OPEN = datetime(2015, 7, 1, 9, 16)
 
@@ -59,16 +70,62 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(
 
 
 def feed_batches(job, *batches):
-    """Apply batches of (minute sent, minute of the bar, close), yielding the result after each."""
+    """Apply batches of (minute sent, minute of the bar, close), yielding the result after each.
+
+    A job that takes fills gets one at the time of each bar.
+    """
     for batch_id, batch in enumerate(batches):
         messages = [
-            (batch_id * 100 + n, OPEN + timedelta(minutes=sent), *bar(close, time=minute(at)))
-            for n, (sent, at, close) in enumerate(batch)
+            (sent * 1000 + at, OPEN + timedelta(minutes=sent), *bar(close, time=minute(at)))
+            for sent, at, close in batch
         ]
-        job.apply(job.prepare(frame(job.spark, messages, FEED)), batch_id)
+        fills = [(at, 1, 1, "AAA", "20150701", minute(at), "buy", 1, 9, 9) for _, at, _ in batch]
+        inputs = [frame(job.spark, fills, FILLS)] if isinstance(job, FillSlippage) else []
+        job.apply(job.prepare(*inputs, frame(job.spark, messages, FEED)), batch_id)
         yield job.result()
 
 
+@pytest.mark.parametrize("kind", [DailyRange, CrossoverAlerts, TenMinuteLiquidity, FillSlippage])
+def test_a_small_batch_neither_reads_nor_rewrites_earlier_slots(spark, tmp_path, kind):
+    history = [(at, at, 10 + at * 7 % 5) for at in [*range(44), 50, 70]]
+    latest = [(71, 71, 1), (80, 80, 99)]
+    (at_once,) = feed_batches(kind(spark, str(tmp_path / "at-once")), history + latest)
+    folder = tmp_path / "in-steps"
+    results = feed_batches(kind(spark, str(folder)), history, latest)
+    next(results)
+
+    def earlier(tables: str) -> list:
+        slots = sorted(folder.glob(f"{tables}/slot=20150701????"))
+        return [slot for slot in slots if slot.name[-4:] < "1020"]
+
+    for path in (path for slot in earlier("journal") for path in slot.glob("part-*")):
+        path.write_text("corrupted for the test, so that reading this slot fails")
+    before = list(map(snapshot, earlier("*")))
+    assert_same_rows(next(results), rows_of(at_once))
+    assert len(before) > 6 and list(map(snapshot, earlier("*"))) == before
+
+
+def test_a_folder_keeps_its_length_of_slot(spark, tmp_path):
+    DailyRange(spark, str(tmp_path), slot_minutes=60)
+    with pytest.raises(ValueError, match="slots of 60 minutes"):
+        DailyRange(spark, str(tmp_path))
+
+
+def backdate(*paths):
+    for path in paths:
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_feed_files_count_however_old_and_the_session_is_left_alone(spark, tmp_path, monkeypatch):
+    job, inbox = LatestQuotes(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    monkeypatch.setattr(spark.conf, "set", stop)
+    for ticker in ("NEW", "OLD"):
+        frame(spark, [(1, OPEN, *bar(5, ticker))], FEED).write.parquet(str(inbox / ticker))
+        backdate(*inbox.glob("OLD/*"))
+        quotes = job.run(stream_table(spark, str(inbox), FEED))
+    assert sorted(column(quotes, "ticker")) == ["NEW", "OLD"]
+
+
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     job = CrossoverAlerts(spark, str(tmp_path))
     results = feed_batches(job, [(0, 0, 10), (1, 1, 12), (2, 2, 5)], [], [(3, 2, 15)])
@@ -76,7 +133,7 @@ def test_a_correction_withdraws_an_alert(spark, tmp_path):
 
 
 def test_a_correction_lowers_the_high(spark, tmp_path):
-    job = DailyRange(spark, str(tmp_path), Period.MONTH)
+    job = DailyRange(spark, str(tmp_path))
     results = feed_batches(job, [(0, 0, 10), (1, 1, 99)], [(500, 1, 11)], [(2, 1, 77)])
     assert [column(result, "day_high") for result in results] == [[99], [11], [11]]
 
@@ -92,7 +149,7 @@ def test_silence_is_reported_and_ended_by_a_delayed_batch(spark, tmp_path):
     ]
 
 
-def test_each_landed_file_is_read_once(spark, raw_folder, tmp_path):
+def test_each_landed_file_is_read_once_however_old(spark, raw_folder, tmp_path):
     job, table = FileLiquidity(spark, str(tmp_path / "job")), str(tmp_path / "table")
 
     def catch_up():
@@ -105,4 +162,5 @@ def test_each_landed_file_is_read_once(spark, raw_folder, tmp_path):
     assert catch_up() == (9, 9)
     assert snapshot(tmp_path / "job" / "liquidity") == before
     (raw_folder / "three.csv").write_text("10,AAA\n")
+    backdate(raw_folder / "three.csv")
     assert catch_up() == (10, 10)
