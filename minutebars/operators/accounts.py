@@ -76,10 +76,9 @@ def realized_profit(fills: DataFrame) -> DataFrame:
         to_day().alias("day"),
         (F.col("start") + quantity).alias("end"),
     )
+    booked = _booked_fills(fills.where(is_timed()))
     lots = (
-        OrderedGroups.of(
-            _booked_fills(fills.where(is_timed())), POSITION, ["datetrans", "timetrans", "fill_id"]
-        )
+        OrderedGroups.of(booked, POSITION, ["datetrans", "timetrans", "fill_id"], sized_like=fills)
         .with_total_before(bought=F.when(is_buy, quantity), sold=F.when(~is_buy, quantity))
         .with_columns(start=F.when(is_buy, F.col("bought")).otherwise(F.col("sold")))
         .with_columns(lot=lot)

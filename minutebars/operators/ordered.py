@@ -149,10 +149,15 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        where: Column | None = None,
+        sized_like: DataFrame | None = None,
     ) -> OrderedGroups:
         """Group the rows that meet ``where``. Oversized groups are stored, so pass few columns."""
-        split = split_by_group_size(rows, keys, where)
+        split = split_by_group_size(rows, keys, where, sized_like=sized_like)
         if split.oversized is None:
             return cls(keys, order, split.fitting)
         # Aiming at half the size that fits leaves room for uneven range boundaries.

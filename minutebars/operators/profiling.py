@@ -12,6 +12,7 @@ from minutebars.functions.ordering import (
     leaders_per,
     ranking,
 )
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import day_summary, on_valid_dates
 from minutebars.schemas import BAR_COLUMNS, NUMBER_COLUMNS, TICKER_DAY
 from minutebars.sources.scratch import materialize
@@ -60,7 +61,7 @@ def bars_on_first_days(bars: DataFrame, ranges: DataFrame) -> DataFrame:
     leave the bars unshuffled.
     """
     days = ranges.select("ticker", F.col("first_trade_date").alias("datetrans"))
-    first = bars.join(materialize(days, "first-days"), TICKER_DAY, "left_semi")
+    first = join_skewed(bars, materialize(days, "first-days"), TICKER_DAY, "left_semi")
     return first.select(*TICKER_DAY, "timetrans", *NUMBER_COLUMNS)
 
 

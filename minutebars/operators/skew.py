@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebars.functions.filters import all_of
 from minutebars.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.minutebars.maxGroupRows"
@@ -17,8 +18,8 @@ _GROUP_ROW_BOUNDS = (100_000, 1_000_000)
 # A group at the limit shows this many rows in the size estimate, which is then good to about 5%.
 _SAMPLED_AT_LIMIT = 400
 
-# Up to this many oversized groups are broadcast, at eight bytes each. More are joined by a shuffle.
-_MAX_BROADCAST_GROUPS = 1_000_000
+# Up to this many oversized groups are listed in a filter. More are picked out by a join.
+_MAX_LISTED_GROUPS = 10_000
 
 
 class GroupSplit(NamedTuple):
@@ -37,7 +38,11 @@ def _bounds(spark: SparkSession, in_memory: bool) -> tuple[int, int]:
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], where: Column | None = None, in_memory: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    where: Column | None = None,
+    in_memory: bool = False,
+    sized_like: DataFrame | None = None,
 ) -> GroupSplit:
     """Divide the rows that meet ``where`` into those of groups that fit in one task and the rest.
 
@@ -45,32 +50,47 @@ def split_by_group_size(
     filter. The estimate decides only which way a group is processed: every row is in exactly one
     part. Groups go by a hash of their keys, which treats null like any other value.
 
-    Set ``in_memory`` if a task will hold whole groups without being able to spill them.
+    Set ``in_memory`` if a task will hold whole groups without being able to spill them. If the
+    rows are costly to compute, ``sized_like`` may name cheaper ones with about the same groups.
     """
     spark = rows.sparkSession
     wanted = rows if where is None else rows.where(where)
     low, high = _bounds(spark, in_memory)
     fraction = min(_SAMPLED_AT_LIMIT / low, 1.0)
-    group = F.xxhash64(*keys)
+    group, size = F.xxhash64(*keys), F.col("_rows")
     sizes = (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(group.alias("_group"))
+        (rows if sized_like is None else sized_like)
+        .sample(fraction=fraction, seed=0)
+        .select(F.struct(group.alias("_group"), *keys).alias("_key"))
+        .rollup("_key")
         .agg((F.count("*") / fraction).alias("_rows"))
+        .where(size > low)
     )
-    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    limit = min(max((total or 0) / spark.sparkContext.defaultParallelism, low), high)
-    if not total or largest <= limit:
+    # The rollup's total comes first, and then the largest groups.
+    largest = sizes.orderBy(size.desc(), "_key").take(_MAX_LISTED_GROUPS + 2)
+    share = largest[0]["_rows"] / spark.sparkContext.defaultParallelism if largest else 0
+    limit = min(max(share, low), high)
+    large = [row for row in largest[1:] if row["_rows"] > limit]
+    if not large:
         return GroupSplit(wanted)
 
-    large = materialize(sizes.where(F.col("_rows") > limit), "large-groups")
-    large_groups, large_rows = large.agg(F.count("*"), F.sum("_rows")).first()
-    if large_groups <= _MAX_BROADCAST_GROUPS:
-        large = F.broadcast(large)
-    is_large = group == F.col("_group")
+    if len(large) > _MAX_LISTED_GROUPS:
+        stored = materialize(sizes.dropna().where(size > limit), "large-groups")
+        is_large = group == F.col("_key._group")
+        parts = (wanted.join(stored, is_large, how) for how in ("left_anti", "left_semi"))
+        return GroupSplit(*parts, excess=stored.agg(F.sum(size)).first()[0] / limit)
+
+    def among(name: str, column: Column) -> Column:
+        values = {row["_key"][name] for row in large}
+        listed = column.isin(list(values - {None}))
+        return listed | column.isNull() if None in values else listed
+
+    # The hash decides. The keys' own values let the scan skip files without a large group.
+    is_large, may_be_large = among("_group", group), all_of(among(key, F.col(key)) for key in keys)
     return GroupSplit(
-        fitting=wanted.join(large, is_large, "left_anti"),
-        oversized=wanted.join(large, is_large, "left_semi"),
-        excess=(large_rows or largest) / limit,
+        fitting=wanted.where(~is_large),
+        oversized=wanted.where(may_be_large & is_large),
+        excess=sum(row["_rows"] for row in large) / limit,
     )
 
 

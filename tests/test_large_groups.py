@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from minutebars.operators import skew
 from minutebars.operators.asof import asof_join
 from minutebars.operators.ordered import OrderedGroups
 from minutebars.operators.skew import join_skewed, split_by_group_size
@@ -45,7 +46,9 @@ def test_identical_rows_are_spread_over_segments(spark, max_group_rows):
     assert sorted(column(numbered, "number")) == list(range(8000))
 
 
-def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows):
+@pytest.mark.parametrize("listed", [1, 100])
+def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows, monkeypatch, listed):
+    monkeypatch.setattr(skew, "_MAX_LISTED_GROUPS", listed)
     rows = frame(spark, [("a",)] * 3 + [(None,)] * 4 + [("b",)] * 5, "key string")
     assert split_by_group_size(rows, ["key"]).oversized is None
     max_group_rows(3)
@@ -54,6 +57,14 @@ def test_only_groups_over_the_limit_are_set_apart(spark, max_group_rows):
     assert (split.oversized.count(), split.excess) == (9, 3)
 
 
+def test_the_keys_of_large_groups_reach_the_scan(spark, max_group_rows, tmp_path):
+    frame(spark, [("hot",)] * 9 + [("cold",)], "key string").write.parquet(str(tmp_path / "rows"))
+    max_group_rows(3)
+    split = split_by_group_size(spark.read.parquet(str(tmp_path / "rows")), ["key"])
+    plan = physical_plan(split.oversized)
+    assert "EqualTo(key,hot)" in plan and "Join" not in plan
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_it(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

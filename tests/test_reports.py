@@ -3,7 +3,7 @@
 import pytest
 
 from minutebars.plans.index import all_reports
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 REPORTS = all_reports()
 SPECIFIED = [name for name, report in REPORTS.items() if report.sql]
@@ -17,6 +17,11 @@ SPLITTING = [
     "fills_with_signals",
     "realized_profit",
     "monthly_top_gainers",
+    "dedupe_bars",
+    "time_to_fill",
+    "slippage_by_liquidity",
+    "stream_intraday_crossovers",
+    "stream_fill_slippage",
 ]
 
 
@@ -44,6 +49,13 @@ def test_with_groups_cut_into_segments(spark, messy_market, max_group_rows, name
     check(spark, name, messy_market)
 
 
+@pytest.mark.parametrize("name", ["exponential_moving_average", "forecast_minute_volume"])
+def test_oversized_days_give_the_same_rows(spark, messy_market, max_group_rows, name):
+    whole = rows_of(REPORTS[name].run(spark, messy_market))
+    max_group_rows(20)
+    assert_same_rows(REPORTS[name].run(spark, messy_market), whole)
+
+
 @pytest.mark.parametrize("name", ["intraday_crossovers", "comovement_groups"])
 def test_a_result_outlives_the_executors_that_began_it(spark, messy_market, max_group_rows, name):
     max_group_rows(38)
