@@ -7,6 +7,7 @@ from minutebars.functions.filters import is_timed, positive
 from minutebars.functions.measures import trading_range
 from minutebars.functions.ordering import greatest_first
 from minutebars.schemas import TICKER_DAY
+from minutebars.sources.scratch import materialize
 
 # The times that divide a day into the stretches whose mean prices trace its path.
 _PATH_CUTS = [f"{hour:02}:00:00" for hour in (0, 10, 11, 12, 13, 14, 15, 24)]
@@ -38,23 +39,40 @@ def _day_features(bars: DataFrame, path: list[str]) -> DataFrame:
     )
 
 
-def unusual_ticker_days(bars: DataFrame, min_days: int = 10, threshold: float = 3.5) -> DataFrame:
-    """Every day of a ticker with enough history, ranked by how far it lies from the ticker's norm.
+def unusual_ticker_days(bars: DataFrame, full_days: int = 10, threshold: float = 3.5) -> DataFrame:
+    """Every priced day of every ticker, ranked by how far it lies from the ticker's norm.
 
     The norm of a feature is its median over the ticker's days, and its spread the median distance
     from that; neither is swayed by the odd days being looked for. ``range_z`` and ``volume_z`` are
     signed distances in spreads, and ``path_z`` is the root mean square of those of the hourly
     prices against the day's mean. ``score`` combines the three, ``reason`` names the greatest, and
     ``position`` is 1 for a ticker's oddest day.
+
+    A few days say little about a spread. With fewer than ``full_days``, a ticker's own is blended
+    with the market's usual one in proportion; a ticker's only day scores 0.
     """
     path = [f"path{number}" for number in range(len(_PATH_CUTS) - 1)]
     features = ["range_z", "volume_z", *path]
     history = Window.partitionBy("ticker")
     oddest_first = history.orderBy(*greatest_first("score", "datetrans"))
 
-    def spread(name: str) -> Column:
+    def own_spread(name: str) -> Column:
         return F.greatest(_MAD_TO_SIGMA * F.median(F.abs(name)).over(history), F.lit(_MIN_SPREAD))
 
+    centered = materialize(
+        _day_features(bars, path)
+        .withColumn("days", F.count("*").over(history))
+        .withColumns({name: F.col(name) - F.median(name).over(history) for name in features})
+        .withColumns({f"{name}_spread": own_spread(name) for name in features}),
+        "day-features",
+    )
+    usual = centered.agg(*[F.exp(F.avg(F.log(f"{name}_spread"))).alias(name) for name in features])
+    usual = usual.first()
+
+    def spread(name: str) -> Column:
+        trust = F.least(F.col("days") / full_days, F.lit(1.0))
+        return trust * F.col(f"{name}_spread") + (1 - trust) * (usual[name] or _MIN_SPREAD)
+
     def root_mean_square(names: list[str]) -> Column:
         squares = sum(F.coalesce(F.col(name) ** 2, F.lit(0.0)) for name in names)
         return F.sqrt(squares / sum(F.col(name).isNotNull().cast("int") for name in names))
@@ -64,15 +82,7 @@ def unusual_ticker_days(bars: DataFrame, min_days: int = 10, threshold: float =
         *[F.struct(F.abs(aspects[name]), F.lit(name).alias("name")) for name in aspects]
     )
     return (
-        _day_features(bars, path)
-        .withColumns(
-            {
-                "days": F.count("*").over(history),
-                **{name: F.col(name) - F.median(name).over(history) for name in features},
-            }
-        )
-        .where(F.col("days") >= min_days)
-        .withColumns({name: F.col(name) / spread(name) for name in features})
+        centered.withColumns({name: F.col(name) / spread(name) for name in features})
         .withColumn("path_z", root_mean_square(path))
         .withColumn("score", root_mean_square(list(aspects.values())))
         .select(
@@ -82,6 +92,7 @@ def unusual_ticker_days(bars: DataFrame, min_days: int = 10, threshold: float =
             (F.col("score") >= threshold).alias("needs_review"),
             strongest["name"].alias("reason"),
             *aspects.values(),
+            "days",
             "bars",
             "range_pct",
             "volume",

@@ -5,7 +5,7 @@ This is a screen on past prices. It orders ideas for a broker to review and prom
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.clock import days_between, to_day
@@ -15,23 +15,18 @@ from minutebars.functions.measures import (
     EXIT,
     ORDER_VALUE,
     PROFIT_TARGET_PCT,
-    clamp,
     covers,
     signal_of,
 )
 from minutebars.functions.ordering import greatest_first, leaders_per, ranking
+from minutebars.models.slippage import cost_model
 from minutebars.operators.accounts import POSITION, positions
 from minutebars.operators.baskets import basket_members
-from minutebars.operators.execution import costed_fills
+from minutebars.operators.skew import join_skewed
 from minutebars.operators.summaries import by_date, last_days, priced_days
+from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
 
-# A ticker's own mean cost counts as much as the market's once it has this many fills.
-_PRIOR_FILLS = 20
-
-# Greater costs than this, in basis points, are taken for errors and cut down.
-_MAX_COST = 300.0
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -44,7 +39,9 @@ class Policy:
     # A day-to-day move of this share or more is a split or bad data, and is left out of the gain.
     jump: float = 0.2
     min_span_days: int = 30
-    # A ticker whose last price is older than this, against the market's last, cannot be traded.
+    # A day on which no more than this share of the busiest day's tickers traded is a stray date.
+    quorum: float = 1 / 3
+    # A ticker whose last price is older than this cannot be traded.
     max_idle_days: int = 7
     # An order takes at most this share of the value traded in ten minutes.
     participation: float = 0.1
@@ -53,10 +50,17 @@ class Policy:
     buys_per_client: int = 3
 
 
-def _trends(bars: DataFrame, policy: Policy) -> DataFrame:
+def _last_market_day(days: DataFrame, policy: Policy) -> str:
+    """The last day on which a real share of the tickers traded. The calendar bounds the days."""
+    tickers = dict(days.groupBy("datetrans").count().collect())
+    quorum = policy.quorum * max(tickers.values(), default=0)
+    return max((day for day, count in tickers.items() if count > quorum), default="")
+
+
+def _trends(days: DataFrame, policy: Policy) -> DataFrame:
     """Per ticker: its yearly gain without jumps, and its latest price, signal and liquidity."""
     price, recent = F.col("avg_close"), last_days(policy.window)
-    days = priced_days(bars).select(
+    days = days.select(
         "ticker",
         "datetrans",
         (price / F.lag(price).over(by_date())).alias("growth"),
@@ -78,7 +82,7 @@ def _trends(bars: DataFrame, policy: Policy) -> DataFrame:
         )
         .select(
             "ticker",
-            to_day("last_day").alias("priced_on"),
+            F.col("last_day").alias("datetrans"),
             "latest.*",
             F.when(span >= policy.min_span_days, F.try_divide(36_500 * F.col("gain"), span)).alias(
                 "yearly_pct"
@@ -87,41 +91,44 @@ def _trends(bars: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def ticker_outlook(bars: DataFrame, fills: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ticker that still trades: its trend, expected slippage and whether it is worth buying.
+def _outlook(
+    bars: DataFrame, fills: DataFrame, policy: Policy, as_of: str | None
+) -> tuple[DataFrame, Column]:
+    """Each ticker's trend and whether it is worth buying, and the cost of an order's ``quantity``.
 
-    ``net_yearly_pct`` is the yearly gain less the slippage of buying and of selling once.
+    ``net_yearly_pct`` is the yearly gain less the slippage of buying and selling a usual order.
     """
-    costs = (
-        costed_fills(fills)
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("fills"),
-            F.sum(clamp(F.col("cost_bps"), -_MAX_COST, _MAX_COST)).alias("total_cost"),
-        )
-    )
-    tickers = _trends(bars, policy).join(costs, "ticker", "left").fillna(0, ["fills", "total_cost"])
-    tickers = materialize(tickers, "ticker-outlook")
-    today, usual_cost = tickers.agg(
-        F.max("priced_on"), F.try_divide(F.sum("total_cost"), F.sum("fills"))
-    ).first()
-
-    prior_cost = _PRIOR_FILLS * (usual_cost or 0.0)
-    cost = (F.col("total_cost") + prior_cost) / (F.col("fills") + _PRIOR_FILLS)
+    days = priced_days(bars).select(*TICKER_DAY, "avg_close", "avg_liquidity")
+    days = materialize(days, "day-summary")
+    as_of = as_of or _last_market_day(days, policy)
+    by_then = F.col("datetrans") <= as_of
+    market, fitted = cost_model(fills, bars.where(by_then))
+    cost = F.greatest(fitted, F.lit(0.0))
+
     net = F.col("yearly_pct") - 2 * cost / 100
     attractive = (net > policy.target_pct) & (F.col("signal") == ENTRY)
     liquid = covers(F.col("avg_liquidity"), policy.order_value)
-    return (
-        tickers.where(F.datediff(F.lit(today), "priced_on") <= policy.max_idle_days)
+    usual_order = {
+        "as_of": F.lit(as_of),
+        "target_price": F.col("price"),
+        "quantity": policy.order_value / F.col("price"),
+    }
+    trades = days_between("datetrans", "as_of") <= policy.max_idle_days
+    outlook = (
+        _trends(days.where(by_then), policy)
+        .join(market, TICKER_DAY, "left")
+        .withColumns(usual_order)
         .withColumns(
             {
-                "expected_cost_bps": cost,
+                "priced_on": to_day(),
+                "still_trades": trades,
                 "net_yearly_pct": net,
-                "worth_buying": F.coalesce(attractive & liquid, F.lit(False)),
+                "worth_buying": F.coalesce(trades & attractive & liquid, F.lit(False)),
             }
         )
-        .drop("fills", "total_cost")
+        .drop("quantity")
     )
+    return materialize(outlook, "ticker-outlook"), cost
 
 
 def _interests(fills: DataFrame, baskets: DataFrame, house_picks: list[str]) -> DataFrame:
@@ -144,7 +151,11 @@ def _interests(fills: DataFrame, baskets: DataFrame, house_picks: list[str]) ->
 
 
 def client_trade_recommendations(
-    bars: DataFrame, fills: DataFrame, baskets: DataFrame, policy: Policy = Policy()
+    bars: DataFrame,
+    fills: DataFrame,
+    baskets: DataFrame,
+    policy: Policy = Policy(),
+    as_of: str | None = None,
 ) -> DataFrame:
     """One row per client and ticker with a proposed ``action``, its size and the figures behind it.
 
@@ -152,10 +163,16 @@ def client_trade_recommendations(
       and are liquid. Tickers from the client's own trades and baskets come before the house picks.
     - ``sell``: every holding that is below its average and falls short of the target.
     - ``cover``: every short position whose ticker is above its average.
+    - ``review``: every position, in full, that has no recent price or is too illiquid to close.
 
     No order exceeds the policy's share of the market, so closing a large position takes several.
+    ``expected_cost_bps`` is the slippage of the proposed quantity. Bars and fills after ``as_of``
+    (yyyyMMdd) are ignored. Without it all fills count, and bars up to the last day on which a real
+    share of the tickers traded, so that a mistyped date does not make the market look stale.
     """
-    outlook = ticker_outlook(bars, fills, policy)
+    if as_of:
+        fills = fills.where(~F.coalesce(F.col("datetrans") > as_of, F.lit(False)))
+    outlook, cost = _outlook(bars, fills, policy, as_of)
     best = ranking(
         outlook.where("worth_buying"),
         greatest_first("net_yearly_pct", "ticker"),
@@ -165,18 +182,22 @@ def client_trade_recommendations(
 
     held, signal, price = F.col("held_quantity"), F.col("signal"), F.col("price")
     misses_target = ~F.coalesce(F.col("net_yearly_pct") > policy.target_pct, F.lit(False))
+    should_cover = (held < 0) & (signal == ENTRY)
+    should_sell = (held > 0) & (signal == EXIT) & misses_target
+    bearable = F.floor(policy.participation * 10 * F.coalesce("avg_liquidity", F.lit(0.0)) / price)
     action = (
-        F.when((held < 0) & (signal == ENTRY), "cover")
-        .when((held > 0) & (signal == EXIT) & misses_target, "sell")
+        F.when((held != 0) & ~F.coalesce("still_trades", F.lit(False)), "review")
+        .when((should_cover | should_sell) & (bearable < 1), "review")
+        .when(should_cover, "cover")
+        .when(should_sell, "sell")
         .when(F.col("worth_buying") & (held * price < policy.order_value), "buy")
     )
-    is_buy = F.col("action") == "buy"
+    is_buy, is_order = F.col("action") == "buy", F.col("action") != "review"
     wanted = F.when(is_buy, F.floor(policy.order_value / price) - held).otherwise(F.abs(held))
-    bearable = F.floor(policy.participation * 10 * F.coalesce("avg_liquidity", F.lit(0.0)) / price)
     proposals = (
-        interests.join(outlook, "ticker")
+        join_skewed(interests, outlook, ["ticker"], "left")
         .withColumn("action", action)
-        .withColumn("quantity", F.least(wanted, bearable))
+        .withColumn("quantity", F.least(wanted, F.when(is_order, bearable)))
         .where(present("action") & (F.col("quantity") > 0))
         # Buys compete for the client's few places. Every closing trade is in a contest of its own.
         .withColumn("contest", F.when(~is_buy, F.col("ticker")))
@@ -192,7 +213,7 @@ def client_trade_recommendations(
         "familiar",
         "signal",
         "yearly_pct",
-        "expected_cost_bps",
+        F.when(is_order, cost).alias("expected_cost_bps"),
         "net_yearly_pct",
         "avg_liquidity",
         "priced_on",

@@ -8,6 +8,7 @@ from minutebars.functions.filters import is_dated, positive
 from minutebars.functions.measures import clamp
 from minutebars.models.training import CUTOFF, fit_regression
 from minutebars.operators.execution import costed_fills
+from minutebars.operators.skew import join_skewed
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources.scratch import materialize
 
@@ -49,19 +50,32 @@ def _features() -> list[Column]:
     return [resolution * F.coalesce(term, F.lit(0.0)) for term in terms]
 
 
+def _measured_trades(fills: DataFrame, market: DataFrame) -> DataFrame:
+    trades = join_skewed(costed_fills(fills), market, TICKER_DAY, "left")
+    inputs = ["quantity", "target_price", "log_volume", "width"]
+    return materialize(trades.select("fill_id", "datetrans", "cost_bps", *inputs), "fill-features")
+
+
+def _fit(trades: DataFrame) -> Column:
+    cost = clamp(F.col("cost_bps"), -_MAX_COST, _MAX_COST)
+    return fit_regression(trades, _features(), cost, F.lit(0.0))
+
+
+def cost_model(fills: DataFrame, bars: DataFrame) -> tuple[DataFrame, Column]:
+    """The recent market of each ticker-day, and an order's cost in basis points by all the fills.
+
+    The cost is an expression over that market and an order's ``quantity`` and ``target_price``.
+    """
+    market = materialize(_recent_market(fills.where(is_dated()), bars), "recent-market")
+    return market, _fit(_measured_trades(fills, market))
+
+
 def predict_slippage(fills: DataFrame, bars: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Each measurable fill from the cutoff on, with its cost and the cost that was to be expected.
 
     A prediction uses the fill's order and the bars of earlier days, never a price that was got.
     """
-    market = _recent_market(fills.where(is_dated()), bars)
-    trades = costed_fills(fills).join(market, TICKER_DAY, "left")
-    inputs = ["quantity", "target_price", "log_volume", "width"]
-    columns = ["fill_id", "datetrans", "cost_bps", *inputs]
-    trades = materialize(trades.select(*columns), "fill-features")
-
+    trades = _measured_trades(fills, _recent_market(fills.where(is_dated()), bars))
     is_training = F.col("datetrans") < cutoff
-    cost = clamp(F.col("cost_bps"), -_MAX_COST, _MAX_COST)
-    expected = fit_regression(trades.where(is_training), _features(), cost, F.lit(0.0))
-    scored = trades.where(~is_training)
-    return scored.select("fill_id", "cost_bps", expected.alias("predicted_cost_bps"))
+    expected = _fit(trades.where(is_training)).alias("predicted_cost_bps")
+    return trades.where(~is_training).select("fill_id", "cost_bps", expected)

@@ -178,9 +178,10 @@ def test_planted_odd_days_rank_first_for_the_right_reason(spark):
             volume = pick.uniform(900, 1100) * (40 if number == 10 else 1)
             prices = close, 100 + reach, 100 - reach, close
             rows.append(("1", "AAA", day(number), f"{hour}:00:00", *prices, volume))
-    rows += one_per_day([1, 50, 2], ticker="NEW")
+    rows += one_per_day([1, 50, 2], ticker="NEW") + [bar(5, "ONCE")]
     result = anomalies.unusual_ticker_days(frame(spark, rows))
-    assert result.count() == 40
+    assert result.where(F.col("score").isNotNull()).count() == 44
+    assert rows_of(result.where("ticker = 'ONCE'").select("days", "score")) == [(1, 0)]
     assert_same_rows(
         result.where("needs_review").select("datetrans", "reason", F.col("position") <= 3),
         [(day(10), "volume", True), (day(20), "range", True), (day(30), "path", True)],
@@ -222,6 +223,30 @@ def test_recommendations_follow_trend_liquidity_and_holdings(spark):
     )
 
 
+def test_a_stray_date_changes_no_proposal_and_stale_holdings_are_reported(spark):
+    falling = [200 - n for n in range(60)]
+    bars = [row for name in "ABCD" for row in one_per_day(falling, ticker=name, volume=1e5)]
+    bars += one_per_day(falling[:20], ticker="GONE", volume=1e5)
+    trades = [(1, "GONE", 5), (1, "UNPRICED", 7), *((size, "A", size**4) for size in range(2, 15))]
+    fills = [
+        (at, at, account, ticker, day(9), "10:00:00", "buy", size, 100, 100 + size**0.5 / 999)
+        for at, (account, ticker, size) in enumerate(trades)
+    ]
+
+    def propose(rows, **options):
+        inputs = frame(spark, rows), frame(spark, fills, FILLS), frame(spark, [], BASKETS)
+        return recommendations.client_trade_recommendations(*inputs, **options)
+
+    proposals = propose(bars).collect()
+    assert_same_rows(propose([*bars, bar(9, "B", day(200))]), map(tuple, proposals))
+    reviews = {(row.ticker, row.quantity) for row in proposals if row.action == "review"}
+    assert reviews == {("GONE", 5), ("UNPRICED", 7)}
+    costs = [row.expected_cost_bps for row in sorted(proposals) if row.action == "sell"]
+    assert len(costs) == 13 and costs[-1] > 2 * costs[6] > 4 * costs[2]
+    earlier = propose(bars, as_of=day(19)).where("ticker = 'GONE'")
+    assert rows_of(earlier.select("action", "price")) == [("sell", 181)]
+
+
 @pytest.mark.parametrize("market", ["medium_market", "messy_market"])
 def test_recommendations_keep_to_the_policy(spark, request, market):
     market = request.getfixturevalue(market)
