@@ -5,7 +5,7 @@ Every table made here is external: the files stay where they are and outlive the
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from minutebars.errors import VerificationError
 from minutebars.functions import lines as line_format
 from minutebars.functions.lines import sql_string
+from minutebars.schemas import BAR_COLUMNS
 from minutebars.sources import files
 from minutebars.sources.scratch import scratch_folder
 
@@ -83,21 +84,56 @@ def register_folder(
         spark.catalog.recoverPartitions(table)
 
 
-def register_bars(spark: SparkSession, table: str, path: str, sep: str = ",") -> DataFrame:
-    """Make a folder of raw bar files queryable as ``table``, with named and typed columns.
+def raw_names(start: int, stop: int) -> list[str]:
+    """The names of headerless columns, from position ``start`` up to ``stop``."""
+    return [f"col{position}" for position in range(start, stop)]
 
-    The folder becomes the external table ``<table>_lines``, and ``table`` a view that reads it by
-    the line format. It gives the same rows as ``read_bars``.
-    """
-    lines = f"{table}_lines"
+
+def _register_lines(spark: SparkSession, table: str, path: str) -> None:
     schema = StructType().add("line", "string")
-    register_folder(spark, lines, path, schema, "text", recursiveFileLookup="true")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {table} AS"
-        f" SELECT {', '.join(line_format.bar_columns_of('fields'))}"
-        f" FROM (SELECT {line_format.split_fields('line', sep)} AS fields FROM {lines}"
+    register_folder(spark, f"{table}_lines", path, schema, "text", recursiveFileLookup="true")
+
+
+def _raw_query(table: str, columns: Sequence[str], sep: str = ",") -> str:
+    fields = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(columns))
+    return (
+        f"SELECT {', '.join(fields)}"
+        f" FROM (SELECT {line_format.split_fields('line', sep)} AS fields FROM {table}_lines"
         f" WHERE NOT {line_format.is_blank('line')})"
     )
+
+
+def register_raw(spark: SparkSession, table: str, path: str, width: int) -> None:
+    """Make a folder queryable as ``width`` text columns, or update an earlier registration.
+
+    The folder becomes the external table ``<table>_lines``, and ``table`` a view that splits those.
+    Spark's CSV tables will not do: they hide lines of only tabs, and take ``NaN`` for a number.
+    """
+    query = _raw_query(table, raw_names(0, width))
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(f"{table}_lines")
+        spark.sql(f"ALTER VIEW {table} AS {query}")
+    else:
+        _register_lines(spark, table, path)
+        spark.sql(f"CREATE VIEW {table} AS {query}")
+
+
+def register_bars(
+    spark: SparkSession, table: str, path: str, sep: str = ",", found: Sequence[str] = ()
+) -> DataFrame:
+    """Make a folder of raw bar files queryable as ``table``, with the rows of ``read_bars``.
+
+    It is registered as by ``register_raw``, with the first nine columns named and typed. ``found``
+    are the raw columns that a crawl saw; any that it did not see are still read from the lines that
+    have them. Each column's comment names the raw one it comes from.
+    """
+    raw = [*found, *raw_names(len(found), len(BAR_COLUMNS))]
+    named = (f"{name} COMMENT {sql_string(origin)}" for name, origin in zip(BAR_COLUMNS, raw))
+    _register_lines(spark, table, path)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} ({', '.join(named)}) AS"
+        f" SELECT {', '.join(line_format.bar_columns(raw))} FROM ({_raw_query(table, raw, sep)})"
+    )
     database, name = split_name(spark, table)
     if (database.lower(), name.lower()) not in list_tables(spark, database).collect():
         raise VerificationError(f"{table} is missing from the catalog after its registration")
@@ -105,10 +141,10 @@ def register_bars(spark: SparkSession, table: str, path: str, sep: str = ",") ->
 
 
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
-    """One row per column of a table: its place, type, and rows, filled values and distinct values.
+    """One row per column of a table: what the catalog holds about it, and counts of its values.
 
-    All columns are counted in one scan, as (column, value) pairs that are reduced before the
-    shuffle.
+    ``raw_name`` is the column's comment. All columns are counted in one scan, as (column, value)
+    pairs that are reduced before the shuffle.
     """
     rows = open_table(spark, table)
     slots = {kind: f"value{number}" for number, kind in enumerate(dict(rows.dtypes).values())}
@@ -135,8 +171,8 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
         )
     )
     described = [
-        F.struct(F.lit(position), F.lit(f"col{position}"), F.lit(name), F.lit(kind))
-        for position, (name, kind) in enumerate(rows.dtypes)
+        F.struct(*map(F.lit, (position, column.description, column.name, column.dataType)))
+        for position, column in enumerate(spark.catalog.listColumns(table))
     ]
     columns = spark.range(0, 1, 1, 1).select(
         F.inline(F.array(*described)).alias("position", "raw_name", "name", "type")

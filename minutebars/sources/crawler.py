@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,141 +12,96 @@ from pyspark.sql.types import StructType
 
 from minutebars.schemas import BAR_COLUMNS
 from minutebars.sources import files
-from minutebars.sources.catalog import register_bars, register_folder
+from minutebars.sources.catalog import raw_names, register_bars, register_raw
 from minutebars.sources.stored import StoredTable
 from minutebars.sources.text import read_lines, with_fields
 
 logger = logging.getLogger(__name__)
 
-_REPORT = """crawl_day date, new_files long, new_width int, table_columns int, added_columns int,
-    vanished_columns int, table_rows long, last_column_filled long"""
+# New files are handed to Spark's reader this many at a time.
+FILES_PER_STEP = 10_000
 
+_CRAWLS = """crawl int, crawl_day date, new_files long, new_width int, table_columns int,
+    added_columns int, vanished_columns int, table_rows long, last_column_filled long"""
+_FILES = "name string, crawl string"
 
-class Shape(NamedTuple):
-    """What a crawl found in some files."""
 
-    # The greatest width of any file. A file's width is its most common number of fields.
-    width: int
-    # Lines of nothing but tabs or control characters: rows that a CSV table does not show.
-    invisible_lines: int
+def crawl(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> int:
+    """The greatest width of a folder's files, or of the named entries in it.
 
-
-def crawl(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> Shape:
-    """Measure every line of a folder, or of the named entries in it."""
-    per_width = (
-        with_fields(read_lines(spark, folder, only))
-        .groupBy(
-            F.coalesce(F.col("file_id").cast("string"), "file_path").alias("file"),
-            F.size("fields").alias("width"),
-        )
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.col("line").rlike(r"\A[\x00-\x20]*\z")).alias("invisible"),
-        )
-    )
-    per_file = per_width.groupBy("file").agg(
-        F.max(F.struct("lines", "width"))["width"].alias("width"),
-        F.sum("invisible").alias("invisible"),
-    )
-    width, invisible = per_file.agg(F.max("width"), F.sum("invisible")).first()
-    return Shape(width or 0, invisible or 0)
-
-
-def raw_names(start: int, stop: int) -> list[str]:
-    """The names of headerless columns, from position ``start`` up to ``stop``."""
-    return [f"col{position}" for position in range(start, stop)]
-
-
-def _text_columns(start: int, stop: int) -> str:
-    return ", ".join(f"{name} string" for name in raw_names(start, stop))
+    A file's width is its most common number of fields.
+    """
+    file = F.coalesce(F.col("file_id").cast("string"), "file_path").alias("file")
+    lines = with_fields(read_lines(spark, folder, only))
+    per_width = lines.groupBy(file, F.size("fields").alias("width")).count()
+    usual = F.max(F.struct("count", "width"))["width"].alias("width")
+    return per_width.groupBy("file").agg(usual).agg(F.max("width")).first()[0] or 0
 
 
 def catalog_bars(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """Crawl a folder and register it as typed bars, with a warning unless it has nine columns."""
-    found = raw_names(0, crawl(spark, folder).width)
-    logger.info("naming the columns of %s: %s", folder, dict(zip(found, BAR_COLUMNS)))
+    """Crawl a folder and register its columns as typed bars, with a warning unless it has nine."""
+    found = raw_names(0, crawl(spark, folder))
     if len(found) < len(BAR_COLUMNS):
         logger.warning("%s has no column for %s", folder, BAR_COLUMNS[len(found) :])
     elif len(found) > len(BAR_COLUMNS):
         logger.warning("leaving out the extra columns %s of %s", found[len(BAR_COLUMNS) :], folder)
-    return register_bars(spark, table, folder)
+    return register_bars(spark, table, folder, found=found)
 
 
 class Crawler:
     """Keeps an all-text table, ``col0`` onwards, as wide as the widest file a folder has received.
 
-    Each entry of the folder, a file or a subfolder of parts, is crawled once. The record of crawls
-    lives at ``log_path``.
+    Each entry of the folder, a file or a subfolder of parts, is crawled once. Under ``log_path``,
+    ``files`` has a row for each and ``crawls`` one per crawl. That row completes a crawl.
     """
 
     def __init__(self, spark: SparkSession, table: str, folder: str, log_path: str):
         self._spark, self._table, self._folder = spark, table, folder
-        schema = StructType.fromDDL(f"{_REPORT}, invisible_lines long, entries array<string>")
-        self._log = StoredTable(spark, log_path, schema)
+        self._crawls = StoredTable(spark, f"{log_path}/crawls", StructType.fromDDL(_CRAWLS))
+        self._files = StoredTable(spark, f"{log_path}/files", StructType.fromDDL(_FILES), "crawl")
 
     def history(self) -> DataFrame:
         """One row per crawl that found new files."""
-        return self._log.read().drop("invisible_lines", "entries")
+        return self._crawls.read().drop("crawl")
 
     def refresh(self, crawl_day: date) -> bool:
         """Make new files and columns visible, and say whether there were any.
 
         Columns that the new files lack are logged and kept.
         """
-        earlier = self._log.read().select("entries", "table_columns", "invisible_lines").collect()
-        known_columns = max((row.table_columns for row in earlier), default=0)
-        seen = {entry for row in earlier for entry in row.entries}
-        new = [entry for entry in files.entries(self._spark, self._folder) if entry not in seen]
-        if not new:
-            self._widen(known_columns)
+        so_far = F.count("*"), F.coalesce(F.max("table_columns"), F.lit(0))
+        done, known_columns = self._crawls.read().agg(*so_far).first()
+        names = pa.array(files.entries(self._spark, self._folder), pa.string())
+        crawled = self._files.read(list(map(str, range(done))))
+        new = self._spark.createDataFrame(pa.table({"name": names})).join(crawled, "name", "anti")
+
+        new_files = width = 0
+        for step in batched(new.coalesce(1).toLocalIterator(), FILES_PER_STEP):
+            new_files += len(step)
+            width = max(width, crawl(self._spark, self._folder, [row.name for row in step]))
+        columns = max(known_columns, width)
+        if columns:
+            register_raw(self._spark, self._table, self._folder, columns)
+        if not new_files:
             return False
 
-        shape = crawl(self._spark, self._folder, new)
-        columns = self._widen(max(known_columns, shape.width))
-        if shape.width < columns:
-            logger.warning("new files of %s lack %s", self._table, raw_names(shape.width, columns))
-        rows, filled = self._count(columns)
-        invisible = shape.invisible_lines + sum(row.invisible_lines for row in earlier)
-        self._record(
-            crawl_day=crawl_day,
-            new_files=len(new),
-            new_width=shape.width,
-            table_columns=columns,
-            added_columns=columns - known_columns,
-            vanished_columns=columns - shape.width,
-            table_rows=rows + invisible,
-            last_column_filled=filled + (invisible if columns == 1 else 0),
-            invisible_lines=shape.invisible_lines,
-            entries=new,
-        )
+        if width < columns:
+            logger.warning("new files of %s lack %s", self._table, raw_names(width, columns))
+        self._files.overwrite(new.withColumn("crawl", F.lit(str(done))), [str(done)])
+        changes = columns - known_columns, columns - width
+        self._record(done, crawl_day, new_files, width, columns, *changes, *self._count(columns))
         return True
 
-    def _widen(self, width: int) -> int:
-        """Give the catalog table at least ``width`` columns, and return how many it then has."""
-        if not self._spark.catalog.tableExists(self._table):
-            if width:
-                schema = StructType.fromDDL(_text_columns(0, width))
-                # No line holds a line feed, so making that the quote character turns quoting off.
-                options = {"quote": "\n", "recursiveFileLookup": "true"}
-                register_folder(self._spark, self._table, self._folder, schema, "csv", **options)
-            return width
-        present = len(self._spark.table(self._table).columns)
-        if present < width:
-            added = _text_columns(present, width)
-            self._spark.sql(f"ALTER TABLE {self._table} ADD COLUMNS ({added})")
-        return max(present, width)
-
     def _count(self, columns: int) -> tuple[int, int]:
         """The table's rows, and those with a value in its last column."""
         if not columns:
             return 0, 0
-        self._spark.catalog.refreshTable(self._table)
         table = self._spark.table(self._table)
         return tuple(table.agg(F.count("*"), F.count(table.columns[-1])).first())
 
-    def _record(self, **figures) -> None:
-        row = self._spark.createDataFrame(pa.Table.from_pylist([figures]), self._log.schema)
-        row.write.mode("append").parquet(self._log.path)
+    def _record(self, *figures) -> None:
+        row = pa.table([[figure] for figure in figures], names=self._crawls.schema.names)
+        self._crawls.append(self._spark.createDataFrame(row, self._crawls.schema))
 
 
 def refresh_bars(spark: SparkSession, table: str, folder: str, log_path: str) -> DataFrame:

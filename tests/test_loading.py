@@ -10,7 +10,7 @@ from minutebars.operators import gains, ranges
 from minutebars.schemas import BARS
 from minutebars.sources import bulk, catalog, crawler, discovery, text
 from minutebars.sources.stored import StoredTable
-from tests.support import assert_same_rows, column, frame, rows_of, snapshot
+from tests.support import Stop, assert_same_rows, column, frame, rows_of, snapshot, stop
 
 
 @pytest.fixture
@@ -114,7 +114,7 @@ def test_a_crawled_table_grows_and_never_shrinks(spark, tmp_path, database, capl
     assert "lack ['col1', 'col2']" in caplog.text
 
     before = snapshot(log)
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
     history = crawler.refresh_bars(spark, table, str(folder), str(log))
     assert snapshot(log) == before
     assert rows_of(history.orderBy("crawl_day").drop("crawl_day", "new_files")) == [
@@ -123,7 +123,21 @@ def test_a_crawled_table_grows_and_never_shrinks(spark, tmp_path, database, capl
         (3, 3, 1, 0, 4, 1),
         (1, 3, 0, 2, 5, 1),
     ]
-    assert_same_rows(
-        spark.table(table),
-        [("1", "2", None), ("3", "4", None), ("5", '"6', '7"'), ("8", None, None)],
-    )
+    narrow = [("\t", None, None), ("8", None, None)]
+    wide = [("1", "2", None), ("3", "4", None), ("5", '"6', '7"')]
+    assert_same_rows(spark.table(table), narrow + wide)
+
+
+def test_a_stopped_crawl_is_done_again_in_steps(spark, raw_folder, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(crawler, "FILES_PER_STEP", 1)
+    arguments = spark, f"{database}.raw", str(raw_folder), str(tmp_path / "log")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(crawler.Crawler, "_record", stop)
+        crawler.refresh_bars(*arguments)
+    assert rows_of(crawler.refresh_bars(*arguments).select("new_files", "table_rows")) == [(2, 9)]
+
+
+def test_the_catalog_remembers_the_raw_column_behind_each_typed_one(spark, raw_folder, database):
+    catalog.register_bars(spark, f"{database}.bars", str(raw_folder), found=["first", "second"])
+    described = catalog.describe_columns(spark, f"{database}.bars").orderBy("position")
+    assert column(described, "raw_name")[:3] == ["first", "second", "col2"]
