@@ -1,13 +1,14 @@
 """A stored bars table that takes loads from the feed."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from minutebars.functions.clock import Period, period_of, stamp
-from minutebars.operators.corrections import has_key, split_by_feed
+from minutebars.functions.clock import UNKNOWN_PERIOD, Period, period_of, stamp
+from minutebars.operators.corrections import apply_feed, has_key
 from minutebars.schemas import BAR_COLUMNS, FEED
 from minutebars.session import run_together
 from minutebars.sources.stored import StoredTable, arranged, no_rows
@@ -15,53 +16,74 @@ from minutebars.sources.stored import StoredTable, arranged, no_rows
 _SCHEMA = StructType([*FEED, StructField("period", StringType())])
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", period_of(Period.DAY))
+
+
 class MergedBars:
-    """Bars under ``<folder>/bars``, and the messages that had no full key under ``quarantine``.
+    """Bars with the feed's changes, in three tables under one folder, each split by day.
 
-    A load rewrites only the periods it touches. Loads may be repeated, reordered or rerun after a
-    stop without changing the outcome. ``period`` must stay the same for the life of a folder.
+    A load only appends its new messages: to ``changes``, or to ``quarantine`` if they lack a full
+    key. Reading puts the newest change of each key in place of the stored ``bars``. A load thus
+    costs its own size, however old the days it corrects, and loads may be repeated, reordered or
+    rerun after a stop. ``fold`` moves the changes into the bars when that is worth a rewrite.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = Period.DAY):
-        self._spark, self._period = spark, period
-        self._bars = StoredTable(spark, f"{folder}/bars", _SCHEMA, "period")
-        self._quarantine = StoredTable(spark, f"{folder}/quarantine", _SCHEMA, "period")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._bars, self._changes, self._quarantine = (
+            StoredTable(spark, f"{folder}/{name}", _SCHEMA, "period")
+            for name in ("bars", "changes", "quarantine")
+        )
+        for period in self._bars.partitions():
+            if period != UNKNOWN_PERIOD and not (period.isdigit() and len(period) == Period.DAY):
+                raise ValueError(f"{self._bars.path} is not split by day: it holds {period}")
 
     def bars(self) -> DataFrame:
         """The table, with the ``message_id`` that supplied each row; null for the original rows."""
-        return self._bars.read().select(*BAR_COLUMNS, "message_id")
+        return self._merged().select(*BAR_COLUMNS, "message_id")
 
     def bars_near(self, load: DataFrame) -> DataFrame:
-        """The bars of just the periods that a load touches, for whatever must catch up with it."""
-        return self._bars.read(self._periods_of(load)).select(*BAR_COLUMNS)
+        """The bars of just the days that a load touches, for whatever must catch up with it."""
+        days = self._bars.partitions_of(_by_day(load.where(has_key())))
+        return self._merged(days).select(*BAR_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rejected messages, once each."""
         return self._quarantine.read().drop("period")
 
     def start_from(self, bars: DataFrame) -> None:
-        """Replace the table with a copy of the bars."""
+        """Replace the table with a copy of the bars, without any changes."""
         rows = no_rows(self._spark, FEED).unionByName(bars, allowMissingColumns=True)
-        self._bars.reset(arranged(self._filed(rows), "period"))
+        self._bars.reset(arranged(_by_day(rows), "period"))
+        self._changes.overwrite(no_rows(self._spark, _SCHEMA))
 
     def merge(self, load: DataFrame) -> None:
         """Upsert a load of feed messages."""
-        run_together(self._spark, [partial(self._accept, load), partial(self._reject, load)])
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", period_of(self._period))
+        def add(messages: DataFrame, table: StoredTable) -> None:
+            known = table.read(table.partitions_of(messages)).select("message_id")
+            new = messages.distinct().join(known, "message_id", "left_anti")
+            table.append(arranged(new, "period"))
+
+        accepted = _by_day(load.where(has_key()))
+        rejected = load.where(~has_key()).withColumn("period", stamp(F.col("sent_at"), Period.DAY))
+        writes = [partial(add, accepted, self._changes), partial(add, rejected, self._quarantine)]
+        run_together(self._spark, writes)
+
+    def fold(self) -> None:
+        """Rewrite the days that have changes, so that reading them needs no join.
 
-    def _periods_of(self, load: DataFrame) -> list[str]:
-        return self._bars.partitions_of(self._filed(load.where(has_key())))
+        The table reads the same before and after, and also if this stops halfway.
+        """
+        changes = self._changes.read()
 
-    def _accept(self, load: DataFrame) -> None:
         def change(stored: DataFrame) -> DataFrame:
-            untouched, supplied = split_by_feed(stored, load)
-            return untouched.unionByName(arranged(self._filed(supplied), "period"))
+            return arranged(apply_feed(stored, changes), "period")
 
-        self._bars.rewrite(change, self._periods_of(load))
+        self._bars.rewrite(change, self._changes.partitions())
+        self._changes.overwrite(no_rows(self._spark, _SCHEMA))
 
-    def _reject(self, load: DataFrame) -> None:
-        rows = load.where(~has_key()).withColumn("period", stamp(F.col("sent_at"), self._period))
-        touched = self._quarantine.partitions_of(rows)
-        self._quarantine.upsert(rows.distinct(), ["message_id"], touched)
+    def _merged(self, days: Collection[str] | None = None) -> DataFrame:
+        self._bars.recover()
+        return apply_feed(self._bars.read(days), self._changes.read(days))

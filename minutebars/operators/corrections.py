@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.functions.filters import present
-from minutebars.schemas import BAR_KEY
+from minutebars.operators.skew import join_skewed
+from minutebars.schemas import BAR_KEY, TICKER_DAY
 from minutebars.sources.scratch import materialize
 
 _SENDING_ORDER = ["sent_at", "message_id"]
+_MAX_LISTED_DATES = 10_000
 
 
 def has_key() -> Column:
@@ -33,11 +35,12 @@ def first_messages(messages: DataFrame) -> DataFrame:
     return _one_per_bar(messages, F.min)
 
 
-def split_by_feed(bars: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bars that the feed leaves alone, and the newest message about every bar it names.
+def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """The bars with each key's newest message in place of all rows with that key, or added.
 
-    Bars that carry the ``message_id`` and ``sent_at`` that supplied them compete with the feed, so
-    an older message never replaces a newer one. Messages without a full key are ignored.
+    Rows gain the ``message_id`` and ``sent_at`` that supplied them, null if none did. Bars that
+    already carry those compete with the feed, so an older message never replaces a newer one.
+    Messages without a full key are ignored.
     """
     messages = feed.where(has_key())
     # Most messages are about new days and replace nothing. The keys of the others are usually few
@@ -48,13 +51,17 @@ def split_by_feed(bars: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFram
     if "message_id" in bars.columns:
         applied = bars.where(present("message_id")).join(keys, BAR_KEY, "left_semi")
         messages = messages.unionByName(applied.select(*messages.columns))
-    return bars.join(keys, BAR_KEY, "left_anti"), newest_messages(messages)
+    untouched = bars.join(keys, BAR_KEY, "left_anti")
+    return untouched.unionByName(newest_messages(messages), allowMissingColumns=True)
 
 
-def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bars with each key's newest message in place of all rows with that key, or added.
+def bars_touched_by(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """The bars of the ticker-days that the feed names, set aside in one scan.
 
-    Rows gain the ``message_id`` and ``sent_at`` that supplied them, null if none did.
+    The feed's dates, if they are few enough to list, let the scan skip the other days unread.
     """
-    untouched, supplied = split_by_feed(bars, feed)
-    return untouched.unionByName(supplied, allowMissingColumns=True)
+    days = materialize(feed.where(has_key()).select(*TICKER_DAY).distinct(), "touched-days")
+    dates = days.select("datetrans").distinct().take(_MAX_LISTED_DATES + 1)
+    if len(dates) <= _MAX_LISTED_DATES:
+        bars = bars.where(F.col("datetrans").isin([row.datetrans for row in dates]))
+    return materialize(join_skewed(bars, days, TICKER_DAY, "left_semi"), "touched-bars")

@@ -38,7 +38,7 @@ def closes(table: MergedBars):
 def test_loads_can_come_in_any_order_and_more_than_once(spark, tmp_path):
     table = MergedBars(spark, str(tmp_path))
     table.start_from(frame(spark, one_per_day([1, 2]) * 2))
-    untouched = snapshot(tmp_path / "bars" / f"period={day(1)}")
+    untouched = snapshot(tmp_path / "bars")
     older = [
         message(1, 9, 10, day=day(0)),
         message(2, 9, 30, day="bad"),
@@ -51,24 +51,60 @@ def test_loads_can_come_in_any_order_and_more_than_once(spark, tmp_path):
     repeats = [(day(1), 2.0, None)] * 2
     assert_same_rows(closes(table), [(day(0), None, 4), ("bad", 30.0, 2), *repeats])
     assert column(table.quarantine(), "message_id") == [3]
-    assert snapshot(tmp_path / "bars" / f"period={day(1)}") == untouched
+    assert snapshot(tmp_path / "bars") == untouched
 
 
-def test_a_load_that_stops_while_overwriting_can_be_rerun(spark, tmp_path, monkeypatch):
+def test_a_load_that_stops_halfway_can_be_rerun(spark, tmp_path, monkeypatch):
+    table = MergedBars(spark, str(tmp_path))
+    table.start_from(frame(spark, [bar(1)]))
+    load = frame(spark, [message(1, 9, 10), message(2, 9, 20, transid="2")], FEED)
+    append = StoredTable.append
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StoredTable, "append", lambda to, rows: stop(append(to, rows.limit(1))))
+        table.merge(load)
+    table.merge(load)
+    assert_same_rows(closes(table), [("20150701", 10.0, 1), ("20150701", 20.0, 2)])
+
+
+def test_a_stopped_fold_recovers_without_the_working_space(spark, tmp_path, monkeypatch):
     table = MergedBars(spark, str(tmp_path))
     table.start_from(frame(spark, [bar(1), bar(2, transid="2")]))
-    load = frame(spark, [message(1, 9, 10)], FEED)
+    table.merge(frame(spark, [message(2, 9, 10)], FEED))
     overwrite = StoredTable.overwrite
 
     def lose_the_old_rows(stored, rows, partitions):
         stop(overwrite(stored, rows.limit(0), partitions))
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
+    with monkeypatch.context() as patch, pytest.raises(Stop), scratch.scratch_scope():
         patch.setattr(StoredTable, "overwrite", lose_the_old_rows)
-        table.merge(load)
-    assert table.bars().count() == 0
-    table.merge(load)
-    assert_same_rows(closes(table), [("20150701", 10.0, 1), ("20150701", 2.0, None)])
+        table.fold()
+    assert spark.read.parquet(str(tmp_path / "bars")).count() == 0
+    assert len(list(tmp_path.glob("bars.staged-*"))) == 1
+
+    merged = [("20150701", 10.0, 2), ("20150701", 2.0, None)]
+    assert_same_rows(closes(table), merged)
+    table.fold()
+    assert not list((tmp_path / "changes").glob("period=*"))
+    assert len(list(tmp_path.glob("bars.staged-*"))) == 1
+    table.merge(frame(spark, [message(1, 8, 77)], FEED))
+    assert_same_rows(closes(table), merged)
+
+
+def test_bars_in_another_layout_are_refused(spark, tmp_path):
+    (tmp_path / "bars" / "period=201507").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not split by day"):
+        MergedBars(spark, str(tmp_path))
+
+
+def test_a_stop_while_a_note_is_written_keeps_the_old_one(spark, tmp_path, monkeypatch):
+    note, write = str(tmp_path / "LATEST"), files._write
+    files.write_note(spark, note, "old")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "_write", lambda session, path, text: stop(write(session, path, b"")))
+        files.write_note(spark, note, "new")
+    assert files.read_note(spark, note) == "old"
+    files.write_note(spark, note, "new")
+    assert files.read_note(spark, note) == "new"
 
 
 def test_a_summary_update_touches_only_dependent_days(spark, tmp_path):
