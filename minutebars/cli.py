@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebars.jobs import (
     basket_analysis,
     chart_publishing,
+    chosen_tickers,
     liquidity_ranking,
+    portfolio_backtest,
+    regular_minutes,
     ticker_analysis,
     validation,
 )
 from minutebars.jobs.daily_summary import DailySummary
 from minutebars.jobs.feed_merge import MergedBars
+from minutebars.operators.gains import PERIOD_END, PERIOD_START
 from minutebars.plans.index import all_reports
-from minutebars.schemas import BAR_COLUMNS, CALENDAR, FEED, FILLS
+from minutebars.schemas import BAR_COLUMNS, BASKETS, CALENDAR, CORPORATE_ACTIONS, FEED, FILLS
 from minutebars.session import build_session
 from minutebars.sources import bulk, catalog, crawler, discovery, sync, text
 from minutebars.sources.delimited import save_result
+from minutebars.sources.mirror import Mirror
 from minutebars.streaming.base import stream_table
 from minutebars.streaming.days import CrossoverAlerts, DailyRange
 from minutebars.streaming.fills import FillSlippage
@@ -39,7 +44,10 @@ _FEED_JOBS = {
 
 _POSITIONALS = {
     "raw": "folder of headerless comma-delimited bar files",
-    "source": "folder with a Parquet 'listing' and the delivered 'files'",
+    "source": "folder of raw files, or one with a Parquet 'listing' and the delivered 'files'",
+    "copy": "folder for the first copy and the log",
+    "backup": "folder for the second copy",
+    "actions": "catalog name of the table of split notices",
     "data": "folder with the market tables",
     "table": "catalog name of the bars table",
     "ticker": "ticker whose mean volume is reported",
@@ -88,10 +96,17 @@ def _import(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Bring a landing table in step with a source of deliveries."""
+    """Bring a landing folder in step with a source, taking only what is new or changed."""
     return sync.sync_bars(spark, args.source, args.work).ledger()
 
 
+def _mirror(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a plain folder's new and changed files to two targets, and log the bars they changed."""
+    mirror = Mirror(spark, args.copy, args.backup)
+    mirror.sync(args.raw, args.table)
+    return mirror.ledger().orderBy("sync_day", "file_name")
+
+
 def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Make a growing folder's new files and columns visible in an all-text catalog table."""
     return crawler.refresh_bars(spark, args.table, args.raw, args.work)
@@ -112,8 +127,33 @@ def _ticker_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _basket_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Export the deep analysis of the three widest-ranging tickers."""
-    return basket_analysis.run(spark, _bars_table(spark, args), args.output)
+    """Export the deep analysis of some tickers, by default the three widest-ranging."""
+    table = _bars_table(spark, args)
+    return basket_analysis.run(spark, table, args.output, tickers=args.tickers, period=args.period)
+
+
+def _chosen_tickers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export the deep analysis of one list of tickers, or of a whole table of lists."""
+    if args.lists:
+        baskets = spark.read.schema(BASKETS).parquet(args.lists)
+    else:
+        baskets = chosen_tickers.one_choice(spark, args.tickers)
+    table = _bars_table(spark, args)
+    return chosen_tickers.run(spark, table, baskets, args.output, *args.period, args.charted)
+
+
+def _portfolio_backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Test holding each month's liquid top gainers against the yearly profit target."""
+    if args.notices:
+        catalog.register_folder(spark, args.actions, args.notices, CORPORATE_ACTIONS)
+    holdings = portfolio_backtest.run(spark, _bars_table(spark, args), args.actions, args.output)
+    return portfolio_backtest.yearly_profit(holdings)
+
+
+def _regular_minutes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store exactly one row per ticker and session minute, and quarantine unusable bars."""
+    calendar = spark.read.schema(CALENDAR).parquet(args.calendar)
+    return regular_minutes.run(spark, _bars_table(spark, args), calendar, args.output)
 
 
 def _liquidity_ranking(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -135,6 +175,8 @@ def _merge_feed(spark: SparkSession, args: Arguments) -> DataFrame:
         summary.build(table.bars())
     load = spark.read.schema(FEED).parquet(args.load)
     table.merge(load)
+    if args.fold:
+        table.fold()
     return summary.update(table.bars_near(load), load)
 
 
@@ -190,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "raw", "output")
     command(_import, "raw", "output")
     command(_sync, "source", "work")
+    mirror = command(_mirror, "raw", "copy", "backup")
+    mirror.add_argument("--table", default="market.raw_bars", help="catalog name of the copy")
     command(_crawl, "raw", "table", "work")
     command(_tables)
     command(_liquidity_ranking, "raw", "ticker", "output")
@@ -197,13 +241,27 @@ def _parser() -> argparse.ArgumentParser:
     first_look = command(_ticker_analysis, "table", "output")
     first_look.add_argument("--tickers", nargs="+", help="default: all")
     first_look.add_argument("--month", default=ticker_analysis.FOCUS_MONTH, help="as yyyyMM")
-    for sub in (first_look, command(_basket_analysis, "table", "output")):
+    period = {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "only these days, as yyyyMMdd"}
+    basket = command(_basket_analysis, "table", "output")
+    basket.add_argument("--tickers", nargs="+", help="default: the three widest-ranging")
+    basket.add_argument("--period", **period)
+    chosen = command(_chosen_tickers, "table", "output")
+    choice = chosen.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--tickers", nargs="+", help="one list of tickers")
+    choice.add_argument("--lists", metavar="FOLDER", help="Parquet table of baskets")
+    chosen.add_argument("--period", default=(PERIOD_START, PERIOD_END), **period)
+    chosen.add_argument("--charted", metavar="TICKER", help="default: that with the widest day")
+    backtest = command(_portfolio_backtest, "table", "actions", "output")
+    backtest.add_argument("--notices", metavar="FOLDER", help="first register this Parquet table")
+    regular = command(_regular_minutes, "table", "calendar", "output")
+    for sub in (first_look, basket, chosen, backtest, regular):
         origin = sub.add_mutually_exclusive_group()
         origin.add_argument("--raw", metavar="FOLDER", help="first register these raw files")
         origin.add_argument("--imported", metavar="FOLDER", help="first register this import")
     command(_charts, "source", "work", "publish")
     merge = command(_merge_feed, "load", "work")
     merge.add_argument("--start-from", metavar="FOLDER", help="first reset to these Parquet bars")
+    merge.add_argument("--fold", action="store_true", help="then rewrite the changed days")
 
     for sub in (
         command(_stream_feed, "feed", "work", job=list(_FEED_JOBS)),

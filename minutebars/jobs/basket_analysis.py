@@ -1,11 +1,12 @@
 """The deep analysis of the widest-ranging tickers, from catalog table to exported results."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.functions.filters import has_ticker
+from minutebars.functions.filters import has_ticker, within_months
 from minutebars.functions.ordering import greatest_first, leaders
 from minutebars.jobs.exports import export_series, series_folder
 from minutebars.operators.daily import DAY_WINDOWS, average_name, moving_averages
@@ -20,15 +21,26 @@ from minutebars.sources.scratch import materialize
 
 
 def run(
-    spark: SparkSession, table: str, output_folder: str, basket_size: int = BASKET_SIZE
+    spark: SparkSession,
+    table: str,
+    output_folder: str,
+    basket_size: int = BASKET_SIZE,
+    tickers: Sequence[str] | None = None,
+    period: Sequence[str] | None = None,
 ) -> DataFrame:
     """Report on the market, pick the basket, and export its widest days and moving averages.
 
     The bars are scanned once; everything else works on their daily summary. Returns one row per
     basket ticker, with its price change, its share of the exported days and its latest averages.
+    ``tickers`` takes the place of the picked basket, and ``period``, a first and a last day, limits
+    the whole analysis to those days.
     """
-    days = materialize(stored_days(open_table(spark, table)), "day-summary")
-    basket = [row.ticker for row in widest_tickers(days, basket_size).collect()]
+    bars = open_table(spark, table)
+    if period:
+        bars = within_months(bars, *period).where(F.col("datetrans").between(*period))
+    days = materialize(stored_days(bars), "day-summary")
+    gainers = best_gainers(days, *period or ())
+    basket = tickers or [row.ticker for row in widest_tickers(days, basket_size).collect()]
     basket_days = days.where(has_ticker(basket))
     averages = moving_averages(basket_days)
     widest = widest_days(basket_days).select(
@@ -40,7 +52,7 @@ def run(
         [
             partial(export_delimited, widest, f"{output_folder}/top_ranges"),
             partial(save_result, widest_days(days), output_folder, "market_top_ranges"),
-            partial(save_result, best_gainers(days), output_folder, "market_top_gainers"),
+            partial(save_result, gainers, output_folder, "market_top_gainers"),
             *[
                 partial(export_series, averages, window, series_folder(output_folder, window))
                 for window in DAY_WINDOWS
@@ -58,7 +70,7 @@ def run(
         F.count("exported").alias("exported_days"),
         *[F.max_by(name, "datetrans").alias(name) for name in latest],
     )
-    return leaders(overview, greatest_first("max_daily_range", "ticker"), basket_size).select(
+    return leaders(overview, greatest_first("max_daily_range", "ticker"), len(basket)).select(
         "ticker",
         "position",
         "max_daily_range",

@@ -16,7 +16,7 @@ from minutebars.schemas import TICKER_DAY
 from minutebars.session import run_together
 from minutebars.sources.catalog import open_table
 from minutebars.sources.delimited import save_result
-from minutebars.sources.scratch import materialize
+from minutebars.sources.scratch import materialize, scratch_scope
 
 # The month whose range the overview shows.
 FOCUS_MONTH = "201507"
@@ -93,7 +93,9 @@ def run(
     Returns an overview with one row per ticker, taken from the saved results.
     """
     bars = open_table(spark, table).where(has_ticker(tickers))
-    summaries, signals = run_together(spark, [partial(_summaries, bars), partial(_signals, bars)])
-    results = summaries | signals
-    saves = [partial(save_result, rows, results_folder, name) for name, rows in results.items()]
-    return _overview(dict(zip(results, run_together(spark, saves))), month)
+    with scratch_scope():
+        summaries, signals = run_together(spark, [lambda: _summaries(bars), lambda: _signals(bars)])
+        results = summaries | signals
+        saves = [partial(save_result, rows, results_folder, name) for name, rows in results.items()]
+        saved = dict(zip(results, run_together(spark, saves)))
+    return _overview(saved, month)

@@ -36,19 +36,24 @@ def basket_price_change(baskets: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def basket_top_ranges(baskets: DataFrame, bars: DataFrame, limit: int = 10) -> DataFrame:
-    """Each basket's widest days, with the value traded per ten minutes.
+def widest_days_per_basket(baskets: DataFrame, days: DataFrame, limit: int = 10) -> DataFrame:
+    """Each basket's ticker-days with the greatest ``daily_tr``, with their ``position``.
 
     A basket's widest days are among the widest days of its members, so only those are joined.
     """
-    days = stored_days(bars).select(
-        *TICKER_DAY,
-        F.col("daily_range").alias("daily_tr"),
-        (F.col("avg_liquidity") * 10).alias("ten_min_liquidity"),
-    )
     order = greatest_first("daily_tr", *TICKER_DAY)
     candidates = leaders_per(days, ["ticker"], order, limit).drop("position")
     offered = join_skewed(basket_members(baskets), candidates, ["ticker"])
     return leaders_per(offered, ["basket_id"], order, limit).select(
         "basket_id", "position", *days.columns
     )
+
+
+def basket_top_ranges(baskets: DataFrame, bars: DataFrame, limit: int = 10) -> DataFrame:
+    """Each basket's widest days, with the value traded per ten minutes."""
+    days = stored_days(bars).select(
+        *TICKER_DAY,
+        F.col("daily_range").alias("daily_tr"),
+        (F.col("avg_liquidity") * 10).alias("ten_min_liquidity"),
+    )
+    return widest_days_per_basket(baskets, days, limit)

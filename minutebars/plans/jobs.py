@@ -9,26 +9,36 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.functions.clock import Period
-from minutebars.jobs import basket_analysis, chart_publishing, liquidity_ranking, ticker_analysis
+from minutebars.jobs import (
+    basket_analysis,
+    chart_publishing,
+    chosen_tickers,
+    liquidity_ranking,
+    portfolio_backtest,
+    regular_minutes,
+    ticker_analysis,
+)
 from minutebars.jobs.daily_summary import DailySummary
 from minutebars.jobs.feed_merge import MergedBars
-from minutebars.operators.corrections import apply_feed
+from minutebars.operators.corrections import apply_feed, bars_touched_by
+from minutebars.operators.gains import PERIOD_END, PERIOD_START
 from minutebars.plans.sql_parts import (
     BASKET,
     NEWEST_FILES,
     RAW_BARS,
+    SPLITS,
     STORED_DAYS,
+    VALID_DATE,
+    VALID_TIME,
     bar_signals,
     changes,
     day_average,
     signal,
 )
-from minutebars.schemas import BARS
 from minutebars.sources.archive import restore_files, restore_source
 from minutebars.sources.catalog import register_folder, temporary_database
 from minutebars.sources.scratch import output_folder
-from minutebars.sources.tables import load_bars, load_table, table_path
+from minutebars.sources.tables import SCHEMAS, load_bars, load_table, table_path
 
 # The ticker whose volume the liquidity ranking reports beside its lists.
 WATCHED_TICKER = "ZUVQAR"
@@ -36,15 +46,12 @@ WATCHED_TICKER = "ZUVQAR"
 # The feed is merged in two loads; the second holds what was sent from this day on.
 SECOND_LOAD_FROM = "2015-10-15"
 
-# Below this many bars, a partition per day would be a heap of tiny files.
-_BARS_FOR_DAILY_PARTITIONS = 200_000_000
-
 
 @contextmanager
-def _cataloged_bars(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def _cataloged(spark: SparkSession, data_dir: str, name: str = "minute_bars") -> Iterator[str]:
     with temporary_database(spark) as database:
-        table = f"{database}.minute_bars"
-        register_folder(spark, table, table_path(data_dir, "minute_bars"), BARS)
+        table = f"{database}.{name}"
+        register_folder(spark, table, table_path(data_dir, name), SCHEMAS[name])
         yield table
 
 
@@ -52,7 +59,7 @@ def ticker_analysis_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The first-look analysis of every ticker: dates, volumes, ranges, averages and signals."""
-    with _cataloged_bars(spark, data_dir) as table:
+    with _cataloged(spark, data_dir) as table:
         return ticker_analysis.run(spark, table, None, output_folder(spark, output_dir))
 
 
@@ -104,7 +111,7 @@ def basket_analysis_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The deep analysis of the three widest-ranging tickers: change, widest days and averages."""
-    with _cataloged_bars(spark, data_dir) as table:
+    with _cataloged(spark, data_dir) as table:
         return basket_analysis.run(spark, table, output_folder(spark, output_dir))
 
 
@@ -126,6 +133,122 @@ FROM basket JOIN changes USING (ticker) JOIN averages USING (ticker, last_day)
 """
 
 
+def chosen_tickers_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The deep analysis of every client's list of tickers over the standard period."""
+    baskets = load_table(spark, data_dir, "baskets")
+    with _cataloged(spark, data_dir) as table:
+        return chosen_tickers.run(spark, table, baskets, output_folder(spark, output_dir))
+
+
+CHOSEN_TICKERS_JOB_SQL = f"""
+WITH {STORED_DAYS},
+period AS (SELECT * FROM days WHERE datetrans BETWEEN '{PERIOD_START}' AND '{PERIOD_END}'),
+{changes("period")},
+members AS (SELECT basket_id, unnest(list_distinct(tickers)) AS ticker FROM baskets),
+widest AS (
+    SELECT basket_id, ticker, row_number() OVER (
+        PARTITION BY basket_id ORDER BY day_range DESC, ticker, datetrans) AS place
+    FROM members JOIN period USING (ticker) QUALIFY place <= 10),
+shares AS (
+    SELECT basket_id, ticker, count(place) AS exported_days,
+        coalesce(min(place) = 1, false) AS charted
+    FROM members LEFT JOIN widest USING (basket_id, ticker) GROUP BY ALL),
+averages AS (
+    SELECT ticker, datetrans AS last_day, {day_average(10)} AS ma10, {day_average(30)} AS ma30
+    FROM period)
+SELECT basket_id, ticker, first_day AS first_trade_date, last_day AS last_trade_date, pct_increase,
+    exported_days, charted, CASE WHEN charted THEN ma10 END AS ma_10day_close,
+    CASE WHEN charted THEN ma30 END AS ma_30day_close
+FROM shares LEFT JOIN (changes JOIN averages USING (ticker, last_day)) USING (ticker)
+"""
+
+
+def portfolio_backtest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The growth of a portfolio of each month's liquid top gainers that show a buy signal."""
+    with (
+        _cataloged(spark, data_dir) as bars,
+        _cataloged(spark, data_dir, "corporate_actions") as actions,
+    ):
+        return portfolio_backtest.run(spark, bars, actions, output_folder(spark, output_dir))
+
+
+PORTFOLIO_BACKTEST_JOB_SQL = f"""
+WITH {SPLITS},
+traded AS (
+    SELECT *, left(datetrans, 6) AS month FROM minute_bars
+    WHERE ticker IS NOT NULL AND {VALID_DATE} AND closeprice > 0 AND volume > 0),
+days AS (
+    SELECT ticker, month, datetrans, raw / (
+        SELECT coalesce(product(split_ratio), 1) FROM splits
+        WHERE splits.ticker = own.ticker AND ex_date > datetrans) AS price
+    FROM (SELECT ticker, month, datetrans, avg(closeprice) AS raw FROM traded GROUP BY ALL) AS own),
+months AS (
+    SELECT ticker, month, arg_min(price, datetrans) AS opening,
+        arg_max(price, datetrans) AS closing, arg_max(ma, datetrans) AS ma
+    FROM (SELECT *, {day_average(10)} AS ma FROM days) GROUP BY ALL),
+liquid AS (
+    SELECT ticker, month FROM traded GROUP BY ALL HAVING avg(closeprice) * avg(volume) >= 100000),
+picks AS (
+    SELECT ticker, closing AS paid,
+        strftime(try_strptime(month, '%Y%m') + INTERVAL 1 MONTH, '%Y%m') AS held
+    FROM months JOIN liquid USING (ticker, month)
+    WHERE closing - opening > 1e-6 AND closing - ma > 1e-6
+    QUALIFY row_number() OVER (PARTITION BY month ORDER BY closing / opening DESC, ticker) <= 20),
+holdings AS (
+    SELECT held AS month, picks.ticker, coalesce(closing / paid, 1) AS growth
+    FROM picks LEFT JOIN months ON picks.ticker = months.ticker AND held = months.month
+    WHERE held IN (SELECT month FROM months)),
+portfolio AS (
+    SELECT month, avg(growth) AS month_growth,
+        product(avg(growth)) OVER (ORDER BY month) AS total_growth
+    FROM holdings GROUP BY month)
+SELECT * FROM holdings JOIN portfolio USING (month)
+"""
+
+
+def regular_minutes_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each ticker-day of a stored table that has exactly one row per session minute."""
+    calendar = load_table(spark, data_dir, "trading_days")
+    with _cataloged(spark, data_dir) as table:
+        return regular_minutes.run(spark, table, calendar, output_folder(spark, output_dir))
+
+
+REGULAR_MINUTES_JOB_SQL = f"""
+WITH traded AS (
+    SELECT ticker, datetrans, last_minute, left(timetrans, 5) || ':00' AS clock,
+        avg(closeprice) AS own_price, sum(volume) FILTER (volume > 0) AS own_volume
+    FROM (SELECT DISTINCT * FROM minute_bars) JOIN trading_days USING (datetrans)
+    WHERE ticker IS NOT NULL AND closeprice > 0 AND {VALID_TIME}
+        AND clock BETWEEN first_minute AND last_minute
+    GROUP BY ALL),
+spans AS (
+    SELECT ticker, datetrans, last_minute, min(clock) AS first_trade FROM traded GROUP BY ALL),
+grid AS (
+    SELECT ticker, datetrans, clock
+    FROM spans
+    JOIN (SELECT printf('%02d:%02d:00', range // 60, range % 60) AS clock FROM range(1440))
+        ON clock BETWEEN first_trade AND last_minute),
+filled AS (
+    SELECT *, last_value(own_price IGNORE NULLS) OVER (
+        PARTITION BY ticker, datetrans ORDER BY clock) AS price
+    FROM grid LEFT JOIN traded USING (ticker, datetrans, clock)),
+averaged AS (
+    SELECT *, avg(price) OVER (PARTITION BY ticker, datetrans ORDER BY clock ROWS 9 PRECEDING) AS ma
+    FROM filled)
+SELECT ticker, datetrans, count(*) AS minutes, count(*) - count(own_price) AS filled_minutes,
+    avg(price) AS avg_price, avg(coalesce(own_volume, 0)) AS avg_volume_per_min,
+    count(*) FILTER (price - ma > 1e-6) AS entry_minutes,
+    count(*) FILTER (ma - price > 1e-6) AS exit_minutes
+FROM averaged GROUP BY ticker, datetrans
+"""
+
+
 def raw_files_to_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -154,8 +277,7 @@ def merge_feed_into_bars(
 ) -> DataFrame:
     """A stored copy of the bars after the feed's new, late and corrected bars are upserted."""
     bars, feed = load_bars(spark, data_dir), load_table(spark, data_dir, "bar_feed")
-    period = Period.DAY if bars.count() >= _BARS_FOR_DAILY_PARTITIONS else Period.MONTH
-    table = MergedBars(spark, output_folder(spark, output_dir), period)
+    table = MergedBars(spark, output_folder(spark, output_dir))
     table.start_from(bars)
     in_first_load = F.col("sent_at") < F.lit(SECOND_LOAD_FROM).cast("timestamp_ntz")
     table.merge(feed.where(in_first_load))
@@ -183,7 +305,7 @@ def update_daily_summary(
     bars, feed = load_bars(spark, data_dir), load_table(spark, data_dir, "bar_feed")
     summary = DailySummary(spark, f"{output_folder(spark, output_dir)}/daily_summary")
     summary.build(bars)
-    summary.update(apply_feed(bars, feed), feed)
+    summary.update(apply_feed(bars_touched_by(bars, feed), feed), feed)
     return summary.read()
 
 

@@ -15,8 +15,9 @@ from minutebars.plans.sql_parts import (
 )
 from minutebars.schemas import BARS
 from minutebars.sources import bulk, crawler, discovery, text
-from minutebars.sources.archive import deliver_by_day, restore_files
+from minutebars.sources.archive import deliver_by_day, listed_name, overwrite_by_day, restore_files
 from minutebars.sources.catalog import describe_columns, temporary_database
+from minutebars.sources.mirror import Mirror
 from minutebars.sources.scratch import scratch_folder
 from minutebars.sources.sync import Landing
 from minutebars.sources.tables import load_table
@@ -130,6 +131,43 @@ WITH {RAW_BARS}, {NEWEST_FILES} SELECT * FROM newest_files JOIN raw_bars USING (
 """
 
 
+def sync_plain_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's sync of a plain folder copied, and the bars that it added and removed."""
+    listing, lines = (load_table(spark, data_dir, name) for name in ("source_files", "raw_lines"))
+    work = scratch_folder(spark, "mirror")
+    mirror = Mirror(spark, f"{work}/copy", f"{work}/backup")
+    with temporary_database(spark) as database:
+        for day, source in overwrite_by_day(listing, lines):
+            mirror.sync(source, f"{database}.minute_bars", day)
+    return mirror.ledger().withColumn("file_name", listed_name(F.col("file_name")))
+
+
+SYNC_PLAIN_FOLDER_SQL = """
+WITH sizes AS (SELECT file_id, sum(strlen(line) + 1)::BIGINT AS size FROM raw_lines GROUP BY ALL),
+present AS (
+    SELECT sync_day, file_name, file_id, modified_at, coalesce(size, 0) AS file_size
+    FROM (SELECT DISTINCT modified_at::DATE AS sync_day FROM source_files)
+    JOIN source_files ON modified_at::DATE <= sync_day LEFT JOIN sizes USING (file_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY sync_day, file_name ORDER BY modified_at DESC, file_id DESC) = 1),
+compared AS (
+    SELECT sync_day, file_name, file_size, file_id AS own,
+        lag(file_id) OVER (PARTITION BY file_name ORDER BY sync_day) AS earlier
+    FROM present),
+copies AS (
+    SELECT sync_day, file_name, line, count(*) FILTER (file_id = own) AS now,
+        count(*) FILTER (file_id = earlier) AS before
+    FROM compared LEFT JOIN raw_lines ON file_id IN (own, earlier) AND trim(line, ' ') <> ''
+    GROUP BY ALL)
+SELECT sync_day, file_name,
+    CASE WHEN earlier IS NULL THEN 'new' WHEN earlier = own THEN 'unchanged' ELSE 'changed' END
+        AS action,
+    file_size, sum(now)::BIGINT AS bars, sum(greatest(now - before, 0))::BIGINT AS added_bars,
+    sum(greatest(before - now, 0))::BIGINT AS removed_bars
+FROM compared JOIN copies USING (sync_day, file_name) GROUP BY ALL
+"""
+
+
 def catalog_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the delivered files once they are crawled and registered as a table."""
     with temporary_database(spark) as database:

@@ -29,6 +29,13 @@ BASKET = """basket AS (
     WHERE ticker IS NOT NULL AND day_range IS NOT NULL
     GROUP BY ticker ORDER BY max_daily_range DESC, ticker LIMIT 3)"""
 
+SPLITS = f"""splits AS (
+    SELECT ticker, datetrans AS ex_date, split_ratio
+    FROM (SELECT *, ex_date AS datetrans FROM corporate_actions)
+    WHERE {VALID_DATE} AND split_ratio > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, datetrans ORDER BY announced_at DESC, notice_id DESC) = 1)"""
+
 
 def move(start: str, end: str) -> str:
     """The difference of two prices, with noise counted as zero."""

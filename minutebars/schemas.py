@@ -43,6 +43,13 @@ BASKETS = StructType(
 
 CALENDAR = StructType(_fields(StringType(), "datetrans", "first_minute", "last_minute"))
 
+CORPORATE_ACTIONS = StructType(
+    _fields(LongType(), "notice_id")
+    + _fields(TimestampNTZType(), "announced_at")
+    + _fields(StringType(), "ticker", "ex_date")
+    + _fields(DoubleType(), "split_ratio")
+)
+
 RAW_LINES = StructType(_fields(LongType(), "line_id", "file_id") + _fields(StringType(), "line"))
 
 LISTING = StructType(

@@ -4,13 +4,15 @@ from collections.abc import Iterator
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.sources import files
 from minutebars.sources.scratch import scratch_folder
 from minutebars.sources.text import delivery_name
 
+_EMPTY_NAME = "~"
+
 
 def restore_files(raw_lines: DataFrame) -> str:
     """Write one text file per ``file_id`` to a new working folder, and return that folder.
@@ -32,17 +34,53 @@ def deliver_by_day(listing: DataFrame, raw_lines: DataFrame, folder: str) -> Ite
     spark = listing.sparkSession
     files.make_folder(spark, folder)
     waiting = restore_files(raw_lines)
-    restored = set(files.entries(spark, waiting))
-    schedule = sorted(listing.select(F.col("modified_at").cast("date"), "file_id").collect())
-    for day, deliveries in groupby(schedule, key=lambda delivery: delivery[0]):
+    schedule = listing.orderBy("modified_at").select(F.col("modified_at").cast("date"), "file_id")
+    for day, deliveries in groupby(schedule.toLocalIterator(), key=lambda delivery: delivery[0]):
         for name in (delivery_name(delivery.file_id) for delivery in deliveries):
-            if name in restored:
+            if files.exists(spark, f"{waiting}/{name}"):
                 files.move(spark, f"{waiting}/{name}", f"{folder}/{name}")
             else:
                 files.make_empty_file(spark, f"{folder}/{name}/part-00000.txt")
         yield day
 
 
+def plain_name(name: Column) -> Column:
+    """A listed name as that of a file, with anything unsafe or hiding in it percent-encoded."""
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
+    return F.when(name == "", _EMPTY_NAME).otherwise(encoded)
+
+
+def listed_name(name: Column) -> Column:
+    """Undo ``plain_name``."""
+    return F.when(name == _EMPTY_NAME, "").otherwise(F.url_decode(name))
+
+
+def overwrite_by_day(listing: DataFrame, raw_lines: DataFrame) -> Iterator[tuple[date, str]]:
+    """Play the deliveries into a new flat folder, yielding each day and the folder as it then is.
+
+    A delivery overwrites the file of its name and stamps it with its time.
+    """
+    spark = listing.sparkSession
+    folder = scratch_folder(spark, "plain-source")
+    waiting = restore_files(raw_lines.repartition("file_id"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    schedule = listing.orderBy("modified_at", "file_id").select(
+        F.col("modified_at").cast("date"),
+        "file_id",
+        plain_name(F.col("file_name")),
+        F.timestamp_diff("MILLISECOND", epoch, "modified_at"),
+    )
+    for day, deliveries in groupby(schedule.toLocalIterator(), key=lambda delivery: delivery[0]):
+        for _, file_id, name, milliseconds in deliveries:
+            source = f"{waiting}/{delivery_name(file_id)}"
+            if not files.exists(spark, source):
+                files.make_empty_file(spark, f"{source}/part-00000.txt")
+            (part,) = files.entries(spark, source)
+            files.replace_file(spark, f"{source}/{part}", f"{folder}/{name}")
+            files.set_time(spark, f"{folder}/{name}", milliseconds)
+        yield day, folder
+
+
 def restore_source(listing: DataFrame, raw_lines: DataFrame) -> str:
     """Build a complete source folder for ``sync_bars`` in the working space, and return it."""
     source = scratch_folder(listing.sparkSession, "source")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from minutebars.schemas import BARS, LISTING
 from minutebars.sources import files
+from minutebars.sources.mirror import Mirror
 from minutebars.sources.stored import StoredTable
 from minutebars.sources.text import delivery_name, parse_bars, read_lines
 
@@ -88,8 +89,12 @@ class Landing:
         deliveries.drop("name_hash").coalesce(1).write.mode("append").parquet(self._ledger.path)
 
 
-def sync_bars(spark: SparkSession, source: str, dest: str) -> Landing:
-    """Sync a source folder, which holds a Parquet ``listing`` and the delivered ``files``."""
+def sync_bars(spark: SparkSession, source: str, dest: str) -> Landing | Mirror:
+    """Sync a plain folder, or one with a Parquet ``listing`` and the delivered ``files``."""
+    if not files.exists(spark, f"{source}/listing"):
+        mirror = Mirror(spark, dest)
+        mirror.sync(source)
+        return mirror
     landing = Landing(spark, dest)
     landing.sync(spark.read.schema(LISTING).parquet(f"{source}/listing"), f"{source}/files")
     return landing

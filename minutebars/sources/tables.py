@@ -10,6 +10,7 @@ SCHEMAS = {
     "trade_fills": schemas.FILLS,
     "baskets": schemas.BASKETS,
     "trading_days": schemas.CALENDAR,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
     "raw_lines": schemas.RAW_LINES,
     "source_files": schemas.LISTING,
 }

@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _generated_market(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_market() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated_market("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_market() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_market("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -61,6 +61,7 @@ class MessyMarket:
                 (8, "a.csv", datetime(2015, 10, 9, 1)),
                 (9, "early.csv", datetime(2015, 10, 6, 23, 59, 59)),
             ],
+            corporate_actions=self._notices(),
         )
 
     def _mostly(self, usual, odd: list, rate: float = 0.04):
@@ -161,6 +162,21 @@ class MessyMarket:
         lists = [None, [], [None], ["AAA", "AAA", None, "BBB"], ["ZERO", "BLANK", "?"], ODD_TICKERS]
         return [(number, number % 4 or None, None, tickers) for number, tickers in enumerate(lists)]
 
+    def _notices(self) -> list[tuple]:
+        pick = self._random
+        dates = [*(f"{day:%Y%m%d}" for day in self.days[::9]), "20050103", "20150704", "20151201"]
+        notices = [
+            (
+                notice_id * 7 % 61,
+                datetime(2015, 5, pick.randint(1, 3)),
+                self._mostly(pick.choice([*MOST_BARS_PER_DAY, "UNLISTED"]), ODD_TICKERS, 0.1),
+                self._mostly(pick.choice(dates), ODD_DATES, 0.1),
+                self._mostly(pick.choice([0.5, 1.0, 1.02, 1.25, 5.0]), [None, 0.0, -2.0], 0.2),
+            )
+            for notice_id in range(60)
+        ]
+        return self._with_copies(notices)
+
     def _lines(self, bars: list[tuple]) -> list[tuple]:
         widths = {1: 9, 2: 8, 3: 9, 4: 10, 5: 11, 6: 9}
         lines = []

@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 
 from minutebars.cli import main
+from minutebars.jobs.feed_merge import MergedBars
 from minutebars.schemas import FEED
-from tests.support import bar, frame, text_lines
+from tests.markets import write_market
+from tests.support import bar, frame, one_per_day, rows_of, text_lines
 
 
 @pytest.fixture
@@ -82,3 +84,56 @@ def test_a_merged_correction_reaches_the_summary(spark, run, raw_folder, tmp_pat
 
 def test_a_stream_catches_up_and_ends(run, raw_folder, tmp_path):
     assert "|AAA|5|200.0|12.0|2400.0|" in run("stream-files", raw_folder, tmp_path / "work")
+
+
+def test_a_correction_merged_into_the_reports_folder_replaces_its_bar(spark, run, tmp_path):
+    data = write_market(tmp_path, minute_bars=[bar(1), bar(1)])
+    run("report", "merge_feed_into_bars", data, "--save", tmp_path / "saved")
+    frame(spark, [(1, datetime(2015, 10, 7), *bar(50))], FEED).write.parquet(str(tmp_path / "load"))
+    work = tmp_path / "saved" / "merge_feed_into_bars_files"
+    run("merge-feed", tmp_path / "load", work, "--fold")
+    assert rows_of(MergedBars(spark, str(work)).bars()) == [(*bar(50), 1)]
+
+
+def test_tickers_and_days_can_be_chosen(run, raw_folder, tmp_path):
+    choice = "--raw", raw_folder, "--tickers", "BBB", "AAA", "--period", "20150701", "20150702"
+    overview = run("basket-analysis", "cli.raw", tmp_path / "basket", *choice)
+    assert "|AAA|1|5.0|20150701|20150701|" in overview and "ZZZ" not in overview
+
+    output = tmp_path / "chosen"
+    overview = run("chosen-tickers", "cli.raw", output, *choice, "--charted", "BBB")
+    assert "|1|BBB|20150701|20150702|-10.0|2|true|95.0|95.0|" in overview
+    assert text_lines(output / "top_ranges")[0] == "1,1,AAA,20150701,5.0,200.0,15.0"
+    assert [line[:3] for line in text_lines(output / "ma30day")] == ["BBB"] * 2
+    assert "1,BBB,100.0,90.0,-10.0,-10.0" in text_lines(output / "price_changes")
+
+
+def test_a_plain_folder_is_synced_mirrored_and_charted(run, raw_folder, tmp_path):
+    assert "|one.csv|new|" in run("sync", raw_folder, tmp_path / "landing")
+    assert "|two.csv|new|" in run("mirror", raw_folder, tmp_path / "copy", tmp_path / "backup")
+    folders = raw_folder, tmp_path / "work", tmp_path / "published"
+    assert "|BBB|20150702|90.0|95.0|" in run("charts", *folders)
+    (raw_folder / "two.csv").write_text("6,BBB,20150701,09:16:00,7,8,6,7,10\n")
+    charts = run("charts", *folders)
+    assert "|BBB|20150701|7.0|7.0|" in charts and "20150702" not in charts
+
+
+def test_regular_minutes_fill_gaps_and_replace_earlier_outputs(spark, run, raw_folder, tmp_path):
+    write_market(tmp_path, trading_days=[("20150630", "09:16:00", "09:20:00")])
+    calendar, output = tmp_path / "trading_days.parquet", tmp_path / "regular"
+    for _ in range(2):
+        days = run("regular-minutes", "cli.raw", calendar, output, "--raw", raw_folder)
+    assert "|AAA|20150630|5|3|11.6|80.0|4|0|" in days
+    assert spark.read.parquet(str(output / "quarantine")).count() == 7
+
+
+def test_the_backtest_sees_through_a_split(run, tmp_path):
+    prices = [100 * 1.001**number / (2 if number >= 45 else 1) for number in range(90)]
+    lines = [",".join(map(str, row)) for row in one_per_day(prices, volume=1e4)]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "bars.csv").write_text("\n".join(lines))
+    write_market(tmp_path, corporate_actions=[(1, datetime(2015, 1, 1), "AAA", "20150215", 2.0)])
+    sources = "--raw", tmp_path / "raw", "--notices", tmp_path / "corporate_actions.parquet"
+    report = run("portfolio-backtest", "cli.raw", "cli.actions", tmp_path / "results", *sources)
+    assert "|201502|201503|2|1.0607" in report and "|20.0|true|" in report
+    assert text_lines(tmp_path / "results" / "holdings")[0].startswith("month,ticker,growth")

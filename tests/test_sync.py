@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 
 from minutebars.jobs import chart_publishing
 from minutebars.schemas import LISTING
-from minutebars.sources import sync
+from minutebars.sources import delimited, files, sync
+from minutebars.sources.mirror import Mirror
 from minutebars.sources.stored import StoredTable
 from tests.support import Stop, assert_same_rows, column, frame, rows_of, snapshot, stop
 
@@ -109,7 +110,62 @@ def test_a_failed_chart_run_publishes_nothing_and_a_restart_skips_finished_stage
     assert_same_rows(run_without("store_bars", "chart_rows", "publish_result"), release)
 
     deliver(2, "a", 6, [7])
-    with pytest.raises(Stop):
-        run_without("publish_result")
+    before = snapshot(tmp_path / "publish")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(delimited, "verify_copies", stop)
+        run_without()
+    assert snapshot(tmp_path / "publish") == before
     assert_same_rows(chart_publishing.published_charts(spark, publish), release)
     assert column(run_without(), "daily_avg_close") == [7]
+
+
+@pytest.fixture
+def mirrored(spark, tmp_path):
+    """A plain source folder after its first sync, and its mirror."""
+    source = tmp_path / "plain source"
+    source.mkdir()
+    (source / "a [1]+%é.csv").write_bytes(b"1,A\r\n1,A\r\n2,A")
+    (source / "b.csv").write_bytes(b"3,B\n \n")
+    mirror = Mirror(spark, str(tmp_path / "copy"), str(tmp_path / "backup"))
+    assert mirror.sync(str(source), "mirrored.bars") == 2
+    return source, mirror
+
+
+def contents(folder):
+    return {path.name: path.read_bytes() for path in folder.glob("*.csv")}
+
+
+def test_a_mirror_copies_bytes_and_nothing_twice(spark, mirrored, tmp_path):
+    source, mirror = mirrored
+    assert contents(source) == contents(tmp_path / "copy") == contents(tmp_path / "backup")
+    version, before = mirror.version(), snapshot(tmp_path / "backup")
+    (source / "b.csv").unlink()
+    assert mirror.sync(str(source)) == 0
+    assert (mirror.version(), snapshot(tmp_path / "backup")) == (version, before)
+    assert sorted(column(mirror.ledger(), "action")) == ["missing", "new", "new", "unchanged"]
+    assert spark.table("mirrored.bars").count() == 4
+
+
+@pytest.mark.parametrize("step", ["logging", "placing"])
+def test_a_stopped_mirror_resumes_and_counts_each_change_once(
+    spark, mirrored, tmp_path, monkeypatch, step
+):
+    source, mirror = mirrored
+    (source / "a [1]+%é.csv").write_text("1,A\n2,A\n2,A\n2,A\n4,A\n")
+    overwrite, replace_file = StoredTable.overwrite, files.replace_file
+
+    def stop_at_the_backup(session, staged, target):
+        (stop if "backup" in target else replace_file)(session, staged, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        if step == "logging":
+            patch.setattr(StoredTable, "overwrite", lambda *args: stop(overwrite(*args)))
+        patch.setattr(files, "replace_file", stop_at_the_backup)
+        mirror.sync(str(source))
+    assert mirror.version() is None
+
+    mirror.sync(str(source), "mirrored.bars")
+    assert contents(source) == contents(tmp_path / "copy") == contents(tmp_path / "backup")
+    changes = mirror.ledger().where("action = 'changed'")
+    assert rows_of(changes.select("bars", "added_bars", "removed_bars")) == [(5, 3, 1)]
+    assert mirror.version() and spark.table("mirrored.bars").count() == 6
