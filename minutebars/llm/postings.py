@@ -141,5 +141,7 @@ def match_postings(
     def match(table: pa.Table) -> pa.Table:
         return settle(_gather(table))
 
-    dealt = rows.mapInArrow(deal, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    # Where a posting goes depends on its buffer, so a retried task must fill the same buffers.
+    ordered = rows.sortWithinPartitions(owner[0], "text")
+    dealt = ordered.mapInArrow(deal, ", ".join(f"{name} {kind}" for name, kind in types.items()))
     return dealt.groupBy("shard").applyInArrow(match, schema)
