@@ -41,7 +41,7 @@ def _in_sequence(turns: DataFrame, block_turns: int) -> DataFrame:
         ).alias("block"),
         turn.alias("turn"),
         F.col("role").isNull().alias("no_role"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.nvl(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
     order = ["turn", "no_role", "role"]
     across = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
@@ -77,7 +77,9 @@ def _by_role(
 
 def _fault(template: ChatTemplate) -> Column:
     role, roles = F.col("role"), template.roles
-    starts = F.col("state").isNotNull() | role.isin([name for name in roles if roles[name].may_start])
+    starts = role.isin([name for name in roles if roles[name].may_start])
+    # Any known role may follow an unknown one.
+    starts |= F.col("state").isNotNull()
     allowed = _by_role("state", template, lambda last: role.isin(list(last.followed_by)), starts)
     ends = role.isin([name for name in roles if roles[name].may_end])
     return (
@@ -115,7 +117,10 @@ def format_turns(
     ``conv_id`` form one conversation. ``block_turns`` sizes a task and does not change the result.
     """
     return _in_sequence(turns, block_turns).select(
-        "conv_id", "position", _fault(template).alias("fault"), _segments(template).alias("segments")
+        "conv_id",
+        "position",
+        _fault(template).alias("fault"),
+        _segments(template).alias("segments"),
     )
 
 

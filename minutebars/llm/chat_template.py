@@ -49,7 +49,8 @@ class ChatTemplate:
     def controls(self) -> list[str]:
         """The strings that are escaped inside texts."""
         markers = [marker for role in self.roles.values() for marker in role[:2]]
-        return sorted({marker.strip() for marker in (self.opening, *self.other_role, *markers)} - {""})
+        markers += [self.opening, *self.other_role]
+        return sorted({marker.strip() for marker in markers} - {""})
 
     def escape(self, text: Column) -> Column:
         """The text with no control string left in it."""

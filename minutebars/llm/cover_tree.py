@@ -84,9 +84,13 @@ class Node:
     @cached_property
     def branches(self) -> dict[int, "Node"]:
         """The balls that are divided further, by number. The others are leaves."""
+        if self.radius <= _LEAF_RADIUS:
+            return {}
         centers, _, ball = self.level
-        full = np.flatnonzero(np.bincount(ball) > _LEAF_POINTS) if self.radius > _LEAF_RADIUS else []
-        return {at: Node(self.points[ball == at], self.rows[ball == at], centers[at]) for at in full}
+        return {
+            at: Node(self.points[ball == at], self.rows[ball == at], centers[at])
+            for at in np.flatnonzero(np.bincount(ball) > _LEAF_POINTS)
+        }
 
 
 class Block(NamedTuple):

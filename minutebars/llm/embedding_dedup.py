@@ -137,7 +137,8 @@ def _cell_pairs(rows: DataFrame, cosine: float, cell_points: int) -> GroupedData
         pairs = materialize(_descend(pairs, cells, cosine), "cell-pairs")
 
     sides = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-    return reduce(DataFrame.unionByName, settled, points).join(sides, "cell").groupBy("left", "right")
+    placed = reduce(DataFrame.unionByName, settled, points)
+    return placed.join(sides, "cell").groupBy("left", "right")
 
 
 def _blocks(pair: pa.Table, cosine: float) -> Iterator[Block]:
@@ -164,7 +165,7 @@ def _connect(roots: np.ndarray, block: Block) -> None:
 
 
 def threshold_pairs(vectors: DataFrame, cosine: float = 0.98, cell_points: int = 4096) -> DataFrame:
-    """Every link of ``near_duplicate_vectors`` between different vectors, as ``low`` and ``high`` id.
+    """Every link of ``near_duplicate_vectors`` between different vectors, as ``low`` and ``high``.
 
     Equal vectors appear only under their least id. The result can still be quadratic in the size
     of a tight cluster.

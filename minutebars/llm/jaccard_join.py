@@ -40,7 +40,8 @@ def _profiles(texts: DataFrame, width: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, sizes = shingle_sets(batch["text"], width)
-            sums = (sums_by(each, offsets_of(sizes)).view(np.int64) for each in (hashes, mix(hashes)))
+            offsets = offsets_of(sizes)
+            sums = (sums_by(each, offsets).view(np.int64) for each in (hashes, mix(hashes)))
             yield pa.record_batch([batch["doc_id"], sizes, *sums], names=["doc_id", *_SET])
 
     schema = "doc_id long, n_shingles long, sum long, mixed_sum long"
@@ -80,7 +81,8 @@ def _blocks(texts: DataFrame, profiles: DataFrame, width: int, threshold: Fracti
     members = settled.unionByName(join_skewed(waiting, lookup, ["signature"]))
     originals = profiles.where(F.col("doc_id") == F.col("original")).groupBy("doc_id")
     weights = originals.agg((F.max("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-    return materialize(members.select("pivot", "doc_id").distinct().join(weights, "doc_id"), "blocks")
+    blocks = members.select("pivot", "doc_id").distinct().join(weights, "doc_id")
+    return materialize(blocks, "blocks")
 
 
 def _chunk(count: str) -> Column:

@@ -111,7 +111,8 @@ def fit_languages(trusted: DataFrame, names: Sequence[str], n_words: int = 20) -
     text = F.col("text")
     classes = texts.select("lang", F.posexplode(character_counts(text, split_words(text))))
     class_counts = classes.groupBy("lang", "pos").agg(F.sum("col").alias("n")).collect()
-    words = texts.select("lang", F.explode(F.transform(split_words(text), plain_form)).alias("word"))
+    plain = F.transform(split_words(text), plain_form)
+    words = texts.select("lang", F.explode(plain).alias("word"))
     word_totals = dict(words.groupBy("lang").count().collect())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))

@@ -89,15 +89,22 @@ _GNU_FAMILIES = {
     "LGPL": ("Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("Affero General Public License", ("3.0",)),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_VERSION_TWO_TITLES = {"Apache-2.0": "Apache License", "MPL-2.0": "Mozilla Public License"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 
 def _names() -> Iterator[tuple[str, str]]:
     for license_id in ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "ISC", "MIT"):
         yield from ((license_id, name) for name in (license_id, f"{license_id} License"))
-    for license_id, title in (("Apache-2.0", "Apache License"), ("MPL-2.0", "Mozilla Public License")):
-        yield from ((license_id, name) for name in (license_id, f"{title} 2.0", f"{title} Version 2.0"))
+    for license_id, title in _VERSION_TWO_TITLES.items():
+        for name in (license_id, f"{title} 2.0", f"{title} Version 2.0"):
+            yield license_id, name
     for code, (title, versions) in _GNU_FAMILIES.items():
         for version in versions:
             for name in (code, f"GNU {code}", f"GNU {title}"):

@@ -60,7 +60,7 @@ def _canonical_lines(text: Column) -> Column:
     lines = F.concat(F.lit("\n"), F.lower(F.coalesce(text.cast("string"), F.lit(""))))
     material = F.regexp_replace(F.regexp_replace(lines, _IMMATERIAL, "\n"), " & ", " and ")
     spaced = F.regexp_replace(material, r"[^a-z \p{L}\p{N}\n]++|(\n)", " $1 ")
-    standard = F.map_from_arrays(*(F.lit(list(side)) for side in zip(*EQUIVALENT_SPELLINGS.items())))
+    standard = F.create_map(*(F.lit(word) for row in EQUIVALENT_SPELLINGS.items() for word in row))
     words = F.transform(
         F.split(spaced, " "),
         lambda word: F.when(word.isin(*EQUIVALENT_SPELLINGS), standard[word]).otherwise(word),

@@ -2,9 +2,13 @@
 
 Each is a function of ``(spark, data_dir)``. The folder holds ``<name>.parquet`` for ``documents``
 (doc_id, text), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label).
-Reports give digests in place of texts and ids, so that two runs are easy to compare.
+Reports give digests in place of texts and ids, so that two runs are easy to compare. Where plain
+SQL can state a result, a ``*_SQL`` constant does so in DuckDB's dialect, and the tests hold the
+report to it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +22,18 @@ from minutebars.llm.quality_rules import assess_quality
 from minutebars.llm.substring_dedup import remove_repeats
 from minutebars.llm.tokenizer import vocabulary_path
 from minutebars.llm.toxicity import TOXIC_THRESHOLD, fit_toxicity_model, score_toxicity
-from minutebars.llm.words import SPACE_PATTERN
+from minutebars.llm.words import SPACE_PATTERN, WORD_PATTERN
 from minutebars.sources.tables import table_path
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 
+_COMPONENTS = """reached AS (
+    SELECT one, other FROM links
+    UNION SELECT reached.one, links.other FROM reached JOIN links ON reached.other = links.one),
+components AS (SELECT one, min(other) AS component FROM reached GROUP BY one)"""
+
 
 def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder."""
@@ -78,6 +87,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(load(spark, data_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD_PATTERN}') AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS own
+    FROM texts WHERE len(words) > 0),
+shingles AS (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+{_COMPONENTS}
+SELECT doc_id, coalesce(len(own), 0) AS n_shingles, coalesce(component, doc_id) AS component_id
+FROM documents LEFT JOIN sets USING (doc_id) LEFT JOIN components ON one = doc_id
+"""
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of their ids and of the decoded text."""
     vocabulary = vocabulary_path(ENCODING_VOCABULARY)
@@ -102,6 +131,22 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(load(spark, data_dir, "embeddings"))
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x <> 0 FOR x IN embedding])),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM vectors AS a JOIN vectors AS b USING (label)
+    WHERE CASE WHEN len(a.vector) = len(b.vector)
+        THEN list_cosine_similarity(a.vector, b.vector) >= 0.98 END),
+{_COMPONENTS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.one = vec_id AND other <> vec_id) AS n_links,
+    coalesce(component, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN components ON one = vec_id
+"""
+
+
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and notices in every document."""
     return scan_licenses(load(spark, data_dir))
@@ -112,3 +157,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))
     cut = remove_repeats(load(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 20 AS is_whole
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+repeats AS (
+    SELECT *, row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS came_before
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(is_whole AND came_before) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+    FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""

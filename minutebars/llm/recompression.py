@@ -59,7 +59,7 @@ def compress_pairs(symbols: Symbols, level: int) -> Symbols:
 
 
 def rounds_for(window: int) -> int:
-    """The rounds after which a usual context, of 10 * (4/3)^rounds - 9 words, is 3/4 of a window."""
+    """The rounds after which a usual context, 10 * (4/3)^rounds - 9 words, is 3/4 of a window."""
     return min(max(int(log((0.75 * window + 9) / 10, 4 / 3)), 1), 2**_LEVEL_BITS - 1)
 
 

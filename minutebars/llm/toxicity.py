@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.llm.arrays import (
@@ -96,11 +96,11 @@ def find_passages(texts: pa.Array, lexicon: Lexicon) -> Passages:
         scores[known] = np.maximum(scores[known], found)
     toxic = np.flatnonzero(scores)
     rows = np.searchsorted(tokens.offsets, toxic, "right") - 1
-    positions, values = (toxic - tokens.offsets[rows]).tolist(), scores[toxic].tolist()
+    at, values = (toxic - tokens.offsets[rows]).tolist(), scores[toxic].tolist()
     segments = [
         (rows[low], *segment)
         for low, high in pairwise(run_offsets(rows).tolist())
-        for segment in maximal_segments(positions[low:high], values[low:high], lexicon.other_log_odds)
+        for segment in maximal_segments(at[low:high], values[low:high], lexicon.other_log_odds)
     ]
     *places, log_odds = np.array(segments).reshape(-1, 4).T
     return Passages(*(column.astype(np.int64) for column in places), log_odds, tokens.counts)
@@ -131,7 +131,8 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for _ in range(_MIN_HASHES):
                 hashes, least = mix(hashes), np.zeros(len(batch), np.uint64)
                 least[sizes > 0] = np.minimum.reduceat(hashes, offsets_of(sizes)[:-1][sizes > 0])
-                yield batch.drop_columns("text").append_column("least", [*least.view(np.int64)])
+                columns = [batch["doc_id"], batch["label"], least.view(np.int64)]
+                yield pa.record_batch(columns, names=["doc_id", "label", "least"])
 
     texts = id_and_text(docs)
     labelled = texts.join(side_table(binary_labels(labels), "labels"), "doc_id")
@@ -168,7 +169,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
             grouped = pa.concat_tables(tables).group_by(["term", "fold"], use_threads=False)
             yield from grouped.aggregate([("toxic", "sum"), ("clean", "sum")]).to_batches()
 
-    def by_fold(name: str):
+    def by_fold(name: str) -> Column:
         amounts = (
             F.when(F.col("fold") != fold, F.col(f"{name}_sum")).otherwise(0.0)
             for fold in range(_FOLDS + 1)
@@ -206,7 +207,7 @@ def _lexicons(
 
 
 def _unseen_passages(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
-    """Each example's ``label``, ``n_tokens`` and passage ``log_odds`` by the other folds' lexicon."""
+    """Each example's ``label``, ``n_tokens`` and passage ``log_odds`` by the other folds."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -252,7 +253,8 @@ def fit_toxicity_model(
         return pa.array(_weigh(rows, values, np.asarray(n_tokens), rate, significance)[1])
 
     scored = unseen.select(evidence("log_odds", "n_tokens").alias("raw"), "label")
-    return ToxicityModel(lexicons[-1], rate, significance, fit_isotonic(scored, 0.0, _MOST_EVIDENCE))
+    calibration = fit_isotonic(scored, 0.0, _MOST_EVIDENCE)
+    return ToxicityModel(lexicons[-1], rate, significance, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -263,16 +265,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text has none, and the score of any text without a toxic term. Nothing is shuffled.
     """
     fields = ["start", "stop", "log_odds", "p_value"]
+    lexicon, rate, significance, calibration = model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows, start, stop, log_odds, n_tokens = find_passages(batch["text"], model.lexicon)
-            p_values, evidence = _weigh(rows, log_odds, n_tokens, model.chance_rate, model.significance)
-            kept = p_values <= model.significance
+            rows, start, stop, log_odds, n_tokens = find_passages(batch["text"], lexicon)
+            p_values, evidence = _weigh(rows, log_odds, n_tokens, rate, significance)
+            kept = p_values <= significance
             passages = [column[kept] for column in (start, stop, log_odds, p_values)]
             offsets = np.searchsorted(rows[kept], np.arange(len(batch) + 1))
             lists = list_array(pa.StructArray.from_arrays(passages, fields), offsets)
-            columns = [batch["doc_id"], model.calibration.apply(evidence), lists]
+            columns = [batch["doc_id"], calibration.apply(evidence), lists]
             yield pa.record_batch(columns, names=["doc_id", "score", "passages"])
 
     passage = "struct<start: long, stop: long, log_odds: double, p_value: double>"

@@ -69,7 +69,8 @@ def edited(rng: random.Random, original: list[str], edits: int) -> list[str]:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with further columns named like those that the operators make."""
-    return rows.withColumns({name: F.lit("extra") for name in _CLASHING if name not in rows.columns})
+    names = [name for name in _CLASHING if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

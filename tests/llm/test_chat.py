@@ -64,16 +64,15 @@ def test_any_text_and_role_come_back_exactly(spark, template):
     texts = [*ODD_TEXTS, "long " * 100_000]
     texts += ["".join(rng.choices(fragments, k=rng.randrange(8))) for _ in range(600)]
     roles = ["user", "assistant", "system", "[TEXT]\\", None]
-    rows = [
-        (rng.choice([None, 1, 1, 1, 2, 3]), rng.choice([None, *range(-9, 90)]), rng.choice(roles), text)
-        for text in texts
-    ]
+    choices = [None, 1, 1, 1, 2, 3], [None, *range(-9, 90)], roles
+    rows = [(*map(rng.choice, choices), text) for text in texts]
     rows += rows[:9]
     formatted = format_turns(turns(spark, rows), template, block_turns=8)
 
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        conversations[conv_id].append((turn is None, turn or 0, role is None, role or "", text or ""))
+        order = turn is None, turn or 0, role is None
+        conversations[conv_id].append((*order, role or "", text or ""))
     expected = []
     for conv_id, own in conversations.items():
         spoken = [each[-2:] for each in sorted(own)]

@@ -59,7 +59,7 @@ def test_the_distance_is_jensen_shannon(spark):
     middle = [(one + other) / 2 for one, other in zip(found, expected)]
     by_hand = sqrt(entropy(middle) - (entropy(found) + entropy(expected)) / 2)
     cases = [([5, 0], [200, 300]), ([2, 3], [200, 300]), ([10, 0], [0, 1000])]
-    distances = [jensen_shannon_distance(F.lit(counts), F.lit(10), rates) for counts, rates in cases]
+    distances = [jensen_shannon_distance(F.lit(seen), F.lit(10), rates) for seen, rates in cases]
     assert spark.range(1).select(*distances).first() == pytest.approx((by_hand, 0, 1), abs=1e-7)
 
 
@@ -67,7 +67,8 @@ def test_a_fitted_reference_admits_a_new_language(spark):
     rng = random.Random(3)
     cipher = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэ")
     texts = [prose(rng, 500).lower().translate(cipher) for _ in range(12)]
-    trusted = frame(spark, [("xx", text) for text in [*texts[2:], None]], "lang string, text string")
+    rows = [("xx", text) for text in [*texts[2:], None]]
+    trusted = frame(spark, rows, "lang string, text string")
     rules = QualityRules(languages=fit_languages(trusted, ["xx", "absent"]))
     docs = documents(spark, enumerate(texts[:2]))
     assert keep_prose(docs).count() == 0
@@ -107,8 +108,9 @@ def test_the_classifier_is_accurate_on_held_out_texts_despite_wrong_labels(spark
 
 def test_fourier_features_approach_the_gaussian_kernel():
     random_numbers = np.random.default_rng(0)
-    frequencies, phases = random_numbers.normal(size=(3, 20_000)), random_numbers.random(20_000)
-    features = quality_classifier.FourierMap(np.zeros(3), np.ones(3), frequencies, 2 * np.pi * phases)
+    frequencies = random_numbers.normal(size=(3, 20_000))
+    phases = random_numbers.uniform(0, 2 * np.pi, 20_000)
+    features = quality_classifier.FourierMap(np.zeros(3), np.ones(3), frequencies, phases)
     points = random_numbers.normal(size=(5, 3))
     waves = features.apply(points)[:, :-1]
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2)

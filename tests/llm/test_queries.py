@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -26,10 +27,22 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_digests_of_kept_words(spark, small_market, texts):
-    kept = brute_force.kept_words(texts.items())
-    found = queries.repeated_passages(spark, small_market).select("doc_id", "kept_sha256")
-    assert_same_rows(found, [(doc_id, sha256(" ".join(words))) for doc_id, words in kept.items()])
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.near_duplicate_embeddings, queries.NEAR_DUPLICATE_EMBEDDINGS_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
+    ids=["groups", "embeddings", "passages"],
+)
+def test_reports_match_their_sql(spark, medium_market, report, sql):
+    connection = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        connection.register(name, pq.read_table(table_path(medium_market, name)))
+    expected, found = connection.sql(sql), report(spark, medium_market)
+    assert found.columns == expected.columns
+    assert_same_rows(found, expected.fetchall())
 
 
 def test_digests_of_tokens(spark, small_market, texts):
@@ -74,7 +87,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, medium_market, tmp_path
     source = queries.load(spark, medium_market)
     written = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == source.dtypes for stage in written)
-    ruled, scored, distinct, cut = (sorted(rows_of(each.select("doc_id", "text"))) for each in written)
+    ruled, scored, distinct, cut = (sorted(rows_of(each["doc_id", "text"])) for each in written)
 
     assert 0.7 * source.count() < len(ruled) < source.count()
     assert not any(brute_force.base_counts(text)[-1] for _, text in ruled)

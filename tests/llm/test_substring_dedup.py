@@ -19,7 +19,7 @@ SYMBOLS = st.one_of(*(st.lists(st.integers(1, top), max_size=60) for top in (2,
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(SYMBOLS, SYMBOLS, SYMBOLS, SYMBOLS, st.sampled_from([1, 2, 5, 8, 20, 33]))
-def test_equal_windows_have_equal_anchors_in_any_surroundings(before, passage, between, after, width):
+def test_equal_windows_have_equal_anchors_anywhere(before, passage, between, after, width):
     anchors = {}
     for text in (passage, before + passage + between + passage + after):
         found = window_anchors(mix(np.array(text, np.uint64)), width)

@@ -117,13 +117,13 @@ def test_a_plan_places_every_token_and_fills_all_but_one_sequence(lengths, ranks
     assert sorted(placed) == [(doc, at) for doc, size in enumerate(lengths) for at in range(size)]
     gaps = [size - sum(piece.length for piece in window) for size, window in windows]
     assert min(gaps) >= 0 and sum(gap > 0 for gap in gaps) <= 1
-    even = [Counter(rank for rank, _ in step) == dict.fromkeys(range(ranks), 64 // size) for size, step in steps]
-    assert even.count(False) <= 1
+    loads = [(size, Counter(rank for rank, _ in step)) for size, step in steps]
+    assert sum(load != dict.fromkeys(range(ranks), 64 // size) for size, load in loads) <= 1
 
 
 def test_a_long_window_is_filled_with_whole_short_documents():
     steps = list(plan_steps([50, 8, 6, 5, 3], [8, 64], 1))
-    lengths = [(size, [each.length for each in window]) for size, step in steps for _, window in step]
+    lengths = [(size, [each.length for each in own]) for size, step in steps for _, own in step]
     assert lengths == [(64, [50, 8, 6]), (8, [5, 3])]
 
 
