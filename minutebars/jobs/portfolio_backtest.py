@@ -76,7 +76,7 @@ def monthly_holdings(bars: DataFrame, notices: DataFrame, size: int = PORTFOLIO_
 
 
 def yearly_profit(holdings: DataFrame, target_pct: float = PROFIT_TARGET_PCT) -> DataFrame:
-    """One row: the compound profit per year, before costs, from the first to the last held month."""
+    """One row: the compound profit per year, before costs, from the first to last held month."""
     number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 5, 2).cast("int")
     yearly = 100 * (F.pow("total_growth", 12 / F.col("months")) - 1)
     return holdings.agg(
