@@ -14,9 +14,11 @@ from minutebars.llm import queries
 from minutebars.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents
-from tests.llm.test_tokens import ids_of, library
+from tests.llm.test_tokens import ids_of, library, needs_vocabularies
 from tests.support import assert_same_rows, column, rows_of
 
+pytestmark = needs_vocabularies
+
 
 @pytest.fixture(scope="module")
 def texts(spark, small_market) -> dict:

@@ -1,5 +1,6 @@
 """Encoding, decoding and packing against the tokenizers library."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
@@ -18,6 +19,11 @@ from minutebars.llm.tokenizer import ID_TYPE, Encoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, frame, rows_of
 
+needs_vocabularies = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabularies"
+)
+pytestmark = needs_vocabularies
+
 VOCABULARIES = [ENCODING_VOCABULARY, PACKING_VOCABULARY]
 FRAGMENTS = [
     *" \n\t\r.,'sΣéİ7!́\xa0\x1c\x85 ᠎​東😀",
