@@ -12,7 +12,9 @@ from minutebars.session import run_together
 from minutebars.sources.scratch import materialize
 
 _FIGURES = ["avg_close", "avg_volume", "bars_per_day"]
-_TICKERS_PER_TASK = 200_000
+
+# Seeding depends on the partitioning, so that is the same for any number of tickers.
+_PARTITIONS = 8
 
 # A logarithm that varies less than this over the tickers is constant but for rounding.
 _CONSTANT = 1e-12
@@ -46,7 +48,7 @@ def cluster_tickers(bars: DataFrame, segments: int = 4, restarts: int = 4) -> Da
         for value, mean, deviation in zip(logs, means, deviations)
     ]
     points = (
-        tickers.repartition(count // _TICKERS_PER_TASK + 1, "ticker")
+        tickers.repartition(_PARTITIONS, "ticker")
         .sortWithinPartitions("ticker")
         .withColumn("features", array_to_vector(F.array(*place)))
     )

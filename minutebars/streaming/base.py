@@ -100,13 +100,26 @@ def slot_of(moment: Column, minutes: int) -> Column:
     return stamp(window_start(moment, minutes), Period.MINUTE)
 
 
-class SlottedJob(StreamJob):
-    """A job whose tables have a partition per slot of time, of which a batch touches only its own.
+def replace_slots(table: StoredTable, slots: Collection[str], rows: DataFrame) -> None:
+    """Put the rows in place of all that these slots held, in one write."""
+    table.overwrite(arranged(rows, "slot"), slots)
+
+
+class JournaledJob(StreamJob):
+    """A job that journals its input by slot of time and derives each touched slot's result anew.
+
+    Every table has a partition per slot, so the others are neither read nor written. A batch that
+    is repeated after a stop is journaled twice, which is no worse than a redelivery. As results
+    come from the journal alone, a slot that was half replaced is simply written again.
 
     ``slot_minutes`` should be about the time that a batch covers: short for a live feed, longer for
     a replay. It is noted in the folder, and resuming with another value fails.
     """
 
+    # The subfolder of the result table, and its columns in DDL.
+    output_name: str
+    output_columns: str
+
     def __init__(self, spark: SparkSession, folder: str, slot_minutes: int = SLOT_MINUTES):
         if slot_minutes < 1 or slot_minutes % SLOT_MINUTES or _DAY_MINUTES % slot_minutes:
             raise ValueError(f"slot_minutes must be a multiple of {SLOT_MINUTES} and divide a day")
@@ -125,23 +138,6 @@ class SlottedJob(StreamJob):
         """The rows with the ``slot`` of one of their timestamps."""
         return with_computed(rows, slot=slot_of(F.col(moment), self.slot_minutes))
 
-
-def replace_slots(table: StoredTable, slots: Collection[str], rows: DataFrame) -> None:
-    """Put the rows in place of all that these slots held, in one write."""
-    table.overwrite(arranged(rows, "slot"), slots)
-
-
-class JournaledJob(SlottedJob):
-    """A job that journals its input and derives the result of each touched slot anew.
-
-    A batch that is repeated after a stop is journaled twice, which is no worse than a redelivery.
-    As results come from the journal alone, a slot that was half replaced is simply written again.
-    """
-
-    # The subfolder of the result table, and its columns in DDL.
-    output_name: str
-    output_columns: str
-
     @cached_property
     def output(self) -> StoredTable:
         """The table of results by slot."""

@@ -7,38 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from minutebars.functions.clock import Period, stamp
 from minutebars.schemas import FEED
 from minutebars.session import run_together
 from minutebars.sources.stored import StoredTable, arranged
 from minutebars.sources.text import stream_bars
-from minutebars.streaming.base import INVALID, SLOT_MINUTES, SlottedJob, start_query, with_status
+from minutebars.streaming.base import (
+    INVALID,
+    SLOT_MINUTES,
+    StreamJob,
+    slot_of,
+    start_query,
+    with_status,
+)
 
+_ADDED = "bar_time timestamp_ntz, status string, slot string, sent_day string"
 
-class FeedIngest(SlottedJob):
+
+class FeedIngest(StreamJob):
     """Appends each feed message once to ``bars``, or to ``quarantine`` if it is invalid.
 
-    Both are split by time of sending. A redelivery is an exact copy, so however late it comes, it
-    can only repeat a message stored under the same slot, and only that slot is searched for it. A
-    batch that is repeated after a stop is a redelivery too.
+    Both are split by day of sending. A redelivery is an exact copy, so however late it comes, it
+    can only repeat a message stored with the same slot, and the files' statistics let the search
+    skip the others. A batch that is repeated after a stop is a redelivery too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, slot_minutes: int = SLOT_MINUTES):
-        super().__init__(spark, folder, slot_minutes)
-        schema = StructType([*FEED, *StructType.fromDDL("bar_time timestamp_ntz, status string")])
-        self._bars, self._quarantine = self.table("bars", schema), self.table("quarantine", schema)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = StructType([*FEED, *StructType.fromDDL(_ADDED)])
+        self._bars = StoredTable(spark, f"{folder}/bars", schema, "sent_day")
+        self._quarantine = StoredTable(spark, f"{folder}/quarantine", schema, "sent_day")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return self.filed(with_status(feed), "sent_at")
+        sent = F.col("sent_at")
+        filing = {"slot": slot_of(sent, SLOT_MINUTES), "sent_day": stamp(sent, Period.DAY)}
+        return with_status(feed).withColumns(filing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._bars.partitions_of(batch)
-        if not touched:
+        # The calendar bounds the number of days and slots.
+        days, slots = batch.agg(F.collect_set("sent_day"), F.collect_set("slot")).first()
+        if not slots:
             return
+        in_slots = F.col("slot").isin(slots)
 
         def land(messages: DataFrame, table: StoredTable) -> None:
-            earlier = table.read(touched).select("message_id")
+            earlier = table.read(days).where(in_slots).select("message_id")
             new = messages.distinct().join(earlier, "message_id", "left_anti")
-            table.append(arranged(new, "slot"))
+            table.append(arranged(new, "sent_day", "slot"))
 
         invalid = F.col("status") == INVALID
         run_together(
@@ -50,7 +65,7 @@ class FeedIngest(SlottedJob):
         )
 
     def result(self) -> DataFrame:
-        return self._bars.read().unionByName(self._quarantine.read()).drop("slot")
+        return self._bars.read().unionByName(self._quarantine.read()).drop("slot", "sent_day")
 
 
 def append_new_files(

@@ -8,8 +8,8 @@ import pytest
 
 from minutebars.jobs.daily_summary import DailySummary
 from minutebars.jobs.feed_merge import MergedBars
-from minutebars.operators.corrections import apply_feed
-from minutebars.schemas import FEED
+from minutebars.operators.corrections import apply_feed, bars_touched_by
+from minutebars.schemas import BARS, FEED
 from minutebars.session import run_together
 from minutebars.sources import files, scratch
 from minutebars.sources.stored import StoredTable
@@ -125,6 +125,16 @@ def test_a_summary_update_touches_only_dependent_days(spark, tmp_path):
     assert snapshot(tmp_path / "summary" / "month=201503") == march
 
 
+def test_a_summary_update_reads_only_the_days_in_the_feed(spark, tmp_path):
+    bars = frame(spark, one_per_day([1, 2, 3]) + one_per_day([4, 5, 6], ticker="BBB"))
+    bars.write.partitionBy("datetrans").parquet(str(tmp_path / "bars"))
+    for path in (tmp_path / "bars" / f"datetrans={day(0)}").glob("part-*"):
+        path.write_text("corrupted for the test, so that reading this day fails")
+    stored = spark.read.schema(BARS).parquet(str(tmp_path / "bars"))
+    touched = bars_touched_by(stored, frame(spark, [message(1, 9, 500, day=day(1))], FEED))
+    assert column(touched, "closeprice") == [2]
+
+
 def test_a_scope_removes_only_the_working_folders_made_in_it(spark):
     outside = scratch.scratch_folder(spark, "test")
     with scratch.scratch_scope():
