@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -11,34 +12,59 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED = 600_000
 _MAX_REMEMBERED_LENGTH = 40
 
 # The characters with Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = "".join(char for char in map(chr, range(0x41, 0x100)) if char.isalpha())
 # A word with the space before it. A full stop or comma after Latin letters starts a new piece.
-_PIECE = re.compile(f"[{_SPACE}]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ .,])|[^{_SPACE}]++)|[{_SPACE}]+")
+_PIECE = re.compile(f"[ \n]?[{_LETTERS}]+(?=[ .,])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# An added token of this form lies within one piece and is no plain word.
+_MARKER = re.compile(f"[<\\[][^{_SPACE}]+")
 WORD_END = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
-_PROBE = "It's 12 345 o'clock,  they said.\n\nOf the end.\r\n\tÉté ,x.y  \n 東京\xa0 ok!\n "
+_PROBE = f"It's 12 345 o'clock,  I said.\n\nOf the end.\r\n\tÉté ,x.y  \n 東京\xa0 {_LETTERS} ok!\n "
 
 
 class _WordIds(dict):
-    """Packed ids by word, filled on demand and emptied when full."""
+    """Packed ids by word, filled on demand.
+
+    When it is full the later half goes, as common words tend to be met first.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+        def prepared(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            if not tokenizer.pre_tokenizer:
+                return text
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        # How letters reach the model. Plain words go to it directly, which is several times faster.
+        self.alphabet = {ord(letter): prepared(letter) for letter in _LETTERS}
+        self.alphabet[ord(" ")] = prepared(" a").removesuffix(prepared("a"))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, ID_TYPE).tobytes()
+        if _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.alphabet))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = _pack(ids)
         if len(self) >= _MAX_REMEMBERED:
-            self.clear()
+            for _ in range(_MAX_REMEMBERED // 2):
+                self.popitem()
         if len(word) <= _MAX_REMEMBERED_LENGTH:
             self[word] = packed
         return packed
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes as the library does without added special tokens, truncation or padding.
 
@@ -62,14 +88,20 @@ class Encoder:
 
     @cached_property
     def _splits_words(self) -> bool:
-        return self._by_word(_PROBE) == self._ids[_PROBE]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(each.lstrip or each.rstrip or not _MARKER.fullmatch(each.content) for each in added):
+            return False
+        return self._by_word(_PROBE) == self._whole(_PROBE)
+
+    def _whole(self, text: str) -> bytes:
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _by_word(self, text: str) -> bytes:
         return b"".join(map(self._ids.__getitem__, _PIECE.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as ``ID_TYPE``."""
-        return self._by_word(text) if self._splits_words else self._ids[text]
+        return self._by_word(text) if self._splits_words else self._whole(text)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, special tokens included."""
