@@ -50,7 +50,6 @@ class DailySummary:
         need not be passed. They are upserted together with the later days whose average looks back
         on them, and those rows are returned.
         """
-        self._table.recover()
         touched = materialize(feed.where(has_key()).select(*TICKER_DAY).distinct(), "touched-days")
         fresh = _summarize(join_skewed(merged_bars, touched, TICKER_DAY, "left_semi"))
         neighbors = (

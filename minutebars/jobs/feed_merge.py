@@ -85,5 +85,4 @@ class MergedBars:
         self._changes.overwrite(no_rows(self._spark, _SCHEMA))
 
     def _merged(self, days: Collection[str] | None = None) -> DataFrame:
-        self._bars.recover()
         return apply_feed(self._bars.read(days), self._changes.read(days))

@@ -139,7 +139,7 @@ class Mirror:
         known = materialize(known.withColumn("action", action), "listing")
         is_due = F.col("action").isin("new", "changed")
         rows = known.where(~is_due).withColumns({"added_bars": F.lit(0), "removed_bars": F.lit(0)})
-        due = dict(known.where(is_due).select("file_name", "action").collect())
+        due = known.where(is_due).count()
         if due:
             files.write_note(self._spark, self._marker, "")
             rows = rows.unionByName(self._copy(source, known.where(is_due), due))
@@ -150,20 +150,20 @@ class Mirror:
             "sync": F.lit(str(last + 1)),
         }
         self._log.overwrite(rows.withColumns(seen).to(self._log.schema), [str(last + 1)])
-        return len(due)
+        return due
 
-    def _copy(self, source: str, due: DataFrame, actions: dict[str, str]) -> DataFrame:
+    def _copy(self, source: str, due: DataFrame, count: int) -> DataFrame:
         """Stage the due files, and return their rows with the figures of the new copies."""
         spark, home = self._spark, self._targets[0]
         incoming = [files.make_folder(spark, f"{target}/{_INCOMING}") for target in self._targets]
-        sizes = _copy_files(due.select("file_name"), len(actions), source, incoming)
+        sizes = _copy_files(due.select("file_name"), count, source, incoming)
         copies = due.join(sizes, "file_name")
         if torn := copies.where(F.col("copy_size") != F.col("size")).first():
             raise VerificationError(f"{torn.file_name} changed while it was being copied")
 
-        replaced = [name for name, action in actions.items() if action == "changed"]
+        replaced = [row.file_name for row in due.where("action = 'changed'").collect()]
         old = read_lines(spark, home, replaced) if replaced else None
-        changes = _line_changes(read_lines(spark, incoming[0], list(actions)), old)
+        changes = _line_changes(read_lines(spark, incoming[0]), old)
         figures = {
             "file_size": F.col("copy_size"),
             "bars": F.col("new_bars"),

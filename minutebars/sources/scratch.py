@@ -1,6 +1,7 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
-These are the only folders the library ever removes, and each is removed by the run that made it.
+A ``Scratch`` is the only kind of folder that the library ever removes, and each is removed by the
+run that made it.
 """
 
 import tempfile

@@ -42,15 +42,17 @@ class StoredTable:
     partition: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or some partitions without opening the rest. Empty if never written."""
-        if partitions is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            folders = list(map(self._folder, sorted({*partitions} & {*self.partitions()})))
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        """The whole table, or some partitions without opening the rest. Empty if never written.
+
+        While a rewrite is pending, its staged rows stand in for the partitions it replaces.
+        """
+        pending = self._pending()
+        if pending is None:
+            return self._stored(partitions)
+        rows = self._staged(pending)
+        if pending["partitions"] is not None:
+            rows = rows.unionByName(self._stored({*self.partitions()} - {*pending["partitions"]}))
+        return rows if partitions is None else rows.where(F.col(self.partition).isin([*partitions]))
 
     def partitions(self) -> list[str]:
         """The partitions that were ever written, in order."""
@@ -119,21 +121,35 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that is pending. Does nothing if there is none."""
-        note = files.read_note(self.spark, self._pending_note)
-        if note:
-            pending = json.loads(note)
+        if pending := self._pending():
             self._finish(pending)
             logger.warning("finished a stopped rewrite; %s can be deleted", pending["rows"])
 
     def reset(self, rows: DataFrame) -> None:
         """Start the table afresh from other rows, abandoning any pending rewrite."""
-        if files.read_note(self.spark, self._pending_note):
+        if self._pending():
             files.write_note(self.spark, self._pending_note, "")
         self.overwrite(rows)
 
+    def _stored(self, partitions: Collection[str] | None) -> DataFrame:
+        if partitions is None:
+            folders = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            folders = list(map(self._folder, sorted({*partitions} & {*self.partitions()})))
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _pending(self) -> dict | None:
+        note = files.read_note(self.spark, self._pending_note)
+        return json.loads(note) if note else None
+
+    def _staged(self, pending: dict) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(pending["rows"])
+
     def _finish(self, pending: dict) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(pending["rows"])
-        self.overwrite(rows, pending["partitions"])
+        self.overwrite(self._staged(pending), pending["partitions"])
         files.write_note(self.spark, self._pending_note, "")
 
     @property

@@ -1,4 +1,4 @@
-"""Keeping a landing table in step with a source folder of numbered deliveries."""
+"""Keeping a landing table in step with a source of numbered deliveries, or with a plain folder."""
 
 import logging
 import uuid
