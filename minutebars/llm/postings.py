@@ -54,6 +54,25 @@ class Shard(NamedTuple):
         return (self.state == FOLLOWS) | _differ(self.owner, self.first)
 
 
+def shard_count(expected: float) -> int:
+    """How many shards about so many postings need."""
+    return max(ceil(expected / _SHARD_POSTINGS), 1)
+
+
+def bundle(route: np.ndarray, shards: int, columns: Iterable[np.ndarray]) -> list[pa.Array]:
+    """Columns as one row per shard: its number, and a list of the values routed to it from each."""
+    shard = (route % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    offsets = run_offsets(shard[order])
+    lists = (list_array(column[order], offsets) for column in columns)
+    return [pa.array(shard[order[offsets[:-1]]], pa.int64()), *lists]
+
+
+def unbundle(table: pa.Table) -> list[np.ndarray]:
+    """The columns that a shard's bundles hold."""
+    return [np.asarray(pc.list_flatten(column)) for column in table.columns[1:]]
+
+
 def _differ(one: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> np.ndarray:
     return np.logical_or.reduce([left != right for left, right in zip(one, other)])
 
@@ -95,16 +114,13 @@ def _deal(columns: list[np.ndarray], shards: int, keep_keys: bool) -> list[pa.Ar
     if not keep_keys:
         key = np.where(follows, 0, key)
     spread = mix(owner[0].view(np.uint64) + route.sum())
-    shard = (np.where(follows, spread, route) % shards).astype(np.min_scalar_type(shards))
-    sent = np.flatnonzero(follows | (first == np.arange(len(first))))
-    sent = sent[np.argsort(shard[sent], kind="stable")]
-    offsets = run_offsets(shard[sent])
-    lists = (list_array(column[sent], offsets) for column in (state, key, *owner))
-    return [pa.array(shard[sent[offsets[:-1]]], pa.int64()), *lists]
+    sent = follows | (first == np.arange(len(first)))
+    route = np.where(follows, spread, route)
+    return bundle(route[sent], shards, (column[sent] for column in (state, key, *owner)))
 
 
 def _gather(table: pa.Table) -> Shard:
-    state, key, *owner = (np.asarray(pc.list_flatten(column)) for column in table.columns[1:])
+    state, key, *owner = unbundle(table)
     first, compared = np.arange(len(key)), np.flatnonzero(state != FOLLOWS)
     first[compared] = compared[_first_rows(key[compared], [column[compared] for column in owner])]
     shared = (state != ALONE) | (np.bincount(first)[first] > 1)
@@ -131,8 +147,9 @@ def match_postings(
     ``settle`` returns rows of ``schema``. ``owner`` names the owner's columns, ``expected`` is
     about the number of postings, and ``keep_keys`` says whether those that follow need their key.
     """
-    shards = max(ceil(expected / _SHARD_POSTINGS), 1)
-    types = {"shard": "long", "state": "array<byte>"} | dict.fromkeys(["key", *owner], "array<long>")
+    shards = shard_count(expected)
+    types = {"shard": "long", "state": "array<byte>"}
+    types |= dict.fromkeys(["key", *owner], "array<long>")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _buffers(map(scan, small_batches(batches))):

@@ -9,7 +9,7 @@
 Between the steps a document's windows are held as spans, a start and a stop packed into one number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -22,13 +22,14 @@ from minutebars.llm.arrays import (
     list_array,
     offsets_of,
     owners_of,
+    pair_hash,
     ranges,
     run_offsets,
     small_batches,
     sums_by,
 )
 from minutebars.llm.frames import side_table, total
-from minutebars.llm.postings import Postings, Shard, match_postings
+from minutebars.llm.postings import Postings, Shard, bundle, match_postings, shard_count, unbundle
 from minutebars.llm.recompression import window_anchors
 from minutebars.llm.words import scan_words, window_hashes
 
@@ -66,38 +67,47 @@ def _merge(owners: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts >> _SHIFT, (starts & _STOP) << _SHIFT | stops & _STOP
 
 
-def _span_lists(owners: np.ndarray, spans: np.ndarray, count: int) -> pa.ListArray:
-    owners, spans = _merge(owners, spans)
-    return list_array(spans, np.searchsorted(owners, np.arange(count + 1)))
-
-
 def _flat_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.asarray(pc.list_value_length(lists).fill_null(0))
     return owners_of(counts), np.asarray(pc.list_flatten(lists))
 
 
-def _by_document(place: np.ndarray, variant: np.ndarray, spans: np.ndarray) -> pa.Table:
+def _by_document(place: np.ndarray, variant: np.ndarray, spans: np.ndarray) -> list[np.ndarray]:
+    """The same columns, with each document's spans together and merged."""
     order = np.lexsort((variant, place))
     offsets = run_offsets(place[order], variant[order])
-    heads = order[offsets[:-1]]
-    lists = _span_lists(owners_of(np.diff(offsets)), spans[order], len(heads))
-    return pa.table({"place": place[heads], "variant": variant[heads], "spans": lists})
+    documents, merged = _merge(owners_of(np.diff(offsets)), spans[order])
+    heads = order[offsets[documents]]
+    return [place[heads], variant[heads], merged]
+
 
+def _span_lists(bundles: pa.Table) -> pa.Table:
+    place, variant, spans = _by_document(*unbundle(bundles))
+    offsets = run_offsets(place, variant)
+    columns = [place[offsets[:-1]], variant[offsets[:-1]], list_array(spans, offsets)]
+    return pa.table(columns, names=[*_PLACE, "spans"])
 
-def _find_spans(rows: DataFrame, scan, choose, expected: float, label: str) -> DataFrame:
-    """Per document, the merged ``spans`` of the shared postings that ``choose`` picks."""
 
-    def settle(shard: Shard) -> pa.Table:
-        chosen = choose(shard)
-        return _by_document(*(column[chosen] for column in shard.owner))
+def _find_spans(
+    rows: DataFrame,
+    scan: Callable[[pa.RecordBatch], Postings],
+    expected: float,
+    only_repeats: bool,
+) -> DataFrame:
+    """Per document, the merged ``spans`` of the postings that have an equal, or an earlier one."""
+    shards = shard_count(expected)
 
-    @F.arrow_udf("array<long>")
-    def merged(lists: pa.Array) -> pa.Array:
-        return _span_lists(*_flat_spans(lists), len(lists))
+    def send_home(shard: Shard) -> pa.Table:
+        chosen = shard.is_repeat if only_repeats else slice(None)
+        place, variant, spans = _by_document(*(column[chosen] for column in shard.owner))
+        bundles = bundle(pair_hash(variant, place), shards, (place, variant, spans))
+        return pa.table(bundles, names=["home", *_PLACE, "span"])
 
-    found = match_postings(rows, scan, settle, _SPANS, owner=[*_PLACE, "span"], expected=expected)
-    gathered = found.groupBy(*_PLACE).agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return side_table(gathered.withColumn("spans", merged("spans")), label, 8 * F.size("spans") + 16)
+    schema = "home long, place array<long>, variant array<long>, span array<long>"
+    owner = [*_PLACE, "span"]
+    found = match_postings(rows, scan, send_home, schema, owner=owner, expected=expected)
+    spans = found.groupBy("home").applyInArrow(_span_lists, _SPANS)
+    return side_table(spans, "spans", 8 * F.size("spans") + 16)
 
 
 def _owner(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, counts) -> list[np.ndarray]:
@@ -125,7 +135,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
 
     n_words = total(texts, F.octet_length("text")) / _BYTES_PER_WORD
     expected = n_words * min(_ANCHORS_PER_WINDOW_LENGTH / window, 1)
-    return _find_spans(texts, scan, lambda shard: slice(None), expected, "suspects")
+    return _find_spans(texts, scan, expected, only_repeats=False)
 
 
 def _repeats(texts: DataFrame, window: int) -> DataFrame:
@@ -145,8 +155,7 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
 
     suspects = _suspects(texts, window)
     expected = total(suspects, F.aggregate("spans", F.lit(0).cast("long"), add_length))
-    rows = texts.join(suspects, _PLACE)
-    return _find_spans(rows, scan, lambda shard: shard.is_repeat, expected, "repeats")
+    return _find_spans(texts.join(suspects, _PLACE), scan, expected, only_repeats=True)
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
