@@ -6,7 +6,8 @@ number of shards grows with the input so that each fits a task.
 
 Equal fingerprints first meet within the buffer that produced them. Only the one with the least
 owner goes on to the fingerprint's shard; the others are known to be repeats and are spread over all
-shards. However common a fingerprint is, its shard gets one posting per buffer.
+shards. However common a fingerprint is, its shard gets one posting per buffer, and
+sheds those as it reads if they add up.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,7 +24,8 @@ from minutebars.llm.arrays import list_array, mix, owners_of, run_offsets, small
 _BUFFER_POSTINGS = 400_000
 _SHARD_POSTINGS = 400_000
 
-# What a posting's own buffer showed: no equal, only equals with greater owners, or a lesser one.
+# What is known of a posting before its shard is complete:
+# no equal, only equals with greater owners, or a lesser one.
 ALONE, LEADS, FOLLOWS = 0, 1, 2
 
 
@@ -68,7 +70,7 @@ def bundle(route: np.ndarray, shards: int, columns: Iterable[np.ndarray]) -> lis
     return [pa.array(shard[order[offsets[:-1]]], pa.int64()), *lists]
 
 
-def unbundle(table: pa.Table) -> list[np.ndarray]:
+def unbundle(table: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     """The columns that a shard's bundles hold."""
     return [np.asarray(pc.list_flatten(column)) for column in table.columns[1:]]
 
@@ -104,32 +106,53 @@ def _buffers(parts: Iterable[Postings]) -> Iterator[list[np.ndarray]]:
         yield list(map(np.concatenate, zip(*held)))
 
 
+def _mark(
+    state: np.ndarray, key: np.ndarray, owner: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare postings. Returns their new states, their first rows, and which of them to keep.
+
+    A posting that is identical to its first is not kept.
+    """
+    rows, compared = np.arange(len(key)), np.flatnonzero(state != FOLLOWS)
+    first = rows.copy()
+    first[compared] = compared[_first_rows(key[compared], [column[compared] for column in owner])]
+    later = _differ(owner, [column[first] for column in owner])
+    marked = np.where(later, FOLLOWS, state)
+    marked[first[later | (state == LEADS)]] = LEADS
+    return marked, first, later | (first == rows)
+
+
 def _deal(columns: list[np.ndarray], shards: int, keep_keys: bool) -> list[pa.Array]:
-    """A buffer as rows of shard, states, keys and owners. Identical first postings count once."""
+    """A buffer as rows of shard, states, keys and owners."""
     route, key, *owner = columns
-    first = _first_rows(key, owner)
-    follows = _differ(owner, [column[first] for column in owner])
-    state = np.where(follows, FOLLOWS, ALONE).astype(np.int8)
-    state[first[follows]] = LEADS
+    state, _, sent = _mark(np.full(len(key), ALONE, np.int8), key, owner)
     if not keep_keys:
-        key = np.where(follows, 0, key)
-    spread = mix(owner[0].view(np.uint64) + route.sum())
-    sent = follows | (first == np.arange(len(first)))
-    route = np.where(follows, spread, route)
+        key = np.where(state == FOLLOWS, 0, key)
+    route = np.where(state == FOLLOWS, mix(owner[0].view(np.uint64) + route.sum()), route)
     return bundle(route[sent], shards, (column[sent] for column in (state, key, *owner)))
 
 
-def _gather(table: pa.Table) -> Shard:
-    state, key, *owner = unbundle(table)
-    first, compared = np.arange(len(key)), np.flatnonzero(state != FOLLOWS)
-    first[compared] = compared[_first_rows(key[compared], [column[compared] for column in owner])]
-    shared = (state != ALONE) | (np.bincount(first)[first] > 1)
-    return Shard(
-        key[shared],
-        [column[shared] for column in owner],
-        state[shared],
-        [column[first[shared]] for column in owner],
-    )
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    """A shard, in one piece unless it is overfull: then the repeats so far are passed on early."""
+    held, size, limit = [], 0, 2 * _SHARD_POSTINGS
+    for batch in batches:
+        held.append(unbundle(batch))
+        size += len(held[-1][0])
+        if size > limit:
+            state, key, *owner = map(np.concatenate, zip(*held))
+            state, _, kept = _mark(state, key, owner)
+            done = state == FOLLOWS
+            repeats = [column[done] for column in owner]
+            yield Shard(key[done], repeats, state[done], repeats)
+            held = [[column[kept & ~done] for column in (state, key, *owner)]]
+            size = len(held[0][0])
+            limit = max(limit, 2 * size)
+
+    state, key, *owner = map(np.concatenate, zip(*held))
+    marked, first, _ = _mark(state, key, owner)
+    shared = marked != ALONE
+    firsts = [column[first[shared]] for column in owner]
+    yield Shard(key[shared], [column[shared] for column in owner], state[shared], firsts)
 
 
 def match_postings(
@@ -155,8 +178,9 @@ def match_postings(
         for columns in _buffers(map(scan, small_batches(batches))):
             yield pa.record_batch(_deal(columns, shards, keep_keys), names=list(types))
 
-    def match(table: pa.Table) -> pa.Table:
-        return settle(_gather(table))
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _gather(batches):
+            yield from settle(shard).to_batches()
 
     # Where a posting goes depends on its buffer, so a retried task must fill the same buffers.
     ordered = rows.sortWithinPartitions(owner[0], "text")
