@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from minutebars.llm.arrays import (
     list_array,
@@ -38,6 +39,8 @@ _PLACE = ["place", "variant"]
 _SPANS = "place long, variant long, spans array<long>"
 _SHIFT = 32
 _STOP = (1 << _SHIFT) - 1
+
+# Rough rates that size the shards: words by bytes, and anchors by windows.
 _BYTES_PER_WORD = 6
 _ANCHORS_PER_WINDOW_LENGTH = 5
 
@@ -68,6 +71,7 @@ def _merge(owners: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _flat_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of a list column, after the row of each."""
     counts = np.asarray(pc.list_value_length(lists).fill_null(0))
     return owners_of(counts), np.asarray(pc.list_flatten(lists))
 
@@ -110,7 +114,10 @@ def _find_spans(
     return side_table(spans, "spans", 8 * F.size("spans") + 16)
 
 
-def _owner(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, counts) -> list[np.ndarray]:
+def _owner(
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, counts: np.ndarray | int
+) -> list[np.ndarray]:
+    """The place and the span of postings that stand for ``counts`` windows from ``starts`` on."""
     return [*(np.asarray(batch[name])[rows] for name in _PLACE), starts << _SHIFT | starts + counts]
 
 
@@ -189,8 +196,8 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
 
     rows = _placed(docs)
     repeats = _repeats(rows.select(*_PLACE, "text"), window)
-    counts = (F.lit(None).cast("long").alias(name) for name in ("n_words", "n_removed"))
-    schema = rows.select("rest", F.nullif("text", "text").alias("text"), *counts).schema
+    results = StructType.fromDDL("text string, n_words long, n_removed long")
+    schema = StructType([rows.schema["rest"], *results])
     return rows.join(repeats, _PLACE, "left").drop(*_PLACE).mapInArrow(cut, schema)
 
 
