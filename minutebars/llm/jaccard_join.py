@@ -13,15 +13,17 @@ Shingles are compared by 64-bit hash and whole sets by 128-bit hash.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.llm.arrays import mix, offsets_of, small_batches, sums_by
+from minutebars.llm.arrays import list_array, mix, offsets_of, small_batches, sums_by
 from minutebars.llm.frames import id_and_text, side_table, total
-from minutebars.llm.partenum import signatures
+from minutebars.llm.partenum import common_bitmap, recurring_signatures, signatures
 from minutebars.llm.postings import ALONE, FOLLOWS, Postings, Shard, match_postings
 from minutebars.llm.shingles import merge_similar, shingle_sets
 from minutebars.operators.components import connected_components
@@ -32,20 +34,37 @@ _SET = ["n_shingles", "sum", "mixed_sum"]
 _TILE = ["pivot", "low", "high"]
 # What a member adds to a tile beyond its shingles, which bounds the members of tiny texts too.
 _MEMBER_WEIGHT = 50
+_SLICES_PER_BATCH = 4
+# More would fill the bitmap of common signatures with false marks.
+_MARKED_SIGNATURES = 500_000
 
 
-def _profiles(texts: DataFrame, width: int) -> DataFrame:
-    """Each row's ``n_shingles`` and ``original``, the least document with the same set."""
+def _digest_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each row's set digest. The first row of a batch also lists the ``recurring`` signatures."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.concat_batches, batched(small_batches(batches), _SLICES_PER_BATCH)):
+            sets = shingle_sets(batch["text"], width)
+            offsets, keys = offsets_of(sets.sizes), recurring_signatures(sets, threshold)
+            hashes = sets.hashes, mix(sets.hashes)
+            sums = [sums_by(each.view(np.int64), offsets) for each in hashes]
+            recurring = list_array(keys.view(np.int64), [0] + [len(keys)] * len(batch))
+            columns = [batch["doc_id"], sets.sizes, *sums, recurring]
+            yield pa.record_batch(columns, names=["doc_id", *_SET, "recurring"])
+
+    schema = "doc_id long, n_shingles long, sum long, mixed_sum long, recurring array<long>"
+    return materialize(texts.mapInArrow(scan, schema), "sets")
+
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            hashes, sizes = shingle_sets(batch["text"], width)
-            offsets = offsets_of(sizes)
-            sums = (sums_by(each, offsets).view(np.int64) for each in (hashes, mix(hashes)))
-            yield pa.record_batch([batch["doc_id"], sizes, *sums], names=["doc_id", *_SET])
+def _common_signatures(sets: DataFrame) -> Broadcast:
+    """The bitmap of the signatures that recur in most batches. It changes no link."""
+    counted = sets.select(F.explode("recurring").alias("key")).groupBy("key").count()
+    keys = counted.orderBy(F.desc("count"), "key").limit(_MARKED_SIGNATURES).toArrow()["key"]
+    return sets.sparkSession.sparkContext.broadcast(common_bitmap(keys.to_numpy()))
 
-    schema = "doc_id long, n_shingles long, sum long, mixed_sum long"
-    sets = materialize(texts.mapInArrow(profile, schema), "sets")
+
+def _profiles(sets: DataFrame) -> DataFrame:
+    """Each row's ``n_shingles`` and ``original``, the least document with the same set."""
     least = sets.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("least"))
     original = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("original")
     joined = join_skewed(sets, least, _SET, "left")
@@ -62,11 +81,13 @@ def _pivots(shard: Shard) -> pa.Table:
     return pa.table(columns).group_by(list(columns), use_threads=False).aggregate([])
 
 
-def _blocks(texts: DataFrame, profiles: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _blocks(
+    texts: DataFrame, profiles: DataFrame, common: Broadcast, width: int, threshold: Fraction
+) -> DataFrame:
     """The originals in each block: ``pivot``, ``doc_id`` and ``weight``."""
 
     def sign(batch: pa.RecordBatch) -> Postings:
-        keys, signers = signatures(shingle_sets(batch["text"], width), threshold)
+        keys, signers = signatures(shingle_sets(batch["text"], width), threshold, common.value)
         return Postings(keys, keys, [np.asarray(batch["doc_id"])[signers]])
 
     expected = total(profiles, F.col("n_shingles")) * 2.25 * float(1 / threshold - 1)
@@ -144,10 +165,11 @@ def jaccard_groups(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    profiles = _profiles(id_and_text(docs), width)
+    sets = _digest_sets(id_and_text(docs), width, ratio)
+    profiles = _profiles(sets)
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
 
-    blocks = _blocks(texts, profiles, width, ratio)
+    blocks = _blocks(texts, profiles, _common_signatures(sets), width, ratio)
     sizes = blocks.groupBy("pivot").agg(
         F.count("*").alias("members"), F.ceil(F.sum("weight") / tile_shingles).alias("chunks")
     )

@@ -9,10 +9,12 @@ spoil a group, and with more than k / 2 groups a similar set shares a signature.
 There are a few more groups than that needs. All sets rank their signatures by the same rule, the
 fullest first, and stop where spoiling all so far would take over k differences. The first signature
 that two similar sets share lies before that point in both. This spares most of the nearly empty
-signatures, which unrelated sets would share.
+signatures, which unrelated sets would share. Signatures that are common in the corpus, such as
+those of a boilerplate passage, are ranked last, so only sets made mostly of such parts use them.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +27,22 @@ _LEAST_BAND_RATIO = 1.5
 _LARGEST_SET = 1 << 32
 _FULL = 63
 
+# Common signatures are marked in a bitmap of this size. A false mark only changes their ranking.
+_BITMAP_BYTES = 1 << 22
+_COMMON_IN_BATCH = 3
+
+
+class _Enumerated(NamedTuple):
+    """All signatures of some sets. A set signs once for each of its bands."""
+
+    # Per signing: the set, its number of groups, and the differences it must allow for.
+    signer: np.ndarray
+    groups: np.ndarray
+    differences: np.ndarray
+    # Per signature: its hash and its number of elements.
+    keys: np.ndarray
+    fullness: np.ndarray
+
 
 def _band_tops(threshold: Fraction) -> np.ndarray:
     """The greatest size of each band. Similar sets lie in one band or in neighboring ones."""
@@ -34,10 +52,10 @@ def _band_tops(threshold: Fraction) -> np.ndarray:
     return np.array(tops)
 
 
-def _leading(fullness: np.ndarray, groups: np.ndarray, differences: np.ndarray) -> np.ndarray:
-    """The first signatures of each set, of which ``differences`` cannot spoil all."""
+def _leading(merit: np.ndarray, groups: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """Each set's signatures of most merit, of which ``differences`` cannot spoil all."""
     counts = groups * _PARTITIONS
-    rank = (_FULL - np.minimum(fullness, _FULL)) << 32 | np.arange(len(fullness))
+    rank = (_FULL - np.minimum(merit, _FULL)) << 32 | np.arange(len(merit))
     # A group's first signature takes one difference to spoil, and its last a second one.
     by_partition = rank.reshape(-1, _PARTITIONS).T
     cost = np.zeros(len(rank), np.int8)
@@ -53,11 +71,10 @@ def _leave_one_out(cells: np.ndarray) -> np.ndarray:
     return np.repeat(sum(cells.reshape(-1, _PARTITIONS).T), _PARTITIONS) - cells
 
 
-def signatures(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of some sets, and the set that each belongs to.
+def _enumerate(sets: ShingleSets, threshold: Fraction) -> _Enumerated:
+    """A pair meets in the band of its larger set, so a set near the top signs for the next too.
 
-    A pair meets in the band of its larger set, so a set near the top of its band signs for the
-    next one too. A set so small that only its equals are similar to it gets no signature.
+    A set so small that only its equals are similar to it gets no signature.
     """
     tops = _band_tops(threshold)
     largest_partner = sets.sizes * threshold.denominator // threshold.numerator
@@ -78,7 +95,35 @@ def signatures(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.n
 
     differences = most_differences(sizes, np.minimum(largest_partner[signer], top), threshold)
     fullness = _leave_one_out(np.bincount(cell, minlength=offsets[-1]))
-    chosen = _leading(fullness, groups, differences)
-    owner = owners_of(counts)[chosen]
-    place = mix((band[owner] << 32 | chosen - offsets[owner]).view(np.uint64))
-    return pair_hash(place, _leave_one_out(content)[chosen]), signer[owner]
+    place = mix(ranges(band << 32, counts).view(np.uint64))
+    keys = pair_hash(place, _leave_one_out(content))
+    return _Enumerated(signer, groups, differences, keys, fullness)
+
+
+def recurring_signatures(sets: ShingleSets, threshold: Fraction) -> np.ndarray:
+    """The signatures that several of these sets could bear."""
+    keys = np.sort(_enumerate(sets, threshold).keys)
+    later = keys[_COMMON_IN_BATCH - 1 :]
+    return np.unique(later[later == keys[: len(later)]])
+
+
+def _bit_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = keys.view(np.int64)
+    return (keys >> 3) & (_BITMAP_BYTES - 1), np.uint8(1) << (keys & 7).astype(np.uint8)
+
+
+def common_bitmap(keys: np.ndarray) -> np.ndarray:
+    """A bitmap of fixed size that marks these signatures as common."""
+    bitmap = np.zeros(_BITMAP_BYTES, np.uint8)
+    np.bitwise_or.at(bitmap, *_bit_of(keys))
+    return bitmap
+
+
+def signatures(
+    sets: ShingleSets, threshold: Fraction, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures that some sets bear and the set of each, given a ``common_bitmap``."""
+    signer, groups, differences, keys, fullness = _enumerate(sets, threshold)
+    byte, bit = _bit_of(keys)
+    chosen = _leading(np.where(common[byte] & bit, fullness > 0, 2 * fullness), groups, differences)
+    return keys[chosen], np.repeat(signer, groups * _PARTITIONS)[chosen]

@@ -9,12 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from minutebars.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from minutebars.llm.partenum import signatures
+from minutebars.llm.partenum import common_bitmap, recurring_signatures, signatures
 from minutebars.llm.shingles import ShingleSets
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, words
 from tests.support import assert_same_rows
 
+NOTHING_COMMON = common_bitmap(np.zeros(0, np.uint64))
+BITMAPS = [NOTHING_COMMON, NOTHING_COMMON | 0b10110, ~NOTHING_COMMON]
+
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(
@@ -29,8 +32,23 @@ def test_sets_just_similar_enough_share_a_signature(union, split, threshold, see
     only_first = round(differing * split)
     one, other = elements[: union - (differing - only_first)], elements[only_first:]
     sets = ShingleSets(np.concatenate((one, other)), np.array([len(one), len(other)]))
-    keys, signers = signatures(sets, threshold)
-    assert not differing or set(keys[signers == 0]) & set(keys[signers == 1])
+    for common in BITMAPS:
+        keys, signers = signatures(sets, threshold, common)
+        assert not differing or set(keys[signers == 0]) & set(keys[signers == 1])
+
+
+def test_a_passage_that_all_sets_share_does_not_make_them_candidates():
+    elements = np.random.default_rng(0).integers(0, 2**64, (1000, 140), dtype=np.uint64)
+    elements[:, :70] = elements[0, :70]
+    sets, threshold = ShingleSets(elements.ravel(), np.full(1000, 140)), Fraction(4, 5)
+
+    def candidates(common) -> int:
+        keys, signers = signatures(sets, threshold, common)
+        _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return len(set(signers[counts[which] > 1]))
+
+    assert candidates(NOTHING_COMMON) > 900
+    assert candidates(common_bitmap(recurring_signatures(sets, threshold))) < 100
 
 
 def hard_corpus() -> list[tuple]:
