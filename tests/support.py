@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +26,7 @@ _SQL_TYPES = {
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
+_STDOUT = Lock()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -116,7 +118,7 @@ def column(rows: DataFrame, name: str) -> list:
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan that ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    with _STDOUT, redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

@@ -1,7 +1,10 @@
 """Every report against its SQL specification."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from minutebars.operators.skew import MAX_GROUP_ROWS_SETTING
 from minutebars.plans.index import all_reports
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
@@ -25,6 +28,31 @@ SPLITTING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Call with a check of one report. A test's first case runs it for all its selected cases.
+
+    One report at a time would leave most cores idle. Each case still passes or fails by itself.
+    """
+
+    def run(check_report):
+        own = request.node
+        if own.nodeid not in outcomes:
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                for case in request.session.items:
+                    if case.function is own.function:
+                        name = case.callspec.params["name"]
+                        outcomes[case.nodeid] = pool.submit(check_report, name)
+        outcomes[own.nodeid].result()
+
+    return run
+
+
 def check(spark, name, data_dir):
     result = REPORTS[name].run(spark, data_dir)
     plan = physical_plan(result)
@@ -34,19 +62,23 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_a_messy_market(spark, messy_market, name):
-    check(spark, name, messy_market)
+def test_on_a_messy_market(spark, messy_market, side_by_side, name):
+    side_by_side(lambda report: check(spark, report, messy_market))
 
 
 @pytest.mark.parametrize("name", [name for name in SPECIFIED if not name.startswith("stream_")])
-def test_on_an_ordinary_market(spark, small_market, name):
-    check(spark, name, small_market)
+def test_on_an_ordinary_market(spark, small_market, side_by_side, name):
+    side_by_side(lambda report: check(spark, report, small_market))
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_with_groups_cut_into_segments(spark, messy_market, max_group_rows, name):
-    max_group_rows(8 if name == "monthly_top_gainers" else 38)
-    check(spark, name, messy_market)
+def test_with_groups_cut_into_segments(spark, messy_market, side_by_side, name):
+    def check_cut(report):
+        session = spark.newSession()
+        session.conf.set(MAX_GROUP_ROWS_SETTING, 8 if report == "monthly_top_gainers" else 38)
+        check(session, report, messy_market)
+
+    side_by_side(check_cut)
 
 
 @pytest.mark.parametrize("name", ["exponential_moving_average", "forecast_minute_volume"])
@@ -70,8 +102,11 @@ def test_a_result_outlives_the_executors_that_began_it(spark, messy_market, max_
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_market, name):
-    if REPORTS[name].sql:
-        check(spark, name, empty_market)
-    else:
-        assert REPORTS[name].run(spark, empty_market).collect() == []
+def test_on_empty_tables(spark, empty_market, side_by_side, name):
+    def check_empty(report):
+        if REPORTS[report].sql:
+            check(spark, report, empty_market)
+        else:
+            assert REPORTS[report].run(spark, empty_market).collect() == []
+
+    side_by_side(check_empty)
