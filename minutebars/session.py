@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# By default Spark lists each partition folder in a task of its own.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "16"}
+
 _SETTINGS = {
+    **FEW_LISTING_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +33,14 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of this one and some changes, which leaves this one alone."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one does not idle the cluster.
 

@@ -1,7 +1,9 @@
 """What the streaming jobs have in common."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 from minutebars.functions.clock import Period, bar_time, seconds, stamp, window_start
 from minutebars.functions.evaluation import with_computed
 from minutebars.functions.filters import present
+from minutebars.session import FEW_LISTING_TASKS, derived_session
 from minutebars.sources import files
 from minutebars.sources.scratch import scratch_scope
 from minutebars.sources.stored import StoredTable, arranged
@@ -59,13 +62,32 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) ->
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _moved_to(session: SparkSession, stream: DataFrame) -> DataFrame:
+    view = f"minutebars_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        shared = session.conf.get("spark.sql.globalTempDatabase")
+        return session.readStream.table(f"{shared}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 class StreamJob(ABC):
-    """A stream that keeps its checkpoint and its tables in one folder, and resumes from there."""
+    """A stream that keeps its checkpoint and its tables in one folder, and resumes from there.
+
+    It runs in a session of its own, so that its ``settings`` never reach the caller's queries.
+    """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self.own_session = derived_session(spark, self.settings())
+
+    def settings(self) -> dict[str, str]:
+        """What the job changes in the caller's settings."""
+        # A small batch may still have many files to write, which one task would do one by one.
+        return {**FEW_LISTING_TASKS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -86,7 +108,8 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.apply(batch, batch_id)
 
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        prepared = self.prepare(*(_moved_to(self.own_session, stream) for stream in streams))
+        writer = prepared.writeStream.outputMode(self.output_mode)
         return start_query(writer.foreachBatch(write), f"{self.folder}/checkpoint", every)
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
@@ -132,7 +155,7 @@ class JournaledJob(StreamJob):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         fields = [field for field in schema if field.name != "slot"]
         slotted = StructType(fields).add("slot", "string")
-        return StoredTable(self.spark, f"{self.folder}/{name}", slotted, "slot")
+        return StoredTable(self.own_session, f"{self.folder}/{name}", slotted, "slot")
 
     def filed(self, rows: DataFrame, moment: str) -> DataFrame:
         """The rows with the ``slot`` of one of their timestamps."""
@@ -155,4 +178,4 @@ class JournaledJob(StreamJob):
             self.update(journal, sorted(touched))
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("slot")
+        return replace(self.output, spark=self.spark).read().drop("slot")

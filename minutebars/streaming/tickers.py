@@ -1,10 +1,7 @@
 """Jobs whose state is one row per ticker."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from minutebars.functions.clock import bar_time
@@ -24,24 +21,12 @@ class _PerTickerJob(StreamJob):
     """Sizes the state for its few rows, and not like the session's shuffles of whole tables.
 
     Every state partition writes files on every batch, and Spark fixes their number from the shuffle
-    setting that is in force when a query first starts. The query therefore starts in a session of
-    its own, which leaves the caller's settings alone.
+    setting that is in force when a query first starts.
     """
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        own = self.spark.newSession()
-        for name, value in self.spark.conf.getAll.items() - own.conf.getAll.items():
-            own.conf.set(name, value)
+    def settings(self) -> dict[str, str]:
         partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        own.conf.set("spark.sql.shuffle.partitions", partitions)
-
-        view = f"minutebars_{uuid.uuid4().hex}"
-        stream.createGlobalTempView(view)
-        try:
-            shared = own.conf.get("spark.sql.globalTempDatabase")
-            return super().start(own.readStream.table(f"{shared}.{view}"), every=every)
-        finally:
-            self.spark.catalog.dropGlobalTempView(view)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 class LatestQuotes(_PerTickerJob):
