@@ -35,17 +35,18 @@ def first_messages(messages: DataFrame) -> DataFrame:
     return _one_per_bar(messages, F.min)
 
 
-def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_feed(bars: DataFrame, feed: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The bars with each key's newest message in place of all rows with that key, or added.
 
     Rows gain the ``message_id`` and ``sent_at`` that supplied them, null if none did. Bars that
     already carry those compete with the feed, so an older message never replaces a newer one.
-    Messages without a full key are ignored.
+    Messages without a full key are ignored. ``days`` may be a smaller table with every date of the
+    bars, which saves scanning them for those.
     """
     messages = feed.where(has_key())
     # Most messages are about new days and replace nothing. The keys of the others are usually few
     # enough for Spark to broadcast, and then the bars are not shuffled.
-    stored_days = bars.select("datetrans").distinct()
+    stored_days = (bars if days is None else days).select("datetrans").distinct()
     keys = messages.select(*BAR_KEY).distinct().join(stored_days, "datetrans", "left_semi")
     keys = materialize(keys, "corrected-keys")
     if "message_id" in bars.columns:
@@ -56,7 +57,7 @@ def apply_feed(bars: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def bars_touched_by(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bars of the ticker-days that the feed names, set aside in one scan.
+    """The bars of the ticker-days that the feed names.
 
     The feed's dates, if they are few enough to list, let the scan skip the other days unread.
     """
@@ -64,4 +65,4 @@ def bars_touched_by(bars: DataFrame, feed: DataFrame) -> DataFrame:
     dates = days.select("datetrans").distinct().take(_MAX_LISTED_DATES + 1)
     if len(dates) <= _MAX_LISTED_DATES:
         bars = bars.where(F.col("datetrans").isin([row.datetrans for row in dates]))
-    return materialize(join_skewed(bars, days, TICKER_DAY, "left_semi"), "touched-bars")
+    return join_skewed(bars, days, TICKER_DAY, "left_semi")

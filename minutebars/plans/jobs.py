@@ -305,7 +305,7 @@ def update_daily_summary(
     bars, feed = load_bars(spark, data_dir), load_table(spark, data_dir, "bar_feed")
     summary = DailySummary(spark, f"{output_folder(spark, output_dir)}/daily_summary")
     summary.build(bars)
-    summary.update(apply_feed(bars_touched_by(bars, feed), feed), feed)
+    summary.update(apply_feed(bars_touched_by(bars, feed), feed, summary.read()), feed)
     return summary.read()
 
 
