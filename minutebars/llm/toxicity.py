@@ -134,15 +134,15 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 columns = [batch["doc_id"], batch["label"], least.view(np.int64)]
                 yield pa.record_batch(columns, names=["doc_id", "label", "least"])
 
-    texts = id_and_text(docs)
-    labelled = texts.join(side_table(binary_labels(labels), "labels"), "doc_id")
+    labelled = id_and_text(docs).join(side_table(binary_labels(labels), "labels"), "doc_id")
+    labelled = materialize(labelled, "labelled")
     sketches = labelled.mapInArrow(sketch, "doc_id long, label double, least long")
     sketches = materialize(sketches, "sketches")
     alike = join_skewed(sketches, sketches.groupBy("least").count(), ["least"])
     weights = alike.groupBy("doc_id", "label").agg(
         (1 / F.max("count")).alias("weight"), F.pmod(F.min("least"), F.lit(_FOLDS)).alias("fold")
     )
-    return texts.join(side_table(weights, "weights"), "doc_id")
+    return labelled.drop("label").join(side_table(weights, "weights"), "doc_id")
 
 
 def _count_slice(batch: pa.RecordBatch) -> pa.Table:

@@ -85,7 +85,7 @@ def test_statistics_by_hand_and_apart_from_neighbors():
     assert found["repeated_triple_share"] == 1 / 5 and found["repeated_line_share"] == 1 / 3
 
 
-def test_the_classifier_is_accurate_on_held_out_texts_despite_wrong_labels(spark, monkeypatch):
+def test_the_classifier_is_accurate_despite_wrong_labels(spark, monkeypatch, request):
     rng = random.Random(4)
     truth = [int(rng.random() < 0.7) for _ in range(600)]
     texts = [(prose if good else junk)(rng, rng.randrange(30, 300)) for good in truth]
@@ -102,6 +102,7 @@ def test_the_classifier_is_accurate_on_held_out_texts_despite_wrong_labels(spark
     assert kept.columns == docs.columns
     assert set(column(kept, "doc_id")) == {at for at in scores if scores[at] >= 0.3}
 
+    request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(quality_classifier, "_ROWS_PER_PARTITION", 200)
     assert fit_quality_model(docs, labels).weights == pytest.approx(model.weights, abs=1e-6)
 

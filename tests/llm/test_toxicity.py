@@ -38,7 +38,7 @@ def insulting(rng: random.Random, text: list[str], at: int) -> list[str]:
     return text
 
 
-def test_held_out_passages_are_found_and_clean_texts_left_alone(spark):
+def test_held_out_passages_are_found_and_clean_texts_left_alone(spark, as_if_huge):
     rng = random.Random(11)
     truth = [int(rng.random() < 0.2) for _ in range(500)]
     texts = [words(rng, rng.randrange(40, 300)) for _ in truth]
