@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from minutebars.llm.arrays import matrix_of, rows_of
 from minutebars.llm.calibration import Calibration, fit_isotonic
-from minutebars.llm.frames import binary_labels, id_and_text, side_table
+from minutebars.llm.frames import binary_labels, id_and_text
+from minutebars.llm.text_joins import split_by_keys
 from minutebars.llm.text_statistics import STATISTICS, measure_texts
 from minutebars.sources.scratch import materialize
 
@@ -76,10 +77,11 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def text_statistics(texts: pa.Array) -> pa.Array:
         return rows_of(measure_texts(texts))
 
-    labelled = id_and_text(docs).join(side_table(binary_labels(labels), "labels"), "doc_id")
+    labels = materialize(binary_labels(labels), "labels")
+    likely = split_by_keys(id_and_text(docs), labels, ["doc_id"]).likely
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
-    examples = labelled.select(text_statistics("text").alias("statistics"), "label", fold)
-    return materialize(examples, "examples")
+    measured = likely.select("doc_id", text_statistics("text").alias("statistics"), fold)
+    return materialize(measured.join(labels, "doc_id").drop("doc_id"), "examples")
 
 
 def _draw_features(examples: DataFrame, count: int, bandwidth: float, seed: int) -> FourierMap:
