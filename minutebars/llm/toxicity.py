@@ -30,9 +30,10 @@ from minutebars.llm.arrays import (
     sort_groups,
 )
 from minutebars.llm.calibration import Calibration, fit_isotonic
-from minutebars.llm.frames import binary_labels, id_and_text, side_table
+from minutebars.llm.frames import binary_labels, id_and_text
 from minutebars.llm.segments import maximal_segments
 from minutebars.llm.shingles import shingle_sets
+from minutebars.llm.text_joins import join_texts, split_by_keys
 from minutebars.llm.words import Words, hash_bytes, scan_words
 from minutebars.operators.skew import join_skewed
 from minutebars.sources.scratch import materialize
@@ -131,18 +132,17 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for _ in range(_MIN_HASHES):
                 hashes, least = mix(hashes), np.zeros(len(batch), np.uint64)
                 least[sizes > 0] = np.minimum.reduceat(hashes, offsets_of(sizes)[:-1][sizes > 0])
-                columns = [batch["doc_id"], batch["label"], least.view(np.int64)]
-                yield pa.record_batch(columns, names=["doc_id", "label", "least"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "least": least.view(np.int64)})
 
-    labelled = id_and_text(docs).join(side_table(binary_labels(labels), "labels"), "doc_id")
-    labelled = materialize(labelled, "labelled")
-    sketches = labelled.mapInArrow(sketch, "doc_id long, label double, least long")
+    texts, labels = id_and_text(docs), materialize(binary_labels(labels), "labels")
+    likely = split_by_keys(texts, labels, ["doc_id"]).likely
+    sketches = likely.mapInArrow(sketch, "doc_id long, least long").join(labels, "doc_id")
     sketches = materialize(sketches, "sketches")
     alike = join_skewed(sketches, sketches.groupBy("least").count(), ["least"])
     weights = alike.groupBy("doc_id", "label").agg(
         (1 / F.max("count")).alias("weight"), F.pmod(F.min("least"), F.lit(_FOLDS)).alias("fold")
     )
-    return labelled.drop("label").join(side_table(weights, "weights"), "doc_id")
+    return materialize(join_texts(texts, materialize(weights, "weights"), ["doc_id"]), "examples")
 
 
 def _count_slice(batch: pa.RecordBatch) -> pa.Table:
