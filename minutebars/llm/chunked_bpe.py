@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.llm.arrays import list_array, mix, offsets_of, small_batches
-from minutebars.llm.frames import fits_broadcast, id_and_text, side_table
+from minutebars.llm.frames import id_and_text
+from minutebars.llm.text_joins import join_marked, join_texts
 from minutebars.llm.tokenizer import ID_TYPE, WORD_END, SharedEncoder
 from minutebars.operators.skew import join_skewed
 from minutebars.sources.scratch import materialize
@@ -114,21 +115,13 @@ def _reusable(texts: DataFrame, encoder: SharedEncoder, mean_length: int) -> Dat
     chunks = materialize(found, "chunks")
     shared = chunks.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("uses"))
     wanted = shared.where("uses > 1").groupBy("key").agg(F.collect_list("digest").alias("wanted"))
-    homes = texts.join(side_table(wanted, "shared-chunks", 24 * F.size("wanted")), "key")
+    wanted = materialize(wanted, "shared-chunks")
+    homes = join_texts(texts, wanted, ["key"], payload_bytes=24 * F.size("wanted"))
     encoded = homes.mapInArrow(encode_once, "digest binary, ids binary").distinct()
     uses = join_skewed(chunks, encoded, ["digest"])
     return uses.groupBy("key").agg(F.collect_set(F.struct("digest", "ids")).alias("chunks"))
 
 
-def _with_chunks(texts: DataFrame, reusable: DataFrame) -> DataFrame:
-    """A left join in which, if they are few enough to list, only texts with chunks are moved."""
-    if not fits_broadcast(reusable.select("key")):
-        return texts.join(reusable, "key", "left")
-    keys = F.broadcast(reusable.select("key"))
-    matched = texts.join(keys, "key", "left_semi").join(reusable.hint("merge"), "key")
-    return matched.unionByName(texts.join(keys, "key", "left_anti"), allowMissingColumns=True)
-
-
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, chunk_length: int = 1024, decoded: bool = False
 ) -> DataFrame:
@@ -159,7 +152,7 @@ def encode_documents(
     texts = id_and_text(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     reusable = materialize(_reusable(texts, encoder, chunk_length), "chunk-ids")
     schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
-    return _with_chunks(texts, reusable).mapInArrow(assemble, schema)
+    return join_marked(texts, reusable, ["key"], "left").mapInArrow(assemble, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
