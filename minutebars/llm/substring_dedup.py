@@ -29,10 +29,12 @@ from minutebars.llm.arrays import (
     small_batches,
     sums_by,
 )
-from minutebars.llm.frames import side_table, total
+from minutebars.llm.frames import total
 from minutebars.llm.postings import Postings, Shard, bundle, match_postings, shard_count, unbundle
 from minutebars.llm.recompression import window_anchors
+from minutebars.llm.text_joins import join_texts
 from minutebars.llm.words import scan_words, window_hashes
+from minutebars.sources.scratch import materialize
 
 # A document's place in the corpus. The variant is 0 unless different texts have one id.
 _PLACE = ["place", "variant"]
@@ -55,7 +57,7 @@ def _placed(docs: DataFrame) -> DataFrame:
     )
     content = F.xxhash64("text")
     ids = rows.groupBy("place").agg((F.min(content) != F.max(content)).alias("clashes"))
-    marked = rows.join(side_table(ids.where("clashes"), "clashing-ids"), "place", "left")
+    marked = join_texts(rows, materialize(ids.where("clashes"), "clashing-ids"), ["place"], "left")
     variant = F.when(F.col("clashes"), content).otherwise(0).alias("variant")
     return marked.select("place", variant, "text", "rest")
 
@@ -110,8 +112,11 @@ def _find_spans(
     schema = "home long, place array<long>, variant array<long>, span array<long>"
     owner = [*_PLACE, "span"]
     found = match_postings(rows, scan, send_home, schema, owner=owner, expected=expected)
-    spans = found.groupBy("home").applyInArrow(_span_lists, _SPANS)
-    return side_table(spans, "spans", 8 * F.size("spans") + 16)
+    return materialize(found.groupBy("home").applyInArrow(_span_lists, _SPANS), "spans")
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    return join_texts(texts, spans, _PLACE, how, 8 * F.size("spans") + 16)
 
 
 def _owner(
@@ -162,7 +167,7 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
 
     suspects = _suspects(texts, window)
     expected = total(suspects, F.aggregate("spans", F.lit(0).cast("long"), add_length))
-    return _find_spans(texts.join(suspects, _PLACE), scan, expected, only_repeats=True)
+    return _find_spans(_with_spans(texts, suspects, "inner"), scan, expected, only_repeats=True)
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -198,7 +203,7 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     repeats = _repeats(rows.select(*_PLACE, "text"), window)
     results = StructType.fromDDL("text string, n_words long, n_removed long")
     schema = StructType([rows.schema["rest"], *results])
-    return rows.join(repeats, _PLACE, "left").drop(*_PLACE).mapInArrow(cut, schema)
+    return _with_spans(rows, repeats, "left").drop(*_PLACE).mapInArrow(cut, schema)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
