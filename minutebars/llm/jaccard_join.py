@@ -26,6 +26,7 @@ from minutebars.llm.frames import id_and_text, side_table, total
 from minutebars.llm.partenum import common_bitmap, recurring_signatures, signatures
 from minutebars.llm.postings import ALONE, FOLLOWS, Postings, Shard, match_postings
 from minutebars.llm.shingles import merge_similar, shingle_sets
+from minutebars.llm.text_joins import join_texts
 from minutebars.operators.components import connected_components
 from minutebars.operators.skew import join_skewed
 from minutebars.sources.scratch import materialize
@@ -174,8 +175,8 @@ def jaccard_groups(
         F.count("*").alias("members"), F.ceil(F.sum("weight") / tile_shingles).alias("chunks")
     )
     members = materialize(join_skewed(blocks, sizes.where("members > 1"), ["pivot"]), "members")
-    wanted = side_table(members.select("doc_id").distinct(), "candidates")
-    candidates = texts.join(wanted, "doc_id", "left_semi").distinct()
+    wanted = materialize(members.select("doc_id").distinct(), "candidates")
+    candidates = join_texts(texts, wanted, ["doc_id"], "left_semi").distinct()
 
     groups = connected_components(_links(_inner_tiles(members), candidates, width, ratio))
     divided = members.where("chunks > 1")
@@ -196,11 +197,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     groups = jaccard_groups(docs, threshold, width).where(F.col("doc_id").isNotNull())
     ids = groups.groupBy("doc_id", "component_id").count()
     stays, repeated = F.col("doc_id") == F.col("component_id"), F.col("count") > 1
-    affected = side_table(ids.where(~stays | repeated), "duplicates")
+    affected = materialize(ids.where(~stays | repeated), "duplicates")
     row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
     once = (
-        docs.join(affected.where(stays), "doc_id", "left_semi")
+        join_texts(docs, affected.where(stays), ["doc_id"], "left_semi")
         .groupBy("doc_id")
         .agg(F.min_by(row, F.struct("text", F.to_json(row))).alias("row"))
     )
-    return once.select("row.*").unionByName(docs.join(affected, "doc_id", "left_anti"))
+    return once.select("row.*").unionByName(join_texts(docs, affected, ["doc_id"], "left_anti"))

@@ -81,7 +81,10 @@ def test_blocks_cut_into_many_tiles_lose_no_link(spark, as_if_huge, threshold, w
     assert_same_rows(groups, brute_force.jaccard_groups(rows, threshold, width))
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("as_if_huge")
     text = " ".join(words(random.Random(6), 100))
     rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None), (4, None), (None, text)]
     docs = documents(spark, rows)
