@@ -14,9 +14,9 @@ from minutebars.operators.daily import DAY_WINDOWS, average_name, daily_moving_a
 from minutebars.operators.ranges import top_range_tickers
 from minutebars.schemas import TICKER_DAY
 from minutebars.sources import files
-from minutebars.sources.bulk import register_working_table, store_bars
 from minutebars.sources.catalog import open_table
 from minutebars.sources.delimited import export_delimited, publish_result, read_delimited
+from minutebars.sources.imported import ImportedBars
 from minutebars.sources.scratch import Scratch
 from minutebars.sources.sync import sync_bars
 
@@ -70,12 +70,13 @@ def run(
     """Sync, import, catalog, analyze and publish. Returns the published rows.
 
     Each stage notes the version of the landed data it finished, so a restart skips it unless new
-    files have arrived. A release appears, in a folder of its own, only once its charts and backup
-    are verified, and ``LATEST`` is then pointed at it. After a failed run the last release stands.
+    files have arrived, and only those are imported. A release appears, in a folder of its own, only
+    once its charts and backup are verified, and ``LATEST`` is then pointed at it. After a failed
+    run the last release stands.
     """
     landing = sync_bars(spark, source, f"{work}/landing")
     version = landing.version()
-    stored, results = f"{work}/bars", f"{work}/charts"
+    imported, results = ImportedBars(spark, f"{work}/imported"), f"{work}/charts"
 
     def stage(name: str, note: str, action: Callable[[], object]) -> None:
         if files.read_note(spark, note) == version:
@@ -87,8 +88,8 @@ def run(
     def analyze() -> None:
         export_delimited(chart_rows(open_table(spark, table)), results)
 
-    stage("import", f"{work}/_IMPORTED", lambda: store_bars(landing.bars(), stored))
-    register_working_table(spark, table, stored)
+    stage("import", f"{work}/imported/_DONE", lambda: imported.update(landing))
+    imported.register(table)
     stage("analysis", f"{work}/_ANALYZED", analyze)
     stage("publishing", f"{publish}/LATEST", lambda: _release(spark, results, publish, version))
     return published_charts(spark, publish)

@@ -24,7 +24,7 @@ from minutebars.sources import files
 from minutebars.sources.catalog import register_bars
 from minutebars.sources.scratch import materialize, scratch_scope
 from minutebars.sources.stored import StoredTable
-from minutebars.sources.text import read_bars, read_lines
+from minutebars.sources.text import parse_bars, read_bars, read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -89,14 +89,23 @@ class Mirror:
         """The bars of the first target."""
         return read_bars(self._spark, self._targets[0])
 
+    def bars_of(self, names: Sequence[str]) -> DataFrame:
+        """The bars of some files with their ``file_name``, without opening the other files."""
+        return parse_bars(read_lines(self._spark, self._targets[0], names), keep=["file_name"])
+
+    def file_versions(self) -> DataFrame:
+        """Each copied ``file_name`` with a ``version`` that none of its earlier contents had."""
+        copies = self._logged().where("action IN ('new', 'changed')").groupBy("file_name")
+        newest = F.max(F.struct(F.col("sync").cast("long"), "source_size", "source_time"))
+        return copies.agg(newest.cast("string").alias("version"))
+
     def ledger(self) -> DataFrame:
         """Per sync and file: its ``action``, size and bars, and the bars it gained and lost.
 
         The action is ``new``, ``changed`` in size or time, ``unchanged``, or ``missing`` for a file
         that has left the source. The copies of that are kept.
         """
-        logged = map(str, range(1, self._progress()["logged"] + 1))
-        return self._log.read(list(logged)).drop("source_size", "source_time", "sync")
+        return self._logged().drop("source_size", "source_time", "sync")
 
     def version(self) -> str | None:
         """The completion marker: a token that changes with the bars, None until a sync finishes."""
@@ -122,6 +131,9 @@ class Mirror:
         logger.info("copied %d files from %s", copied, source)
         return copied
 
+    def _logged(self) -> DataFrame:
+        return self._log.read([str(sync) for sync in range(1, self._progress()["logged"] + 1)])
+
     def _progress(self) -> dict:
         note = files.read_note(self._spark, self._progress_note)
         return json.loads(note) if note else {"logged": 0, "placed": True, "version": "empty"}

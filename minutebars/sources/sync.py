@@ -1,7 +1,9 @@
 """Keeping a landing table in step with a source of numbered deliveries, or with a plain folder."""
 
+import hashlib
 import logging
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,11 @@ _SCHEMA = StructType(
 )
 
 
+def name_hash(file_name: str) -> str:
+    """The partition of a file's bars: a digest of its name, which is safe as a folder name."""
+    return hashlib.sha256(file_name.encode()).hexdigest()
+
+
 class Landing:
     """A folder with the bars of each file name's newest delivery and a ledger of what was synced.
 
@@ -43,6 +50,15 @@ class Landing:
         """The landed bars, with the ``file_name`` and ``file_id`` they came from."""
         return self._bars.read().drop("name_hash")
 
+    def bars_of(self, names: Sequence[str]) -> DataFrame:
+        """The bars of some files with their ``file_name``, without opening the other files."""
+        return self._bars.read(list(map(name_hash, names))).drop("name_hash")
+
+    def file_versions(self) -> DataFrame:
+        """Each landed ``file_name`` with a ``version`` that none of its earlier contents had."""
+        newest = F.max(F.struct("modified_at", "file_id")).cast("string")
+        return self.ledger().groupBy("file_name").agg(newest.alias("version"))
+
     def ledger(self) -> DataFrame:
         """Every delivery that was ever synced."""
         return self._ledger.read()

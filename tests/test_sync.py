@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from minutebars.jobs import chart_publishing
 from minutebars.schemas import LISTING
-from minutebars.sources import delimited, files, sync
+from minutebars.sources import delimited, files, imported, sync
 from minutebars.sources.mirror import Mirror
 from minutebars.sources.stored import StoredTable
 from tests.support import Stop, assert_same_rows, column, frame, rows_of, snapshot, stop
@@ -94,7 +94,7 @@ def test_a_failed_chart_run_publishes_nothing_and_a_restart_skips_finished_stage
     def run_without(*steps):
         with monkeypatch.context() as patch:
             for step in steps:
-                patch.setattr(chart_publishing, step, stop)
+                patch.setattr(f"{chart_publishing.__name__}.{step}", stop)
             return chart_publishing.run(spark, source, work, publish)
 
     deliver(1, "a", 5, [10, 20])
@@ -106,8 +106,8 @@ def test_a_failed_chart_run_publishes_nothing_and_a_restart_skips_finished_stage
         ("AAA", "20150701", 10.0, 10.0, 10.0, None, None),
         ("AAA", "20150702", 20.0, 15.0, 15.0, "entry", "entry"),
     ]
-    assert_same_rows(run_without("store_bars"), release)
-    assert_same_rows(run_without("store_bars", "chart_rows", "publish_result"), release)
+    assert_same_rows(run_without("ImportedBars.update"), release)
+    assert_same_rows(run_without("ImportedBars.update", "chart_rows", "publish_result"), release)
 
     deliver(2, "a", 6, [7])
     before = snapshot(tmp_path / "publish")
@@ -119,6 +119,29 @@ def test_a_failed_chart_run_publishes_nothing_and_a_restart_skips_finished_stage
     assert column(run_without(), "daily_avg_close") == [7]
 
 
+def test_an_import_leaves_unchanged_files_alone_and_resumes_after_a_stop(
+    spark, deliver, run_sync, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(imported, "FILES_PER_STEP", 2)
+    table, overwrite = imported.ImportedBars(spark, str(tmp_path / "work")), StoredTable.overwrite
+    for file_id, name in enumerate("abc"):
+        deliver(file_id, name, 5, [file_id])
+    assert table.update(run_sync()) == 3
+    unchanged = tmp_path / "work" / "bars" / f"name_hash={sync.name_hash('c')}"
+    before = snapshot(unchanged)
+
+    deliver(3, "a", 6, [7, 8])
+    deliver(4, "b", 6, [])
+    landing = run_sync()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StoredTable, "overwrite", lambda *args: stop(overwrite(*args)))
+        table.update(landing)
+    assert (table.update(landing), table.update(landing)) == (2, 0)
+    table.register("imported.bars")
+    assert sorted(column(spark.table("imported.bars"), "closeprice")) == [2, 7, 8]
+    assert before and snapshot(unchanged) == before
+
+
 @pytest.fixture
 def mirrored(spark, tmp_path):
     """A plain source folder after its first sync, and its mirror."""
@@ -146,6 +169,17 @@ def test_a_mirror_copies_bytes_and_nothing_twice(spark, mirrored, tmp_path):
     assert spark.table("mirrored.bars").count() == 4
 
 
+def test_only_the_changed_files_of_a_mirror_are_imported(spark, mirrored, tmp_path):
+    source, mirror = mirrored
+    table = imported.ImportedBars(spark, str(tmp_path / "work"))
+    assert table.update(mirror) == 2
+    (source / "b.csv").write_text("4,C\n5,C\n6,C\n")
+    mirror.sync(str(source))
+    assert table.update(mirror) == 1
+    table.register("imported.bars")
+    assert sorted(column(spark.table("imported.bars"), "ticker")) == list("AAACCC")
+
+
 @pytest.mark.parametrize("step", ["logging", "placing"])
 def test_a_stopped_mirror_resumes_and_counts_each_change_once(
     spark, mirrored, tmp_path, monkeypatch, step
