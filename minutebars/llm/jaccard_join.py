@@ -3,6 +3,7 @@
 1. Documents with equal shingle sets are linked to the least of them, which stands for the rest.
 2. Each PartEnum signature has a pivot, the least document that bears it. A pivot's block holds all
    bearers of the signatures it is the pivot of, so any two similar documents share a block.
+   Blocks that mostly hold the same documents are merged, so that their pairs meet once.
 3. Blocks are cut into tiles of bounded size. A task compares a tile's sets exactly and returns only
    a spanning forest of their links, never the pairs.
 4. Where a block took several tiles, its members outside its largest group are then compared with
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.llm.arrays import list_array, mix, offsets_of, small_batches, sums_by
+from minutebars.llm.blocks import merge_blocks
 from minutebars.llm.frames import id_and_text, side_table, total
 from minutebars.llm.partenum import common_bitmap, recurring_signatures, signatures
 from minutebars.llm.postings import ALONE, FOLLOWS, Postings, Shard, match_postings
@@ -35,6 +37,8 @@ _SET = ["n_shingles", "sum", "mixed_sum"]
 _TILE = ["pivot", "low", "high"]
 # What a member adds to a tile beyond its shingles, which bounds the members of tiny texts too.
 _MEMBER_WEIGHT = 50
+# One in so many members of a block lies in a second chunk.
+_MEMBERS_PER_BRIDGE = 8
 _SLICES_PER_BATCH = 4
 # More would fill the bitmap of common signatures with false marks.
 _MARKED_SIGNATURES = 500_000
@@ -112,9 +116,14 @@ def _chunk(count: str) -> Column:
 
 
 def _inner_tiles(members: DataFrame) -> DataFrame:
-    """Each block cut into its ``chunks``, with the pivot in all of them."""
+    """Each block cut into its ``chunks``, with the pivot in all of them and some members in two.
+
+    Those connect the near copies of different chunks even if the pivot is like none of them.
+    """
     chunks = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1))
-    placed = members.withColumn("low", F.explode(chunks.otherwise(F.array(_chunk("chunks")))))
+    second = F.pmod(F.xxhash64("doc_id"), F.col("chunks") * _MEMBERS_PER_BRIDGE)
+    own = F.filter(F.array(_chunk("chunks"), second), lambda chunk: chunk < F.col("chunks"))
+    placed = members.withColumn("low", F.explode(chunks.otherwise(F.array_distinct(own))))
     return placed.withColumns({"high": F.col("low"), "group": F.col("doc_id")})
 
 
@@ -140,6 +149,11 @@ def _outer_tiles(members: DataFrame, groups: DataFrame, tile_shingles: int) -> D
     )
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = materialize(members.select("doc_id").distinct(), "candidates")
+    return join_texts(texts, wanted, ["doc_id"], "left_semi").distinct()
+
+
 def _links(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Edges between groups that connect all similar members of each tile."""
 
@@ -171,17 +185,14 @@ def jaccard_groups(
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
 
     blocks = _blocks(texts, profiles, _common_signatures(sets), width, ratio)
-    sizes = blocks.groupBy("pivot").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("weight") / tile_shingles).alias("chunks")
-    )
-    members = materialize(join_skewed(blocks, sizes.where("members > 1"), ["pivot"]), "members")
-    wanted = materialize(members.select("doc_id").distinct(), "candidates")
-    candidates = join_texts(texts, wanted, ["doc_id"], "left_semi").distinct()
+    chunks = F.ceil(F.col("size") / tile_shingles)
+    members = merge_blocks(blocks, tile_shingles).withColumn("chunks", chunks)
+    candidates = _texts_of(members, texts)
 
     groups = connected_components(_links(_inner_tiles(members), candidates, width, ratio))
     divided = members.where("chunks > 1")
     if not divided.isEmpty():
-        tiles = _outer_tiles(divided, groups, tile_shingles)
+        tiles, candidates = _outer_tiles(divided, groups, tile_shingles), _texts_of(divided, texts)
         groups = connected_components(groups.union(_links(tiles, candidates, width, ratio)))
 
     placed = join_skewed(profiles, groups.toDF("original", "component"), ["original"], "left")

@@ -20,6 +20,8 @@ from minutebars.llm.arrays import (
 from minutebars.llm.words import scan_words, window_hashes
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+# A fine sketch has so many times the bits of a coarse one, which has two per element.
+_SKETCH_FOLDS = 16
 
 
 class ShingleSets(NamedTuple):
@@ -61,22 +63,24 @@ def most_differences(sizes: np.ndarray, other_sizes: np.ndarray, threshold: Frac
     return (sizes + other_sizes) * (whole - shared) // (whole + shared)
 
 
-def _parity_sketches(sets: ShingleSets) -> np.ndarray:
-    """A row of bits per set, each flipped by the elements that hash to it.
+def _parity_sketches(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
+    """A coarse and a fine row of bits per set, each bit flipped by the elements that hash to it.
 
     Two rows differ in no more bits than their sets differ in elements.
     """
-    words = int(sets.sizes.mean()) // 32 + 1
+    words = (int(sets.sizes.mean()) // 32 + 1) * _SKETCH_FOLDS
     sketches = np.zeros(len(sets.sizes) * words, np.uint64)
     cells = owners_of(sets.sizes) * words + ((sets.hashes >> 6) % words).view(np.int64)
     np.bitwise_xor.at(sketches, cells, np.uint64(1) << (sets.hashes & 63))
-    return sketches.reshape(-1, words)
+    folds = sketches.reshape(len(sets.sizes), _SKETCH_FOLDS, -1)
+    return np.bitwise_xor.reduce(folds, axis=1), sketches.reshape(-1, words)
 
 
 def merge_similar(sets: ShingleSets, groups: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Each set's least reachable group, where similar sets join their ``groups``.
 
     Sets that are already connected are not compared, so near copies cost one comparison each.
+    Coarse sketches rule out the sets that are far apart, and fine ones those that narrowly miss.
     """
     members = np.split(sets.hashes, offsets_of(sets.sizes)[1:-1])
     sketches, merged = _parity_sketches(sets), groups.copy()
@@ -85,8 +89,10 @@ def merge_similar(sets: ShingleSets, groups: np.ndarray, threshold: Fraction) ->
         if not len(others):
             continue
         allowed = most_differences(sets.sizes[others], sets.sizes[one], threshold)
-        possible = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-        for other, limit in zip(others[possible].tolist(), allowed[possible].tolist()):
+        for sketch in sketches:
+            possible = np.bitwise_count(sketch[others] ^ sketch[one]).sum(axis=1) <= allowed
+            others, allowed = others[possible], allowed[possible]
+        for other, limit in zip(others.tolist(), allowed.tolist()):
             low, high = sorted((merged[one], merged[other]))
             if low != high and len(np.setxor1d(own, members[other], assume_unique=True)) <= limit:
                 merged[merged == high] = low

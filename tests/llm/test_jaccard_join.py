@@ -2,15 +2,17 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from minutebars.llm import jaccard_join
 from minutebars.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from minutebars.llm.partenum import common_bitmap, recurring_signatures, signatures
-from minutebars.llm.shingles import ShingleSets
+from minutebars.llm.shingles import ShingleSets, merge_similar
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, words
 from tests.support import assert_same_rows
@@ -81,6 +83,48 @@ def test_blocks_cut_into_many_tiles_lose_no_link(spark, as_if_huge, threshold, w
     assert_same_rows(groups, brute_force.jaccard_groups(rows, threshold, width))
 
 
+@pytest.fixture
+def texts_moved(monkeypatch) -> list[int]:
+    """How many texts each pass of comparisons sends to its tiles."""
+    counts, links = [], jaccard_join._links
+
+    def counted(tiles, *arguments):
+        counts.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    return counts
+
+
+def test_edited_copies_of_one_text_are_not_compared_in_block_after_block(spark, texts_moved):
+    rng = random.Random(7)
+    original = words(rng, 200)
+    rows = [(at, " ".join(edited(rng, original, rng.randrange(1, 12)))) for at in range(300)]
+    assert_same_rows(jaccard_groups(documents(spark, rows)), brute_force.jaccard_groups(rows))
+    assert sum(texts_moved) < 1.5 * len(rows)
+
+
+def test_near_copies_cost_linear_work_even_if_their_pivot_is_unlike_them(spark, texts_moved):
+    rng = random.Random(8)
+    original = words(rng, 100)
+    texts = [original[:86] + words(rng, 14), *([*original, str(at)] for at in range(1000))]
+    rows = list(enumerate(map(" ".join, texts)))
+    groups = jaccard_groups(documents(spark, rows), tile_shingles=10_000)
+    assert_same_rows(groups.drop("n_shingles"), [(at, min(at, 1)) for at, _ in rows])
+    assert sum(texts_moved) < 3 * len(rows)
+
+
+def test_sets_that_narrowly_miss_are_ruled_out_without_an_exact_comparison(monkeypatch):
+    elements = np.random.default_rng(0).integers(0, 2**64, (200, 400), dtype=np.uint64)
+    elements[:, :350] = elements[0, :350]
+    elements[-1, :356] = elements[0, :356]
+    sets = ShingleSets(np.sort(elements).ravel(), np.full(200, 400))
+    exact = Mock(wraps=np.setxor1d)
+    monkeypatch.setattr(np, "setxor1d", exact)
+    assert merge_similar(sets, np.arange(200), Fraction(4, 5)).tolist() == [*range(199), 0]
+    assert exact.call_count < 200
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, request, broadcasts):
     if not broadcasts:
