@@ -1,5 +1,7 @@
 """Ragged arrays, hashing and batching for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -87,8 +89,23 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
 
 
+def _release_freed_memory() -> None:
+    """Hand the free memory of Arrow's allocator and of GNU C's, which NumPy uses, to the system.
+
+    Spark reuses a Python worker for unlike tasks. No allocator can use what another has freed, so
+    the worker would grow to the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column has a bounded size."""
+    """A task's rows in batches whose ``text`` column has a bounded size.
+
+    The memory that the worker's earlier tasks have freed is released first.
+    """
+    _release_freed_memory()
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch[rows]

@@ -34,6 +34,8 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.bina
 _SHARD_SHIFT = 32
 # What holding a document costs beyond its text, so that pools of empty texts are bounded too.
 _DOCUMENT_BYTES = 100
+# Pieces leave a task in batches of about this size, so that a pool's ids are held only once.
+_BATCH_BYTES = 1 << 19
 
 
 class Piece(NamedTuple):
@@ -98,26 +100,26 @@ def plan_steps(
             yield size, [(dealing[at % len(dealing)], window) for at, window in enumerate(step)]
 
 
-def _pools(documents: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
-    """Runs of (doc_id, ids) of bounded size. A shard of the expected size is a single run."""
-    pool, size = [], 0
-    for doc_id, ids in documents:
-        pool.append((doc_id, ids))
-        size += len(ids) + _DOCUMENT_BYTES
+def _runs(rows: Iterable[tuple], max_bytes: int) -> Iterator[list[tuple]]:
+    """Rows that end in their packed ids, in runs of bounded size."""
+    run, size = [], 0
+    for row in rows:
+        run.append(row)
+        size += len(row[-1]) + _DOCUMENT_BYTES
         if size >= max_bytes:
-            yield pool
-            pool, size = [], 0
-    if pool:
-        yield pool
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def _pack_shard(
+def _placed_pieces(
     shard: int, pools: Iterable[list[tuple]], sizes: Sequence[int], ranks: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple]:
     width = ID_TYPE.itemsize
     sequence_id = step_id = shard << _SHARD_SHIFT
     for pool in pools:
-        lengths, rows = [len(ids) // width for _, ids in pool], []
+        lengths = [len(ids) // width for _, ids in pool]
         for size, step in plan_steps(lengths, sizes, ranks):
             for rank, window in step:
                 offset = 0
@@ -125,10 +127,16 @@ def _pack_shard(
                     doc_id, ids = pool[document]
                     place = (sequence_id, offset, size, step_id, rank)
                     own_ids = ids[start * width : (start + length) * width]
-                    rows.append((doc_id, start, length, lengths[document], *place, own_ids))
+                    yield doc_id, start, length, lengths[document], *place, own_ids
                     offset += length
                 sequence_id += 1
             step_id += 1
+
+
+def _pack_shard(
+    shard: int, pools: Iterable[list[tuple]], sizes: Sequence[int], ranks: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in _runs(_placed_pieces(shard, pools, sizes, ranks), _BATCH_BYTES):
         yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
 
 
@@ -164,7 +172,8 @@ def pack_documents(
         rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         for shard, members in groupby(rows, itemgetter("shard")):
             encoded = ((row["doc_id"], encode(row["text"]) + end) for row in members)
-            pools = _pools(encoded, ID_TYPE.itemsize * shard_bytes)
+            # A shard of the expected size is a single pool.
+            pools = _runs(encoded, ID_TYPE.itemsize * shard_bytes)
             yield from _pack_shard(shard, pools, sizes, ranks)
 
     return (

@@ -12,30 +12,43 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED = 600_000
+# Every Python worker has its own words, outside the executor's heap, and holds them while idle.
+_MAX_REMEMBERED_BYTES = 32 << 20
 _MAX_REMEMBERED_LENGTH = 40
+# What remembering a word costs beyond its ids and two bytes for each character.
+_ENTRY_BYTES = 128
 
 # The characters with Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "".join(char for char in map(chr, range(0x41, 0x100)) if char.isalpha())
-# A word with the space before it. A full stop or comma after Latin letters starts a new piece.
-_PIECE = re.compile(f"[ \n]?[{_LETTERS}]+(?=[ .,])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# A word with the space before it. A full stop or comma after Latin letters starts a new piece, and
+# a lone line feed before them is one, so that fewer forms of a word need remembering.
+_PIECE = re.compile(
+    f" ?[{_LETTERS}]++(?=[ .,])|\n(?=[{_LETTERS}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+)
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # An added token of this form lies within one piece and is no plain word.
 _MARKER = re.compile(f"[<\\[][^{_SPACE}]+")
 WORD_END = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
-_PROBE = f"It's 12 345 o'clock,  I said.\n\nOf the end.\r\n\tÉté ,x.y  \n 東京\xa0 {_LETTERS} ok!\n "
+_PROBE = (
+    f"It's 12 345 o'clock,  I said.\n\nOf the end.\r\n\tÉté ,x.y  \n 東京\xa0 {_LETTERS} ok!\n "
+    "a\nline of\nThe end\n "
+)
 
 
 class _WordIds(dict):
-    """Packed ids by word, filled on demand.
+    """Packed ids by word, filled on demand up to a size in bytes.
 
     When it is full the later half goes, as common words tend to be met first.
     """
 
+    __slots__ = ("alphabet", "earlier", "room", "tokenize", "tokenizer")
+
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        # The bytes left in the half that is being filled, and the words in the earlier half.
+        self.room, self.earlier = _MAX_REMEMBERED_BYTES // 2, 0
 
         def prepared(text: str) -> str:
             text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
@@ -49,15 +62,17 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if _PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in self.model.tokenize(word.translate(self.alphabet))]
+            ids = [token.id for token in self.tokenize(word.translate(self.alphabet))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         packed = _pack(ids)
-        if len(self) >= _MAX_REMEMBERED:
-            for _ in range(_MAX_REMEMBERED // 2):
+        if self.room <= 0:
+            self.room, self.earlier = _MAX_REMEMBERED_BYTES // 2, self.earlier or len(self)
+            for _ in range(len(self) - self.earlier):
                 self.popitem()
         if len(word) <= _MAX_REMEMBERED_LENGTH:
             self[word] = packed
+            self.room -= 2 * len(word) + len(packed) + _ENTRY_BYTES
         return packed
 
 

@@ -69,6 +69,13 @@ def test_a_vocabulary_that_is_not_word_by_word_gets_whole_texts():
     assert unpacked(splice(text, chunks, known, encode)) == prefixing.encode(text).ids
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_word_is_not_remembered_again_at_the_start_of_a_line(name):
+    own, text = Encoder(encoder(name).definition), "Word one\nWord two.\nWord"
+    assert unpacked(own.encode(text)) == ids_of(name, text)
+    assert [word for word in own._ids if "Word" in word] == ["Word"]
+
+
 def test_a_shifted_passage_is_mostly_reused():
     passage, encode, encoded = prose(random.Random(9), 3000), encoder(VOCABULARIES[0]).encode, []
     shifted = f"Some new words. {passage}"
